@@ -11,12 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from spillwatt import catalog
 from spillwatt.errors import SpillwattError
 from spillwatt.operators import provenance, quality
-from spillwatt.operators.samples import curtailment_samples
+from spillwatt.operators.mart import from_period_totals
 from spillwatt.session import build_session
 from spillwatt.sources.datasets import MART_DATASETS, REGISTERED, months_ending
 from spillwatt.sources.publishers import Archive, FolderPublisher, Publisher
 from spillwatt.sources.tables import Tables
 from spillwatt.warehouse import marts, staging, views
+from spillwatt.warehouse.incremental import staged_totals
 from spillwatt.warehouse.landing import LoadOptions, land
 from spillwatt.warehouse.layout import Warehouse
 from spillwatt.warehouse.refresh import refresh
@@ -59,7 +60,8 @@ def _stage(warehouse: Warehouse, args: argparse.Namespace) -> None:
 
 def _mart(warehouse: Warehouse, _: argparse.Namespace) -> None:
     """Rebuild the mart over everything staged."""
-    print(f"{marts.write_mart(warehouse, marts.current_mart(warehouse))} rows written")
+    written = marts.write_mart(warehouse, from_period_totals(staged_totals(warehouse)))
+    print(f"{written} rows written")
 
 
 def _quality(warehouse: Warehouse, args: argparse.Namespace) -> None:
@@ -71,7 +73,7 @@ def _quality(warehouse: Warehouse, args: argparse.Namespace) -> None:
 
 def _report(warehouse: Warehouse, _: argparse.Namespace) -> None:
     """Write the JSON report on the stored mart."""
-    marts.write_report(warehouse, curtailment_samples(warehouse))
+    marts.write_report(warehouse, staged_totals(warehouse))
     print(warehouse.report_path)
 
 

@@ -1,9 +1,9 @@
 """What a plant could have produced, judged by its own past and its neighbours' present.
 
-Plants near each other share the weather. A plant's estimate is its mean reference output in training
-times the *yield* of its peers at that moment: their reference output over their own training means.
-Peers of the same state count most, then those of the region, then all of the same source; with no
-peer at all the usual yield of that half hour of the day remains.
+Plants near each other share the weather. A plant's estimate is the mean reference output of its
+training cases times the *yield* of its peers at that moment: their reference output over their
+own training means. Peers of the same state count most, then those of the region, then all of the
+same source; with no peer at all the usual yield of that half hour of the day remains.
 """
 
 from datetime import date
@@ -11,11 +11,10 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spillwatt.functions.numeric import ratio
+from spillwatt.functions.numeric import exact_sum, ratio
 from spillwatt.functions.parsing import number
 from spillwatt.functions.periods import half_hour_slot
 from spillwatt.models.evaluation import Evaluation, mean_absolute_error
-from spillwatt.operators.joins import with_group_totals
 from spillwatt.operators.samples import PLANT_KEYS, identified, timed
 from spillwatt.session import materialize
 
@@ -23,12 +22,12 @@ _NEIGHBOURHOODS = ([], ["region"], ["state"])
 
 
 def _cases(samples: DataFrame) -> DataFrame:
-    # Places are only categories; as numbers they keep this large aggregate free of sorting.
     return (
         timed(identified(samples))
         .groupBy(*PLANT_KEYS, "sample_time")
         .agg(
             F.avg(number("val_geracaoreferencia")).alias("reference_mw"),
+            # Places are only categories; as numbers they keep this aggregate free of sorting.
             F.expr("max(nvl2(id_subsistema, xxhash64(id_subsistema), NULL)) AS region"),
             F.expr("max(nvl2(id_estado, xxhash64(id_estado), NULL)) AS state"),
         )
@@ -40,14 +39,16 @@ def _learn(training: DataFrame) -> tuple[DataFrame, DataFrame]:
     slots = materialize(
         training.where("reference_mw IS NOT NULL")
         .groupBy(*PLANT_KEYS, "slot")
-        .agg(F.expr("sum(reference_mw) AS mw"), F.expr("count(*) AS seen"))
+        .agg(exact_sum("reference_mw").alias("mw"), F.expr("count(*) AS seen"))
     )
-    mean = F.expr("sum(mw) / sum(seen) AS plant_mean_mw")
+    means = slots.groupBy(*PLANT_KEYS).agg((exact_sum("mw") / F.sum("seen")).alias("plant_mean_mw"))
     expected = F.expr("sum(plant_mean_mw * seen)")
-    usual = with_group_totals(slots, PLANT_KEYS, mean).groupBy("source", "slot")
-    return slots.groupBy(*PLANT_KEYS).agg(mean), usual.agg(
-        ratio(F.sum("mw"), expected).alias("yield"), (expected / F.sum("seen")).alias("usual_mw")
+    usual = (
+        slots.join(means, PLANT_KEYS)
+        .groupBy("source", "slot")
+        .agg(ratio(F.sum("mw"), expected).alias("yield"), F.expr("avg(plant_mean_mw) AS usual_mw"))
     )
+    return means, usual
 
 
 def estimate(samples: DataFrame, start: date, prior_mw: float = 5) -> DataFrame:
@@ -63,7 +64,7 @@ def estimate(samples: DataFrame, start: date, prior_mw: float = 5) -> DataFrame:
 
     # In whole watts, taking a plant's own part out of a total leaves no trace of it.
     is_peer = "reference_mw IS NOT NULL AND plant_mean_mw > 0"
-    later = materialize(
+    later = (
         cases.where(is_later)
         .join(means, PLANT_KEYS, "left")
         .selectExpr(
@@ -72,13 +73,19 @@ def estimate(samples: DataFrame, start: date, prior_mw: float = 5) -> DataFrame:
             f"if({is_peer}, rint(plant_mean_mw * 1e6), 0) AS own_mean",
         )
     )
+    places = materialize(
+        later.groupBy("source", "sample_time", "region", "state").agg(
+            F.expr("sum(own_now) AS all_now"), F.expr("sum(own_mean) AS all_mean")
+        )
+    )
+
     scored = later.join(usual, ["source", "slot"], "left").fillna({"yield": 1.0})
     prior = f"{prior_mw * 1e6}D"
     peers = F.expr(f"(all_now - own_now + {prior} * yield) / (all_mean - own_mean + {prior})")
-    for place in _NEIGHBOURHOODS:
-        keys = ["source", "sample_time", *place]
-        totals = later.groupBy(*keys).agg(
-            F.expr("sum(own_now) AS all_now"), F.expr("sum(own_mean) AS all_mean")
+    for neighbourhood in _NEIGHBOURHOODS:
+        keys = ["source", "sample_time", *neighbourhood]
+        totals = places.groupBy(*keys).agg(
+            F.expr("sum(all_now) AS all_now"), F.expr("sum(all_mean) AS all_mean")
         )
         scored = scored.join(totals, keys, "left").withColumn("yield", F.coalesce(peers, "yield"))
         scored = scored.drop("all_now", "all_mean")

@@ -1,9 +1,9 @@
 """Day-ahead chance that a plant is restricted in a half hour.
 
 Restrictions follow the clock: oversupply at midday and at weekends, local limits at a plant's own
-hours. The model is a ladder of restricted shares, from all cases down to one plant at one hour. Each
-rung is pulled towards the one above it as if it had seen a few cases at that rate, so thin history
-leans on the region and a new plant gets its region's forecast. Learning is one grouped count.
+hours. The model is a ladder of restricted shares, from all cases down to one plant at one hour.
+Each rung is pulled towards the one above it as if it had seen a few cases at that rate, so thin
+history leans on the region and a new plant gets its region's forecast.
 """
 
 from datetime import date
@@ -12,22 +12,36 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spillwatt.functions.parsing import filled
-from spillwatt.functions.periods import is_weekend
+from spillwatt.functions.periods import hour_bit, hour_series, is_weekend
 from spillwatt.models.evaluation import Evaluation, mean_squared_error
 from spillwatt.operators.samples import PLANT_KEYS, identified, timed
 from spillwatt.session import materialize
 
 _LADDER = (["source", "hour"], ["source", "hour", "region"], ["source", "hour", "id_ons"])
+_SITUATION = [*PLANT_KEYS, "region", "hour", "weekend"]
 
 
 def _cases(samples: DataFrame) -> DataFrame:
-    # The region is only a category; as a number it keeps this large aggregate free of sorting.
-    return (
+    """One row per plant and time. A day's cases are shuffled and stored as bits of two numbers."""
+    hour = hour_bit("sample_time")
+    days = (
         timed(identified(samples))
-        .groupBy(*PLANT_KEYS, "sample_time")
+        .groupBy(*PLANT_KEYS, hour_series("sample_time").alias("series"))
         .agg(
-            F.bool_or(filled("cod_razaorestricao")).alias("restricted"),
-            F.expr("max(xxhash64(id_subsistema)) AS region"),
+            F.bit_or(hour).alias("sampled"),
+            F.bit_or(F.when(filled("cod_razaorestricao"), hour).otherwise(0)).alias("hit"),
+            # The region is only a category; as a number it keeps this aggregate free of sorting.
+            F.expr("zeroifnull(max(nvl2(id_subsistema, xxhash64(id_subsistema), NULL))) AS region"),
+        )
+    )
+    return (
+        materialize(days)
+        .withColumns({"weekend": is_weekend("series"), "hour": F.expr("explode(sequence(0, 23))")})
+        .where("getbit(sampled, hour) = 1")
+        .selectExpr(
+            *_SITUATION,
+            "timestampadd(HOUR, hour, series) AS sample_time",
+            "getbit(hit, hour) = 1 AS restricted",
         )
     )
 
@@ -38,12 +52,26 @@ def _summed(counts: DataFrame, keys: list[str]) -> DataFrame:
 
 def _weekend_odds(counts: DataFrame, prior_cases: float) -> DataFrame:
     """How much the kind of day multiplies the odds of a restriction, per source and hour."""
-    hour = "OVER (PARTITION BY source, hour)"
+    keys, hour = ["source", "hour", "weekend"], "OVER (PARTITION BY source, hour)"
     return (
-        _summed(counts, ["source", "hour", "weekend"])
+        _summed(counts, keys)
         .selectExpr("*", f"(sum(hits) {hour} + 0.5D) / (sum(seen) {hour} + 1) AS usual")
         .selectExpr("*", f"(hits + {prior_cases} * usual) / (seen + {prior_cases}) AS share")
-        .selectExpr("source", "hour", "weekend", "share / (1 - share) * (1 - usual) / usual AS odds")
+        .selectExpr(*keys, "share / (1 - share) * (1 - usual) / usual AS odds")
+    )
+
+
+def _chances(counts: DataFrame, prior_cases: float) -> DataFrame:
+    """The forecast for each situation, from its training cases ``seen`` and their ``hits``."""
+    constant = F.lit(counts.selectExpr("ifnull(try_divide(sum(hits), sum(seen)), 0.5D)").first()[0])
+    situations = counts.select(*_SITUATION).withColumns({"constant": constant, "p": constant})
+    pulled = F.expr(f"(hits + {prior_cases} * p) / (seen + {prior_cases})")
+    for keys in _LADDER:
+        rung = situations.join(_summed(counts, keys), keys)
+        situations = rung.withColumn("p", pulled).drop("hits", "seen")
+    odds = _weekend_odds(counts, prior_cases)
+    return situations.join(odds, ["source", "hour", "weekend"]).selectExpr(
+        *_SITUATION, "p * odds / (p * odds + (1 - p)) AS probability", "constant"
     )
 
 
@@ -53,30 +81,12 @@ def forecast(samples: DataFrame, start: date, prior_cases: float = 4) -> DataFra
     A case is a plant and time. Besides ``restricted`` and its ``probability`` the result has the
     ``constant`` forecast, the restricted share of all training cases.
     """
-    cases = materialize(_cases(samples)).withColumns(
-        {"hour": F.hour("sample_time"), "weekend": is_weekend("sample_time")}
-    )
-    is_later = F.expr(f"sample_time >= TIMESTAMP_NTZ'{start}'")
-    counts = materialize(
-        cases.where(~is_later)
-        .groupBy(*PLANT_KEYS, "region", "hour", "weekend")
-        .agg(F.expr("count_if(restricted) AS hits"), F.expr("count(*) AS seen"))
-    )
-    constant = F.lit(counts.selectExpr("ifnull(sum(hits) / sum(seen), 0.5D)").first()[0])
-
-    scored = cases.where(is_later).withColumns({"constant": constant, "p": constant})
-    pulled = F.expr(f"ifnull((hits + {prior_cases} * p) / (seen + {prior_cases}), p)")
-    for keys in _LADDER:
-        rung = _summed(counts, keys)
-        scored = scored.join(rung, keys, "left").withColumn("p", pulled).drop("hits", "seen")
-    scored = scored.join(_weekend_odds(counts, prior_cases), ["source", "hour", "weekend"], "left")
-    return scored.selectExpr(
-        *PLANT_KEYS,
-        "sample_time",
-        "restricted",
-        "ifnull(p * odds / (p * odds + (1 - p)), p) AS probability",
-        "constant",
+    cases = _cases(samples).selectExpr("*", f"sample_time < TIMESTAMP_NTZ'{start}' AS training")
+    counts = cases.groupBy(*_SITUATION).agg(
+        F.expr("count_if(training AND restricted) AS hits"), F.expr("count_if(training) AS seen")
     )
+    scored = cases.where("NOT training").join(_chances(materialize(counts), prior_cases), _SITUATION)
+    return scored.select(*PLANT_KEYS, "sample_time", "restricted", "probability", "constant")
 
 
 def evaluate(forecasts: DataFrame) -> Evaluation:

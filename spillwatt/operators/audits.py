@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from spillwatt.functions.energy import OPERATOR_COLUMNS, curtailed_mwh
 from spillwatt.functions.numeric import exact_sum, ratio, rounded
 from spillwatt.functions.parsing import filled, number, sample_time
-from spillwatt.functions.periods import seconds_between
+from spillwatt.functions.periods import hour_bit, hour_series, seconds_between
 from spillwatt.operators.joins import join_null_safe
 from spillwatt.operators.samples import (
     PLANT_KEYS,
@@ -94,10 +94,15 @@ def sample_gaps(samples: DataFrame, step_minutes: int = 30) -> DataFrame:
     Samples are folded into one row per plant and day, holding that day's different times. However
     many rows an id has, the window then sees only one per calendar day.
     """
-    days = (
+    series = (
         timed(identified(samples))
-        .groupBy(*PLANT_KEYS, F.to_date("sample_time").alias("day"))
-        .agg(F.expr("sort_array(collect_set(sample_time)) AS times"))
+        .groupBy(*PLANT_KEYS, hour_series("sample_time").alias("series"))
+        .agg(F.bit_or(hour_bit("sample_time")).alias("hours"))
+    )
+    times = """transform(filter(sequence(0, 23), hour -> getbit(hours, hour) = 1),
+                         hour -> series + make_dt_interval(0, hour))"""
+    days = series.groupBy(*PLANT_KEYS, F.to_date("series").alias("day")).agg(
+        F.expr(f"sort_array(flatten(collect_list({times}))) AS times")
     )
     carried = "lag(element_at(times, -1)) OVER (PARTITION BY source, id_ons ORDER BY day)"
     neighbours = (

@@ -35,4 +35,5 @@ def latest_per_key(
     """
     others = [name for name in frame.columns if name not in (*keys, *order)]
     last = F.expr(f"max(struct({', '.join([*order, *others])})) AS _last")
-    return frame.groupBy(*keys).agg(last, *totals).selectExpr("*", "_last.*").drop("_last")
+    grouped = frame.groupBy(*keys).agg(last, *totals)
+    return grouped.selectExpr(*("_last.*" if name == "_last" else name for name in grouped.columns))

@@ -54,28 +54,30 @@ def energy_sums() -> list[Column]:
     return [exact_sum(name).alias(name) for name in ("curtailed_mwh", "gen_observed_mwh")]
 
 
-def curtailment_totals(
-    samples: DataFrame, describe: Sequence[str] = tuple(DESCRIPTIONS), by: Sequence[str] = ()
-) -> DataFrame:
-    """Unrounded energies per plant, source, month and ``by``, with the chosen descriptions."""
-    rows = with_energy(strictly_timed(identified(samples)))
+def _monthly_sums(samples: DataFrame, describe: Sequence[str], by: Sequence[str]) -> DataFrame:
+    rows = with_energy(strictly_timed(samples))
     rows = rows.withColumnsRenamed({DESCRIPTIONS[name]: name for name in describe})
     # An aggregate that holds text makes Spark sort its input. With the descriptions as keys the
-    # samples go through a hash aggregate, and only its few results are sorted.
-    totals = per_month(rows, ["id_ons", "source", *by, *describe], *energy_sums())
-    return combine_totals(totals, describe, by) if describe else totals
+    # samples go through a hash aggregate, and only its few results are sorted later.
+    return per_month(rows, ["id_ons", "source", *by, *describe], *energy_sums())
 
 
-def combine_totals(
-    totals: DataFrame, describe: Sequence[str] = tuple(DESCRIPTIONS), by: Sequence[str] = ()
-) -> DataFrame:
-    """Merge curtailment totals of the same plant, source, month and ``by``.
+def _combined(sums: DataFrame, describe: Sequence[str]) -> DataFrame:
+    """One row per plant, source and month.
 
     Where samples disagree the least description wins, which makes the choice repeatable. For the
     plant code it is the greatest, so that a real code beats the ``-`` placeholder.
     """
     chosen = [F.expr(f"{'max' if n == 'ceg' else 'min'}({n}) AS {n}") for n in describe]
-    return totals.groupBy(*KEYS, *by).agg(*chosen, *energy_sums())
+    return sums.groupBy(*KEYS).agg(*chosen, *energy_sums())
+
+
+def curtailment_totals(
+    samples: DataFrame, describe: Sequence[str] = tuple(DESCRIPTIONS)
+) -> DataFrame:
+    """Unrounded energies per plant, source and month, with the chosen descriptions."""
+    sums = _monthly_sums(identified(samples), describe, by=())
+    return _combined(sums, describe) if describe else sums
 
 
 def generation_totals(generation: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -130,21 +132,24 @@ def build(staging: Staging) -> DataFrame:
     return assemble(totals, None if generation is None else generation_totals(generation))
 
 
-def period_totals(staging: Staging) -> DataFrame:
-    """Curtailment and generation totals per ``file_period``; the latter have no ``source``."""
-    totals = curtailment_totals(curtailment_samples(staging), by=["file_period"])
-    generation = staging.staged(GENERATION)
-    if generation is None:
-        return attach_generation(totals, None)
-    metered = generation_totals(generation, by=["file_period"])
-    return totals.unionByName(metered, allowMissingColumns=True)
+def period_totals(samples: DataFrame, generation: DataFrame) -> DataFrame:
+    """All that the mart and its report need to know of each ``file_period``, from one scan.
+
+    Curtailment totals keep their restriction reason, and include the samples that name no plant.
+    Generation totals are the rows without a ``source``.
+    """
+    # Samples without a plant count only towards the reasons, where their time does not matter.
+    samples = samples.withColumn("din_instante", F.expr("if(id_ons <> '', din_instante, NULL)"))
+    sums = _monthly_sums(samples, tuple(DESCRIPTIONS), by=["file_period", "cod_razaorestricao"])
+    metered = generation_totals(identified(generation), by=["file_period"])
+    return sums.unionByName(metered, allowMissingColumns=True)
 
 
 def from_period_totals(totals: DataFrame) -> DataFrame:
     """The full mart from the result of :func:`period_totals`, without reading any sample."""
     metered = totals.where("source IS NULL").groupBy("id_ons", "month")
     return assemble(
-        combine_totals(totals.where("source IS NOT NULL")),
+        _combined(identified(totals).where("source IS NOT NULL"), tuple(DESCRIPTIONS)),
         metered.agg(exact_sum("generation_mwh").alias("generation_mwh")),
     )
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from spillwatt.functions.energy import curtailment_rate
 from spillwatt.functions.labels import or_unknown, reason_label, state_label
 from spillwatt.functions.numeric import exact_sum, gwh, percent, rounded
-from spillwatt.operators.samples import restricted, with_energy
+from spillwatt.operators.samples import restricted
 
 
 def _gwh_by_source() -> list[Column]:
@@ -57,13 +57,13 @@ def subsystem_breakdown(mart: DataFrame) -> DataFrame:
     return _breakdown(mart, or_unknown("subsystem_name"), "name")
 
 
-def reason_breakdown(samples: DataFrame) -> DataFrame:
+def reason_breakdown(losses: DataFrame) -> DataFrame:
     """Restriction reasons ranked by curtailed energy; ``total`` adds the two shown values.
 
-    The mart has no reasons, so this reads samples, including those that name no plant. Its totals
-    can therefore exceed the mart's.
+    The mart has no reasons, so ``losses`` are samples with their energy, or totals of them. They
+    include samples that name no plant, and can therefore exceed the mart.
     """
-    ranked = _breakdown(with_energy(restricted(samples)), F.col("cod_razaorestricao"), "code")
+    ranked = _breakdown(restricted(losses), F.col("cod_razaorestricao"), "code")
     return ranked.select(
         "position",
         "code",
@@ -118,7 +118,7 @@ def labelled_restrictions(samples: DataFrame) -> DataFrame:
     return labels.agg(F.expr("sum(count) AS restricted_samples"))
 
 
-def document(mart: DataFrame, samples: DataFrame, generated: datetime) -> DataFrame:
+def document(mart: DataFrame, losses: DataFrame, generated: datetime) -> DataFrame:
     """The whole report as one nested row.
 
     The sections' lines, one per month, region, reason or top state, are stacked and folded by a
@@ -131,7 +131,7 @@ def document(mart: DataFrame, samples: DataFrame, generated: datetime) -> DataFr
         ),
         _lines(monthly_trend(mart), "monthly", "month IS NULL, month", "month, wind, solar"),
         _lines(subsystem_breakdown(mart), "subsystem", "position", "name, wind, solar"),
-        _lines(reason_breakdown(samples), "reasons", "position", "code, wind, solar"),
+        _lines(reason_breakdown(losses), "reasons", "position", "code, wind, solar"),
         _lines(top_states(mart), "states", "position", "uf, name, total"),
     ]
     stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), sections)

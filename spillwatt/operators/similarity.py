@@ -33,8 +33,11 @@ def _signatures(
     def cut(segment: str) -> str:
         return f"int(({segment}) * size div {segments})"
 
+    # Spark sizes tasks and broadcasts by the rows before they are multiplied, so it is told both.
+    tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
-        texts.selectExpr(f"{text} AS text", f"xxhash64({block}) AS block", "text_id")
+        texts.repartition(tasks, "text_id")
+        .selectExpr(f"{text} AS text", f"xxhash64({block}) AS block", "text_id")
         .selectExpr("*", f"inline(array({shift_list}))")
         .selectExpr("*", "length(text) - d1 - d2 AS size")
         .selectExpr("*", f"explode(sequence(0, {segments - 2})) AS i")
@@ -46,6 +49,7 @@ def _signatures(
                          substr(text, {cut("i + 1")} + d1 + 1, {cut("j")} - {cut("i + 1")}),
                          substr(text, {cut("j + 1")} + d1 + d2 + 1)) AS signature""",
         )
+        .hint("merge")
     )
 
 

@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 from spillwatt.functions.numeric import exact_sum
 from spillwatt.operators import mart, quality
 from spillwatt.plans.samples.jobs import read_samples
+from spillwatt.session import materialize
 from spillwatt.sources.datasets import SOLAR
 from spillwatt.sources.frames import small_frame
 from spillwatt.sources.tables import Tables
 from spillwatt.warehouse import marts, views
+from spillwatt.warehouse.incremental import Delivery, merge_delivery
 from spillwatt.warehouse.layout import Warehouse
 
 log = logging.getLogger(__name__)
@@ -70,8 +72,8 @@ def mart_incremental_merge(
     """Store the mart of the periods before ``new_from``, merge in the rest and mark what changed."""
     store, tables = Warehouse(spark, warehouse), Tables(spark, data_dir)
     is_new = F.col("file_period") >= new_from
-    before = marts.merge_delivery(store, marts.Delivery(tables, ~is_new))
-    after = marts.merge_delivery(store, marts.Delivery(tables, is_new))
+    before = merge_delivery(store, Delivery(spark, tables, ~is_new))
+    after = merge_delivery(store, Delivery(spark, tables, is_new))
     return mart.mark_changes(after, before)
 
 
@@ -83,7 +85,7 @@ def guarded_publish(
     Returns for each attempt the failed checks and what a reader finds afterwards.
     """
     store, tables = Warehouse(spark, warehouse), Tables(spark, data_dir)
-    totals = store.table("period_totals").overwrite(mart.period_totals(tables))
+    totals = materialize(Delivery(spark, tables).totals())
     attempts = []
     for periods in (totals.where(F.col("file_period") <= first_until), totals):
         candidate = marts.write_checked_mart(store, mart.from_period_totals(periods))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spillwatt.operators import report
 from spillwatt.operators.mart import plant_months
+from spillwatt.operators.samples import with_energy
 from spillwatt.plans.mart.jobs import plant_monthly, warehouse_with_mart
 from spillwatt.plans.samples.jobs import read_samples
 from spillwatt.sources.tables import Tables
@@ -19,7 +20,7 @@ def top_plants(spark: SparkSession, data_dir: str, warehouse: str | None = None)
 def report_json(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Store the mart, write the dashboard's JSON report and return the document as one row."""
     store = warehouse_with_mart(Tables(spark, data_dir), warehouse)
-    return marts.write_report(store, read_samples(spark, data_dir))
+    return marts.write_report(store, with_energy(read_samples(spark, data_dir)))
 
 
 def latest_month(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
@@ -54,7 +55,7 @@ def subsystem_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reason_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restriction reasons ranked by curtailed energy, split into wind and solar."""
-    return report.reason_breakdown(read_samples(spark, data_dir))
+    return report.reason_breakdown(with_energy(read_samples(spark, data_dir)))
 
 
 def reason_totals(spark: SparkSession, data_dir: str) -> DataFrame:

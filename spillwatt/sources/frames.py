@@ -8,11 +8,13 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 
-def small_frame(spark: SparkSession, rows: Iterable[Mapping], columns: str) -> DataFrame:
+def small_frame(
+    spark: SparkSession, rows: Iterable[Mapping], columns: StructType | str
+) -> DataFrame:
     """A DataFrame of a few dictionaries; missing keys are null and other keys are ignored.
 
     Going through Arrow puts the rows into the plan itself, with a known size, so that using them
     starts no Python workers.
     """
-    schema = StructType.fromDDL(columns)
+    schema = StructType.fromDDL(columns) if isinstance(columns, str) else columns
     return spark.createDataFrame(pa.Table.from_pylist(list(rows), to_arrow_schema(schema)), schema)

@@ -175,7 +175,8 @@ class Archive:
         )
         bodies = self.lines.join(files.select("file_id", "crlf"), "file_id")
         (
-            headers.unionByName(bodies)
+            headers.coalesce(1)
+            .unionByName(bodies)
             .orderBy("file_id", F.asc_nulls_first("line_id"))
             .selectExpr("file_id", r"if(crlf, concat(line_text, '\r'), line_text) AS value")
             .write.partitionBy("file_id")

@@ -8,14 +8,14 @@ in force::
     <table>/_published/000000007.json
 
 Nothing is changed in place. A run that dies leaves the table as it was, and a DataFrame read
-earlier stays valid. A table has one writing application at a time.
+earlier stays valid. A table has one writer at a time.
 """
 
 import json
-import threading
 import uuid
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,17 +38,42 @@ def _partition_of(folder: str) -> str | None:
 
 
 @dataclass(frozen=True)
-class Draft:
-    """Rows that are written but not yet visible to the table's readers."""
+class Snapshot:
+    """Some folders of a table, published or not, and the columns that they hold between them."""
 
-    rows: DataFrame
+    spark: SparkSession
+    path: str
+    schema: StructType
     folders: list[str]
 
+    @cached_property
+    def rows(self) -> DataFrame:
+        """The rows, aligned by column name."""
+        if not self.folders:
+            return small_frame(self.spark, [], self.schema)
+        reader = self.spark.read.schema(StructType(list(self.schema)).add("write", "string"))
+        paths = [f"{self.path}/{folder}" for folder in self.folders]
+        return reader.option("basePath", self.path).parquet(*paths).select(*self.schema.names)
+
     @property
     def partitions(self) -> set[str | None]:
         """The partition values that have rows."""
         return set(map(_partition_of, self.folders))
 
+    def only(self, partitions: Partitions) -> "Snapshot":
+        """The folders of the given partitions."""
+        folders = [folder for folder in self.folders if _partition_of(folder) in partitions]
+        return Snapshot(self.spark, self.path, self.schema, folders)
+
+    def without(self, partitions: Partitions) -> "Snapshot":
+        """The folders of all other partitions."""
+        return self.only(self.partitions - set(partitions))
+
+    def __add__(self, other: "Snapshot") -> "Snapshot":
+        fields = {field.name: field for field in [*self.schema, *other.schema]}
+        schema = StructType(list(fields.values()))
+        return Snapshot(self.spark, self.path, schema, self.folders + other.folders)
+
 
 class StoredTable:
     """A Parquet table, optionally partitioned by one column, that changes atomically.
@@ -62,7 +87,6 @@ class StoredTable:
         self.path = path
         self.partition_by = partition_by
         self._storage = Storage(spark)
-        self._publishing = threading.Lock()
 
     def _pointer(self) -> dict:
         name = self._storage.last_name(f"{self.path}/_published/*.json")
@@ -70,13 +94,8 @@ class StoredTable:
             return {"version": 0, "fields": [], "folders": [], "notes": {}}
         return json.loads(self._storage.first_line(f"{self.path}/_published/{name}"))
 
-    def _scan(self, schema: StructType, folders: list[str]) -> DataFrame:
-        if not folders:
-            return small_frame(self.spark, [], schema.toDDL())
-        reader = self.spark.read.schema(StructType(list(schema)).add("write", "string"))
-        paths = [f"{self.path}/{folder}" for folder in folders]
-        columns = [f"`{name}`" for name in schema.names]
-        return reader.option("basePath", self.path).parquet(*paths).selectExpr(*columns)
+    def _snapshot(self, pointer: dict) -> Snapshot:
+        return Snapshot(self.spark, self.path, StructType.fromJson(pointer), pointer["folders"])
 
     def exists(self) -> bool:
         """Whether anything was ever published, even no rows."""
@@ -86,62 +105,53 @@ class StoredTable:
         """The notes in force."""
         return self._pointer()["notes"]
 
-    def folders(self) -> list[str]:
-        """The folders in force, relative to the table. All others may be expired."""
-        return self._pointer()["folders"]
-
-    def partitions(self) -> set[str | None]:
-        """The partition values that have rows."""
-        return set(map(_partition_of, self.folders()))
+    def current(self) -> Snapshot:
+        """The folders in force; none if nothing is published."""
+        return self._snapshot(self._pointer())
 
-    def read(self, partitions: Partitions | None = None) -> DataFrame:
-        """The published rows, or those of some partitions; columns align by name."""
+    def read(self) -> DataFrame:
+        """The published rows."""
         pointer = self._pointer()
         if not pointer["version"]:
             raise MissingDataError(f"nothing is published at {self.path}")
-        folders = [
-            folder
-            for folder in pointer["folders"]
-            if partitions is None or _partition_of(folder) in partitions
-        ]
-        return self._scan(StructType.fromJson(pointer), folders)
-
-    def draft(self, rows: DataFrame) -> Draft:
-        """Write rows beside the published ones, to be inspected and then published or left."""
+        return self._snapshot(pointer).rows
+
+    def draft(self, rows: DataFrame, arranged: bool = False) -> Snapshot:
+        """Write rows beside the published ones, to be inspected and then published or left.
+
+        Unless they are ``arranged`` by partition already, they are shuffled into few, well-sized
+        files; Spark splits a large partition over several tasks.
+        """
+        if self.partition_by and not arranged:
+            rows = rows.hint("rebalance", self.partition_by)
         folder = f"write={uuid.uuid4().hex}"
         rows.write.parquet(f"{self.path}/{folder}", partitionBy=self.partition_by)
         folders = [folder]
         if self.partition_by:
             names = self._storage.names(f"{self.path}/{folder}/{self.partition_by}=*")
             folders = [f"{folder}/{name}" for name in names]
-        return Draft(self._scan(rows.schema, folders), folders)
+        return Snapshot(self.spark, self.path, rows.schema, folders)
 
     def publish(
-        self, *drafts: Draft, replacing: Partitions | None = None, notes: dict | None = None
+        self, draft: Snapshot, replacing: Partitions | None = None, notes: dict | None = None
     ) -> None:
-        """Put drafts in force in one step, in place of the given partitions or the whole table."""
-        with self._publishing:
-            pointer = self._pointer()
-            if replacing is None:
-                pointer |= {"fields": [], "folders": [], "notes": {}}
-            folders = [f for f in pointer["folders"] if _partition_of(f) not in replacing]
-            fields = {field["name"]: field for field in pointer["fields"]}
-            for draft in drafts:
-                folders += draft.folders
-                fields |= {field.name: field.jsonValue() for field in draft.rows.schema}
-            successor = {
-                "version": pointer["version"] + 1,
-                "fields": list(fields.values()),
-                "folders": folders,
-                "notes": pointer["notes"] | (notes or {}),
-            }
-            path = f"{self.path}/_published/{successor['version']:09d}.json"
-            self._storage.write_text(path, json.dumps(successor))
+        """Put a draft in force in one step, in place of the given partitions or the whole table."""
+        pointer = self._pointer()
+        if replacing is not None:
+            draft = self._snapshot(pointer).without(replacing) + draft
+        successor = {
+            "version": pointer["version"] + 1,
+            "fields": draft.schema.jsonValue()["fields"],
+            "folders": draft.folders,
+            "notes": pointer["notes"] | (notes or {}),
+        }
+        path = f"{self.path}/_published/{successor['version']:09d}.json"
+        self._storage.write_text(path, json.dumps(successor))
 
     def create(self, schema: StructType) -> None:
         """Publish an empty table with these columns unless the table exists."""
         if not self.exists():
-            self.publish(Draft(self._scan(schema, []), []))
+            self.publish(Snapshot(self.spark, self.path, schema, []))
 
     def overwrite(self, rows: DataFrame) -> DataFrame:
         """Replace the whole table and return the stored rows."""
@@ -149,18 +159,19 @@ class StoredTable:
         self.publish(draft)
         return draft.rows
 
-    def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Insert rows or replace those with the same keys, rewriting only their partitions.
+    def draft_upsert(self, rows: DataFrame, keys: Sequence[str]) -> Snapshot:
+        """Draft the partitions that ``rows`` fall in: those rows and the stored ones of other keys.
 
         The keys must determine the partition. Null keys equal each other.
         """
-        drafts = [self.draft(self.clustered(rows))]
-        touched = drafts[0].partitions & self.partitions()
-        if touched:
-            kept = join_null_safe(self.read(touched), drafts[0].rows, keys, "left_anti")
-            drafts.append(self.draft(self.clustered(kept)))
-        self.publish(*drafts, replacing=touched)
-
-    def clustered(self, rows: DataFrame) -> DataFrame:
-        """Arrange rows for few, well-sized files; Spark splits a large partition over tasks."""
-        return rows.hint("rebalance", self.partition_by) if self.partition_by else rows
+        new = self.draft(rows)
+        stored = self.current().only(new.partitions)
+        if not stored.folders:
+            return new
+        replaced = new.rows.select(*keys).distinct()
+        return new + self.draft(join_null_safe(stored.rows, replaced, keys, "left_anti"))
+
+    def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
+        """Insert rows in place of those with the same keys, rewriting only their partitions."""
+        draft = self.draft_upsert(rows, keys)
+        self.publish(draft, replacing=draft.partitions)

@@ -18,7 +18,7 @@ from spillwatt.operators.joins import join_null_safe
 from spillwatt.operators.samples import PLANT_KEYS, identified, restricted, timed, with_energy
 from spillwatt.sources.datasets import GENERATION
 from spillwatt.sources.stored_table import StoredTable
-from spillwatt.streaming.sinks import Feed, last_batch
+from spillwatt.streaming.sinks import Feed
 from spillwatt.warehouse.layout import Warehouse
 
 
@@ -30,10 +30,10 @@ def distinct_readings(samples: DataFrame, warehouse: Warehouse) -> Feed:
     table.create(readings.schema)
 
     def append_new(batch: DataFrame, _: int) -> None:
-        new = table.draft(table.clustered(batch.distinct()))
-        if days := new.partitions & table.partitions():
-            unseen = join_null_safe(new.rows, table.read(days), columns, "left_anti")
-            new = table.draft(table.clustered(unseen))
+        new = table.draft(batch.distinct())
+        stored = table.current().only(new.partitions)
+        if stored.folders:
+            new = table.draft(join_null_safe(new.rows, stored.rows, columns, "left_anti"))
         table.publish(new, replacing=())
 
     checkpoint = warehouse.checkpoint("live_distinct_samples")
@@ -45,18 +45,18 @@ def _add_batch(table: StoredTable, batch: DataFrame, batch_no: int, keys: Sequen
 
     The table's note ``days`` then lists the partitions that the batch touched.
     """
-    if batch_no <= last_batch(table):
+    if batch_no <= table.notes().get("batch", -1):
         return
     sums = [
         (exact_sum(name) if kind == "double" else F.sum(name)).alias(name)
         for name, kind in batch.dtypes
         if name not in keys
     ]
-    totals = table.draft(table.clustered(batch.groupBy(*keys).agg(*sums)))
+    totals = table.draft(batch.groupBy(*keys).agg(*sums))
     days = totals.partitions
-    if days & table.partitions():
-        together = totals.rows.unionByName(table.read(days))
-        totals = table.draft(table.clustered(together.groupBy(*keys).agg(*sums)))
+    stored = table.current().only(days)
+    if stored.folders:
+        totals = table.draft((stored + totals).rows.groupBy(*keys).agg(*sums))
     table.publish(totals, replacing=days, notes={"batch": batch_no, "days": sorted(days)})
 
 
@@ -88,12 +88,12 @@ def restriction_alerts(samples: DataFrame, warehouse: Warehouse, limit_mwh: floa
     losses = warehouse.table("live_sample_losses", partition_by="day")
     losses.create(rows.schema)
     alerts = warehouse.table("live_restriction_alerts", partition_by="day")
-    alerts.create(daily_alerts(losses.read(()), limit_mwh).schema)
+    alerts.create(daily_alerts(losses.current().only(()).rows, limit_mwh).schema)
 
     def revise(batch: DataFrame, batch_no: int) -> None:
         _add_batch(losses, batch, batch_no, [*PLANT_KEYS, "sample_time", "day"])
         days = losses.notes()["days"]
-        revised = alerts.clustered(daily_alerts(losses.read(days), limit_mwh))
+        revised = daily_alerts(losses.current().only(days).rows, limit_mwh)
         alerts.publish(alerts.draft(revised), replacing=days)
 
     return Feed(rows, revise, warehouse.checkpoint("live_restriction_alerts"), alerts.read)

@@ -10,8 +10,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from spillwatt.sources.stored_table import StoredTable
-
 
 @dataclass(frozen=True)
 class Feed:
@@ -31,8 +29,3 @@ class Feed:
         """Process everything that has arrived since the last run, then return the result."""
         self.start(availableNow=True).awaitTermination()
         return self.result()
-
-
-def last_batch(table: StoredTable) -> int:
-    """The number of the last batch that was published to the table, or -1."""
-    return table.notes().get("batch", -1)

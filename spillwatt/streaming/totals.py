@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from spillwatt.functions.labels import or_unknown
 from spillwatt.functions.numeric import exact_sum
-from spillwatt.functions.periods import hour_start, month_label
+from spillwatt.functions.periods import month_label
 from spillwatt.operators import mart
 from spillwatt.operators.samples import identified, per_month, timed, with_energy
 from spillwatt.streaming.sinks import Feed
@@ -44,18 +44,19 @@ def plant_months(samples: DataFrame, warehouse: Warehouse) -> Feed:
 
 def subsystem_windows(samples: DataFrame, warehouse: Warehouse, hours: int = 3) -> Feed:
     """Keep each region's curtailment current over windows of ``hours`` that start every hour."""
-    starts = f"explode(sequence(hour - INTERVAL {hours - 1} HOURS, hour, INTERVAL 1 HOUR))"
-    windows = (
+    window = F.window("sample_time", f"{hours} hours", "1 hour")
+    totals = (
         with_energy(timed(samples))
-        .withColumn("hour", hour_start("sample_time"))
-        .withColumn("window_start", F.expr(starts))
-        .groupBy(or_unknown("id_subsistema").alias("subsystem"), "window_start")
+        .groupBy(or_unknown("id_subsistema").alias("subsystem"), window)
         .agg(
             F.expr("count(*) AS samples"),
             F.expr("count_if(cod_razaorestricao <> '') AS restricted_samples"),
             exact_sum("curtailed_mwh").alias("curtailed_mwh"),
         )
     )
+    windows = totals.selectExpr(
+        "subsystem", "window.start AS window_start", "* EXCEPT (subsystem, window)"
+    )
     return _upserted(
         windows.withColumn("month", month_label("window_start")),
         warehouse,

@@ -33,12 +33,6 @@ class Warehouse:
         self.root = self.storage.qualified(str(root or scratch_folder(spark, "warehouse")))
         self.manifest = Manifest(spark, f"{self.root}/manifest")
         self.report_path = f"{self.root}/report.json"
-        self._tables: dict[tuple, StoredTable] = {}
-
-    def _stored(self, folder: str, partition_by: str | None) -> StoredTable:
-        # Threads that write one table must share one object, which orders their publications.
-        table = StoredTable(self.spark, f"{self.root}/{folder}", partition_by)
-        return self._tables.setdefault((folder, partition_by), table)
 
     def period_folder(self, layer: str, dataset: str, period: str) -> str:
         """The folder of a period's files in the ``raw`` or ``quarantine`` layer."""
@@ -48,7 +42,7 @@ class Warehouse:
 
     def staging(self, dataset: Dataset) -> StoredTable:
         """A dataset's staging table."""
-        return self._stored(f"staging/{dataset.name}", "file_period")
+        return StoredTable(self.spark, f"{self.root}/staging/{dataset.name}", "file_period")
 
     def staged(self, dataset: Dataset) -> DataFrame | None:
         """All staged periods of a dataset; ``None`` if none was ever staged."""
@@ -57,7 +51,7 @@ class Warehouse:
 
     def table(self, name: str, partition_by: str | None = None) -> StoredTable:
         """A mart, fact or dimension table. Only writers need to give ``partition_by``."""
-        return self._stored(f"tables/{name}", partition_by)
+        return StoredTable(self.spark, f"{self.root}/tables/{name}", partition_by)
 
     def table_names(self) -> list[str]:
         """The marts, facts and dimensions that are published."""

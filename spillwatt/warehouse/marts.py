@@ -1,37 +1,21 @@
-"""Storing the plant-month mart and its report: rebuilt, guarded by checks, or merged in part."""
+"""Storing the plant-month mart, with or without a guard of checks, and its report."""
 
+import json
 import logging
-from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spillwatt.errors import MissingDataError
 from spillwatt.operators import mart, quality, report
-from spillwatt.operators.samples import Staging
-from spillwatt.sources.datasets import CURTAILMENT_DATASETS, MART_DATASETS, Dataset
 from spillwatt.sources.frames import small_frame
-from spillwatt.sources.stored_table import Draft, StoredTable
+from spillwatt.sources.stored_table import Snapshot
 from spillwatt.warehouse.layout import Warehouse
 
 log = logging.getLogger(__name__)
 
 
-@dataclass(frozen=True)
-class Delivery:
-    """The part of a staging area whose ``file_period`` meets a condition."""
-
-    staging: Staging
-    periods: Column
-
-    def staged(self, dataset: Dataset) -> DataFrame | None:
-        """The dataset's rows of those periods; ``None`` if the dataset is not staged."""
-        rows = self.staging.staged(dataset)
-        return None if rows is None else rows.where(self.periods)
-
-
 @dataclass(frozen=True)
 class Candidate:
     """A mart that was written and checked, and whether readers were switched to it."""
@@ -41,7 +25,7 @@ class Candidate:
     published: bool
 
 
-def _draft(warehouse: Warehouse, rows: DataFrame) -> Draft:
+def _draft(warehouse: Warehouse, rows: DataFrame) -> Snapshot:
     return warehouse.mart.draft(rows.orderBy(F.desc("curtailed_mwh"), *mart.KEYS))
 
 
@@ -68,65 +52,13 @@ def write_checked_mart(warehouse: Warehouse, rows: DataFrame, guard: bool = True
     return Candidate(draft.rows, verdict, published)
 
 
-def write_report(warehouse: Warehouse, samples: DataFrame, now: datetime | None = None) -> DataFrame:
-    """Replace the JSON report on the stored mart, and return the document as one row."""
-    document = report.document(warehouse.mart.read(), samples, now or datetime.now())
-    as_json = "to_json(struct(*), map('ignoreNullFields', 'false', 'pretty', 'true')) AS json"
-    (row,) = document.selectExpr("*", as_json).collect()
-    warehouse.storage.write_text(warehouse.report_path, f"{row.json}\n", replace=True)
-    return small_frame(warehouse.spark, [row.asDict(recursive=True)], document.schema.toDDL())
-
-
-def current_mart(warehouse: Warehouse) -> DataFrame:
-    """The mart over everything staged in the warehouse, reading only the samples that changed.
-
-    Totals are kept per file period, with a note of the files they were made from. Periods whose
-    files have changed since are summed again; the rest of history is never scanned twice.
-    """
-    staged = {dataset: warehouse.staging(dataset).notes() for dataset in MART_DATASETS}
-    if not any(staged[dataset] for dataset in CURTAILMENT_DATASETS):
-        raise MissingDataError("no curtailment dataset is staged")
-    made_from = {}
-    for dataset, notes in staged.items():
-        for period, note in notes.items():
-            made_from.setdefault(period, {})[dataset.name] = note["rank"]
-
-    totals = warehouse.table("staged_totals", partition_by="file_period")
-    known = totals.notes()
-    if stale := {period: files for period, files in made_from.items() if known.get(period) != files}:
-        fresh = mart.period_totals(Delivery(warehouse, F.col("file_period").isin(*stale)))
-        totals.publish(totals.draft(totals.clustered(fresh)), replacing=stale.keys(), notes=stale)
-    return mart.from_period_totals(totals.read())
-
-
-def merged_mart(warehouse: Warehouse) -> StoredTable:
-    """The mart that :func:`merge_delivery` maintains, partitioned by month."""
-    return warehouse.table("mart_plant_monthly_merged", partition_by="month")
-
-
-def merge_delivery(warehouse: Warehouse, delivery: Staging) -> DataFrame:
-    """Merge whole file periods into the stored mart and return the mart afterwards.
+def write_report(warehouse: Warehouse, losses: DataFrame, now: datetime | None = None) -> DataFrame:
+    """Replace the JSON report on the stored mart, and return the document as one row.
 
-    The delivery's totals replace those of the same periods, so delivering again does no harm and a
-    revised period supersedes the old one. Only months with samples in those periods, before or now,
-    are rewritten; late samples thereby reach earlier months.
+    ``losses`` supply the restriction reasons: samples with their energy, or period totals.
     """
-    totals = warehouse.table("delivered_totals", partition_by="file_period")
-    merged = merged_mart(warehouse)
-    arrived = totals.draft(totals.clustered(mart.period_totals(delivery)))
-    touched, current = arrived.rows, arrived.rows
-    if totals.exists():
-        touched = touched.unionByName(totals.read(arrived.partitions))
-        current = current.unionByName(totals.read(totals.partitions() - arrived.partitions))
-
-    months = [month for (month,) in touched.select("month").distinct().collect()]
-    rows = mart.from_period_totals(current.where(_among("month", months)))
-    # The totals go last: until they are replaced, a repeated merge finds the same months.
-    merged.publish(merged.draft(merged.clustered(rows)), replacing=months)
-    totals.publish(arrived, replacing=arrived.partitions)
-    return merged.read()
-
-
-def _among(name: str, values: Collection[str | None]) -> Column:
-    known = [value for value in values if value is not None]
-    return F.when(F.isnull(name), None in values).otherwise(F.col(name).isin(known))
+    document = report.document(warehouse.mart.read(), losses, now or datetime.now())
+    row = document.collect()[0].asDict(recursive=True)
+    text = json.dumps(row, ensure_ascii=False, indent=2)
+    warehouse.storage.write_text(warehouse.report_path, f"{text}\n", replace=True)
+    return small_frame(warehouse.spark, [row], document.schema)

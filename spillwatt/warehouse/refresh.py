@@ -5,9 +5,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from spillwatt.operators import provenance
-from spillwatt.operators.samples import curtailment_samples
+from spillwatt.operators.mart import from_period_totals
 from spillwatt.sources.publishers import Publisher
 from spillwatt.warehouse import marts
+from spillwatt.warehouse.incremental import staged_totals
 from spillwatt.warehouse.landing import LoadOptions, Progress, land, log_progress
 from spillwatt.warehouse.layout import Warehouse
 from spillwatt.warehouse.staging import stage
@@ -51,7 +52,8 @@ def refresh(
     keeps the last report, and with ``guard`` also the last mart. It never undoes staging.
     """
     tally = load(warehouse, publisher, options, progress)
-    mart = marts.write_checked_mart(warehouse, marts.current_mart(warehouse), guard)
+    totals = staged_totals(warehouse)
+    mart = marts.write_checked_mart(warehouse, from_period_totals(totals), guard)
     if mart.verdict.failed:
         return Refreshed(tally, mart, report=None)
-    return Refreshed(tally, mart, marts.write_report(warehouse, curtailment_samples(warehouse)))
+    return Refreshed(tally, mart, marts.write_report(warehouse, totals))

@@ -6,6 +6,7 @@ whole; a rejected one leaves the period's earlier rows in use.
 
 import json
 import logging
+import operator
 from collections import Counter, defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -21,6 +22,7 @@ from spillwatt.sources import transfer
 from spillwatt.sources.datasets import MART_DATASETS, Dataset
 from spillwatt.sources.delimited import check_headers, read_delimited, stored_name
 from spillwatt.sources.frames import small_frame
+from spillwatt.sources.stored_table import Snapshot, StoredTable
 from spillwatt.warehouse.landing import LoadOptions, Progress, log_progress
 from spillwatt.warehouse.layout import Warehouse
 
@@ -115,33 +117,24 @@ def inspect(warehouse: Warehouse, files: Sequence[RawFile]) -> list[Inspected]:
 
 
 def store(warehouse: Warehouse, inspected: Sequence[Inspected]) -> list[dict]:
-    """Stage the valid files, at most one per period, and quarantine the others.
-
-    Files with the same header share a Spark job, and the jobs run side by side.
-    """
-    layouts, rejected = defaultdict(list), []
+    """Stage the valid files, at most one per period, and quarantine the others."""
+    valid, rejected = defaultdict(list), []
     for file, header in inspected:
-        if header.valid:
-            layouts[file.dataset, tuple(header.names)].append(file)
-        else:
-            rejected.append((file, header))
-    actions = [partial(_replace_periods, warehouse, *key, files) for key, files in layouts.items()]
+        (valid[file.dataset] if header.valid else rejected).append((file, header))
+    actions = [partial(_replace_periods, warehouse, *each) for each in valid.items()]
     if rejected:
-        actions.insert(0, partial(_quarantine, warehouse, rejected))
+        actions.append(partial(_quarantine, warehouse, rejected))
     return [outcome for done in run_together(warehouse.spark, actions) for outcome in done]
 
 
-def _replace_periods(
-    warehouse: Warehouse, dataset: Dataset, names: Sequence[str], files: list[RawFile]
-) -> list[dict]:
-    periods = [
-        read_delimited(warehouse.spark, [file.path], names, dataset.delimiter).withColumn(
-            "file_period", F.lit(file.period)
-        )
-        for file in files
-    ]
-    table = warehouse.staging(dataset)
-    draft = table.draft(reduce(DataFrame.union, periods))
+def _replace_periods(warehouse: Warehouse, dataset: Dataset, files: list[Inspected]) -> list[dict]:
+    """Write one dataset's files, a Spark job per set of columns, and publish them together."""
+    table, layouts = warehouse.staging(dataset), defaultdict(list)
+    for file, header in files:
+        layouts[frozenset(header.names)].append((file, header))
+    writes = [partial(_draft_periods, table, alike) for alike in layouts.values()]
+    draft = reduce(operator.add, run_together(warehouse.spark, writes))
+
     written = Counter(dict(draft.rows.groupBy("file_period").count().collect()))
     notes = {
         file.period: file.outcome(
@@ -149,14 +142,23 @@ def _replace_periods(
             missing_columns=[],
             staged_rows=written[file.period],
             dropped_lines=file.lines - 1 - written[file.period],
-            columns=[name for name in dict.fromkeys(names) if name],
+            columns=[name for name in dict.fromkeys(header.names) if name],
         )
-        for file in files
+        for file, header in files
     }
     table.publish(draft, replacing=notes.keys(), notes=notes)
     return list(notes.values())
 
 
+def _draft_periods(table: StoredTable, files: list[Inspected]) -> Snapshot:
+    periods = []
+    for file, header in files:
+        rows = read_delimited(table.spark, [file.path], header.names, file.dataset.delimiter)
+        periods.append(rows.withColumn("file_period", F.lit(file.period)))
+    # Every split of a file lies in one period, so nothing needs to be shuffled.
+    return table.draft(reduce(DataFrame.unionByName, periods), arranged=True)
+
+
 def _rejection_note(warehouse: Warehouse, file: RawFile) -> str:
     folder = warehouse.period_folder("quarantine", file.dataset.name, file.period)
     return f"{folder}/{'_'.join(map(str, file.rank))}.json"

@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from spillwatt.session import build_session
+from spillwatt.warehouse.layout import Warehouse
 from tests import messy
 from tests.support import write_tables
 
@@ -17,6 +18,7 @@ def spark():
             "spark.master": "local[*]",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
+            "spark.driver.memory": "4g",
             # A zone with daylight saving, so that any dependence on the zone shows.
             "spark.sql.session.timeZone": "America/Sao_Paulo",
         }
@@ -25,6 +27,31 @@ def spark():
     return session
 
 
+@pytest.fixture
+def setting(spark):
+    """Changes session settings for one test."""
+    before = {}
+
+    def change(name: str, value: str) -> None:
+        before.setdefault(name, spark.conf.get(name))
+        spark.conf.set(name, value)
+
+    yield change
+    for name, value in before.items():
+        spark.conf.set(name, value)
+
+
+@pytest.fixture
+def many_partitions(setting):
+    """Keeps small data spread over several partitions, as large data would be."""
+    setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
+
+
+@pytest.fixture
+def warehouse(spark, tmp_path) -> Warehouse:
+    return Warehouse(spark, tmp_path / "a warehouse")
+
+
 @pytest.fixture(scope="session")
 def supplied_tables() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
