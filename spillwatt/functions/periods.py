@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from spillwatt.functions.numeric import as_column
 
+_EPOCH = "TIMESTAMP_NTZ'1970-01-01'"
+
 
 def month_start(time: Column | str) -> Column:
     """First day of the time's month: a cheaper grouping key than the month's label."""
@@ -28,7 +30,7 @@ def month_number(label: str) -> Column:
 
 def hour_start(time: Column | str) -> Column:
     """The time cut down to the full hour."""
-    return F.timestamp_add("HOUR", F.hour(time), F.to_date(time).cast("timestamp_ntz"))
+    return from_clock_seconds(F.floor(clock_seconds(time) / 3600) * 3600)
 
 
 def half_hour_slot(time: Column | str) -> Column:
@@ -41,20 +43,11 @@ def is_weekend(time: Column | str) -> Column:
     return F.weekday(time) >= 5
 
 
-def seconds_between(earlier: Column | str, later: Column | str) -> Column:
-    """Whole seconds from one time to another, by the wall clock."""
-    return (as_column(later) - as_column(earlier)).cast("bigint")
-
-
-def hour_series(time: Column | str) -> Column:
-    """Key shared by the up to 24 times of one day that differ only in their hour.
-
-    Together with :func:`hour_bit` it identifies a time. Grouping by it and OR-ing the bits counts
-    different times exactly while shuffling one row per day instead of one per hour.
-    """
-    return F.timestamp_add("HOUR", -F.hour(time), time)
+def clock_seconds(time: Column | str) -> Column:
+    """Whole seconds since 1970 by the wall clock. Per row, integers are far cheaper than times."""
+    return (as_column(time) - F.expr(_EPOCH)).cast("bigint")
 
 
-def hour_bit(time: str) -> Column:
-    """The bit that stands for the time within its :func:`hour_series`."""
-    return F.expr(f"shiftleft(1, hour({time}))")
+def from_clock_seconds(seconds: Column | str) -> Column:
+    """The time that :func:`clock_seconds` stands for."""
+    return F.expr(_EPOCH) + as_column(seconds).cast("interval second")

@@ -11,38 +11,32 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spillwatt.functions.parsing import filled
-from spillwatt.functions.periods import hour_bit, hour_series, is_weekend
+from spillwatt.functions.periods import from_clock_seconds, is_weekend
 from spillwatt.models.evaluation import Evaluation, mean_squared_error
-from spillwatt.operators.samples import PLANT_KEYS, identified, timed
+from spillwatt.operators.samples import PLANT_KEYS, identified, per_hour_series, timed
 from spillwatt.session import materialize
 
 _LADDER = (["source", "hour"], ["source", "hour", "region"], ["source", "hour", "id_ons"])
 _SITUATION = [*PLANT_KEYS, "region", "hour", "weekend"]
 
 
-def _cases(samples: DataFrame) -> DataFrame:
+def _cases(samples: DataFrame, start: date) -> DataFrame:
     """One row per plant and time. A day's cases are shuffled and stored as bits of two numbers."""
-    hour = hour_bit("sample_time")
-    days = (
-        timed(identified(samples))
-        .groupBy(*PLANT_KEYS, hour_series("sample_time").alias("series"))
-        .agg(
-            F.bit_or(hour).alias("sampled"),
-            F.bit_or(F.when(filled("cod_razaorestricao"), hour).otherwise(0)).alias("hit"),
-            # The region is only a category; as a number it keeps this aggregate free of sorting.
-            F.expr("zeroifnull(max(nvl2(id_subsistema, xxhash64(id_subsistema), NULL))) AS region"),
-        )
+    days = per_hour_series(
+        timed(identified(samples)),
+        PLANT_KEYS,
+        F.expr("bit_or(hour_bit) AS sampled"),
+        F.expr("bit_or(if(cod_razaorestricao <> '', hour_bit, 0)) AS hit"),
+        # The region is only a category; as a number it keeps this aggregate free of sorting.
+        F.expr("zeroifnull(max(nvl2(id_subsistema, xxhash64(id_subsistema), NULL))) AS region"),
     )
+    training = F.expr(f"sample_time < TIMESTAMP_NTZ'{start}'")
     return (
-        materialize(days)
-        .withColumns({"weekend": is_weekend("series"), "hour": F.expr("explode(sequence(0, 23))")})
+        materialize(days.withColumns({"training": training, "weekend": is_weekend("sample_time")}))
+        .withColumn("hour", F.expr("explode(sequence(0, 23))"))
         .where("getbit(sampled, hour) = 1")
-        .selectExpr(
-            *_SITUATION,
-            "timestampadd(HOUR, hour, series) AS sample_time",
-            "getbit(hit, hour) = 1 AS restricted",
-        )
+        .withColumn("restricted", F.expr("getbit(hit, hour) = 1"))
+        .withColumn("sample_time", from_clock_seconds(F.expr("series + hour * 3600")))
     )
 
 
@@ -81,11 +75,13 @@ def forecast(samples: DataFrame, start: date, prior_cases: float = 4) -> DataFra
     A case is a plant and time. Besides ``restricted`` and its ``probability`` the result has the
     ``constant`` forecast, the restricted share of all training cases.
     """
-    cases = _cases(samples).selectExpr("*", f"sample_time < TIMESTAMP_NTZ'{start}' AS training")
+    cases = _cases(samples, start)
     counts = cases.groupBy(*_SITUATION).agg(
         F.expr("count_if(training AND restricted) AS hits"), F.expr("count_if(training) AS seen")
     )
-    scored = cases.where("NOT training").join(_chances(materialize(counts), prior_cases), _SITUATION)
+    chances = _chances(materialize(counts), prior_cases)
+    # Spark knows only the size of the packed cases, and must not take them for a small table.
+    scored = cases.where("NOT training").join(chances, _SITUATION, "left")
     return scored.select(*PLANT_KEYS, "sample_time", "restricted", "probability", "constant")
 
 

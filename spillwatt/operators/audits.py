@@ -6,11 +6,12 @@ from pyspark.sql import functions as F
 from spillwatt.functions.energy import OPERATOR_COLUMNS, curtailed_mwh
 from spillwatt.functions.numeric import exact_sum, ratio, rounded
 from spillwatt.functions.parsing import filled, number, sample_time
-from spillwatt.functions.periods import hour_bit, hour_series, seconds_between
+from spillwatt.functions.periods import from_clock_seconds
 from spillwatt.operators.joins import join_null_safe
 from spillwatt.operators.samples import (
     PLANT_KEYS,
     identified,
+    per_hour_series,
     per_month,
     restricted,
     strictly_timed,
@@ -94,24 +95,28 @@ def sample_gaps(samples: DataFrame, step_minutes: int = 30) -> DataFrame:
     Samples are folded into one row per plant and day, holding that day's different times. However
     many rows an id has, the window then sees only one per calendar day.
     """
-    series = (
-        timed(identified(samples))
-        .groupBy(*PLANT_KEYS, hour_series("sample_time").alias("series"))
-        .agg(F.bit_or(hour_bit("sample_time")).alias("hours"))
-    )
+    hours = F.expr("bit_or(hour_bit) AS hours")
     times = """transform(filter(sequence(0, 23), hour -> getbit(hours, hour) = 1),
-                         hour -> series + make_dt_interval(0, hour))"""
-    days = series.groupBy(*PLANT_KEYS, F.to_date("series").alias("day")).agg(
-        F.expr(f"sort_array(flatten(collect_list({times}))) AS times")
+                         hour -> series + hour * 3600)"""
+    days = (
+        per_hour_series(timed(identified(samples)), PLANT_KEYS, hours)
+        .groupBy(*PLANT_KEYS, F.to_date("sample_time").alias("day"))
+        .agg(F.expr(f"sort_array(flatten(collect_list({times}))) AS times"))
     )
     carried = "lag(element_at(times, -1)) OVER (PARTITION BY source, id_ons ORDER BY day)"
-    neighbours = (
+    return (
         days.selectExpr(*PLANT_KEYS, "times", f"{carried} AS carried")
-        .selectExpr("*", "posexplode(times) AS (n, next_seen)")
-        .selectExpr(*PLANT_KEYS, "if(n = 0, carried, get(times, n - 1)) AS last_seen", "next_seen")
+        .selectExpr("*", "posexplode(times) AS (n, later)")
+        .selectExpr("*", "if(n = 0, carried, get(times, n - 1)) AS earlier")
+        .selectExpr("*", f"(later - earlier - 1) div {step_minutes * 60} AS missing_samples")
+        .where("missing_samples > 0")
+        .select(
+            *PLANT_KEYS,
+            from_clock_seconds("earlier").alias("last_seen"),
+            from_clock_seconds("later").alias("next_seen"),
+            "missing_samples",
+        )
     )
-    steps = seconds_between("last_seen", "next_seen") / (step_minutes * 60)
-    return neighbours.where(steps > 1).withColumn("missing_samples", F.ceil(steps) - 1)
 
 
 def generation_crosscheck(mart: DataFrame, metered: DataFrame, tolerance_pct: int = 5) -> DataFrame:

@@ -1,14 +1,13 @@
 """Companies, what they own, and plant figures rolled up to them."""
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spillwatt.functions.energy import curtailment_rate
 from spillwatt.functions.parsing import company_id, plant_code
-from spillwatt.operators.joins import latest_per_key, with_group_totals
+from spillwatt.operators.joins import latest_per_key, stack, with_group_totals
 from spillwatt.operators.samples import PLANT_KEYS
 
 COMPANY_FIGURES = ("curtailed_mwh", "gen_observed_mwh", "revenue", "lost_revenue")
@@ -70,7 +69,7 @@ def orphans(tables: Mapping[str, DataFrame], key: Column, known: DataFrame) -> D
         rows.select(F.lit(name).alias("table_name"), key.alias("orphan"))
         for name, rows in tables.items()
     ]
-    counts = reduce(DataFrame.union, keys).groupBy("table_name", "orphan").count()
+    counts = stack(keys).groupBy("table_name", "orphan").count()
     missing = counts.join(known.toDF("orphan"), "orphan", "left_anti")
     return missing.selectExpr("table_name", "orphan", "count AS row_count")
 

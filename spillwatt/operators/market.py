@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from spillwatt.functions.energy import generation_mw
 from spillwatt.functions.numeric import exact_sum, ratio, rounded
 from spillwatt.functions.parsing import number
-from spillwatt.functions.periods import hour_start
+from spillwatt.functions.periods import clock_seconds
 from spillwatt.operators.mart import as_published, energy_sums
 from spillwatt.operators.samples import identified, per_month, strictly_timed, timed, with_energy
 from spillwatt.sources.datasets import GENERATION
@@ -73,27 +73,27 @@ def settlement_revenue(generation: DataFrame, series: DataFrame, valid_hours: in
     it could reach, and is cut off there by the next one, so that at most one fits a sample. The
     samples themselves are never sorted.
     """
-    reach = f"INTERVAL {valid_hours} HOURS"
+    reach = f"quoted_at + {valid_hours * 3600}"
+    next_quote = "lead(quoted_at) OVER (PARTITION BY region, hour ORDER BY quoted_at)"
     offers = (
         prices(series, "pld")
-        .withColumn("first_hour", hour_start("sample_time"))
+        .withColumn("quoted_at", clock_seconds("sample_time"))
         .selectExpr(
             "id_subsistema AS region",
-            "sample_time AS quoted_at",
+            "quoted_at",
             "price",
-            f"explode(sequence(first_hour, first_hour + {reach}, INTERVAL 1 HOUR)) AS quote_hour",
-        )
-        .selectExpr(
-            "*", "lead(quoted_at) OVER (PARTITION BY region, quote_hour ORDER BY quoted_at) AS next"
+            f"explode(sequence(floor(quoted_at / 3600), floor(({reach}) / 3600))) AS hour",
         )
+        .selectExpr("*", f"least({reach}, {next_quote} - 1) AS valid_until")
     )
     in_force = F.expr(
-        f"""id_subsistema = region AND sample_hour = quote_hour
-            AND sample_time BETWEEN quoted_at AND quoted_at + {reach}
-            AND (next IS NULL OR sample_time < next)"""
+        """id_subsistema = region AND floor(sampled_at / 3600) = hour
+           AND sampled_at BETWEEN quoted_at AND valid_until"""
     )
-    rows = timed(identified(generation)).withColumns(
-        {"sample_hour": hour_start("sample_time"), "mwh": generation_mw() * GENERATION.sample_hours}
+    rows = (
+        timed(identified(generation))
+        .withColumn("sampled_at", clock_seconds("sample_time"))
+        .withColumn("mwh", generation_mw() * GENERATION.sample_hours)
     )
     totals = per_month(
         rows.join(offers, in_force, "left"),

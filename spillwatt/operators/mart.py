@@ -4,17 +4,17 @@ Samples are reduced to unrounded *totals* before anything is shuffled or joined.
 combined with further totals, and are rounded only once, when they become mart rows.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spillwatt.functions.energy import curtailment_rate, generation_mw
 from spillwatt.functions.numeric import exact_sum, rounded
-from spillwatt.operators.joins import join_null_safe
+from spillwatt.operators.joins import join_null_safe, stack
 from spillwatt.operators.samples import (
     Staging,
-    curtailment_samples,
+    curtailment_sources,
     identified,
     per_month,
     strictly_timed,
@@ -54,7 +54,9 @@ def energy_sums() -> list[Column]:
     return [exact_sum(name).alias(name) for name in ("curtailed_mwh", "gen_observed_mwh")]
 
 
-def _monthly_sums(samples: DataFrame, describe: Sequence[str], by: Sequence[str]) -> DataFrame:
+def _monthly_sums(
+    samples: DataFrame, describe: Collection[str], by: Sequence[str] = ()
+) -> DataFrame:
     rows = with_energy(strictly_timed(samples))
     rows = rows.withColumnsRenamed({DESCRIPTIONS[name]: name for name in describe})
     # An aggregate that holds text makes Spark sort its input. With the descriptions as keys the
@@ -62,7 +64,7 @@ def _monthly_sums(samples: DataFrame, describe: Sequence[str], by: Sequence[str]
     return per_month(rows, ["id_ons", "source", *by, *describe], *energy_sums())
 
 
-def _combined(sums: DataFrame, describe: Sequence[str]) -> DataFrame:
+def _combined(sums: DataFrame, describe: Collection[str]) -> DataFrame:
     """One row per plant, source and month.
 
     Where samples disagree the least description wins, which makes the choice repeatable. For the
@@ -72,11 +74,9 @@ def _combined(sums: DataFrame, describe: Sequence[str]) -> DataFrame:
     return sums.groupBy(*KEYS).agg(*chosen, *energy_sums())
 
 
-def curtailment_totals(
-    samples: DataFrame, describe: Sequence[str] = tuple(DESCRIPTIONS)
-) -> DataFrame:
+def curtailment_totals(samples: DataFrame, describe: Collection[str] = DESCRIPTIONS) -> DataFrame:
     """Unrounded energies per plant, source and month, with the chosen descriptions."""
-    sums = _monthly_sums(identified(samples), describe, by=())
+    sums = _monthly_sums(identified(samples), describe)
     return _combined(sums, describe) if describe else sums
 
 
@@ -127,29 +127,31 @@ def assemble(totals: DataFrame, metered: DataFrame | None) -> DataFrame:
 
 def build(staging: Staging) -> DataFrame:
     """The full mart over everything that is staged."""
-    totals = curtailment_totals(curtailment_samples(staging))
+    # A union ends Spark's fused loop and copies every row, so these wide rows are summed before it.
+    sums = [_monthly_sums(identified(each), DESCRIPTIONS) for each in curtailment_sources(staging)]
+    totals = _combined(stack(sums), DESCRIPTIONS)
     generation = staging.staged(GENERATION)
     return assemble(totals, None if generation is None else generation_totals(generation))
 
 
-def period_totals(samples: DataFrame, generation: DataFrame) -> DataFrame:
+def period_totals(sources: Sequence[DataFrame], generation: DataFrame) -> DataFrame:
     """All that the mart and its report need to know of each ``file_period``, from one scan.
 
     Curtailment totals keep their restriction reason, and include the samples that name no plant.
     Generation totals are the rows without a ``source``.
     """
     # Samples without a plant count only towards the reasons, where their time does not matter.
-    samples = samples.withColumn("din_instante", F.expr("if(id_ons <> '', din_instante, NULL)"))
-    sums = _monthly_sums(samples, tuple(DESCRIPTIONS), by=["file_period", "cod_razaorestricao"])
-    metered = generation_totals(identified(generation), by=["file_period"])
-    return sums.unionByName(metered, allowMissingColumns=True)
+    time = F.expr("if(id_ons <> '', din_instante, NULL)")
+    by = ["file_period", "cod_razaorestricao"]
+    sums = [_monthly_sums(s.withColumn("din_instante", time), DESCRIPTIONS, by) for s in sources]
+    return stack([*sums, generation_totals(identified(generation), by=["file_period"])])
 
 
 def from_period_totals(totals: DataFrame) -> DataFrame:
     """The full mart from the result of :func:`period_totals`, without reading any sample."""
     metered = totals.where("source IS NULL").groupBy("id_ons", "month")
     return assemble(
-        _combined(identified(totals).where("source IS NOT NULL"), tuple(DESCRIPTIONS)),
+        _combined(identified(totals).where("source IS NOT NULL"), DESCRIPTIONS),
         metered.agg(exact_sum("generation_mwh").alias("generation_mwh")),
     )
 

@@ -7,10 +7,9 @@ from spillwatt.functions.energy import generation_mw
 from spillwatt.functions.labels import or_unknown
 from spillwatt.functions.numeric import exact_sum, ratio, rounded
 from spillwatt.functions.parsing import number, plant_code
-from spillwatt.functions.periods import hour_bit, hour_series
 from spillwatt.operators import mart
 from spillwatt.operators.joins import join_null_safe
-from spillwatt.operators.samples import PLANT_KEYS, identified, per_month, timed
+from spillwatt.operators.samples import PLANT_KEYS, identified, per_hour_series, per_month, timed
 from spillwatt.sources.datasets import GENERATION
 
 
@@ -34,13 +33,11 @@ def generation_mix(generation: DataFrame) -> DataFrame:
 def capacity_factors(generation: DataFrame, plants: DataFrame) -> DataFrame:
     """Each registered plant's monthly generation over its capacity in the hours it reported."""
     readings = timed(generation.where(plant_code().isNotNull()))
-    days = (
-        readings.withColumn("mwh", number("val_geracao") * GENERATION.sample_hours)
-        .groupBy("ceg", hour_series("sample_time").alias("sample_time"))
-        .agg(
-            exact_sum("mwh").alias("mwh"),
-            F.bit_or(F.when(F.isnotnull("mwh"), hour_bit("sample_time"))).alias("hours"),
-        )
+    days = per_hour_series(
+        readings.withColumn("mwh", number("val_geracao") * GENERATION.sample_hours),
+        ["ceg"],
+        F.expr("bit_or(hour_bit) FILTER (WHERE mwh IS NOT NULL) AS hours"),
+        exact_sum("mwh").alias("mwh"),
     )
     months = per_month(
         days.where("hours IS NOT NULL"),
@@ -67,19 +64,15 @@ def availability(hourly: DataFrame) -> DataFrame:
         "operational": number("val_dispoperacional"),
         "connected": number("val_dispsincronizada"),
     }
-    usable = F.expr("installed > 0 AND operational IS NOT NULL AND connected IS NOT NULL")
-    hour = hour_bit("sample_time")
-    days = (
-        timed(identified(hourly))
-        .withColumns(powers)
-        .groupBy("id_ons", hour_series("sample_time").alias("sample_time"))
-        .agg(
-            F.expr("count(*) AS samples"),
-            F.count_if(usable).alias("usable_samples"),
-            *(F.sum(F.when(usable, F.col(name))).alias(name) for name in powers),
-            F.bit_or(F.when(usable, hour).otherwise(0)).alias("reported"),
-            F.bit_or(F.when(usable & F.expr("operational > 0"), hour).otherwise(0)).alias("running"),
-        )
+    usable = "installed > 0 AND operational IS NOT NULL AND connected IS NOT NULL"
+    days = per_hour_series(
+        timed(identified(hourly)).withColumns(powers),
+        ["id_ons"],
+        F.expr("count(*) AS samples"),
+        F.expr(f"count_if({usable}) AS usable_samples"),
+        F.expr(f"bit_or(if({usable}, hour_bit, 0)) AS reported"),
+        F.expr(f"bit_or(if({usable} AND operational > 0, hour_bit, 0)) AS running"),
+        *(F.expr(f"sum({name}) FILTER (WHERE {usable}) AS {name}") for name in powers),
     )
     return per_month(
         days,

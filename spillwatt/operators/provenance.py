@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spillwatt.functions.numeric import rounded
-from spillwatt.operators.joins import latest_per_key
+from spillwatt.operators.joins import latest_per_key, stack
 from spillwatt.operators.ranking import sliced
 
 _KEYS = ["source", "period"]
@@ -67,9 +67,7 @@ def revisions(records: DataFrame) -> DataFrame:
 
 def tally(*outcomes: DataFrame) -> DataFrame:
     """Count the files of each dataset by their landing and staging ``status``, zeros included."""
-    files, *others = [frame.select("dataset", "status") for frame in outcomes]
-    for other in others:
-        files = files.union(other)
+    files = stack(frame.select("dataset", "status") for frame in outcomes)
     statuses = ("ok", "skipped", "absent", "staged", "quarantined")
     return files.groupBy("dataset").agg(
         *(F.expr(f"count_if(status = '{status}') AS {status}") for status in statuses)

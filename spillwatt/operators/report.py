@@ -1,7 +1,6 @@
 """The dashboard's figures. Energies are shown in GWh; rankings go by the unrounded MWh."""
 
 from datetime import datetime
-from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,6 +8,7 @@ from pyspark.sql import functions as F
 from spillwatt.functions.energy import curtailment_rate
 from spillwatt.functions.labels import or_unknown, reason_label, state_label
 from spillwatt.functions.numeric import exact_sum, gwh, percent, rounded
+from spillwatt.operators.joins import stack
 from spillwatt.operators.samples import restricted
 
 
@@ -134,8 +134,7 @@ def document(mart: DataFrame, losses: DataFrame, generated: datetime) -> DataFra
         _lines(reason_breakdown(losses), "reasons", "position", "code, wind, solar"),
         _lines(top_states(mart), "states", "position", "uf, name, total"),
     ]
-    stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), sections)
-    return stacked.selectExpr(
+    return stack(sections).selectExpr(
         f"'{generated:%Y-%m-%d %H:%M}' AS generated",
         "max(range) AS range",
         "'GWh' AS unit",

@@ -1,7 +1,6 @@
 """From staged text to samples with a time and an energy."""
 
 from collections.abc import Sequence
-from functools import reduce
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame
@@ -10,7 +9,8 @@ from pyspark.sql import functions as F
 from spillwatt.errors import MissingDataError
 from spillwatt.functions import energy
 from spillwatt.functions.parsing import filled, sample_time, strict_sample_time
-from spillwatt.functions.periods import month_label, month_start
+from spillwatt.functions.periods import clock_seconds, from_clock_seconds, month_label, month_start
+from spillwatt.operators.joins import stack
 from spillwatt.sources.datasets import CURTAILMENT_COLUMNS, CURTAILMENT_DATASETS, Dataset
 
 SAMPLE_COLUMNS = (*CURTAILMENT_COLUMNS, "cod_origemrestricao", "dsc_restricao", "file_period")
@@ -24,10 +24,10 @@ class Staging(Protocol):
         """All staged periods of the dataset; ``None`` if there are none."""
 
 
-def curtailment_samples(
+def curtailment_sources(
     staging: Staging, datasets: Sequence[Dataset] = CURTAILMENT_DATASETS
-) -> DataFrame:
-    """Stack the staged curtailment datasets by column name; any but one may be missing.
+) -> list[DataFrame]:
+    """The staged curtailment datasets under the same columns; all but one may be missing.
 
     Each row is tagged with its dataset's ``source`` and ``sample_hours``.
     """
@@ -35,7 +35,12 @@ def curtailment_samples(
     frames = [_tagged(rows, dataset) for dataset, rows in staged.items() if rows is not None]
     if not frames:
         raise MissingDataError("no curtailment dataset is staged")
-    return reduce(DataFrame.unionByName, frames)
+    return frames
+
+
+def curtailment_samples(staging: Staging) -> DataFrame:
+    """The :func:`curtailment_sources` as one table."""
+    return stack(curtailment_sources(staging))
 
 
 def _tagged(rows: DataFrame, dataset: Dataset) -> DataFrame:
@@ -86,6 +91,23 @@ def per_month(samples: DataFrame, keys: Sequence[Column | str], *totals: Column)
     return grouped.agg(*totals).withColumn("month", month_label("month"))
 
 
+def per_hour_series(samples: DataFrame, keys: Sequence[str], *totals: Column) -> DataFrame:
+    """Aggregate by ``keys`` over the up to 24 times of a day that differ only in their hour.
+
+    The ``totals`` can use ``hour_bit``, which has a different bit set for each of those times.
+    OR-ing it tells exactly which times occur, while shuffling a row per day instead of per hour.
+    ``series`` and ``sample_time`` of the result are the group's time in hour 0, as clock seconds
+    and as a time.
+    """
+    hours = (
+        samples.withColumn("seconds", clock_seconds("sample_time"))
+        .selectExpr("*", "int(pmod(seconds, 86400) div 3600) AS hour")
+        .selectExpr("*", "seconds - hour * 3600 AS series", "shiftleft(1, hour) AS hour_bit")
+    )
+    grouped = hours.groupBy(*keys, "series").agg(*totals)
+    return grouped.withColumn("sample_time", from_clock_seconds("series"))
+
+
 def measures(samples: DataFrame) -> DataFrame:
     """Each sample's actual and possible power, and where the latter came from."""
     return samples.select(

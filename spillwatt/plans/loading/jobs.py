@@ -7,12 +7,12 @@ published before a ``cutoff`` day, then everything.
 import logging
 from dataclasses import replace
 from datetime import date
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from spillwatt.errors import MissingDataError
 from spillwatt.operators import audits, provenance
+from spillwatt.operators.joins import stack
 from spillwatt.operators.samples import text_columns
 from spillwatt.sources import datasets
 from spillwatt.sources.datasets import CAPACITY_FACTOR, CURTAILMENT_COLUMNS, MART_DATASETS, WIND
@@ -120,7 +120,7 @@ def run_tally(
         runs.load(store, publisher, options).selectExpr(f"{run_no} AS run_no", "*")
         for run_no, publisher in enumerate([archive.before(cutoff), archive, archive], 1)
     ]
-    return reduce(DataFrame.union, tallies)
+    return stack(tallies)
 
 
 def _backfill(store: Warehouse, archive: Archive) -> DataFrame:

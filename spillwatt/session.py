@@ -18,6 +18,9 @@ _SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The first-level map hashes text byte by byte, which costs more than it saves on long keys.
+    "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
+    # Recording the Python call site takes several milliseconds for every column expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

@@ -4,13 +4,12 @@ import posixpath
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from datetime import date
-from functools import reduce
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spillwatt.operators.joins import latest_per_key
+from spillwatt.operators.joins import latest_per_key, stack
 from spillwatt.operators.samples import text_columns
 from spillwatt.session import scratch_folder
 from spillwatt.sources import transfer
@@ -134,7 +133,7 @@ class Archive:
             read_delimited(self.spark, paths, names, delimiter, base_path=folder)
             for names, delimiter, paths in layouts.collect()
         ] or [self.files.select("file_id").where("false")]
-        rows = reduce(DataFrame.union, [text_columns(p, ["file_id", *columns]) for p in parts])
+        rows = stack(text_columns(part, ["file_id", *columns]) for part in parts)
         return rows.withColumn("file_id", F.col("file_id").cast("bigint"))
 
     def parse(self, headers: DataFrame, columns: Sequence[str]) -> DataFrame:

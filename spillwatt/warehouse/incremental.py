@@ -1,7 +1,7 @@
 """Keeping the mart current without scanning history again.
 
-Samples are summed once per file period, and the totals are stored. They are about a thousandth of
-the samples, add up in any order, and can be withdrawn when their period is revised.
+Samples are summed once per file period, and the totals are stored. They are a few rows per plant
+and month, add up in any order, and can be withdrawn when their period is revised.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from spillwatt.errors import MissingDataError
 from spillwatt.operators import mart
-from spillwatt.operators.samples import Staging, curtailment_samples
+from spillwatt.operators.samples import Staging, curtailment_sources
 from spillwatt.sources.datasets import CURTAILMENT_DATASETS, GENERATION, MART_DATASETS, Dataset
 from spillwatt.sources.frames import small_frame
 from spillwatt.sources.stored_table import StoredTable
@@ -34,7 +34,7 @@ class Delivery:
 
     def totals(self) -> DataFrame:
         """The delivery's period totals."""
-        return mart.period_totals(curtailment_samples(self), self.staged(GENERATION))
+        return mart.period_totals(curtailment_sources(self), self.staged(GENERATION))
 
 
 def staged_totals(warehouse: Warehouse) -> DataFrame:

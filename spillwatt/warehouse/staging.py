@@ -16,7 +16,7 @@ from itertools import batched
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from spillwatt.operators.joins import latest_per_key
+from spillwatt.operators.joins import latest_per_key, stack
 from spillwatt.session import run_together
 from spillwatt.sources import transfer
 from spillwatt.sources.datasets import MART_DATASETS, Dataset
@@ -156,7 +156,7 @@ def _draft_periods(table: StoredTable, files: list[Inspected]) -> Snapshot:
         rows = read_delimited(table.spark, [file.path], header.names, file.dataset.delimiter)
         periods.append(rows.withColumn("file_period", F.lit(file.period)))
     # Every split of a file lies in one period, so nothing needs to be shuffled.
-    return table.draft(reduce(DataFrame.unionByName, periods), arranged=True)
+    return table.draft(stack(periods), arranged=True)
 
 
 def _rejection_note(warehouse: Warehouse, file: RawFile) -> str:
