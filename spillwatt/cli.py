@@ -124,8 +124,8 @@ def _parser() -> argparse.ArgumentParser:
         origin = command.add_mutually_exclusive_group(required=True)
         origin.add_argument("--publisher", help="folder or bucket of published CSV files")
         origin.add_argument("--archive", help="folder with published_files and published_lines")
-        command.add_argument("--months", type=int, default=LoadOptions.months, help="months to load")
-        command.add_argument("--end", type=month, help="the last of them; default: this month")
+        command.add_argument("--months", type=int, default=LoadOptions.months, help="how many")
+        command.add_argument("--end", type=month, help="last month to load; default: this one")
         command.add_argument("--force", action="store_true", help="reload unchanged files too")
     commands[_refresh].add_argument(
         "--guard", action="store_true", help="keep the last mart if the new one fails a check"
@@ -133,7 +133,8 @@ def _parser() -> argparse.ArgumentParser:
     commands[_sql].add_argument(
         "query", help=f"SQL text, or one of {', '.join(sorted(views.saved_analyses()))}"
     )
-    commands[_run].add_argument("job", choices=sorted(catalog.jobs()), metavar="JOB", help="%(choices)s")
+    jobs = sorted(catalog.jobs())
+    commands[_run].add_argument("job", choices=jobs, metavar="JOB", help="%(choices)s")
     commands[_run].add_argument("--tables", required=True, help="folder of the input tables")
     return parser
 

@@ -25,7 +25,7 @@ def exact_sum(value: Column | str, window: WindowSpec | None = None) -> Column:
     """A sum, over a group or a ``window``, that does not depend on row order or partitioning.
 
     It is exact for the operator's three-decimal readings up to about 3e10 MWh in one group, and as
-    good as a plain sum beyond that; it never overflows.
+    good as a plain sum beyond that, where a sum of integers would overflow.
     """
     steps = F.sum(F.rint(as_column(value) * _STEPS_PER_UNIT))
     return (steps if window is None else steps.over(window)) / _STEPS_PER_UNIT

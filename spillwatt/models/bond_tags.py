@@ -17,6 +17,10 @@ from spillwatt.operators.finance import with_bond_id
 from spillwatt.operators.joins import latest_per_key
 from spillwatt.session import materialize
 
+# What the regression must show on the held-out bonds to be used.
+_LEAST_CASES = 50
+_LEAST_GAIN = 0.05
+
 # Favoured bonds finance a project: they tend to be long, secured, and issued by plant owners
 # around the time that a plant starts up. An unknown value counts as 0.
 _FEATURES = (
@@ -64,9 +68,7 @@ def _described_bonds(offers: DataFrame, stakes: DataFrame, plants: DataFrame) ->
     )
 
 
-def tag(
-    offers: DataFrame, stakes: DataFrame, plants: DataFrame, least_improvement: float = 0.05
-) -> tuple[DataFrame, Evaluation]:
+def tag(offers: DataFrame, stakes: DataFrame, plants: DataFrame) -> tuple[DataFrame, Evaluation]:
     """Every bond with ``favoured``, its ``probability`` and the ``basis`` of that answer.
 
     ``basis`` is ``declared``, ``earlier_offer``, ``model`` or ``base_rate``. Also returns the
@@ -89,7 +91,7 @@ def tag(
     held_out = scored.where("held_out").withColumn("naive", naive)
     evaluation = mean_squared_error(held_out, "known", "modelled", "naive")
 
-    trusted = (evaluation.improvement or 0) >= least_improvement
+    trusted = evaluation.cases >= _LEAST_CASES and (evaluation.improvement or 0) >= _LEAST_GAIN
     guess, basis = ("modelled", "model") if trusted else (f"{share}D", "base_rate")
     tags = scored.selectExpr(
         "offer_id",

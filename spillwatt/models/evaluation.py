@@ -23,17 +23,17 @@ class Evaluation:
 EVALUATION_COLUMNS = "metric string, cases bigint, model_error double, naive_error double"
 
 
-def _evaluate(scored: DataFrame, metric: str, loss: str, *columns: str) -> Evaluation:
-    actual, *predictions = columns
-    errors = [f"avg({loss.format(f'{name} - double({actual})')})" for name in predictions]
-    return Evaluation(metric, *scored.dropna(subset=columns).selectExpr("count(*)", *errors).first())
+def _evaluate(scored: DataFrame, metric: str, power: int, actual: str, *guesses: str) -> Evaluation:
+    errors = [f"avg(pow(abs({guess} - double({actual})), {power}))" for guess in guesses]
+    comparable = scored.dropna(subset=[actual, *guesses])
+    return Evaluation(metric, *comparable.selectExpr("count(*)", *errors).first())
 
 
 def mean_squared_error(scored: DataFrame, actual: str, model: str, naive: str) -> Evaluation:
     """Compare two predictions over the rows that have both and the ``actual`` value."""
-    return _evaluate(scored, "mean squared error", "pow({}, 2)", actual, model, naive)
+    return _evaluate(scored, "mean squared error", 2, actual, model, naive)
 
 
 def mean_absolute_error(scored: DataFrame, actual: str, model: str, naive: str) -> Evaluation:
     """Compare two predictions over the rows that have both and the ``actual`` value."""
-    return _evaluate(scored, "mean absolute error", "abs({})", actual, model, naive)
+    return _evaluate(scored, "mean absolute error", 1, actual, model, naive)

@@ -80,7 +80,7 @@ def forecast(samples: DataFrame, start: date, prior_cases: float = 4) -> DataFra
         F.expr("count_if(training AND restricted) AS hits"), F.expr("count_if(training) AS seen")
     )
     chances = _chances(materialize(counts), prior_cases)
-    # Spark knows only the size of the packed cases, and must not take them for a small table.
+    # Spark knows only the size of the packed cases; as the left side they cannot be broadcast.
     scored = cases.where("NOT training").join(chances, _SITUATION, "left")
     return scored.select(*PLANT_KEYS, "sample_time", "restricted", "probability", "constant")
 

@@ -7,7 +7,8 @@ from spillwatt.functions.energy import OPERATOR_COLUMNS, curtailed_mwh
 from spillwatt.functions.numeric import exact_sum, ratio, rounded
 from spillwatt.functions.parsing import filled, number, sample_time
 from spillwatt.functions.periods import from_clock_seconds
-from spillwatt.operators.joins import join_null_safe
+from spillwatt.operators.joins import stack
+from spillwatt.operators.mart import KEYS, as_published, energy_sums
 from spillwatt.operators.samples import (
     PLANT_KEYS,
     identified,
@@ -21,11 +22,15 @@ from spillwatt.operators.samples import (
 
 READING_COLUMNS = tuple(vars(OPERATOR_COLUMNS).values())
 
+# The blocks of a complex share an id and report under their own names.
+_SAMPLE_KEY = [*PLANT_KEYS, "nom_usina", "sample_time"]
+
 
 def all_samples(curtailment: DataFrame, generation: DataFrame) -> DataFrame:
     """The columns that curtailment and generation samples share, tagged with their source."""
     shared = ["file_period", "id_ons", "din_instante", "val_geracao"]
-    return curtailment.select("source", *shared).union(generation.selectExpr("'generation'", *shared))
+    metered = generation.withColumn("source", F.lit("generation"))
+    return stack(rows.select("source", *shared) for rows in (curtailment, metered))
 
 
 def samples_by_period_and_month(samples: DataFrame) -> DataFrame:
@@ -61,25 +66,25 @@ def period_checks(samples: DataFrame, floor_pct: int = 90, bad_pct: int = 1) ->
     )
 
 
-def duplicate_samples(samples: DataFrame) -> DataFrame:
-    """Samples delivered more than once, with their variants and the energy counted in excess.
+def _possible_repeats(samples: DataFrame) -> DataFrame:
+    """The timed plant samples that share the hash of their key with another row.
 
-    Repeats are rare, so they are first located by an eight-byte hash of the key, and only the rows
-    that share a hash are compared in full. A collision merely lets an innocent row through to that
-    exact step.
+    Repeats are rare, so they are located by shuffling eight bytes per sample, and only these rows
+    are compared in full. A collision merely lets an innocent row through to that exact step.
     """
-    key = [*PLANT_KEYS, "nom_usina", "sample_time"]
-    rows = timed(identified(samples)).withColumn("key_hash", F.xxhash64(*key))
+    rows = timed(identified(samples)).withColumn("key_hash", F.xxhash64(*_SAMPLE_KEY))
     shared = rows.groupBy("key_hash").count().where("count > 1")
-    variants = (
-        rows.join(shared, "key_hash", "left_semi")
-        .groupBy(*key, "sample_hours", *READING_COLUMNS)
-        .count()
-    )
+    return rows.join(shared, "key_hash", "left_semi")
+
+
+def duplicate_samples(samples: DataFrame) -> DataFrame:
+    """Samples delivered more than once, with their variants and the energy counted in excess."""
+    repeats = _possible_repeats(samples)
+    variants = repeats.groupBy(*_SAMPLE_KEY, "sample_hours", *READING_COLUMNS).count()
     excess = exact_sum(F.expr("curtailed_mwh * count")) - F.max("curtailed_mwh")
     return (
         with_energy(variants)
-        .groupBy(*key)
+        .groupBy(*_SAMPLE_KEY)
         .agg(
             F.expr("sum(count) AS copies"),
             F.expr("count(*) AS variants"),
@@ -89,6 +94,39 @@ def duplicate_samples(samples: DataFrame) -> DataFrame:
     )
 
 
+def without_redeliveries(samples: DataFrame) -> DataFrame:
+    """Plant-month energies if each sample counted once, and how much the mart overstates.
+
+    The delivery of the latest file period stands; within a period, the one that lost least. Only
+    the superseded rows are identified, and are taken off the ordinary totals.
+    """
+    standing = "max(struct(file_period, -curtailed_mwh, gen_observed_mwh, curtailed_mwh))"
+    withdrawn = (
+        with_energy(_possible_repeats(samples))
+        .groupBy(*_SAMPLE_KEY)
+        .agg(
+            F.expr("count(*) - 1 AS superseded"),
+            *(
+                (F.expr(f"{standing}.{name}") - exact_sum(name)).alias(name)
+                for name in ("curtailed_mwh", "gen_observed_mwh")
+            ),
+        )
+    )
+    corrections = per_month(
+        withdrawn, PLANT_KEYS, F.expr("sum(superseded) AS superseded"), *energy_sums()
+    )
+    totals = per_month(with_energy(timed(identified(samples))), PLANT_KEYS, *energy_sums())
+    overstated = exact_sum(F.expr("nvl2(superseded, -curtailed_mwh, 0)"))
+    months = stack([totals, corrections]).groupBy(*KEYS)
+    return as_published(
+        months.agg(
+            F.expr("zeroifnull(sum(superseded)) AS superseded_samples"),
+            rounded(overstated, 3).alias("overstated_mwh"),
+            *energy_sums(),
+        )
+    )
+
+
 def sample_gaps(samples: DataFrame, step_minutes: int = 30) -> DataFrame:
     """Neighbouring times of a plant that lie more than one step apart.
 
@@ -121,24 +159,21 @@ def sample_gaps(samples: DataFrame, step_minutes: int = 30) -> DataFrame:
 
 def generation_crosscheck(mart: DataFrame, metered: DataFrame, tolerance_pct: int = 5) -> DataFrame:
     """Compare each plant-month's output in the curtailment files with its metered generation."""
-    sides = mart.select("id_ons", "month", "gen_observed_mwh").unionByName(
-        identified(metered), allowMissingColumns=True
-    )
+    sides = stack([mart.select("id_ons", "month", "gen_observed_mwh"), identified(metered)])
     totals = sides.groupBy("id_ons", "month").agg(
         rounded(exact_sum("gen_observed_mwh"), 3).alias("observed_mwh"),
         F.expr("max(generation_mwh) AS generation_mwh"),
+        # A filter on the month itself would be pushed down and parse every time once more.
         F.expr("count(month) > 0 AS dated"),
     )
     gap = rounded(F.expr("generation_mwh - observed_mwh"), 3)
     # In whole kWh the comparison is exact.
-    return totals.where("dated").drop("dated").withColumn("gap_mwh", gap).selectExpr(
-        "*",
-        f"""CASE WHEN generation_mwh IS NULL THEN 'curtailment_only'
-                 WHEN observed_mwh IS NULL THEN 'generation_only'
-                 WHEN 100 * abs(rint(gap_mwh * 1000))
-                      <= {tolerance_pct} * abs(rint(observed_mwh * 1000)) THEN 'agree'
-                 ELSE 'differ' END AS status""",
-    )
+    status = f"""CASE WHEN generation_mwh IS NULL THEN 'curtailment_only'
+                      WHEN observed_mwh IS NULL THEN 'generation_only'
+                      WHEN 100 * abs(rint(gap_mwh * 1000))
+                           <= {tolerance_pct} * abs(rint(observed_mwh * 1000)) THEN 'agree'
+                      ELSE 'differ' END AS status"""
+    return totals.where("dated").drop("dated").withColumn("gap_mwh", gap).selectExpr("*", status)
 
 
 def unattributed_curtailment(samples: DataFrame) -> DataFrame:
@@ -200,6 +235,6 @@ def column_profile(values: DataFrame) -> DataFrame:
         F.expr("count_if(filled > 0) AS filled_periods"),
     )
     variety = values.groupBy(*keys).agg(F.expr("count(DISTINCT value) AS distinct_values"))
-    return join_null_safe(fill, variety, keys, "inner").select(
+    return fill.join(variety, keys).select(
         *keys, "row_count", "filled_rows", "distinct_values", "filled_periods"
     )

@@ -47,14 +47,10 @@ def companies(declarations: DataFrame, filings: DataFrame) -> DataFrame:
         "cnpj", "filed_at", "filing_id AS id", "razao_social", "cvm_code", "sector", "true AS filed"
     )
     declared = declarations.selectExpr("cnpj", "stake_id AS id", "razao_social", "false AS filed")
-    mentions = by_company(filed.unionByName(declared, allowMissingColumns=True))
+    last_known = "max_by({0}, struct(filed_at, id)) FILTER (WHERE {0} IS NOT NULL) AS {0}"
+    mentions = by_company(stack([filed, declared]))
     return mentions.groupBy("cnpj").agg(
-        *(
-            F.expr(f"max_by({name}, struct(filed_at, id)) FILTER (WHERE {name} IS NOT NULL)").alias(
-                name
-            )
-            for name in ("razao_social", "cvm_code", "sector")
-        ),
+        *(F.expr(last_known.format(name)) for name in ("razao_social", "cvm_code", "sector")),
         F.expr("bool_or(NOT filed) AS in_owners"),
         F.expr("bool_or(filed) AS in_filings"),
     )
@@ -98,7 +94,7 @@ def owned_shares(
 def company_months(valued: DataFrame, matches: DataFrame, stakes: DataFrame) -> DataFrame:
     """Curtailment, output and revenue per company and month, weighted by current ownership."""
     shares = owned_shares(valued, matches, stakes, ["month"], COMPANY_FIGURES)
-    # Only undated mart rows have no revenue.
+    # Only undated rows have no revenue. A filter on the month would be pushed down to the samples.
     dated = shares.where("revenue IS NOT NULL")
     totals = dated.groupBy("cnpj", "month").agg(
         F.expr("count(*) AS plants"), *(F.sum(name).alias(name) for name in COMPANY_FIGURES)

@@ -47,8 +47,9 @@ def company_credit(
     known = filings.where(f"to_date(filed_at) <= DATE'{as_of}'")
     ratios = finance.financial_ratios(known).select("cnpj", "quarter_end", "leverage", "coverage")
     events = trailing_year(finance.material_fact_flags(known), ["cnpj"], ["flagged_facts"], as_of)
+    operations = trailing_year(company_months, ["cnpj"], COMPANY_FIGURES, as_of)
     return (
-        companies.join(trailing_year(company_months, ["cnpj"], COMPANY_FIGURES, as_of), "cnpj", "left")
+        companies.join(operations, "cnpj", "left")
         .join(finance.borrowers(offers, as_of), "cnpj", "left")
         .join(latest_per_key(ratios, ["cnpj"], ["quarter_end"]), "cnpj", "left")
         .join(events, "cnpj", "left")

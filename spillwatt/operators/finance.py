@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spillwatt.functions.numeric import ratio
+from spillwatt.functions.parsing import company_id
 from spillwatt.functions.periods import month_label
 from spillwatt.operators.companies import by_company
 from spillwatt.operators.joins import latest_per_key
@@ -30,11 +31,19 @@ def current_bonds(offers: DataFrame) -> DataFrame:
     return latest_per_key(with_bond_id(offers), ["bond_id"], ["offer_id"])
 
 
+def bond_dimension(offers: DataFrame, as_of: date) -> DataFrame:
+    """Every bond's current terms, its number of ``offers`` and its ``status`` on ``as_of``."""
+    count = F.expr("count(*) AS offers")
+    bonds = latest_per_key(with_bond_id(offers), ["bond_id"], ["offer_id"], count)
+    # Unknown dates exclude nothing.
+    status = f"""CASE WHEN issue_date > DATE'{as_of}' THEN 'planned'
+                      WHEN maturity <= DATE'{as_of}' THEN 'matured' ELSE 'outstanding' END"""
+    return bonds.drop("bond_id").withColumns({"cnpj": company_id(), "status": F.expr(status)})
+
+
 def outstanding_bonds(offers: DataFrame, as_of: date) -> DataFrame:
-    """Bonds of a known issuer that are issued and not yet due. Unknown dates exclude nothing."""
-    return by_company(current_bonds(offers)).where(
-        f"(issue_date > DATE'{as_of}' OR maturity <= DATE'{as_of}') IS NOT TRUE"
-    )
+    """The bonds of a known issuer that are issued and not yet due."""
+    return bond_dimension(offers, as_of).where("cnpj IS NOT NULL AND status = 'outstanding'")
 
 
 def debt_schedule(offers: DataFrame, as_of: date) -> DataFrame:
@@ -76,7 +85,8 @@ def financial_ratios(filings: DataFrame) -> DataFrame:
     )
     year = """OVER (PARTITION BY cnpj ORDER BY year(quarter_end) * 4 + quarter(quarter_end)
                     RANGE 3 PRECEDING)"""
-    trailing = latest_per_key(quarters, ["cnpj", "quarter_end"], ["filed_at", "filing_id"]).selectExpr(
+    last_filed = latest_per_key(quarters, ["cnpj", "quarter_end"], ["filed_at", "filing_id"])
+    trailing = last_filed.selectExpr(
         "cnpj",
         "quarter_end",
         "filing_id",

@@ -80,13 +80,14 @@ def _blocks(edges: DataFrame, size: int, block_edges: int) -> DataFrame:
 
 def _spread(blocks: DataFrame, seeds: DataFrame) -> DataFrame:
     together = blocks.groupBy("block").cogroup(seeds.groupBy("block"))
-    return together.applyInArrow(graph_blocks.spread, "node string, steps int, origin string, via int")
+    labels = "node string, steps int, origin string, via int"
+    return together.applyInArrow(graph_blocks.spread, labels)
 
 
 def nearest_sources(
     edges: DataFrame, sources: DataFrame, block_edges: int = BLOCK_EDGES
 ) -> DataFrame:
-    """Each ``node`` that a source reaches: the least number of ``steps``, and from which ``origin``.
+    """Each ``node`` that a source reaches: in how few ``steps``, and from which ``origin``.
 
     ``sources`` has one column. Of equally near sources the least wins.
     """

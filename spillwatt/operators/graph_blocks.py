@@ -37,7 +37,7 @@ def label_components(edges: pa.Table) -> pa.Table:
 
 
 def spread(key: tuple[pa.Scalar], edges: pa.Table, seeds: pa.Table) -> pa.Table:
-    """Dijkstra's search from all seeds: each node reached, with its least (``steps``, ``origin``)."""
+    """Dijkstra's search from all seeds: each node's least (``steps``, ``origin``)."""
     neighbours, reached = _neighbours(edges), {}
     queue = sorted(_rows(seeds, "steps", "origin", "node"))
     while queue:

@@ -1,14 +1,24 @@
 """Prices and grid conditions, and what generated and curtailed energy was worth."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spillwatt.functions.energy import generation_mw
 from spillwatt.functions.numeric import exact_sum, ratio, rounded
 from spillwatt.functions.parsing import number
-from spillwatt.functions.periods import clock_seconds
+from spillwatt.functions.periods import clock_seconds, hour_start
+from spillwatt.operators.joins import stack
 from spillwatt.operators.mart import as_published, energy_sums
-from spillwatt.operators.samples import identified, per_month, strictly_timed, timed, with_energy
+from spillwatt.operators.samples import (
+    identified,
+    per_month,
+    restricted,
+    strictly_timed,
+    timed,
+    with_energy,
+)
 from spillwatt.sources.datasets import GENERATION
 
 # Daily means of these series and the names they are shown under.
@@ -66,8 +76,29 @@ def daily_losses(samples: DataFrame, series: DataFrame) -> DataFrame:
     return days.agg(*_revenue_sums()).drop("revenue")
 
 
+def price_bands(
+    samples: DataFrame, series: DataFrame, limits: Sequence[float] = (0, 100, 300)
+) -> DataFrame:
+    """Curtailment per source and reason, by the marginal cost at which it happened.
+
+    Energy that is cut while power is worthless costs little. ``band`` names the first of the
+    ascending ``limits`` that the price does not exceed.
+    """
+    bands = " ".join(f"WHEN price <= {limit} THEN 'up to {limit}'" for limit in limits)
+    band = f"CASE WHEN price IS NULL THEN 'unpriced' {bands} ELSE 'over {limits[-1]}' END AS band"
+    return (
+        _priced(timed(restricted(samples)), series)
+        .groupBy("source", F.expr("cod_razaorestricao AS reason"), F.expr(band))
+        .agg(
+            F.expr("count(*) AS restricted_samples"),
+            F.expr("sum(curtailed_mwh) AS curtailed_mwh"),
+            F.expr("sum(curtailed_mwh * price) AS lost_revenue"),
+        )
+    )
+
+
 def settlement_revenue(generation: DataFrame, series: DataFrame, valid_hours: int = 3) -> DataFrame:
-    """Value hourly generation at the region's last settlement price, if at most ``valid_hours`` old.
+    """Value generation at the region's last settlement price, if at most ``valid_hours`` old.
 
     The as-of match is an equi-join on the region and the hour. Each quote is offered to every hour
     it could reach, and is cut off there by the next one, so that at most one fits a sample. The
@@ -106,27 +137,52 @@ def settlement_revenue(generation: DataFrame, series: DataFrame, valid_hours: in
     return totals.withColumn("capture_price", ratio("revenue", "priced_mwh"))
 
 
-def subsystem_days(samples: DataFrame, series: DataFrame) -> DataFrame:
-    """Per region and day: load, hydrology, marginal cost, net exports and curtailed energy."""
+def _bookings(series: DataFrame) -> DataFrame:
+    """Each series reading on its ``own`` region; an interchange also, negated, on the receiver."""
     readings = (
         _readable(series)
         .groupBy("series_name", "id_subsistema", "id_destino", "sample_time")
         .agg(F.expr("avg(value) AS value"))
     )
-    # A reading is booked on its own region; an interchange also, negated, on the receiving one.
-    bookings = readings.selectExpr(
+    return readings.selectExpr(
         "series_name",
-        "to_date(sample_time) AS day",
+        "sample_time",
         """stack(2, id_subsistema, value, true,
                     if(series_name = 'interchange', id_destino, NULL), -value, false)
            AS (subsystem, value, own)""",
     ).where("subsystem IS NOT NULL")
+
+
+def subsystem_balance(samples: DataFrame, generation: DataFrame, series: DataFrame) -> DataFrame:
+    """Per region and hour: generation, net exports, the demand that they imply, and curtailment."""
+
+    def hourly(rows: DataFrame, region: str, amount: Column | str, name: str) -> DataFrame:
+        hours = rows.where(F.isnotnull(region)).groupBy(
+            F.col(region).alias("subsystem"), hour_start("sample_time").alias("hour_start")
+        )
+        return hours.agg(exact_sum(amount).alias(name))
+
+    generated = generation_mw() * GENERATION.sample_hours
+    flows = _bookings(series.where("series_name = 'interchange'"))
+    sides = [
+        hourly(timed(generation), "id_subsistema", generated, "generation_mwh"),
+        hourly(flows, "subsystem", "value", "net_export_mwh"),
+        hourly(with_energy(timed(samples)), "id_subsistema", "curtailed_mwh", "curtailed_mwh"),
+    ]
+    amounts = [F.sum(side.columns[-1]).alias(side.columns[-1]) for side in sides]
+    balance = stack(sides).groupBy("subsystem", "hour_start").agg(*amounts)
+    return balance.selectExpr("*", "generation_mwh - zeroifnull(net_export_mwh) AS demand_mwh")
+
+
+def subsystem_days(samples: DataFrame, series: DataFrame) -> DataFrame:
+    """Per region and day: load, hydrology, marginal cost, net exports and curtailed energy."""
+    bookings = _bookings(series).withColumn("day", F.to_date("sample_time"))
     curtailment = (
         with_energy(timed(samples.where("id_subsistema IS NOT NULL")))
         .groupBy(F.expr("id_subsistema AS subsystem"), F.expr("to_date(sample_time) AS day"))
         .agg(F.expr("sum(curtailed_mwh) AS curtailed_mwh"), F.expr("true AS own"))
     )
-    days = bookings.unionByName(curtailment, allowMissingColumns=True).groupBy("subsystem", "day")
+    days = stack([bookings, curtailment]).groupBy("subsystem", "day")
     return (
         days.agg(
             *(

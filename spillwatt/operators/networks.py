@@ -29,7 +29,7 @@ def owner_groups(
     least_pct: float = 20,
     block_edges: int = graph.BLOCK_EDGES,
 ) -> DataFrame:
-    """Group companies that hold at least ``least_pct`` percent of the same plants, with their debt."""
+    """Group companies that each hold ``least_pct`` percent of the same plants; add their debt."""
     stakes = materialize(stakes)
     links = graph.star_edges(stakes.where(f"ownership_pct >= {least_pct}"), "cnpj", "ceg")
     placed = materialize(graph.with_component(stakes, "cnpj", links, block_edges))
@@ -65,5 +65,7 @@ def distress_distance(
         owners.join(distressed, "cnpj", "left_semi"),
         block_edges,
     )
-    distances = reached.selectExpr("node AS cnpj", "int(steps div 2) AS hops", "origin AS nearest_cnpj")
+    distances = reached.selectExpr(
+        "node AS cnpj", "int(steps div 2) AS hops", "origin AS nearest_cnpj"
+    )
     return owners.join(distances, "cnpj", "left")

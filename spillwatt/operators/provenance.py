@@ -15,10 +15,9 @@ def latest_records(records: DataFrame) -> DataFrame:
 
     A record that lacks its source or period fails the job.
     """
-    return latest_per_key(records, _KEYS, ["line_no"]).where(
-        """assert_true(source IS NOT NULL AND period IS NOT NULL,
-                       format_string('manifest line %d has no source or period', line_no)) IS NULL"""
-    )
+    complaint = F.format_string("manifest line %d has no source or period", "line_no")
+    complete = F.assert_true(F.expr("source IS NOT NULL AND period IS NOT NULL"), complaint)
+    return latest_per_key(records, _KEYS, ["line_no"]).where(complete.isNull())
 
 
 def summary(records: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from spillwatt.functions.parsing import filled, sample_time, strict_sample_time
 from spillwatt.functions.periods import clock_seconds, from_clock_seconds, month_label, month_start
 from spillwatt.operators.joins import stack
 from spillwatt.sources.datasets import CURTAILMENT_COLUMNS, CURTAILMENT_DATASETS, Dataset
+from spillwatt.sources.frames import text_columns
 
 SAMPLE_COLUMNS = (*CURTAILMENT_COLUMNS, "cod_origemrestricao", "dsc_restricao", "file_period")
 PLANT_KEYS = ["source", "id_ons"]
@@ -48,12 +49,6 @@ def _tagged(rows: DataFrame, dataset: Dataset) -> DataFrame:
     return text_columns(rows, SAMPLE_COLUMNS).withColumns(tags)
 
 
-def text_columns(rows: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Exactly the named columns; those that ``rows`` lacks are null text."""
-    present = set(rows.columns)
-    return rows.selectExpr(*(n if n in present else f"CAST(NULL AS STRING) AS {n}" for n in names))
-
-
 def identified(samples: DataFrame) -> DataFrame:
     """Keep the rows that name their plant. Ids are not trimmed."""
     return samples.where("id_ons <> ''")

@@ -32,6 +32,11 @@ def duplicate_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.duplicate_samples(read_samples(spark, data_dir))
 
 
+def plant_monthly_deduplicated(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mart's energies and rate with only the last delivery of each sample counted."""
+    return audits.without_redeliveries(read_samples(spark, data_dir))
+
+
 def sample_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The holes in each plant's half-hourly series, which make monthly totals too low."""
     return audits.sample_gaps(read_samples(spark, data_dir))

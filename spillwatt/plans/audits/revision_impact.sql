@@ -2,7 +2,8 @@
 WITH revisions AS (
   SELECT
     dataset, file_period, file_id,
-    lag(file_id) OVER (PARTITION BY dataset, file_period ORDER BY published_at, file_id) AS previous_file_id
+    lag(file_id) OVER (PARTITION BY dataset, file_period ORDER BY published_at, file_id)
+      AS previous_file_id
   FROM file_headers
   WHERE valid AND dataset LIKE 'ons.curtailment%'
   QUALIFY previous_file_id IS NOT NULL
@@ -18,12 +19,14 @@ readings AS (
 energies AS (
   SELECT
     file_id, id_ons,
-    round(sum(if(cod_razaorestricao IS NOT NULL AND shortfall_mw > 0, shortfall_mw, 0)) * 0.5, 3) AS mwh
+    round(sum(if(cod_razaorestricao IS NOT NULL AND shortfall_mw > 0, shortfall_mw, 0)) * 0.5, 3)
+      AS mwh
   FROM readings
   WHERE id_ons IS NOT NULL
   GROUP BY ALL
 ),
-earlier AS (SELECT r.*, id_ons, mwh FROM revisions r JOIN energies e ON e.file_id = r.previous_file_id),
+earlier AS (SELECT r.*, id_ons, mwh
+  FROM revisions r JOIN energies e ON e.file_id = r.previous_file_id),
 later AS (SELECT r.*, id_ons, mwh FROM revisions r JOIN energies USING (file_id))
 SELECT
   dataset, file_period, file_id, previous_file_id, id_ons,

@@ -14,5 +14,6 @@ holdings AS (
 )
 SELECT
   cnpj, ceg, ownership_pct, curtailed_mwh,
-  curtailed_mwh / nullif(sum(curtailed_mwh) OVER (PARTITION BY cnpj), 0) AS borrower_share, main_reason
+  curtailed_mwh / nullif(sum(curtailed_mwh) OVER (PARTITION BY cnpj), 0) AS borrower_share,
+  main_reason
 FROM holdings

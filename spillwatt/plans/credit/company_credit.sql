@@ -2,7 +2,8 @@
 SELECT
   cnpj, razao_social, lost AS curtailed_mwh_12m,
   if(lost + made > 0, lost / (lost + made), NULL) AS curtailment_rate_12m,
-  lost_revenue AS lost_revenue_12m, coalesce(due, 0)::DECIMAL(28, 2) AS bond_debt, next_maturity_year,
+  lost_revenue AS lost_revenue_12m, coalesce(due, 0)::DECIMAL(28, 2) AS bond_debt,
+  next_maturity_year,
   quarter_end, leverage, coverage, coalesce(flagged, 0)::BIGINT AS flagged_facts_12m
 FROM dim_company
 LEFT JOIN company_years USING (cnpj)

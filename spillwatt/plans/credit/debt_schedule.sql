@@ -17,5 +17,6 @@ years AS (
 )
 SELECT
   *,
-  (sum(volume_due) OVER (PARTITION BY cnpj ORDER BY maturity_year NULLS LAST))::DECIMAL(28, 2) AS cumulative_due
+  (sum(volume_due) OVER (PARTITION BY cnpj ORDER BY maturity_year NULLS LAST))::DECIMAL(28, 2)
+    AS cumulative_due
 FROM years

@@ -34,6 +34,14 @@ def company_monthly(spark: SparkSession, data_dir: str, warehouse: str | None =
     return table.overwrite(_company_months(spark, data_dir))
 
 
+def dim_debenture(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None, as_of: date = AS_OF
+) -> DataFrame:
+    """Store and return every bond on its current terms: planned, outstanding or matured."""
+    bonds = finance.bond_dimension(Tables(spark, data_dir)["debenture_offers"], as_of)
+    return Warehouse(spark, warehouse).table("dim_debenture").overwrite(bonds)
+
+
 def debt_schedule(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Each issuer's outstanding bond principal by year of maturity."""
     return finance.debt_schedule(Tables(spark, data_dir)["debenture_offers"], as_of)

@@ -6,7 +6,8 @@ WITH every_line AS (
 contents AS (
   SELECT
     file_id, dataset, file_period,
-    coalesce(string_agg(line_text || if(crlf, chr(13), '') || chr(10), '' ORDER BY line_id NULLS FIRST), '')
+    coalesce(string_agg(line_text || if(crlf, chr(13), '') || chr(10),
+      '' ORDER BY line_id NULLS FIRST), '')
       AS content
   FROM published_files JOIN every_line USING (file_id)
   GROUP BY ALL

@@ -6,7 +6,8 @@ SELECT
     WHEN 'ons.generation' THEN ['din_instante', 'id_ons', 'nom_usina', 'val_geracao']
     WHEN 'ons.capacity_factor'
       THEN ['din_instante', 'id_ons', 'ceg', 'val_capacidadeinstalada', 'val_fatorcapacidade']
-    ELSE ['id_subsistema', 'nom_subsistema', 'id_estado', 'nom_estado', 'nom_usina', 'id_ons', 'ceg',
+    ELSE ['id_subsistema', 'nom_subsistema', 'id_estado', 'nom_estado', 'nom_usina', 'id_ons',
+      'ceg',
           'din_instante', 'val_geracao', 'val_geracaoreferencia', 'val_geracaoreferenciafinal',
           'cod_razaorestricao']
   END AS required,
@@ -18,4 +19,5 @@ SELECT
   len(missing_columns) = 0 AS valid,
   dataset <> 'ons.capacity_factor' AS monthly
 FROM published_files
-WHERE dataset IN ('ons.curtailment_wind', 'ons.curtailment_solar', 'ons.generation', 'ons.capacity_factor')
+WHERE dataset IN ('ons.curtailment_wind', 'ons.curtailment_solar', 'ons.generation',
+  'ons.capacity_factor')

@@ -5,6 +5,7 @@ published before a ``cutoff`` day, then everything.
 """
 
 import logging
+from collections.abc import Sequence
 from dataclasses import replace
 from datetime import date
 
@@ -13,10 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from spillwatt.errors import MissingDataError
 from spillwatt.operators import audits, provenance
 from spillwatt.operators.joins import stack
-from spillwatt.operators.samples import text_columns
 from spillwatt.sources import datasets
 from spillwatt.sources.datasets import CAPACITY_FACTOR, CURTAILMENT_COLUMNS, MART_DATASETS, WIND
-from spillwatt.sources.frames import small_frame
+from spillwatt.sources.frames import small_frame, text_columns
 from spillwatt.sources.publishers import Archive
 from spillwatt.sources.tables import Tables
 from spillwatt.warehouse import refresh as runs
@@ -200,10 +200,14 @@ def file_fingerprint(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def absent_periods(
-    spark: SparkSession, data_dir: str, months: int = YEAR.months, end: str = YEAR.end
+    spark: SparkSession,
+    data_dir: str,
+    sources: Sequence[datasets.Dataset | str] = (*MART_DATASETS, CAPACITY_FACTOR),
+    months: int = YEAR.months,
+    end: str = YEAR.end,
 ) -> DataFrame:
-    """The files of all registered datasets that a load window expects but nobody published."""
+    """The files that a load window expects but the publisher has not released."""
     window = datasets.months_ending(end, months)
-    expected = datasets.expected_files(spark, datasets.REGISTERED, window)
+    expected = datasets.expected_files(spark, datasets.resolve(sources), window)
     published = Tables(spark, data_dir)["published_files"]
     return expected.join(published, ["dataset", "file_period"], "left_anti")

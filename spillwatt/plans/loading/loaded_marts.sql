@@ -1,4 +1,5 @@
--- The mart after one load of everything (loads = 1), and after an early and a late load (loads = 2).
+-- The mart after one load of everything (loads = 1),
+-- and after an early and a late load (loads = 2).
 -- uses: two_loads, csv_scan
 WITH staged AS (
   SELECT 1 AS loads, dataset, late.file_id FROM two_loads

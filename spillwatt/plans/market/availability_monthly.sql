@@ -8,10 +8,12 @@ WITH hours AS (
   FROM availability_hourly
 )
 SELECT
-  id_ons, strftime(t, '%Y-%m') AS month, count(*) AS samples, count(*) FILTER (usable) AS usable_samples,
+  id_ons, strftime(t, '%Y-%m') AS month, count(*) AS samples,
+  count(*) FILTER (usable) AS usable_samples,
   sum(operational) FILTER (usable) / sum(installed) FILTER (usable) AS availability,
   sum(connected) FILTER (usable) / sum(installed) FILTER (usable) AS synchronized_share,
-  count(DISTINCT t) FILTER (usable) - count(DISTINCT t) FILTER (usable AND operational > 0) AS outage_hours
+  count(DISTINCT t) FILTER (usable) - count(DISTINCT t) FILTER (usable AND operational > 0)
+    AS outage_hours
 FROM hours
 WHERE id_ons <> '' AND t IS NOT NULL
 GROUP BY ALL

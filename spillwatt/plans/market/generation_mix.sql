@@ -5,7 +5,8 @@ SELECT
 FROM (
   SELECT
     coalesce(id_subsistema, '?') AS subsystem, month, coalesce(nom_tipousina, '?') AS technology,
-    round(coalesce(sum(read_mw), 0), 3) AS mwh, count(DISTINCT id_ons) FILTER (id_ons <> '') AS plants
+    round(coalesce(sum(read_mw), 0), 3) AS mwh,
+    count(DISTINCT id_ons) FILTER (id_ons <> '') AS plants
   FROM typed_generation
   WHERE t IS NOT NULL
   GROUP BY ALL

@@ -26,6 +26,20 @@ def subsystem_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return market.subsystem_days(read_samples(spark, data_dir), series)
 
 
+def subsystem_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each region's hourly generation, net exports and implied demand beside its curtailment."""
+    tables = Tables(spark, data_dir)
+    return market.subsystem_balance(
+        read_samples(spark, data_dir), tables["generation_hourly"], tables["subsystem_series"]
+    )
+
+
+def curtailment_by_price(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each reason's curtailment falls in hours of worthless, cheap and dear power."""
+    series = Tables(spark, data_dir)["subsystem_series"]
+    return market.price_bands(read_samples(spark, data_dir), series)
+
+
 def plant_revenue_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each plant's generated and curtailed energy at its region's half-hourly marginal cost."""
     series = Tables(spark, data_dir)["subsystem_series"]

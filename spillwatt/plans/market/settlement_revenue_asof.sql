@@ -1,6 +1,7 @@
 -- uses: typed_generation, series_prices
 WITH priced AS (
-  SELECT id_ons, month, coalesce(read_mw, 0) AS mwh, if(g.t <= q.t + INTERVAL 3 HOUR, price, NULL) AS price
+  SELECT id_ons, month, coalesce(read_mw, 0) AS mwh,
+    if(g.t <= q.t + INTERVAL 3 HOUR, price, NULL) AS price
   FROM typed_generation g
   ASOF LEFT JOIN (FROM series_prices WHERE series_name = 'pld') q
     ON g.id_subsistema = q.id_subsistema AND g.t >= q.t

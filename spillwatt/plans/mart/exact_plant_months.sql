@@ -7,7 +7,8 @@ SELECT
   min(id_estado) AS uf, min(nom_estado) AS uf_name,
   sum(lost_mwh) AS lost_sum, sum(made_mwh) AS made_sum,
   round(lost_sum, 3) AS lost, round(made_sum, 3) AS made,
-  round(if(lost_sum + made_sum > 0, lost_sum / (lost_sum + made_sum), NULL)::DECIMAL(30, 13), 4) AS rate
+  round(if(lost_sum + made_sum > 0, lost_sum / (lost_sum + made_sum), NULL)::DECIMAL(30, 13), 4)
+    AS rate
 FROM typed_samples
 WHERE id_ons <> ''
 GROUP BY id_ons, source, month

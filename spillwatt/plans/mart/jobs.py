@@ -69,7 +69,7 @@ def attach_generation(spark: SparkSession, data_dir: str) -> DataFrame:
 def mart_incremental_merge(
     spark: SparkSession, data_dir: str, warehouse: str | None = None, new_from: str = "2026-03"
 ) -> DataFrame:
-    """Store the mart of the periods before ``new_from``, merge in the rest and mark what changed."""
+    """Store the mart of the periods before ``new_from``, merge in the rest, mark the changes."""
     store, tables = Warehouse(spark, warehouse), Tables(spark, data_dir)
     is_new = F.col("file_period") >= new_from
     before = merge_delivery(store, Delivery(spark, tables, ~is_new))

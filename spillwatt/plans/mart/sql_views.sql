@@ -1,8 +1,10 @@
 -- The default analysis: energy lost per restricted half hour in each region.
 -- uses: exact_plant_months
 SELECT
-  subsystem, source, count(*) AS plants, sum(n)::BIGINT AS samples, sum(hits)::BIGINT AS restricted_samples,
-  sum(mwh)::DOUBLE AS curtailed_mwh, curtailed_mwh / nullif(sum(hits), 0) AS mwh_per_restricted_sample
+  subsystem, source, count(*) AS plants, sum(n)::BIGINT AS samples,
+  sum(hits)::BIGINT AS restricted_samples,
+  sum(mwh)::DOUBLE AS curtailed_mwh,
+  curtailed_mwh / nullif(sum(hits), 0) AS mwh_per_restricted_sample
 FROM (
   SELECT source, id_ons, coalesce(min(subsystem), '?') AS subsystem, sum(lost) AS mwh
   FROM exact_plant_months

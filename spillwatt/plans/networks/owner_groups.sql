@@ -21,5 +21,6 @@ JOIN (
   GROUP BY group_id
 ) USING (group_id)
 LEFT JOIN (
-  SELECT group_id, sum(volume_due) AS due FROM members JOIN debt_schedule USING (cnpj) GROUP BY group_id
+  SELECT group_id, sum(volume_due) AS due
+  FROM members JOIN debt_schedule USING (cnpj) GROUP BY group_id
 ) USING (group_id)

@@ -1,11 +1,13 @@
 -- uses: exact_plant_months
 WITH rated AS (
-  SELECT *, (rate * 10000)::BIGINT AS points, median(points) OVER (PARTITION BY source, uf, month) AS centre
+  SELECT *, (rate * 10000)::BIGINT AS points,
+    median(points) OVER (PARTITION BY source, uf, month) AS centre
   FROM exact_plant_months
   WHERE month IS NOT NULL AND uf IS NOT NULL AND rate IS NOT NULL
 ),
 compared AS (
-  SELECT *, count(*) OVER same_group AS peers, median(abs(points - centre)) OVER same_group AS spread
+  SELECT *, count(*) OVER same_group AS peers,
+    median(abs(points - centre)) OVER same_group AS spread
   FROM rated
   WINDOW same_group AS (PARTITION BY source, uf, month)
 )

@@ -1,6 +1,7 @@
 -- uses: plant_samples
 WITH marked AS (
-  SELECT *, t > lag(t) OVER (PARTITION BY source, id_ons ORDER BY t) + INTERVAL 30 MINUTE AS after_break
+  SELECT *, t > lag(t) OVER (PARTITION BY source, id_ons ORDER BY t) + INTERVAL 30 MINUTE
+    AS after_break
   FROM plant_samples
   WHERE is_restricted
 ),

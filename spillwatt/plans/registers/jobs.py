@@ -1,9 +1,9 @@
-"""Jobs that maintain the plant and company dimensions and resolve other tables against them."""
+"""Jobs that maintain the dimensions and resolve other tables against them."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from spillwatt.functions.parsing import company_id, plant_code
-from spillwatt.operators import companies, plants
+from spillwatt.operators import companies, coverage, plants
 from spillwatt.plans.samples.jobs import read_samples
 from spillwatt.sources.tables import Tables
 from spillwatt.warehouse.dimensions import upsert_plants
@@ -45,10 +45,22 @@ def dim_company(spark: SparkSession, data_dir: str, warehouse: str | None = None
     return table.overwrite(read_companies(spark, data_dir))
 
 
+def dim_subsystem(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Store and return the grid regions with their names, samples and registered capacity."""
+    regions = coverage.regions(read_samples(spark, data_dir), read_plants(spark, data_dir))
+    return Warehouse(spark, warehouse).table("dim_subsystem").overwrite(regions)
+
+
+def dim_date(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Store and return the calendar that the samples span, showing the days that have none."""
+    days = coverage.calendar(read_samples(spark, data_dir))
+    return Warehouse(spark, warehouse).table("dim_date").overwrite(days)
+
+
 def plant_owner_bridge(
     spark: SparkSession, data_dir: str, warehouse: str | None = None
 ) -> DataFrame:
-    """Store and return the bridge from plants to their owners, showing where stakes don't add up."""
+    """Store and return the bridge from plants to owners, showing where stakes don't add up."""
     bridge = companies.owner_bridge(Tables(spark, data_dir)["plant_owners"])
     return Warehouse(spark, warehouse).table("bridge_plant_owner").overwrite(bridge)
 

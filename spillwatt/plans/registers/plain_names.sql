@@ -3,7 +3,8 @@
 SELECT
   *,
   nullif(trim(regexp_replace(
-    translate(lower(plant_name), 'áàâãéêíóôõúüç', 'aaaaeeiooouuc'), '[^a-z0-9]+', ' ', 'g')), '') AS plain
+    translate(lower(plant_name), 'áàâãéêíóôõúüç', 'aaaaeeiooouuc'), '[^a-z0-9]+', ' ', 'g')),
+    '') AS plain
 FROM (
   SELECT source, id_ons, max(ceg) AS ceg, max(nom_usina) AS plant_name, max(id_estado) AS uf
   FROM union_sources

@@ -11,7 +11,8 @@ WITH near AS (
 )
 SELECT
   source, id_ons,
-  (row_number() OVER (PARTITION BY source, id_ons ORDER BY distance, registry_ceg))::INT AS position,
+  (row_number() OVER (PARTITION BY source, id_ons ORDER BY distance, registry_ceg))::INT
+    AS position,
   registry_ceg, registry_name, distance
 FROM near
 QUALIFY position <= 3

@@ -2,7 +2,8 @@
 WITH compared AS (
   SELECT
     source, id_ons, ceg, ceg IN (SELECT ceg FROM dim_plant) AS known,
-    (SELECT list(r.ceg) FROM plain_names r WHERE r.source IS NULL AND r.uf = p.uf AND r.plain = p.plain)
+    (SELECT list(r.ceg)
+      FROM plain_names r WHERE r.source IS NULL AND r.uf = p.uf AND r.plain = p.plain)
       AS namesakes
   FROM plain_names p
   WHERE source IS NOT NULL

@@ -20,6 +20,8 @@ _SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The first-level map hashes text byte by byte, which costs more than it saves on long keys.
     "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
+    # One job can have more generated classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site takes several milliseconds for every column expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -63,7 +65,7 @@ def run_together[T](
 ) -> list[T]:
     """Run independent Spark actions side by side and return their results in order.
 
-    After a failure the running actions finish, the waiting ones are dropped and the error is raised.
+    If one fails, the running ones finish, the waiting ones are dropped and the error is raised.
     """
     pool = ThreadPoolExecutor(at_once)
     try:

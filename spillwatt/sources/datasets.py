@@ -77,6 +77,20 @@ GENERATION = Dataset(
     required_columns=("din_instante", "id_ons", "nom_usina", "val_geracao"),
     sample_hours=1.0,
 )
+AVAILABILITY = Dataset(
+    name="ons.availability",
+    table="availability_hourly",
+    folder="disponibilidade_usina_ho",
+    file_prefix="DISPONIBILIDADE_USINA",
+    required_columns=(
+        "din_instante",
+        "id_ons",
+        "val_potenciainstalada",
+        "val_dispoperacional",
+        "val_dispsincronizada",
+    ),
+    sample_hours=1.0,
+)
 CAPACITY_FACTOR = Dataset(
     name="ons.capacity_factor",
     table="capacity_factor_daily",
@@ -95,7 +109,7 @@ CAPACITY_FACTOR = Dataset(
 
 CURTAILMENT_DATASETS = (WIND, SOLAR)
 MART_DATASETS = (WIND, SOLAR, GENERATION)
-REGISTERED = (*MART_DATASETS, CAPACITY_FACTOR)
+REGISTERED = (*MART_DATASETS, AVAILABILITY, CAPACITY_FACTOR)
 
 
 def resolve(sources: Iterable[Dataset | str]) -> tuple[Dataset, ...]:

@@ -16,9 +16,9 @@ _FIELD = r'((?:"[^"]*+"|[^\Q%1$s\E])*+)\Q%1$s\E'
 
 def split_fields(line: Column, delimiter: Column) -> Column:
     """A line's fields, still quoted. The delimiter is one character, not a letter or digit."""
-    with_quotes = F.regexp_extract_all(F.concat(line, delimiter), F.printf(F.lit(_FIELD), delimiter))
+    quoted = F.regexp_extract_all(F.concat(line, delimiter), F.printf(F.lit(_FIELD), delimiter))
     plain = F.split(line, F.concat(F.lit("\\"), delimiter))
-    return F.when(line.contains('"'), with_quotes).otherwise(plain)
+    return F.when(line.contains('"'), quoted).otherwise(plain)
 
 
 def unquote(field: Column) -> Column:

@@ -1,6 +1,6 @@
-"""DataFrames of per-file and per-run metadata."""
+"""Making DataFrames of a given shape."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -18,3 +18,9 @@ def small_frame(
     """
     schema = StructType.fromDDL(columns) if isinstance(columns, str) else columns
     return spark.createDataFrame(pa.Table.from_pylist(list(rows), to_arrow_schema(schema)), schema)
+
+
+def text_columns(rows: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Exactly the named columns; those that ``rows`` lacks are null text."""
+    present = set(rows.columns)
+    return rows.selectExpr(*(n if n in present else f"CAST(NULL AS STRING) AS {n}" for n in names))

@@ -26,7 +26,8 @@ def parse_log(lines: DataFrame) -> DataFrame:
     Blank lines are ignored. Any other line that is not exactly one JSON object fails the job.
     """
     # The parser stops after one value; inside brackets, text after the object is an error too.
-    parsed = F.from_json(F.format_string("[%s,null]", "line_text"), _array_of(RECORD), _STRICT)
+    bracketed = F.expr("concat('[', line_text, ',null]')")
+    parsed = F.from_json(bracketed, f"array<struct<{RECORD}>>", _STRICT)
     written = lines.where(r"line_text RLIKE r'(?U)\S'")
     checked = """
         if(size(parsed) = 2 AND get(parsed, 0) IS NOT NULL, slice(parsed, 1, 1),
@@ -34,15 +35,12 @@ def parse_log(lines: DataFrame) -> DataFrame:
     return written.withColumn("parsed", parsed).selectExpr("line_no", f"inline({checked})")
 
 
-def _array_of(fields: str) -> str:
-    return f"array<struct<{fields}>>"
-
-
 def read_log_table(tables: Tables) -> DataFrame:
     """The records of the log among the input tables; a missing log is an empty one."""
-    if "manifest_log" in tables:
-        return parse_log(tables["manifest_log"])
-    return parse_log(small_frame(tables.spark, [], SCHEMAS["manifest_log"]))
+    lines = tables.get("manifest_log")
+    if lines is None:
+        lines = small_frame(tables.spark, [], SCHEMAS["manifest_log"])
+    return parse_log(lines)
 
 
 class Manifest:

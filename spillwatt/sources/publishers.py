@@ -10,12 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spillwatt.operators.joins import latest_per_key, stack
-from spillwatt.operators.samples import text_columns
 from spillwatt.session import scratch_folder
 from spillwatt.sources import transfer
 from spillwatt.sources.datasets import Dataset, describe
 from spillwatt.sources.delimited import check_headers, read_delimited, split_fields, unquote
-from spillwatt.sources.frames import small_frame
+from spillwatt.sources.frames import small_frame, text_columns
 from spillwatt.sources.storage import Storage
 from spillwatt.sources.tables import Tables
 
@@ -125,7 +124,7 @@ class Archive:
         return transfer.copy(self._located(files).withColumn("target", target))
 
     def read_as_files(self, datasets: Sequence[Dataset], columns: Sequence[str]) -> DataFrame:
-        """Restore all valid versions and read ``file_id`` and ``columns``, each by its own header."""
+        """Restore the valid versions; read ``file_id`` and ``columns`` by each one's header."""
         folder = scratch_folder(self.spark, "files")
         restored = self.export(self.headers(datasets).where("valid"), folder)
         layouts = restored.groupBy("names", "delimiter").agg(F.collect_list("path"))

@@ -35,6 +35,11 @@ class Storage:
         system, located = self._locate(path)
         return system.exists(located)
 
+    def is_folder(self, path: str) -> bool:
+        """Whether an existing path is a folder."""
+        system, located = self._locate(path)
+        return system.getFileStatus(located).isDirectory()
+
     def names(self, pattern: str) -> list[str]:
         """Names of the entries that match a glob pattern."""
         system, located = self._locate(pattern)

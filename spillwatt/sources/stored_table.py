@@ -26,15 +26,16 @@ from spillwatt.operators.joins import join_null_safe
 from spillwatt.sources.frames import small_frame
 from spillwatt.sources.storage import Storage
 
-# The folder name that Spark gives to a null partition value.
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# The folder name that Spark gives to a null or empty partition value.
+_EMPTY_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
-Partitions = Collection[str | None]
+# Partition values as text. Null, and the single partition of an unpartitioned table, are "".
+Partitions = Collection[str]
 
 
-def _partition_of(folder: str) -> str | None:
+def _partition_of(folder: str) -> str:
     value = folder.partition("/")[2].partition("=")[2]
-    return None if value in ("", _NULL_PARTITION) else unquote(value)
+    return "" if value == _EMPTY_PARTITION else unquote(value)
 
 
 @dataclass(frozen=True)
@@ -56,7 +57,7 @@ class Snapshot:
         return reader.option("basePath", self.path).parquet(*paths).select(*self.schema.names)
 
     @property
-    def partitions(self) -> set[str | None]:
+    def partitions(self) -> set[str]:
         """The partition values that have rows."""
         return set(map(_partition_of, self.folders))
 

@@ -1,12 +1,19 @@
-"""The input tables: a folder with one ``<name>.parquet`` file or folder per table."""
+"""The input tables: a folder with one ``<name>.parquet`` file or folder per table.
+
+The folder may also be a warehouse, whose staged datasets then serve as the sample tables.
+"""
 
 import posixpath
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from spillwatt.sources.datasets import CURTAILMENT_COLUMNS, Dataset
+from spillwatt.errors import MissingDataError
+from spillwatt.sources.datasets import CURTAILMENT_COLUMNS, REGISTERED, Dataset
+from spillwatt.sources.frames import text_columns
 from spillwatt.sources.storage import Storage
+from spillwatt.sources.stored_table import StoredTable
 
 
 def _texts(*names: str) -> str:
@@ -52,6 +59,11 @@ SCHEMAS = {
 }
 
 
+def staging_table(spark: SparkSession, warehouse: str, dataset: Dataset) -> StoredTable:
+    """The table in which a warehouse stages a dataset."""
+    return StoredTable(spark, posixpath.join(warehouse, "staging", dataset.name), "file_period")
+
+
 class Tables:
     """Reads the input tables by name. Tables outside ``only`` count as not loaded."""
 
@@ -59,19 +71,36 @@ class Tables:
         self.spark = spark
         self.folder = str(folder)
         self._visible = only
+        self._storage = Storage(spark)
+
+    def __getitem__(self, name: str) -> DataFrame:
+        if (rows := self.get(name)) is None:
+            raise MissingDataError(f"{self.folder} has no table {name}")
+        return rows
+
+    def get(self, name: str) -> DataFrame | None:
+        """A table with its declared columns; ``None`` if the folder does not have it."""
+        if name not in self._visible:
+            return None
+        if self._storage.exists(self._path(name)):
+            return self._from_files(name)
+        return self._from_staging(name)
+
+    def staged(self, dataset: Dataset) -> DataFrame | None:
+        """All staged periods of a dataset; ``None`` if the folder does not have it."""
+        return self.get(dataset.table)
 
     def _path(self, name: str) -> str:
         return posixpath.join(self.folder, f"{name}.parquet")
 
-    def __contains__(self, name: str) -> bool:
-        return name in self._visible and Storage(self.spark).exists(self._path(name))
-
-    def __getitem__(self, name: str) -> DataFrame:
+    def _from_files(self, name: str) -> DataFrame:
         return self.spark.read.schema(SCHEMAS[name]).parquet(self._path(name))
 
-    def staged(self, dataset: Dataset) -> DataFrame | None:
-        """All staged periods of a dataset; ``None`` if the folder does not have it."""
-        return self[dataset.table] if dataset.table in self else None
+    def _from_staging(self, name: str) -> DataFrame | None:
+        dataset = next((each for each in REGISTERED if each.table == name), None)
+        if dataset and (staged := staging_table(self.spark, self.folder, dataset)).exists():
+            return text_columns(staged.read(), StructType.fromDDL(SCHEMAS[name]).names)
+        return None
 
 
 class StreamedTables(Tables):
@@ -81,8 +110,11 @@ class StreamedTables(Tables):
         super().__init__(spark, folder)
         self.files_per_batch = files_per_batch
 
-    def __getitem__(self, name: str) -> DataFrame:
+    def _from_files(self, name: str) -> DataFrame:
         reader = self.spark.readStream.schema(SCHEMAS[name])
         # The file source refuses the path of a single file, but not a pattern that matches one.
-        pattern = self._path(f"{{{name}}}")
-        return reader.option("maxFilesPerTrigger", self.files_per_batch).parquet(pattern)
+        path = self._path(name if self._storage.is_folder(self._path(name)) else f"{{{name}}}")
+        return reader.option("maxFilesPerTrigger", self.files_per_batch).parquet(path)
+
+    def _from_staging(self, name: str) -> None:
+        """Staged periods are replaced, not only added to, so they are no stream."""

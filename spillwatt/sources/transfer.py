@@ -39,7 +39,7 @@ def fingerprint(files: DataFrame) -> DataFrame:
 
 
 def copy(files: DataFrame) -> DataFrame:
-    """Copy each ``location`` to ``<target>/<sha256>.csv``; add its fingerprint, ``path``, ``copied``.
+    """Copy each ``location`` to its ``target`` folder; add its fingerprint, ``path``, ``copied``.
 
     Nothing is written for a file whose hash is the row's optional ``known_sha256`` if that copy is
     still there. Copies get their name only when complete, and the name says what they hold, so

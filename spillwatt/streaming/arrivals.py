@@ -79,8 +79,8 @@ def _superseding(
     warehouse: Warehouse, inspected: list[staging.Inspected]
 ) -> list[staging.Inspected]:
     """Each period's last valid file, if it is later than the staged one."""
-    in_order = sorted(inspected, key=lambda pair: pair[0].rank)
-    last = {(file.dataset, file.period): (file, header) for file, header in in_order if header.valid}
+    valid = sorted((pair for pair in inspected if pair[1].valid), key=lambda pair: pair[0].rank)
+    last = {(file.dataset, file.period): (file, header) for file, header in valid}
     staged = {dataset: warehouse.staging(dataset).notes() for dataset in {key[0] for key in last}}
     return [
         (file, header)

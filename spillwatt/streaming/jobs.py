@@ -20,7 +20,7 @@ def _samples(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_file_arrivals(
     spark: SparkSession, data_dir: str, warehouse: str | None = None
 ) -> DataFrame:
-    """Feed the archive's file versions through an inbox into staging; list what each period holds."""
+    """Feed the archive's files through an inbox into staging; list what each period holds."""
     store = Warehouse(spark, warehouse)
     inbox = f"{store.root}/inbox"
     arrivals.replay(Archive.of(Tables(spark, data_dir)), inbox)

@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from spillwatt.errors import SpillwattError
 from spillwatt.functions.numeric import exact_sum, rounded
 from spillwatt.functions.parsing import number
 from spillwatt.functions.periods import hour_start
@@ -45,8 +46,11 @@ def _add_batch(table: StoredTable, batch: DataFrame, batch_no: int, keys: Sequen
 
     The table's note ``days`` then lists the partitions that the batch touched.
     """
-    if batch_no <= table.notes().get("batch", -1):
+    last = table.notes().get("batch", -1)
+    if batch_no == last:
         return
+    if batch_no < last:
+        raise SpillwattError(f"{table.path} is ahead of its stream's checkpoint")
     sums = [
         (exact_sum(name) if kind == "double" else F.sum(name)).alias(name)
         for name, kind in batch.dtypes
@@ -63,7 +67,7 @@ def _add_batch(table: StoredTable, batch: DataFrame, batch_no: int, keys: Sequen
 def daily_alerts(losses: DataFrame, limit_mwh: float) -> DataFrame:
     """The plant-days whose running loss reaches the limit, from one ``mwh`` per plant and time."""
     day = [*PLANT_KEYS, "day"]
-    so_far = Window.partitionBy(*day).orderBy("sample_time").rowsBetween(Window.unboundedPreceding, 0)
+    so_far = Window.partitionBy(*day).orderBy("sample_time")
     running = losses.withColumn("so_far", rounded(exact_sum("mwh", so_far), 4))
     # Losses are never negative, so the running total only rises.
     return (

@@ -76,10 +76,11 @@ def merge_delivery(warehouse: Warehouse, delivery: Delivery) -> DataFrame:
     arrived = totals.draft_upsert(delivery.totals(), ["file_period", "source"])
     periods = arrived.partitions
 
-    touched = (before.only(periods) + arrived).rows.select("month").distinct()
-    months = [month for (month,) in touched.collect()]
-    in_months = F.ifnull("month", F.lit("")).isin([month or "" for month in months])
-    rows = mart.from_period_totals((before.without(periods) + arrived).rows.where(in_months))
+    month = F.ifnull("month", F.lit(""))
+    touched = (before.only(periods) + arrived).rows.select(month).distinct()
+    months = [row[0] for row in touched.collect()]
+    after = before.without(periods) + arrived
+    rows = mart.from_period_totals(after.rows.where(month.isin(months)))
 
     # The totals go last: until they are replaced, a repeated merge finds the same months.
     merged = merged_mart(warehouse)

@@ -20,6 +20,7 @@ from spillwatt.sources.datasets import Dataset
 from spillwatt.sources.manifest import Manifest
 from spillwatt.sources.storage import Storage
 from spillwatt.sources.stored_table import StoredTable
+from spillwatt.sources.tables import staging_table
 
 MART = "mart_plant_monthly"
 
@@ -42,12 +43,13 @@ class Warehouse:
 
     def staging(self, dataset: Dataset) -> StoredTable:
         """A dataset's staging table."""
-        return StoredTable(self.spark, f"{self.root}/staging/{dataset.name}", "file_period")
+        return staging_table(self.spark, self.root, dataset)
 
     def staged(self, dataset: Dataset) -> DataFrame | None:
         """All staged periods of a dataset; ``None`` if none was ever staged."""
         table = self.staging(dataset)
-        return table.read() if table.exists() else None
+        # Spark reads an empty partition value back as null.
+        return table.read().fillna("", "file_period") if table.exists() else None
 
     def table(self, name: str, partition_by: str | None = None) -> StoredTable:
         """A mart, fact or dimension table. Only writers need to give ``partition_by``."""

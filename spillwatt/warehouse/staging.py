@@ -38,7 +38,7 @@ _REJECTION = """
 
 @dataclass(frozen=True)
 class RawFile:
-    """A complete file of ``lines`` lines. Of two files of a period the later has the greater rank."""
+    """A complete file of ``lines`` lines. A period's later file has the greater ``rank``."""
 
     dataset: Dataset
     period: str
@@ -63,7 +63,9 @@ class RawFile:
 Inspected = tuple[RawFile, Row]
 
 
-def stage(warehouse: Warehouse, options: LoadOptions, progress: Progress = log_progress) -> DataFrame:
+def stage(
+    warehouse: Warehouse, options: LoadOptions, progress: Progress = log_progress
+) -> DataFrame:
     """Bring staging in line with the raw layer and return a row for each raw file in force.
 
     Only files that were landed since they were last staged or quarantined are read.
@@ -135,7 +137,8 @@ def _replace_periods(warehouse: Warehouse, dataset: Dataset, files: list[Inspect
     writes = [partial(_draft_periods, table, alike) for alike in layouts.values()]
     draft = reduce(operator.add, run_together(warehouse.spark, writes))
 
-    written = Counter(dict(draft.rows.groupBy("file_period").count().collect()))
+    counts = draft.rows.groupBy(F.ifnull("file_period", F.lit(""))).count()
+    written = Counter(dict(counts.collect()))
     notes = {
         file.period: file.outcome(
             "staged",
@@ -185,9 +188,8 @@ def _quarantine(warehouse: Warehouse, rejected: list[Inspected]) -> list[dict]:
             bytes=copy.bytes,
             path=copy.path,
         )
-        warehouse.storage.write_text(
-            _rejection_note(warehouse, file), json.dumps(note), replace=True
-        )
+        if not warehouse.storage.exists(path := _rejection_note(warehouse, file)):
+            warehouse.storage.write_text(path, json.dumps(note))
         notes.append(note)
     return notes
 
@@ -212,7 +214,7 @@ def staged_counts(warehouse: Warehouse, datasets: Sequence[Dataset] = MART_DATAS
 
 
 def period_states(warehouse: Warehouse, datasets: Sequence[Dataset] = MART_DATASETS) -> DataFrame:
-    """Per period in the manifest: its loads, last hash, whether that file was rejected, its rows."""
+    """Per landed period: its loads, its last hash, whether that file was rejected, its rows."""
     keys = ["dataset", "file_period"]
     records = warehouse.manifest.records().selectExpr(
         "source AS dataset", "period AS file_period", "line_no", "sha256"

@@ -12,7 +12,8 @@ from spillwatt.sources.datasets import REGISTERED
 
 IDS = [None, "", " ", "a", "A", "A ", "Ç", "HOT", "HOT", "HOT", "HOT", *(f"P{n}" for n in range(9))]
 CODES = [None, "", "-", "c1", *(f"C{n}" for n in range(1, 13))]
-NAMES = ["Vento Sul", "VENTO  SUL!", "Vênto Sul I", "Vento Sol", "Serra Alta", "Sera Alt", "Ó", "--"]
+NAMES = "Vento Sul|VENTO  SUL!|Vênto Sul I|Vento Sol|Serra Alta|Sera Alt|Ó|--".split("|")
+SUBJECTS = [None, "", "WAIVER", "Vencimento\t\n antecipado", "vencimento, antecipado", "ínadimpl"]
 REGIONS = [None, "", "?", "NE", "NE", "NE", "S"]
 REASONS = [None, None, "", " ", "ENE", "ENE", "ene", "CNF", "CNF ", "REL", "PAR", "É"]
 UNREADABLE = [None, "", "n/a", "-", "7,5", " ", "NaN", "inf"]
@@ -23,6 +24,7 @@ DAYS = [
     for day in ("2018-11-04", "2025-03-01", "2025-04-01", "2026-01-01", "2026-03-01", "2026-03-02")
 ]
 PERIODS = ["2025-03", "2025-12", "2026-01", "2026-02", "2026-03", "2026-04"]
+FILE_PERIODS = ["", "../_x", "2025-03", *["2025-12", "2026-01", "2026-03"] * 2]
 
 
 class Dice(random.Random):
@@ -113,7 +115,7 @@ def _field(dice: Dice, value: str | None) -> str:
 def _published(dice: Dice) -> tuple[list[dict], list[dict]]:
     files, lines = [], []
     extras = ["dsc_restricao", "ID_ONS", "id_ons", "", "file_period", "a.b c", "x;y", "source"]
-    for file_id in dice.ids(40):
+    for file_id in dice.ids(50):
         dataset = dice.choice(REGISTERED)
         names = [*dataset.required_columns, *dice.choice([[], [], extras[:4], extras[4:]])]
         names = dice.choice([names, names, names, names[::-1], names[1:]])
@@ -123,7 +125,7 @@ def _published(dice: Dice) -> tuple[list[dict], list[dict]]:
             {
                 "file_id": file_id,
                 "dataset": dataset.name if dice.random() < 0.95 else "other",
-                "file_period": dataset.periods([dice.choice([*PERIODS[:3], "2026-03"])])[0],
+                "file_period": dataset.periods([dice.choice(FILE_PERIODS)])[0],
                 "file_url": f"https://files.invalid/{file_id}.csv",
                 "published_at": datetime(2026, 4, 1) + timedelta(days=dice.randint(-2, 1)),
                 "header_line": dice.maybe(header, 0.93),
@@ -195,7 +197,6 @@ def _offer(dice: Dice, offer_id: int) -> dict:
 
 
 def _filing(dice: Dice, filing_id: int) -> dict:
-    subjects = [None, "", "WAIVER", "Vencimento\t\n antecipado", "vencimento, antecipado", "ínadimpl"]
     figures = {name: dice.money() for name in ("revenue", "interest", "debt")}
     return {
         "filing_id": filing_id,
@@ -207,7 +208,7 @@ def _filing(dice: Dice, filing_id: int) -> dict:
         "period_end": dice.maybe(date(2024, 10, 1) + timedelta(days=dice.randint(0, 540))),
         "filed_at": datetime(2026, 4, 1) + timedelta(days=dice.choice([-400, -365, -30, -1, 0, 9])),
         "figures": dice.maybe(figures | {"ebitda": dice.money(-(10**8) // 2)}, 0.96),
-        "subject": dice.choice(subjects) if dice.random() < 0.97 else "da Inadimplência",
+        "subject": dice.choice(SUBJECTS) if dice.random() < 0.97 else "da Inadimplência",
     }
 
 

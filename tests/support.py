@@ -3,7 +3,7 @@
 import math
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
-from functools import partial
+from functools import cache
 from pathlib import Path
 
 import duckdb
@@ -58,6 +58,7 @@ def wind(spark: SparkSession, *rows: Mapping) -> DataFrame:
     return curtailment_samples(Staged(spark, curtailment_wind=rows))
 
 
+@cache
 def arrow_schema(table: str) -> pa.Schema:
     """An input table's schema, by way of DuckDB's nearly identical type names."""
     columns = SCHEMAS[table].replace("_ntz", "").replace("array<string>", "string[]")
@@ -99,7 +100,7 @@ def start_jobs(spark: SparkSession, jobs: Mapping[str, Callable], folder: str) -
         return job(spark, folder).toArrow()
 
     with ThreadPoolExecutor(4) as pool:
-        return {name: pool.submit(partial(result_of, job)) for name, job in jobs.items()}
+        return {name: pool.submit(result_of, job) for name, job in jobs.items()}
 
 
 def tuples(rows: DataFrame, *columns: str) -> list[tuple]:

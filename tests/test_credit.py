@@ -9,6 +9,7 @@ from spillwatt.operators import market
 from spillwatt.plans.credit import jobs
 from spillwatt.sources.frames import small_frame
 from spillwatt.warehouse.dimensions import upsert_plants
+from spillwatt.warehouse.layout import Warehouse
 from tests import messy
 from tests.support import frame, sample, tuples, write_tables
 
@@ -32,10 +33,12 @@ def one_borrower(tmp_path_factory) -> str:
         }
         for month in (3, 6, 9, 12)
     ]
+    restricted = sample("A", "2026-03-01", "60", "80", None, "ENE", ceg="C", id_subsistema="NE")
+    costs = [quote("cmo", "2026-03-01T00:00:00", "50"), quote("cmo", "2026-03-01", "150")]
     return write_tables(
         tmp_path_factory.mktemp("borrower"),
-        curtailment_wind=[sample("A", "2026-03-01", "60", "80", None, "ENE", ceg="C", id_subsistema="NE")],
-        subsystem_series=[quote("cmo", "2026-03-01T00:00:00", "50"), quote("cmo", "2026-03-01", "150")],
+        curtailment_wind=[restricted],
+        subsystem_series=costs,
         plant_registry=[{"entry_id": 1, "ceg": "C"}],
         plant_owners=[{"stake_id": 1, "ceg": "C", "cnpj": "1", "ownership_pct": Decimal(50)}],
         debenture_offers=[{"offer_id": 1, "isin": "ZZ1", "cnpj": "-1-", "volume": Decimal(70)}],
@@ -94,5 +97,5 @@ def test_plant_dimension_is_the_same_for_any_batches(spark, warehouse):
     entries = messy.tables(seed=1)["plant_registry"]
     for batch in (entries[25:], entries[:10], entries[5:30], entries[:10]):
         stepwise = upsert_plants(warehouse, frame(spark, "plant_registry", batch))
-    at_once = upsert_plants(type(warehouse)(spark), frame(spark, "plant_registry", entries))
+    at_once = upsert_plants(Warehouse(spark), frame(spark, "plant_registry", entries))
     assert tuples(stepwise) == tuples(at_once)

@@ -57,5 +57,7 @@ def test_components(spark, edges, block_edges):
 @pytest.mark.parametrize("block_edges", [graph.BLOCK_EDGES, 60])
 def test_nearest_sources(spark, edges, block_edges):
     sources = [edges[0][0], edges[80][0], edges[300][0], edges[310][1], "alone"]
-    reached = graph.nearest_sources(edge_frame(spark, edges), node_frame(spark, sources), block_edges)
+    reached = graph.nearest_sources(
+        edge_frame(spark, edges), node_frame(spark, sources), block_edges
+    )
     assert tuples(reached) == sorted((node, *way) for node, way in search(edges, sources).items())

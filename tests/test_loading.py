@@ -3,7 +3,6 @@
 import hashlib
 import json
 from dataclasses import replace
-from itertools import count
 from pathlib import Path
 
 import pytest
@@ -120,7 +119,9 @@ def test_bad_revision_keeps_the_rows_and_empty_revision_clears_them(warehouse, s
 
 
 def test_dataset_is_added_by_its_description_alone(warehouse, site):
-    tides = Dataset("sea.tides", "tides", "sea", "TIDES", ("at", "Höhe"), annual=True, delimiter="|")
+    tides = Dataset(
+        "sea.tides", "tides", "sea", "TIDES", ("at", "Höhe"), annual=True, delimiter="|"
+    )
     site.publish("2026", 'Höhe|"x|y"|at', "1;5|z|noon", dataset=tides)
     tally = load(warehouse, site, LoadOptions([tides], months=12, end="2026-03"))
     assert tuples(tally) == [("sea.tides", 1, 0, 1, 1, 0)]
@@ -169,7 +170,7 @@ def test_run_that_is_stopped_at_every_step_ends_like_an_undisturbed_one(spark, w
     site.publish("2026-02", "not;a;header")
     site.publish("2026-03", HEADER, line("A", "2026-03"), line("A", "2026-01"))
     options, stops = replace(OPTIONS, files_per_step=1), []
-    for _ in count():
+    while True:
         try:
             resumed = refresh(Warehouse(spark, warehouse.root), site, options, progress=stop)
             break

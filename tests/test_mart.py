@@ -30,7 +30,9 @@ GENERATION = [
 
 
 def staged(spark, wind=WIND, solar=SOLAR, generation=GENERATION):
-    return Staged(spark, curtailment_wind=wind, curtailment_solar=solar, generation_hourly=generation)
+    return Staged(
+        spark, curtailment_wind=wind, curtailment_solar=solar, generation_hourly=generation
+    )
 
 
 def merge(warehouse, staging):
@@ -75,7 +77,8 @@ def test_stored_mart_is_ordered_by_curtailed_energy(spark, messy_tables, many_pa
         (quality.RATE_IN_RANGE, "curtailment_rate double", [0.0, 1.0, None], [-0.1, 1.5]),
         (quality.ENERGY_NOT_NEGATIVE, "curtailed_mwh double", [0.0, None], [-1.0]),
         (quality.ID_PRESENT, "id_ons string", [" "], [None, ""]),
-        (quality.MONTH_FORMAT, "month string", ["2026-13", None], ["2026-3", "2026-03\n", "x2026-03"]),
+        (quality.MONTH_FORMAT, "month string", ["2026-13"], ["2026-3", "2026-03-01"]),
+        (quality.MONTH_FORMAT, "month string", [None], ["2026-03\n", "x2026-03"]),
         (quality.SOURCE_VALID, "source string", ["wind", "solar", None], ["hydro", "Wind"]),
     ],
 )
@@ -112,7 +115,7 @@ def test_readers_keep_the_last_good_mart(spark, tmp_path):
 
 
 def test_merge_equals_a_rebuild_and_leaves_other_months_alone(spark, warehouse):
-    old = [sample("A", f"{month}-01", "0.001", "1", None, "ENE") for month in ("2025-11", "2025-12")]
+    old = [sample("A", day, "0.001", "1", None, "ENE") for day in ("2025-11-01", "2025-12-01")]
     old.append(sample("A", "2026-01-01"))
     late = [old[1] | {"file_period": "2026-03"}, sample("A", None, "3")]
     metered = [sample("A", "2026-01-01", "5", file_period="2026-03")]

@@ -52,7 +52,8 @@ def test_total_is_rounded_after_adding_and_ranking_uses_mwh(spark, tmp_path):
     assert jobs.kpi_totals(spark, folder).first()[:3] == (0.1, 0.1, 0.3)
     assert jobs.reason_totals(spark, folder).first().total == 0.2
     shown = ("position", "id_ons", "curtailed_gwh", "curtailment_pct")
-    assert tuples(jobs.top_plants(spark, folder), *shown) == [(1, "C", 0.1, 100), (2, "B", 0.1, 12.4)]
+    ranking = tuples(jobs.top_plants(spark, folder), *shown)
+    assert ranking == [(1, "C", 0.1, 100), (2, "B", 0.1, 12.4)]
 
 
 def test_analysts_can_run_their_own_sql(spark, messy_tables):

@@ -45,12 +45,13 @@ def test_no_pair_within_two_edits_is_missed(spark, segments):
 def test_match_methods_and_best_three_candidates(spark, tmp_path):
     names = ["Serra Azul"] + ["Vento Leste"] * 4 + ["Vento Lest", "Água Boa"]
     register = [
-        {"entry_id": n, "ceg": f"C{n}", "plant_name": name, "uf": "BA"} for n, name in enumerate(names)
+        {"entry_id": n, "ceg": f"C{n}", "plant_name": name, "uf": "BA"}
+        for n, name in enumerate(names)
     ]
-    plants = {"1": ("C0", "x"), "2": ("-", "AGUA-BOA"), "3": (None, "vento leste"), "4": ("", "Vento Les")}
+    plants = [("C0", "x"), ("-", "AGUA-BOA"), (None, "vento leste"), ("", "Vento Les")]
     samples = [
-        sample(plant, None, ceg=code, nom_usina=name, id_estado="BA")
-        for plant, (code, name) in plants.items()
+        sample(str(plant), None, ceg=code, nom_usina=name, id_estado="BA")
+        for plant, (code, name) in enumerate(plants, 1)
     ]
     folder = write_tables(tmp_path, curtailment_wind=samples, plant_registry=register)
     assert tuples(plant_registry_match(spark, folder), "id_ons", "method", "registry_ceg") == [
@@ -59,5 +60,5 @@ def test_match_methods_and_best_three_candidates(spark, tmp_path):
         ("3", "ambiguous", None),
         ("4", "none", None),
     ]
-    candidates = tuples(plant_name_candidates(spark, folder), "position", "registry_ceg", "distance")
-    assert candidates == [(1, "C5", 1), (2, "C1", 2), (3, "C2", 2)]
+    best = tuples(plant_name_candidates(spark, folder), "position", "registry_ceg", "distance")
+    assert best == [(1, "C5", 1), (2, "C1", 2), (3, "C2", 2)]

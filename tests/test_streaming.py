@@ -53,7 +53,7 @@ def die_after_one_batch(feed: Feed) -> None:
         "stream_generation_match",
     ],
 )
-def test_sample_stream_survives_late_rows_and_replays(spark, warehouse, tmp_path, messy_tables, name):
+def test_stream_survives_late_rows_and_replays(spark, warehouse, tmp_path, messy_tables, name):
     tables = messy.tables(seed=1)
 
     def deliver(third: int) -> None:
@@ -92,4 +92,5 @@ def test_older_file_versions_never_replace_newer_ones(spark, warehouse, tmp_path
     arrivals.replay(archive, inbox)
     periods = arrivals.file_arrivals(inbox, warehouse).catch_up().toArrow()
     assert_same_rows(periods, run_sql(sql_for("stream_file_arrivals"), messy_tables))
-    assert staging.quarantined(warehouse).count() == sum(periods["quarantined_versions"].to_pylist())
+    rejected = sum(periods["quarantined_versions"].to_pylist())
+    assert staging.quarantined(warehouse).count() == rejected
