@@ -6,6 +6,7 @@ import logging
 import sys
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from spillwatt import catalog
@@ -147,7 +148,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     spark = SparkSession.getActiveSession() or build_session()
     try:
         args.action(Warehouse(spark, args.warehouse), args)
-    except SpillwattError as error:
+    except (SpillwattError, AnalysisException) as error:
         print(f"spillwatt: {error}", file=sys.stderr)
         return 1
     return 0

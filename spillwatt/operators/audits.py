@@ -7,7 +7,7 @@ from spillwatt.functions.energy import OPERATOR_COLUMNS, curtailed_mwh
 from spillwatt.functions.numeric import exact_sum, ratio, rounded
 from spillwatt.functions.parsing import filled, number, sample_time
 from spillwatt.functions.periods import from_clock_seconds
-from spillwatt.operators.joins import stack
+from spillwatt.operators.joins import lookup, stack
 from spillwatt.operators.mart import KEYS, as_published, energy_sums
 from spillwatt.operators.samples import (
     PLANT_KEYS,
@@ -74,7 +74,7 @@ def _possible_repeats(samples: DataFrame) -> DataFrame:
     """
     rows = timed(identified(samples)).withColumn("key_hash", F.xxhash64(*_SAMPLE_KEY))
     shared = rows.groupBy("key_hash").count().where("count > 1")
-    return rows.join(shared, "key_hash", "left_semi")
+    return lookup(rows, shared, ["key_hash"], "left_semi")
 
 
 def duplicate_samples(samples: DataFrame) -> DataFrame:

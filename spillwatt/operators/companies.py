@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from spillwatt.functions.energy import curtailment_rate
 from spillwatt.functions.parsing import company_id, plant_code
-from spillwatt.operators.joins import latest_per_key, stack, with_group_totals
+from spillwatt.operators.joins import latest_per_key, lookup, stack, with_group_totals
 from spillwatt.operators.samples import PLANT_KEYS
 
 COMPANY_FIGURES = ("curtailed_mwh", "gen_observed_mwh", "revenue", "lost_revenue")
@@ -84,11 +84,9 @@ def owned_shares(
     """
     codes = matches.where("registry_ceg IS NOT NULL").selectExpr(*PLANT_KEYS, "registry_ceg AS ceg")
     per_code = figures.join(codes, PLANT_KEYS).groupBy("ceg", *by)
-    return (
-        per_code.agg(*(F.sum(name).alias(name) for name in amounts))
-        .join(stakes, "ceg")
-        .withColumns({name: F.expr(f"{name} * double(ownership_pct) / 100") for name in amounts})
-    )
+    totals = per_code.agg(*(F.sum(name).alias(name) for name in amounts))
+    shares = {name: F.expr(f"{name} * double(ownership_pct) / 100") for name in amounts}
+    return lookup(stakes, totals, ["ceg"]).withColumns(shares)
 
 
 def company_months(valued: DataFrame, matches: DataFrame, stakes: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from spillwatt.functions.numeric import exact_sum, ratio, rounded
 from spillwatt.functions.parsing import company_id
 from spillwatt.operators import finance
 from spillwatt.operators.companies import COMPANY_FIGURES, owned_shares
-from spillwatt.operators.joins import latest_per_key, with_group_totals
+from spillwatt.operators.joins import latest_per_key, lookup, with_group_totals
 from spillwatt.operators.samples import PLANT_KEYS, identified, restricted, with_energy
 from spillwatt.session import materialize
 from spillwatt.sources.datasets import months_ending
@@ -79,15 +79,14 @@ def borrower_curtailment(
         with_energy(identified(restricted(samples)))
         .groupBy(*PLANT_KEYS, F.expr("cod_razaorestricao AS reason"))
         .agg(energy)
-        .join(matches, PLANT_KEYS)
+        .join(matches.dropna(subset=["registry_ceg"]), PLANT_KEYS)
         .groupBy(F.expr("registry_ceg AS ceg"), "reason")
         .agg(energy)
     )
     main = F.min_by("reason", F.struct(-rounded("curtailed_mwh", 4), "reason")).alias("main_reason")
-    holdings = (
-        stakes.join(borrowers, "cnpj", "left_semi")
-        .join(reasons.groupBy("ceg").agg(energy, main), "ceg")
-        .withColumn("curtailed_mwh", F.expr("curtailed_mwh * double(ownership_pct) / 100"))
+    owned = lookup(stakes, borrowers, ["cnpj"], "left_semi")
+    holdings = lookup(owned, reasons.groupBy("ceg").agg(energy, main), ["ceg"]).withColumn(
+        "curtailed_mwh", F.expr("curtailed_mwh * double(ownership_pct) / 100")
     )
     total = F.expr("sum(curtailed_mwh) AS total")
     return with_group_totals(materialize(holdings), ["cnpj"], total).select(
@@ -191,7 +190,7 @@ def loan_exposure(
         .withColumn("curtailment_rate_12m", curtailment_rate())
         .withColumn("lost_revenue_share", ratio("lost_revenue", F.expr("revenue + lost_revenue")))
     )
-    return positions.join(portfolios, "cnpj", "left").selectExpr(
+    return lookup(positions, portfolios, ["cnpj"], "left").selectExpr(
         "position_id",
         "cnpj",
         "principal",

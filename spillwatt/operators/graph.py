@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spillwatt.operators import graph_blocks
+from spillwatt.operators.joins import with_group_totals
 from spillwatt.session import materialize
 
 BLOCK_EDGES = 250_000
@@ -22,8 +23,8 @@ BLOCK_EDGES = 250_000
 
 def star_edges(memberships: DataFrame, member: str, group: str) -> DataFrame:
     """Link each group's members to its least one: the same components as all pairs would give."""
-    hubs = memberships.groupBy(group).agg(F.min(member).alias("b"))
-    return memberships.join(hubs, group).selectExpr(f"{member} AS a", "b")
+    members = memberships.select(member, group).dropna()
+    return with_group_totals(members, [group], F.min(member)).drop(group).toDF("a", "b")
 
 
 def _stored(edges: DataFrame) -> tuple[DataFrame, int]:

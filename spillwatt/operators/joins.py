@@ -13,23 +13,29 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """Join on ``keys`` with null equal to null, keeping the left side's key columns.
-
-    Also the cheaper way to join on a key that was parsed from text and then aggregated: for a plain
-    equality Spark adds an ``IS NOT NULL`` filter at the scan, which parses every row once more.
-    """
+    """Join on ``keys`` with null equal to null, keeping the left side's key columns."""
     renamed = {key: f"_right_{key}" for key in keys}
     condition = F.expr(" AND ".join(f"{key} <=> {other}" for key, other in renamed.items()))
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
+def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join rows to a ``table`` that was aggregated by ``keys`` and has no null among them.
+
+    The result is that of a plain join, which would go wrong in two ways. Spark would reuse the
+    aggregate's partitioning, and then could not split a hot key over several tasks. And it would
+    push ``IS NOT NULL`` down to the scan, parsing the text behind a key once more for every row.
+    """
+    return join_null_safe(rows, table, keys, how)
+
+
 def with_group_totals(frame: DataFrame, keys: Sequence[str], *totals: Column) -> DataFrame:
     """Add aggregates of each row's group, whose keys must not be null.
 
     A window would send a whole group to one task. Here the totals are combined before the shuffle,
     and the join back is one that Spark can broadcast or split.
     """
-    return frame.join(frame.groupBy(*keys).agg(*totals), list(keys))
+    return lookup(frame, frame.groupBy(*keys).agg(*totals), keys)
 
 
 def latest_per_key(

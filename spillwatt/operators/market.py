@@ -9,7 +9,7 @@ from spillwatt.functions.energy import generation_mw
 from spillwatt.functions.numeric import exact_sum, ratio, rounded
 from spillwatt.functions.parsing import number
 from spillwatt.functions.periods import clock_seconds, hour_start
-from spillwatt.operators.joins import stack
+from spillwatt.operators.joins import lookup, stack
 from spillwatt.operators.mart import as_published, energy_sums
 from spillwatt.operators.samples import (
     identified,
@@ -39,7 +39,7 @@ def prices(series: DataFrame, name: str) -> DataFrame:
 def _priced(samples: DataFrame, series: DataFrame) -> DataFrame:
     """Add energies, and the region's marginal cost as ``price``, null where it is unknown."""
     costs = prices(series, "cmo")
-    return with_energy(samples).join(costs, ["id_subsistema", "sample_time"], "left")
+    return lookup(with_energy(samples), costs, ["id_subsistema", "sample_time"], "left")
 
 
 def _revenue_sums() -> list[Column]:

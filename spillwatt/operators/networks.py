@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from spillwatt.functions.parsing import plant_code
 from spillwatt.operators import graph
-from spillwatt.operators.joins import with_group_totals
+from spillwatt.operators.joins import lookup, with_group_totals
 from spillwatt.operators.samples import identified
 from spillwatt.session import materialize
 
@@ -20,7 +20,7 @@ def identity_groups(samples: DataFrame, block_edges: int = graph.BLOCK_EDGES) ->
         F.expr("count(DISTINCT id_ons) AS group_ids"),
         F.expr("count(DISTINCT ceg) AS group_codes"),
     )
-    return placed.drop("ceg").distinct().join(groups, "component").drop("component")
+    return lookup(placed.drop("ceg").distinct(), groups, ["component"]).drop("component")
 
 
 def owner_groups(
@@ -44,7 +44,7 @@ def owner_groups(
         )
     )
     plants = placed.groupBy("component").agg(F.expr("count(DISTINCT ceg) AS group_plants"))
-    return members.join(groups.join(plants, "component"), "component").select(
+    return lookup(members, groups.join(plants, "component"), ["component"]).select(
         "cnpj", "group_id", "group_companies", "group_plants", "group_bond_debt"
     )
 

@@ -8,7 +8,7 @@ from spillwatt.functions.labels import or_unknown
 from spillwatt.functions.numeric import exact_sum, ratio, rounded
 from spillwatt.functions.parsing import number, plant_code
 from spillwatt.operators import mart
-from spillwatt.operators.joins import join_null_safe
+from spillwatt.operators.joins import lookup
 from spillwatt.operators.samples import PLANT_KEYS, identified, per_hour_series, per_month, timed
 from spillwatt.sources.datasets import GENERATION
 
@@ -91,10 +91,9 @@ def extended_mart(
     """Mart rows with revenue, plus their register code, capacity factor and availability."""
     factors = factors.selectExpr("ceg AS registry_ceg", "month", "capacity_factor")
     available = available.select("id_ons", "month", "availability")
-    # Neither lookup has a null key, so null codes and months match nothing.
-    rows = join_null_safe(valued, available, ["id_ons", "month"], "left")
+    rows = lookup(valued, available, ["id_ons", "month"], "left")
     rows = rows.join(matches, PLANT_KEYS, "left")
-    return join_null_safe(rows, factors, ["registry_ceg", "month"], "left").selectExpr(
+    return lookup(rows, factors, ["registry_ceg", "month"], "left").selectExpr(
         *mart.KEYS,
         "registry_ceg",
         *mart.MEASURES,

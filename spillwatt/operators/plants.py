@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from spillwatt.functions.parsing import plain_name, plant_code
 from spillwatt.functions.periods import month_label, month_start
-from spillwatt.operators.joins import latest_per_key
+from spillwatt.operators.joins import latest_per_key, lookup
 from spillwatt.operators.samples import PLANT_KEYS, identified, timed
 from spillwatt.operators.similarity import near_texts
 from spillwatt.session import materialize
@@ -63,30 +63,34 @@ def match_register(samples: DataFrame, plants: DataFrame) -> DataFrame:
         *PLANT_KEYS, "ceg", "uf", plain_name("plant_name").alias("plain")
     )
     # Namesakes are counted before the join, so that a common name cannot multiply rows.
-    names = plants.groupBy("uf", plain_name("plant_name").alias("plain")).agg(
-        F.expr("count(*) AS namesakes"), F.expr("min(ceg) AS by_name")
+    names = (
+        _named(plants)
+        .groupBy("uf", "plain")
+        .agg(F.expr("count(*) AS namesakes"), F.expr("min(ceg) AS by_name"))
     )
-    return (
-        sampled.join(plants.selectExpr("ceg", "ceg AS by_code"), "ceg", "left")
-        .join(names, ["uf", "plain"], "left")
-        .selectExpr(
-            *PLANT_KEYS,
-            """CASE WHEN by_code IS NOT NULL THEN 'ceg' WHEN namesakes = 1 THEN 'name'
-                    WHEN namesakes > 1 THEN 'ambiguous' ELSE 'none' END AS method""",
-            "coalesce(by_code, if(namesakes = 1, by_name, NULL)) AS registry_ceg",
-            "uf",
-            "plain",
-        )
+    coded = lookup(sampled, plants.selectExpr("ceg", "ceg AS by_code"), ["ceg"], "left")
+    return lookup(coded, names, ["uf", "plain"], "left").selectExpr(
+        *PLANT_KEYS,
+        """CASE WHEN by_code IS NOT NULL THEN 'ceg' WHEN namesakes = 1 THEN 'name'
+                WHEN namesakes > 1 THEN 'ambiguous' ELSE 'none' END AS method""",
+        "coalesce(by_code, if(namesakes = 1, by_name, NULL)) AS registry_ceg",
+        "uf",
+        "plain",
     )
 
 
+def _named(plants: DataFrame) -> DataFrame:
+    """The register entries that can be found by state and plain name."""
+    entries = plants.select("uf", plain_name("plant_name").alias("plain"), "ceg", "plant_name")
+    return entries.dropna(subset=["uf", "plain"])
+
+
 def name_candidates(matches: DataFrame, plants: DataFrame, count: int = 3) -> DataFrame:
     """For each unresolved plant, the closest register entries of its state within two edits."""
     unresolved = materialize(matches.where("method = 'none'").select(*PLANT_KEYS, "uf", "plain"))
     # Ties go to the least code, so only a name's first few entries can ever be among the best.
     entries = materialize(
-        plants.select("uf", plain_name("plant_name").alias("plain"), "ceg", "plant_name")
-        .dropna(subset=["uf", "plain"])
+        _named(plants)
         .selectExpr("*", "row_number() OVER (PARTITION BY uf, plain ORDER BY ceg) AS n")
         .where(f"n <= {count}")
     )
@@ -97,6 +101,6 @@ def name_candidates(matches: DataFrame, plants: DataFrame, count: int = 3) -> Da
         .selectExpr("*", "probe AS plain", closest)
         .where(f"position <= {count}")
     )
-    return unresolved.join(best, ["uf", "plain"]).selectExpr(
+    return lookup(unresolved, best, ["uf", "plain"]).selectExpr(
         *PLANT_KEYS, "position", "ceg AS registry_ceg", "plant_name AS registry_name", "distance"
     )

@@ -11,6 +11,8 @@ from spillwatt.functions.numeric import exact_sum, gwh, percent, rounded
 from spillwatt.operators.joins import stack
 from spillwatt.operators.samples import restricted
 
+TOP_STATES = 10
+
 
 def _gwh_by_source() -> list[Column]:
     return [
@@ -20,15 +22,28 @@ def _gwh_by_source() -> list[Column]:
 
 
 def _positioned(groups: DataFrame, tie_break: str) -> DataFrame:
-    """Number a report's few lines by descending ``mwh``."""
-    return groups.selectExpr(f"row_number() OVER (ORDER BY mwh DESC, {tie_break}) AS position", "*")
+    """Number a report's few lines by descending ``mwh``, which is then dropped."""
+    position = f"row_number() OVER (ORDER BY mwh DESC, {tie_break}) AS position"
+    return groups.selectExpr(position, "* EXCEPT (mwh)")
 
 
-def _breakdown(rows: DataFrame, key: Column, name: str) -> DataFrame:
-    groups = rows.groupBy(key.alias(name)).agg(
-        *_gwh_by_source(), exact_sum("curtailed_mwh").alias("mwh")
-    )
-    return _positioned(groups, name).drop("mwh")
+def _split(rows: DataFrame, key: Column) -> DataFrame:
+    return rows.groupBy(key).agg(*_gwh_by_source(), exact_sum("curtailed_mwh").alias("mwh"))
+
+
+def _regions(mart: DataFrame) -> DataFrame:
+    return _split(mart, or_unknown("subsystem_name").alias("name"))
+
+
+def _reasons(losses: DataFrame) -> DataFrame:
+    return _split(restricted(losses), F.col("cod_razaorestricao").alias("code"))
+
+
+def _worst_states(mart: DataFrame, count: int) -> DataFrame:
+    mwh = exact_sum("curtailed_mwh")
+    states = mart.groupBy(or_unknown("uf").alias("uf"), or_unknown("uf_name").alias("name"))
+    totals = states.agg(gwh(mwh).alias("total"), mwh.alias("mwh"))
+    return totals.orderBy(F.desc("mwh"), "uf", "name").limit(count)
 
 
 def kpi_totals(mart: DataFrame) -> DataFrame:
@@ -54,7 +69,7 @@ def monthly_trend(mart: DataFrame) -> DataFrame:
 
 def subsystem_breakdown(mart: DataFrame) -> DataFrame:
     """Grid regions, by name, ranked by curtailed energy."""
-    return _breakdown(mart, or_unknown("subsystem_name"), "name")
+    return _positioned(_regions(mart), "name")
 
 
 def reason_breakdown(losses: DataFrame) -> DataFrame:
@@ -63,8 +78,7 @@ def reason_breakdown(losses: DataFrame) -> DataFrame:
     The mart has no reasons, so ``losses`` are samples with their energy, or totals of them. They
     include samples that name no plant, and can therefore exceed the mart.
     """
-    ranked = _breakdown(restricted(losses), F.col("cod_razaorestricao"), "code")
-    return ranked.select(
+    return _positioned(_reasons(losses), "code").select(
         "position",
         "code",
         reason_label("code").alias("label"),
@@ -74,18 +88,11 @@ def reason_breakdown(losses: DataFrame) -> DataFrame:
     )
 
 
-def top_states(mart: DataFrame, count: int = 10) -> DataFrame:
+def top_states(mart: DataFrame, count: int = TOP_STATES) -> DataFrame:
     """The states with the most curtailed energy over all months."""
-    states = mart.groupBy(or_unknown("uf").alias("uf"), or_unknown("uf_name").alias("name"))
-    totals = states.agg(exact_sum("curtailed_mwh").alias("mwh"))
-    worst = totals.orderBy(F.desc("mwh"), "uf", "name").limit(count)
-    return _positioned(worst, "uf, name").select(
-        "position",
-        "uf",
-        "name",
-        state_label("name", "uf").alias("label"),
-        gwh("mwh").alias("total"),
-    )
+    ranked = _positioned(_worst_states(mart, count), "uf, name")
+    label = state_label("name", "uf").alias("label")
+    return ranked.select("position", "uf", "name", label, "total")
 
 
 def latest_month(mart: DataFrame) -> DataFrame:
@@ -130,9 +137,9 @@ def document(mart: DataFrame, losses: DataFrame, generated: datetime) -> DataFra
             "struct(wind, solar, total, rate_pct) AS kpi",
         ),
         _lines(monthly_trend(mart), "monthly", "month IS NULL, month", "month, wind, solar"),
-        _lines(subsystem_breakdown(mart), "subsystem", "position", "name, wind, solar"),
-        _lines(reason_breakdown(losses), "reasons", "position", "code, wind, solar"),
-        _lines(top_states(mart), "states", "position", "uf, name, total"),
+        _lines(_regions(mart), "subsystem", "-mwh, name", "name, wind, solar"),
+        _lines(_reasons(losses), "reasons", "-mwh, code", "code, wind, solar"),
+        _lines(_worst_states(mart, TOP_STATES), "states", "-mwh, uf, name", "uf, name, total"),
     ]
     return stack(sections).selectExpr(
         f"'{generated:%Y-%m-%d %H:%M}' AS generated",

@@ -4,8 +4,12 @@ Cut a text into segments. Two edits touch at most two of them, so everything out
 survives unchanged, merely shifted by the insertions and deletions before it. Both sides therefore
 emit one hash per way of blanking two segments, the probing side also per possible shift, and only
 texts that share a hash are compared. This is the pigeonhole filter of Li et al., "PASS-JOIN" (VLDB
-2011), with the segments combined: a signature covers most of a name, so the words that thousands of
-plant names have in common do not make them candidates for each other.
+2011), with the segments combined, so that a signature covers most of a name.
+
+A large family of names that differ only in a number would still share one signature. Such a crowded
+signature is subdivided by what was blanked: two texts within two edits become equal after at most
+two deletions from each (Bocek et al., "Fast similarity search in large dictionaries", 2007). The
+candidates of a text are then bounded by its length and the alphabet, not by the size of the data.
 """
 
 from collections.abc import Sequence
@@ -14,6 +18,8 @@ from itertools import product
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spillwatt.session import materialize
+
 MAX_EDITS = 2
 
 # How much longer each of the two blanked segments may be in the probing text.
@@ -24,60 +30,87 @@ _SHIFTS = [
 ]
 
 
-def _signatures(
-    texts: DataFrame, block: str, text: str, segments: int, shifts: Sequence[tuple[int, int]]
-) -> DataFrame:
-    """One row per text, shift and pair of blanked segments: its ``text_id`` and a ``signature``."""
+def _signatures(texts: DataFrame, segments: int, shifts: Sequence[tuple[int, int]]) -> DataFrame:
+    """Per text, shift and pair of segments: the ``blanked`` part and the rest's ``signature``."""
     shift_list = ", ".join(f"struct({first} AS d1, {second} AS d2)" for first, second in shifts)
-
-    def cut(segment: str) -> str:
-        return f"int(({segment}) * size div {segments})"
-
-    # Spark sizes tasks and broadcasts by the rows before they are multiplied, so it is told both.
+    # Spark would size the tasks by the texts before they are multiplied.
     tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
         texts.repartition(tasks, "text_id")
-        .selectExpr(f"{text} AS text", f"xxhash64({block}) AS block", "text_id")
         .selectExpr("*", f"inline(array({shift_list}))")
         .selectExpr("*", "length(text) - d1 - d2 AS size")
         .selectExpr("*", f"explode(sequence(0, {segments - 2})) AS i")
         .selectExpr("*", f"explode(sequence(i + 1, {segments - 1})) AS j")
+        .selectExpr(
+            "*",
+            f"int(i * size div {segments}) AS start1",
+            f"int((i + 1) * size div {segments}) + d1 AS end1",
+            f"int(j * size div {segments}) + d1 AS start2",
+            f"int((j + 1) * size div {segments}) + d1 + d2 AS end2",
+        )
         .selectExpr(
             "text_id",
-            f"""xxhash64(block, size, i, j,
-                         substr(text, 1, {cut("i")}),
-                         substr(text, {cut("i + 1")} + d1 + 1, {cut("j")} - {cut("i + 1")}),
-                         substr(text, {cut("j + 1")} + d1 + d2 + 1)) AS signature""",
+            """xxhash64(block, size, i, j, left(text, start1), substr(text, end2 + 1),
+                        substr(text, end1 + 1, start2 - end1)) AS signature""",
+            """substr(text, start1 + 1, end1 - start1) || substr(text, start2 + 1, end2 - start2)
+               AS blanked""",
         )
-        .hint("merge")
     )
 
 
+def _subdivided(signatures: DataFrame, crowded: DataFrame) -> DataFrame:
+    """Extend crowded signatures by their blanked part less none, one or two of its characters."""
+    # Deleting the character just past the end deletes nothing.
+    without = "left(blanked, {0} - 1) || substr(blanked, {0} + 1)"
+    return (
+        signatures.join(crowded, "signature", "left")
+        .withColumn("blanked", F.expr("if(count IS NULL, '', blanked)"))
+        .withColumn("first", F.expr("explode(sequence(1, length(blanked) + 1))"))
+        .withColumn("blanked", F.expr(without.format("first")))
+        .withColumn("second", F.expr("explode(sequence(first, length(blanked) + 1))"))
+        .selectExpr("text_id", f"xxhash64(signature, {without.format('second')}) AS signature")
+    )
+
+
+def candidate_pairs(probes: DataFrame, targets: DataFrame, segments: int, crowd: int) -> DataFrame:
+    """Pairs of ``probe_id`` and ``target_id`` that include all those within two edits.
+
+    Both sides have ``block``, ``text`` and ``text_id``. A signature is crowded when more than
+    ``crowd`` targets have it.
+    """
+    indexed = _signatures(targets, segments, [(0, 0)])
+    crowded = materialize(indexed.groupBy("signature").count().where(f"count > {crowd}"))
+    asked = _subdivided(_signatures(probes, segments, _SHIFTS), crowded)
+    offered = _subdivided(indexed, crowded).withColumnRenamed("text_id", "target_id")
+    # Without the hint Spark would broadcast a side by its size before it was multiplied.
+    shared = asked.join(offered.hint("merge"), "signature")
+    return shared.selectExpr("text_id AS probe_id", "target_id").distinct()
+
+
 def near_texts(
-    probes: DataFrame, targets: DataFrame, block: str, text: str, segments: int = 10
+    probes: DataFrame,
+    targets: DataFrame,
+    block: str,
+    text: str,
+    segments: int = 10,
+    crowd: int = 32,
 ) -> DataFrame:
     """Every pair of a probe and a target text of the same ``block`` within two edits.
 
-    Returns ``block``, ``probe``, ``target`` and ``distance``. The work per text does not depend on
-    its length. Probes cost 13 times as much as targets, so they should be the smaller side.
+    Returns ``block``, ``probe``, ``target`` and ``distance``. Probes cost 13 times as much as
+    targets, so they should be the smaller side.
     """
 
     def different(texts: DataFrame) -> DataFrame:
-        kept = texts.select(block, text).dropna().distinct()
-        return kept.withColumn("text_id", F.xxhash64(block, text))
+        kept = texts.select(block, text).toDF("block", "text").dropna().distinct()
+        return kept.withColumn("text_id", F.xxhash64("block", "text"))
 
     probes, targets = different(probes), different(targets)
     # Only hashes are shuffled. Colliding ones add candidates, which the exact test removes.
-    candidates = (
-        _signatures(probes, block, text, segments, _SHIFTS)
-        .withColumnRenamed("text_id", "probe_id")
-        .join(_signatures(targets, block, text, segments, [(0, 0)]), "signature")
-        .select("probe_id", "text_id")
-        .distinct()
-    )
     return (
-        candidates.join(probes.toDF(block, "probe", "probe_id"), "probe_id")
-        .join(targets.toDF(block, "target", "text_id"), [block, "text_id"])
+        candidate_pairs(probes, targets, segments, crowd)
+        .join(probes.toDF(block, "probe", "probe_id"), "probe_id")
+        .join(targets.toDF(block, "target", "target_id"), [block, "target_id"])
         .select(block, "probe", "target")
         .withColumn("distance", F.levenshtein("probe", "target", MAX_EDITS))
         .where("distance >= 0")

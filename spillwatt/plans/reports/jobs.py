@@ -63,7 +63,7 @@ def reason_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return reason_breakdown(spark, data_dir).select("code", "label", "total")
 
 
-def top_states(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
+def top_states(spark: SparkSession, data_dir: str, count: int = report.TOP_STATES) -> DataFrame:
     """The states with the most curtailed energy over all months."""
     return report.top_states(plant_months(read_samples(spark, data_dir), "uf", "uf_name"), count)
 

@@ -6,7 +6,7 @@ import duckdb
 import pyarrow as pa
 import pytest
 
-from spillwatt.operators.similarity import near_texts
+from spillwatt.operators.similarity import candidate_pairs, near_texts
 from spillwatt.plans.registers.jobs import plant_name_candidates, plant_registry_match
 from spillwatt.sources.frames import small_frame
 from tests.support import sample, tuples, write_tables
@@ -19,8 +19,8 @@ def mistype(dice: random.Random, text: str) -> str:
     return text
 
 
-@pytest.mark.parametrize("segments", [3, 10])
-def test_no_pair_within_two_edits_is_missed(spark, segments):
+@pytest.mark.parametrize(("segments", "crowd"), [(3, 10**6), (10, 8), (10, 1)])
+def test_no_pair_within_two_edits_is_missed(spark, segments, crowd):
     dice = random.Random(segments)
     originals = ["".join(dice.choices("ab ", k=length)) for length in [*range(40)] * 2 + [900]]
     sides = {
@@ -39,7 +39,16 @@ def test_no_pair_within_two_edits_is_missed(spark, segments):
                FROM probes p JOIN targets t USING (block) WHERE distance <= 2"""
         ).fetchall()
     frames = [small_frame(spark, rows, "block string, text string") for rows in sides.values()]
-    assert tuples(near_texts(*frames, "block", "text", segments)) == sorted(expected)
+    assert tuples(near_texts(*frames, "block", "text", segments, crowd)) == sorted(expected)
+
+
+def test_numbered_family_is_not_compared_pair_by_pair(spark):
+    def family(count: int, salt: str):
+        name = f"'ventos de santa eugenia ' || substr(md5(id || '{salt}'), 1, 6) AS text"
+        return spark.range(count).selectExpr("'BA' AS block", name, "id AS text_id")
+
+    pairs = candidate_pairs(family(200, "a"), family(5000, "b"), segments=10, crowd=8)
+    assert pairs.count() < 0.01 * 200 * 5000
 
 
 def test_match_methods_and_best_three_candidates(spark, tmp_path):
