@@ -38,12 +38,14 @@ def _ancestry(edges: DataFrame, size: int, block_edges: int, level: int = 0) ->
     """Each ``node`` with the nested ``clusters`` that hold it, its whole component first.
 
     Every node joins the neighbour, or itself, that draws the least hash. Merging them shrinks the
-    graph by a constant factor, and is repeated until what is left fits into one block.
+    graph by a constant factor, and is repeated until what is left fits into one block. That
+    remainder is numbered breadth first, so sorting by ``clusters`` lays out a chain in order.
     """
     if size <= block_edges:
         block = edges.withColumn("block", F.lit(0)).groupBy("block")
-        roots = block.applyInArrow(graph_blocks.label_components, "node string, leader string")
-        return roots.selectExpr("node", "array(leader) AS clusters")
+        labels = "node string, leader string, position bigint"
+        roots = block.applyInArrow(graph_blocks.label_components, labels)
+        return roots.selectExpr("node", "array(leader, lpad(position, 19, '0')) AS clusters")
 
     choices = edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, choice)")
     lottery = f"min_by(choice, struct(xxhash64(choice, {level}), choice)) AS leader"
@@ -71,7 +73,7 @@ def with_component(
 
 
 def _blocks(edges: DataFrame, size: int, block_edges: int) -> DataFrame:
-    """Number the edges into blocks of equal size, keeping those of a cluster together."""
+    """Number the edges into blocks of equal size, keeping neighbouring ones together."""
     clusters = _ancestry(edges, size, block_edges).toDF("a", "clusters")
     ordered = edges.join(clusters, "a").repartitionByRange(
         math.ceil(size / block_edges), "clusters", "a", "b"

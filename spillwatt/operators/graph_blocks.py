@@ -2,7 +2,7 @@
 
 import heapq
 import sys
-from collections import defaultdict
+from collections import defaultdict, deque
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -24,27 +24,28 @@ def _neighbours(edges: pa.Table) -> dict[str, list[str]]:
 
 
 def label_components(edges: pa.Table) -> pa.Table:
-    """Each ``node`` of the block with the least node it is connected to as ``leader``."""
+    """Each ``node`` with its component's least as ``leader`` and its breadth-first ``position``."""
     neighbours, leaders = _neighbours(edges), {}
     for start in sorted(neighbours):
-        waiting = [start]
+        waiting = deque([start])
         while waiting:
-            if (node := waiting.pop()) not in leaders:
+            if (node := waiting.popleft()) not in leaders:
                 leaders[node] = start
                 waiting += neighbours[node]
-    schema = pa.schema({"node": pa.string(), "leader": pa.string()})
-    return pa.table([list(leaders), list(leaders.values())], schema=schema)
+    schema = pa.schema({"node": pa.string(), "leader": pa.string(), "position": pa.int64()})
+    return pa.table([list(leaders), list(leaders.values()), range(len(leaders))], schema=schema)
 
 
 def spread(key: tuple[pa.Scalar], edges: pa.Table, seeds: pa.Table) -> pa.Table:
     """Dijkstra's search from all seeds: each node's least (``steps``, ``origin``)."""
-    neighbours, reached = _neighbours(edges), {}
+    block, neighbours, reached = key[0].as_py(), _neighbours(edges), {}
     queue = sorted(_rows(seeds, "steps", "origin", "node"))
     while queue:
         steps, origin, node = heapq.heappop(queue)
         if node not in reached:
-            reached[node] = {"node": node, "steps": steps, "origin": origin, "via": key[0].as_py()}
+            reached[node] = {"node": node, "steps": steps, "origin": origin, "via": block}
             for neighbour in neighbours[node]:
-                heapq.heappush(queue, (steps + 1, origin, neighbour))
+                if neighbour not in reached:
+                    heapq.heappush(queue, (steps + 1, origin, neighbour))
     fields = {"node": pa.string(), "steps": pa.int32(), "origin": pa.string(), "via": pa.int32()}
     return pa.Table.from_pylist(list(reached.values()), pa.schema(fields))

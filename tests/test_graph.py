@@ -2,6 +2,8 @@
 
 import random
 from collections import defaultdict
+from itertools import pairwise
+from unittest.mock import Mock
 
 import pytest
 
@@ -61,3 +63,13 @@ def test_nearest_sources(spark, edges, block_edges):
         edge_frame(spark, edges), node_frame(spark, sources), block_edges
     )
     assert tuples(reached) == sorted((node, *way) for node, way in search(edges, sources).items())
+
+
+def test_long_chain_is_crossed_in_a_few_passes(spark, monkeypatch):
+    names = random.Random(0).sample([f"n{n}" for n in range(3000)], 3000)
+    spread = Mock(wraps=graph._spread)
+    monkeypatch.setattr(graph, "_spread", spread)
+    chain, first = edge_frame(spark, pairwise(names)), node_frame(spark, names[:1])
+    reached = graph.nearest_sources(chain, first, block_edges=1000)
+    assert tuples(reached, "steps", "node") == list(enumerate(names))
+    assert spread.call_count <= 12
