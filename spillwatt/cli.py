@@ -14,8 +14,9 @@ from spillwatt.errors import SpillwattError
 from spillwatt.operators import provenance, quality
 from spillwatt.operators.mart import from_period_totals
 from spillwatt.session import build_session
+from spillwatt.sources.archive import Archive
 from spillwatt.sources.datasets import MART_DATASETS, REGISTERED, months_ending
-from spillwatt.sources.publishers import Archive, FolderPublisher, Publisher
+from spillwatt.sources.publishers import FolderPublisher, Publisher
 from spillwatt.sources.tables import Tables
 from spillwatt.warehouse import marts, staging, views
 from spillwatt.warehouse.incremental import staged_totals

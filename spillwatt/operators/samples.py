@@ -61,7 +61,9 @@ def restricted(samples: DataFrame) -> DataFrame:
 
 def timed(samples: DataFrame) -> DataFrame:
     """Add ``sample_time`` and skip the rows without a readable one."""
-    return samples.withColumn("sample_time", sample_time()).where("sample_time IS NOT NULL")
+    # Exploding a single element keeps the filter from parsing every time a second time.
+    parsed = samples.withColumn("sample_time", F.explode(F.array(sample_time())))
+    return parsed.where("sample_time IS NOT NULL")
 
 
 def strictly_timed(samples: DataFrame) -> DataFrame:

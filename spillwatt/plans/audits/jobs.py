@@ -6,9 +6,9 @@ from spillwatt.operators import audits, provenance
 from spillwatt.operators.mart import plant_months
 from spillwatt.plans.mart.jobs import generation_monthly
 from spillwatt.plans.samples.jobs import read_samples
+from spillwatt.sources.archive import Archive
 from spillwatt.sources.datasets import CURTAILMENT_DATASETS
 from spillwatt.sources.manifest import read_log_table
-from spillwatt.sources.publishers import Archive
 from spillwatt.sources.tables import Tables
 
 

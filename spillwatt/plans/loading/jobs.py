@@ -15,12 +15,12 @@ from spillwatt.errors import MissingDataError
 from spillwatt.operators import audits, provenance
 from spillwatt.operators.joins import stack
 from spillwatt.sources import datasets
+from spillwatt.sources.archive import Archive
 from spillwatt.sources.datasets import CAPACITY_FACTOR, CURTAILMENT_COLUMNS, MART_DATASETS, WIND
 from spillwatt.sources.frames import small_frame, text_columns
-from spillwatt.sources.publishers import Archive
 from spillwatt.sources.tables import Tables
+from spillwatt.warehouse import inventory, staging
 from spillwatt.warehouse import refresh as runs
-from spillwatt.warehouse import staging
 from spillwatt.warehouse.landing import LoadOptions, land
 from spillwatt.warehouse.layout import Warehouse
 
@@ -78,7 +78,7 @@ def refresh_forced_selection(
     store, archive = Warehouse(spark, warehouse), _archive(spark, data_dir)
     refresh_as_of(store, archive, options, cutoff)
     runs.refresh(store, archive, forced)
-    return staging.period_states(store).drop("quarantined")
+    return inventory.period_states(store).drop("quarantined")
 
 
 def ingest_files(
@@ -146,21 +146,21 @@ def stage_write(spark: SparkSession, data_dir: str, warehouse: str | None = None
     """Load all published periods and count the rows that a reader finds in each staged period."""
     store = Warehouse(spark, warehouse)
     _backfill(store, _archive(spark, data_dir))
-    return staging.staged_counts(store).drop("plants")
+    return inventory.staged_counts(store).drop("plants")
 
 
 def quarantine(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Load all published periods and list the quarantined copies with the columns they lack."""
     store = Warehouse(spark, warehouse)
     _backfill(store, _archive(spark, data_dir))
-    return staging.quarantined(store).drop("path", "rank")
+    return inventory.quarantined(store).drop("path", "rank")
 
 
 def staged_scan(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Load all published periods and profile each dataset's columns across them."""
     store = Warehouse(spark, warehouse)
     _backfill(store, _archive(spark, data_dir))
-    return audits.column_profile(staging.staged_values(store, MART_DATASETS))
+    return audits.column_profile(inventory.staged_values(store, MART_DATASETS))
 
 
 def stage_annual_dataset(

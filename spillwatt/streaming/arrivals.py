@@ -3,6 +3,7 @@
 Spark's file source never sees an empty file or one that is replaced in place, and cannot tell when
 an upload is complete. So each file is announced, once it is whole, by a JSON line in
 ``<inbox>/notices/`` with the fields of :data:`NOTICE`, and the stream follows the notices.
+A dataset is fed either this way or by batch loads, not both.
 """
 
 from collections.abc import Sequence
@@ -11,11 +12,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from spillwatt.sources.archive import Archive
 from spillwatt.sources.datasets import MART_DATASETS, Dataset
 from spillwatt.sources.frames import small_frame
-from spillwatt.sources.publishers import Archive
 from spillwatt.streaming.sinks import Feed
-from spillwatt.warehouse import staging
+from spillwatt.warehouse import inventory, staging
 from spillwatt.warehouse.layout import Warehouse
 
 NOTICE = """
@@ -66,7 +67,7 @@ def file_arrivals(
             for notice in batch.collect()
         }
         inspected = staging.inspect(warehouse, list(files.values()))
-        rejected = [(file, header) for file, header in inspected if not header.valid]
+        rejected = [each for each in inspected if not each.header.valid]
         staging.store(warehouse, rejected + _superseding(warehouse, inspected))
         arrivals = [file.outcome("arrived", valid=header.valid) for file, header in inspected]
         seen.upsert(small_frame(warehouse.spark, arrivals, _ARRIVAL), ["file_id"])
@@ -79,14 +80,15 @@ def _superseding(
     warehouse: Warehouse, inspected: list[staging.Inspected]
 ) -> list[staging.Inspected]:
     """Each period's last valid file, if it is later than the staged one."""
-    valid = sorted((pair for pair in inspected if pair[1].valid), key=lambda pair: pair[0].rank)
-    last = {(file.dataset, file.period): (file, header) for file, header in valid}
-    staged = {dataset: warehouse.staging(dataset).notes() for dataset in {key[0] for key in last}}
-    return [
-        (file, header)
-        for file, header in last.values()
-        if file.rank > staged[file.dataset].get(file.period, {"rank": []})["rank"]
-    ]
+    valid = [each for each in inspected if each.header.valid]
+    datasets = {each.file.dataset for each in valid}
+    staged = {dataset: warehouse.staging(dataset).notes() for dataset in datasets}
+    last = {}
+    for each in sorted(valid, key=lambda each: each.file.rank):
+        in_force = staged[each.file.dataset].get(each.file.period)
+        if in_force is None or each.file.rank > in_force["rank"]:
+            last[each.file.dataset, each.file.period] = each
+    return list(last.values())
 
 
 def _periods(arrivals: DataFrame, warehouse: Warehouse, datasets: Sequence[Dataset]) -> DataFrame:
@@ -96,5 +98,5 @@ def _periods(arrivals: DataFrame, warehouse: Warehouse, datasets: Sequence[Datas
         F.expr("count_if(NOT valid) AS quarantined_versions"),
         F.expr("max_by(file_id, rank) FILTER (WHERE valid) AS staged_file_id"),
     )
-    counts = staging.staged_counts(warehouse, datasets)
+    counts = inventory.staged_counts(warehouse, datasets)
     return versions.join(counts, keys, "left").fillna(0, ["staged_rows", "plants"])

@@ -7,7 +7,7 @@ Each processes whatever has arrived and returns the stored result. Called again
 from pyspark.sql import DataFrame, SparkSession
 
 from spillwatt.operators.samples import curtailment_samples
-from spillwatt.sources.publishers import Archive
+from spillwatt.sources.archive import Archive
 from spillwatt.sources.tables import StreamedTables, Tables
 from spillwatt.streaming import arrivals, readings, totals
 from spillwatt.warehouse.layout import Warehouse

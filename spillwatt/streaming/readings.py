@@ -1,8 +1,8 @@
 """Streams that must remember something about every sample, for ever.
 
 That memory is as large as the data, too large for a state store. It is kept in warehouse tables
-partitioned by day instead, and a batch reads only the days that it touches. The batch number is
-published together with the rows, which is how a replayed batch is recognised.
+partitioned by day instead, and a batch reads only the days that it touches. Sums are published
+together with their batch number, which is how a replayed batch is recognised.
 """
 
 from collections.abc import Sequence
@@ -15,7 +15,7 @@ from spillwatt.functions.numeric import exact_sum, rounded
 from spillwatt.functions.parsing import number
 from spillwatt.functions.periods import hour_start
 from spillwatt.operators.audits import READING_COLUMNS
-from spillwatt.operators.joins import join_null_safe
+from spillwatt.operators.joins import join_null_safe, stack
 from spillwatt.operators.samples import PLANT_KEYS, identified, restricted, timed, with_energy
 from spillwatt.sources.datasets import GENERATION
 from spillwatt.sources.stored_table import StoredTable
@@ -109,15 +109,11 @@ def generation_match(samples: DataFrame, generation: DataFrame, warehouse: Wareh
     Both sides are added into one row per plant and hour instead of being joined, so repeated rows
     cannot multiply each other. Readers see the hours that have both.
     """
-    tagged = samples.selectExpr(
-        "id_ons", "din_instante", "val_geracao", "sample_hours", "false AS metered"
-    ).union(
-        generation.selectExpr(
-            "id_ons", "din_instante", "val_geracao", f"{GENERATION.sample_hours}D", "true"
-        )
+    metered = generation.withColumns(
+        {"metered": F.lit(True), "sample_hours": F.lit(GENERATION.sample_hours)}
     )
     rows = (
-        timed(identified(tagged))
+        timed(identified(stack([samples.withColumn("metered", F.lit(False)), metered])))
         .withColumn("mwh", number("val_geracao") * F.col("sample_hours"))
         .where("mwh IS NOT NULL")
         .withColumn("hour_start", hour_start("sample_time"))

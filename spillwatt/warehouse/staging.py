@@ -12,15 +12,16 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 from itertools import batched
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from spillwatt.operators.joins import latest_per_key, stack
+from spillwatt.operators.joins import stack
 from spillwatt.session import run_together
 from spillwatt.sources import transfer
-from spillwatt.sources.datasets import MART_DATASETS, Dataset
-from spillwatt.sources.delimited import check_headers, read_delimited, stored_name
+from spillwatt.sources.datasets import Dataset
+from spillwatt.sources.delimited import check_headers, read_delimited
 from spillwatt.sources.frames import small_frame
 from spillwatt.sources.stored_table import Snapshot, StoredTable
 from spillwatt.warehouse.landing import LoadOptions, Progress, log_progress
@@ -31,9 +32,6 @@ log = logging.getLogger(__name__)
 _OUTCOME = """
     dataset string, file_period string, file_id bigint, status string,
     missing_columns array<string>, staged_rows bigint, dropped_lines bigint"""
-_REJECTION = """
-    dataset string, file_period string, file_id bigint, missing_columns array<string>,
-    sha256 string, bytes bigint, path string, rank array<bigint>"""
 
 
 @dataclass(frozen=True)
@@ -59,8 +57,11 @@ class RawFile:
         }
 
 
-# A file with the ``names``, ``missing_columns`` and ``valid`` of its header.
-Inspected = tuple[RawFile, Row]
+class Inspected(NamedTuple):
+    """A file, and its header's ``names``, ``missing_columns`` and whether it is ``valid``."""
+
+    file: RawFile
+    header: Row
 
 
 def stage(
@@ -115,14 +116,14 @@ def inspect(warehouse: Warehouse, files: Sequence[RawFile]) -> list[Inspected]:
         ],
         "n int, header_line string, delimiter string, required_columns array<string>",
     )
-    return [(files[header.n], header) for header in check_headers(headers).collect()]
+    return [Inspected(files[header.n], header) for header in check_headers(headers).collect()]
 
 
 def store(warehouse: Warehouse, inspected: Sequence[Inspected]) -> list[dict]:
     """Stage the valid files, at most one per period, and quarantine the others."""
     valid, rejected = defaultdict(list), []
-    for file, header in inspected:
-        (valid[file.dataset] if header.valid else rejected).append((file, header))
+    for each in inspected:
+        (valid[each.file.dataset] if each.header.valid else rejected).append(each)
     actions = [partial(_replace_periods, warehouse, *each) for each in valid.items()]
     if rejected:
         actions.append(partial(_quarantine, warehouse, rejected))
@@ -132,8 +133,8 @@ def store(warehouse: Warehouse, inspected: Sequence[Inspected]) -> list[dict]:
 def _replace_periods(warehouse: Warehouse, dataset: Dataset, files: list[Inspected]) -> list[dict]:
     """Write one dataset's files, a Spark job per set of columns, and publish them together."""
     table, layouts = warehouse.staging(dataset), defaultdict(list)
-    for file, header in files:
-        layouts[frozenset(header.names)].append((file, header))
+    for each in files:
+        layouts[frozenset(each.header.names)].append(each)
     writes = [partial(_draft_periods, table, alike) for alike in layouts.values()]
     draft = reduce(operator.add, run_together(warehouse.spark, writes))
 
@@ -192,65 +193,3 @@ def _quarantine(warehouse: Warehouse, rejected: list[Inspected]) -> list[dict]:
             warehouse.storage.write_text(path, json.dumps(note))
         notes.append(note)
     return notes
-
-
-def quarantined(warehouse: Warehouse) -> DataFrame:
-    """Every file that was ever rejected: what it lacks and where its copy lies."""
-    notes = f"{warehouse.root}/quarantine/*/*/*.json"
-    if warehouse.storage.last_name(notes) is None:
-        return small_frame(warehouse.spark, [], _REJECTION)
-    return warehouse.spark.read.json(notes, _REJECTION, mode="FAILFAST")
-
-
-def staged_counts(warehouse: Warehouse, datasets: Sequence[Dataset] = MART_DATASETS) -> DataFrame:
-    """The ``staged_rows`` and different ``plants`` of every dataset and period that has rows."""
-    ids = small_frame(warehouse.spark, [], "dataset string, file_period string, id_ons string")
-    for dataset in datasets:
-        if (rows := warehouse.staged(dataset)) is not None:
-            ids = ids.union(rows.select(F.lit(dataset.name), "file_period", "id_ons"))
-    return ids.groupBy("dataset", "file_period").agg(
-        F.expr("count(*) AS staged_rows"), F.expr("count(DISTINCT id_ons) AS plants")
-    )
-
-
-def period_states(warehouse: Warehouse, datasets: Sequence[Dataset] = MART_DATASETS) -> DataFrame:
-    """Per landed period: its loads, its last hash, whether that file was rejected, its rows."""
-    keys = ["dataset", "file_period"]
-    records = warehouse.manifest.records().selectExpr(
-        "source AS dataset", "period AS file_period", "line_no", "sha256"
-    )
-    last = latest_per_key(records, keys, ["line_no"], F.expr("count(*) AS manifest_records"))
-    rejected = quarantined(warehouse).selectExpr("rank[0] AS line_no", "true AS rejected")
-    return (
-        last.join(rejected, "line_no", "left")
-        .join(staged_counts(warehouse, datasets), keys, "left")
-        .selectExpr(
-            *keys,
-            "manifest_records",
-            "sha256",
-            "rejected IS NOT NULL AS quarantined",
-            "coalesce(staged_rows, 0) AS staged_rows",
-        )
-    )
-
-
-def staged_values(warehouse: Warehouse, datasets: Sequence[Dataset]) -> DataFrame:
-    """Staged data in long form: ``dataset``, ``file_period``, ``column_name`` and ``value``.
-
-    A dataset's columns are those of its staged files that have rows, under the headers' own names.
-    """
-    values = small_frame(
-        warehouse.spark, [], "dataset string, file_period string, column_name string, value string"
-    )
-    for dataset in datasets:
-        table = warehouse.staging(dataset)
-        notes = [note for note in table.notes().values() if note["staged_rows"]]
-        if not notes:
-            log.warning("%s is missing: it has no staged rows", dataset.name)
-            continue
-        names = sorted({name for note in notes for name in note["columns"]})
-        cells = table.read().select("file_period", F.posexplode(F.array(*map(stored_name, names))))
-        values = values.union(
-            cells.select(F.lit(dataset.name), "file_period", F.get(F.lit(names), "pos"), "col")
-        )
-    return values

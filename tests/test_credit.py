@@ -8,6 +8,7 @@ import pytest
 from spillwatt.operators import market
 from spillwatt.plans.credit import jobs
 from spillwatt.sources.frames import small_frame
+from spillwatt.warehouse import views
 from spillwatt.warehouse.dimensions import upsert_plants
 from spillwatt.warehouse.layout import Warehouse
 from tests import messy
@@ -83,6 +84,16 @@ def test_every_loan_is_traced_as_far_as_possible(spark, one_borrower):
     ]
 
 
+def test_saved_analyses_read_the_stored_tables(spark, one_borrower, warehouse):
+    for job in (jobs.company_credit, jobs.dim_debenture):
+        job(spark, one_borrower, warehouse.root)
+    views.register_tables(warehouse)
+    analyses = views.saved_analyses()
+    watched = spark.sql(analyses["borrowers_on_watch"])
+    assert tuples(watched, "cnpj", "warnings") == [("1", ["curtailment"])]
+    assert tuples(spark.sql(analyses["debt_due_by_curtailment"])) == [(None, "over 15%", 1, 70, 0)]
+
+
 def test_settlement_price_is_the_last_one_and_lasts_three_hours(spark):
     prices = {"09:59:59": None, "10:00:00": 5, "10:20:00": 7, "13:20:00": 7, "13:20:01": None}
     hours = [sample(at, f"2026-03-01 {at}", "1", id_subsistema="NE") for at in prices]

@@ -13,7 +13,7 @@ from spillwatt.plans.loading import jobs
 from spillwatt.sources.datasets import CURTAILMENT_COLUMNS, SOLAR, WIND, Dataset
 from spillwatt.sources.delimited import read_delimited, stored_name
 from spillwatt.sources.publishers import FolderPublisher
-from spillwatt.warehouse import staging
+from spillwatt.warehouse import inventory, staging
 from spillwatt.warehouse.landing import LoadOptions, land
 from spillwatt.warehouse.layout import Warehouse
 from spillwatt.warehouse.refresh import load, refresh
@@ -39,7 +39,7 @@ class Site(FolderPublisher):
 
 @pytest.fixture
 def site(spark, tmp_path) -> Site:
-    return Site(spark, tmp_path / "site")
+    return Site(spark, tmp_path)
 
 
 def line(plant: str, month: str, generation: str = "8") -> str:
@@ -74,6 +74,11 @@ def test_landing_decisions_and_manifest(warehouse, site):
     assert record.fetched_at.endswith("+00:00")
 
 
+def test_missing_publisher_is_not_mistaken_for_an_empty_one(spark, tmp_path):
+    with pytest.raises(MissingDataError):
+        FolderPublisher(spark, tmp_path / "mistyped")
+
+
 def test_periods_are_read_by_their_own_headers(warehouse, site):
     row = sample("A", "2026-02-01", nom_usina='"São ""J""; 2"', note="n")
     columns = ["note", *reversed(CURTAILMENT_COLUMNS)]
@@ -110,7 +115,7 @@ def test_bad_revision_keeps_the_rows_and_empty_revision_clears_them(warehouse, s
     bad = site.publish("2026-03", HEADER.replace("ceg", "CEG"), line("B", "2026-03"))
     assert tuples(load(warehouse, site, MARCH), "ok", "staged", "quarantined") == [(1, 0, 1)]
     assert tuples(warehouse.staged(WIND), "id_ons") == [("A",)]
-    rejected = staging.quarantined(warehouse).first()
+    rejected = inventory.quarantined(warehouse).first()
     assert (rejected.missing_columns, local(rejected.path).read_bytes()) == (["ceg"], bad)
 
     site.publish("2026-03", HEADER)
@@ -133,7 +138,7 @@ def test_refresh_fails_without_curtailment_data(warehouse, site):
     site.publish("2026-03", end="")
     with pytest.raises(MissingDataError):
         refresh(warehouse, site, OPTIONS)
-    assert staging.quarantined(warehouse).first().missing_columns == list(CURTAILMENT_COLUMNS)
+    assert inventory.quarantined(warehouse).first().missing_columns == list(CURTAILMENT_COLUMNS)
 
 
 def test_failed_check_keeps_the_report_and_if_guarded_the_mart(warehouse, site):
@@ -180,7 +185,8 @@ def test_run_that_is_stopped_at_every_step_ends_like_an_undisturbed_one(spark, w
 
     undisturbed = Warehouse(spark)
     assert tuples(resumed.mart.rows) == tuples(refresh(undisturbed, site, OPTIONS).mart.rows)
-    assert tuples(staging.period_states(warehouse)) == tuples(staging.period_states(undisturbed))
+    states = [tuples(inventory.period_states(each)) for each in (warehouse, undisturbed)]
+    assert states[0] == states[1]
 
 
 def test_copy_that_dies_midway_leaves_nothing_in_force(warehouse, site):

@@ -8,11 +8,11 @@ from pyspark.errors import StreamingQueryException
 
 from spillwatt.crosscheck import sql_for
 from spillwatt.operators.samples import curtailment_samples
-from spillwatt.sources.publishers import Archive
+from spillwatt.sources.archive import Archive
 from spillwatt.sources.tables import StreamedTables, Tables
 from spillwatt.streaming import arrivals, jobs, readings, totals
 from spillwatt.streaming.sinks import Feed
-from spillwatt.warehouse import staging
+from spillwatt.warehouse import inventory
 from tests import messy
 from tests.support import add_file, assert_same_rows, run_sql, sample, tuples
 
@@ -93,4 +93,4 @@ def test_older_file_versions_never_replace_newer_ones(spark, warehouse, tmp_path
     periods = arrivals.file_arrivals(inbox, warehouse).catch_up().toArrow()
     assert_same_rows(periods, run_sql(sql_for("stream_file_arrivals"), messy_tables))
     rejected = sum(periods["quarantined_versions"].to_pylist())
-    assert staging.quarantined(warehouse).count() == rejected
+    assert inventory.quarantined(warehouse).count() == rejected
