@@ -22,6 +22,11 @@ _SETTINGS = {
     "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
     # One job can have more generated classes than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Streaming totals grow with the plants and are never dropped, so they are kept off the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Recording the Python call site takes several milliseconds for every column expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
