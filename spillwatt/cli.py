@@ -84,6 +84,12 @@ def _manifest(warehouse: Warehouse, args: argparse.Namespace) -> None:
     _deliver(provenance.summary(warehouse.manifest.records()), args)
 
 
+def _superseded(warehouse: Warehouse, _: argparse.Namespace) -> None:
+    """List the folders that can be expired while no job is running."""
+    for path in warehouse.superseded():
+        print(path)
+
+
 def _sql(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Run SQL over the warehouse's tables and staged datasets."""
     views.register_tables(warehouse)
@@ -108,11 +114,12 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="spillwatt", description=__doc__)
     subparsers = parser.add_subparsers(required=True, metavar="COMMAND")
     commands = {}
-    for action in (_refresh, _ingest, _stage, _mart, _quality, _report, _manifest, _sql, _run):
+    steps = (_ingest, _stage, _mart, _quality, _report)
+    for action in (_refresh, *steps, _manifest, _superseded, _sql, _run):
         command = subparsers.add_parser(action.__name__.lstrip("_"), help=action.__doc__)
         command.set_defaults(action=action)
         command.add_argument("--warehouse", required=action is not _run, help="warehouse folder")
-        if action not in (_mart, _report):
+        if action not in (_mart, _report, _superseded):
             command.add_argument("--output", help="new folder for the result, as Parquet")
             command.add_argument("--show", type=int, default=50, help="rows to print otherwise")
         commands[action] = command

@@ -110,6 +110,12 @@ class StoredTable:
         """The folders in force; none if nothing is published."""
         return self._snapshot(self._pointer())
 
+    def superseded(self) -> list[str]:
+        """The paths of the writes of which nothing is in force, drafts under way included."""
+        in_force = {folder.partition("/")[0] for folder in self.current().folders}
+        writes = self._storage.names(f"{self.path}/write=*")
+        return [f"{self.path}/{name}" for name in writes if name not in in_force]
+
     def read(self) -> DataFrame:
         """The published rows."""
         pointer = self._pointer()

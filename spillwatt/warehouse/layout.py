@@ -60,6 +60,15 @@ class Warehouse:
         names = self.storage.names(f"{self.root}/tables/*")
         return [name for name in names if self.table(name).exists()]
 
+    def superseded(self) -> list[str]:
+        """The folders of staged and other tables that no longer hold any row in force."""
+        return [
+            path
+            for layer in ("staging", "tables")
+            for name in self.storage.names(f"{self.root}/{layer}/*")
+            for path in StoredTable(self.spark, f"{self.root}/{layer}/{name}").superseded()
+        ]
+
     @property
     def mart(self) -> StoredTable:
         """The plant-month mart."""

@@ -83,14 +83,20 @@ def write_tables(folder: Path, **tables: Iterable[Mapping]) -> str:
     return str(folder)
 
 
+@cache
+def _database(folder: str) -> duckdb.DuckDBPyConnection:
+    database = duckdb.connect()
+    for name in SCHEMAS:
+        path = Path(folder) / f"{name}.parquet"
+        files = path / "*.parquet" if path.is_dir() else path
+        database.execute(f"CREATE VIEW {name} AS FROM '{files}'")
+    return database
+
+
 def run_sql(sql: str, folder: str) -> pa.Table:
     """Run DuckDB SQL over a folder of input tables."""
-    with duckdb.connect() as database:
-        for name in SCHEMAS:
-            path = Path(folder) / f"{name}.parquet"
-            files = path / "*.parquet" if path.is_dir() else path
-            database.execute(f"CREATE VIEW {name} AS FROM '{files}'")
-        return database.sql(sql).to_arrow_table()
+    with _database(folder).cursor() as cursor:
+        return cursor.sql(sql).to_arrow_table()
 
 
 def start_jobs(spark: SparkSession, jobs: Mapping[str, Callable], folder: str) -> dict[str, Future]:
@@ -109,9 +115,11 @@ def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
     return sorted(map(tuple, chosen.collect()), key=lambda row: [(v is not None, v) for v in row])
 
 
-def _order(row: tuple) -> tuple:
-    exact = [repr(value) for value in row if not isinstance(value, float)]
-    return exact, [value for value in row if isinstance(value, float)]
+def _in_order(table: pa.Table) -> pa.Table:
+    """Sorted by the exact columns first, so that noise in the doubles cannot reorder rows."""
+    flat = [field for field in table.schema if not pa.types.is_nested(field.type)]
+    flat.sort(key=lambda field: (pa.types.is_floating(field.type), field.name))
+    return table.sort_by([(field.name, "ascending") for field in flat])
 
 
 def _same(left, right) -> bool:
@@ -124,9 +132,8 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     """Same columns, types and rows, in any order; doubles may differ by floating-point noise."""
     assert {f.name: f.type for f in actual.schema} == {f.name: f.type for f in expected.schema}
     assert actual.num_rows == expected.num_rows
-    ours, theirs = (
-        sorted(zip(*(table[name].to_pylist() for name in actual.column_names)), key=_order)
-        for table in (actual, expected)
-    )
-    for our_row, their_row in zip(ours, theirs):
-        assert all(map(_same, our_row, their_row)), (actual.column_names, our_row, their_row)
+    actual, expected = _in_order(actual), _in_order(expected)
+    for name in actual.column_names:
+        if not actual[name].equals(expected[name]):
+            for n, pair in enumerate(zip(actual[name].to_pylist(), expected[name].to_pylist())):
+                assert _same(*pair), [table.slice(n, 1).to_pylist() for table in (actual, expected)]

@@ -56,6 +56,15 @@ def test_upsert_rewrites_only_touched_partitions(spark, table):
     assert table.current().only(["a"]).folders == untouched
 
 
+def test_only_writes_with_nothing_in_force_are_superseded(spark, warehouse, table):
+    first = table.draft(rows(spark, ("a", "k", 1), ("b", "k", 2)))
+    table.publish(first)
+    table.publish(table.draft(rows(spark, ("a", "k", 3))), replacing=["a"])
+    assert warehouse.superseded() == []
+    table.publish(table.draft(rows(spark, ("b", "k", 4))), replacing=["b"])
+    assert warehouse.superseded() == [f"{table.path}/{first.folders[0].partition('/')[0]}"]
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     (file, *_) = materialize(spark.range(3)).inputFiles()
     shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
