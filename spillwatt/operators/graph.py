@@ -97,8 +97,10 @@ def nearest_sources(
     edges, size = _stored(edges)
     best = sources.toDF("node").selectExpr("node", "0 AS steps", "node AS origin").distinct()
     if size <= block_edges:
-        reached = _spread(*(rows.withColumn("block", F.lit(0)) for rows in (edges, best)))
-        return reached.drop("via")
+        # Sources without edges, however many, stay out of the block.
+        seeds = best.join(edges.selectExpr("explode(array(a, b)) AS node"), "node", "left_semi")
+        reached = _spread(*(rows.withColumn("block", F.lit(0)) for rows in (edges, seeds)))
+        return best.union(reached.where("steps > 0").drop("via"))
 
     blocks = _blocks(edges, size, block_edges)
     members = materialize(blocks.selectExpr("block", "explode(array(a, b)) AS node").distinct())

@@ -120,7 +120,7 @@ def plant_months(samples: DataFrame, *describe: str) -> DataFrame:
     return as_published(curtailment_totals(samples, describe))
 
 
-def assemble(totals: DataFrame, metered: DataFrame | None) -> DataFrame:
+def _assembled(totals: DataFrame, metered: DataFrame | None) -> DataFrame:
     """Full mart rows from curtailment and generation totals."""
     return attach_generation(as_published(totals), metered).selectExpr(*COLUMNS)
 
@@ -131,7 +131,7 @@ def build(staging: Staging) -> DataFrame:
     sums = [_monthly_sums(identified(each), DESCRIPTIONS) for each in curtailment_sources(staging)]
     totals = _combined(stack(sums), DESCRIPTIONS)
     generation = staging.staged(GENERATION)
-    return assemble(totals, None if generation is None else generation_totals(generation))
+    return _assembled(totals, None if generation is None else generation_totals(generation))
 
 
 def period_totals(sources: Sequence[DataFrame], generation: DataFrame) -> DataFrame:
@@ -150,7 +150,7 @@ def period_totals(sources: Sequence[DataFrame], generation: DataFrame) -> DataFr
 def from_period_totals(totals: DataFrame) -> DataFrame:
     """The full mart from the result of :func:`period_totals`, without reading any sample."""
     metered = totals.where("source IS NULL").groupBy("id_ons", "month")
-    return assemble(
+    return _assembled(
         _combined(identified(totals).where("source IS NOT NULL"), DESCRIPTIONS),
         metered.agg(exact_sum("generation_mwh").alias("generation_mwh")),
     )
