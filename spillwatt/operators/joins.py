@@ -6,6 +6,18 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+BROADCAST_BYTES = 64 << 20
+
+
+def broadcast_if_small(stored: DataFrame, row_bytes: Column | int = 64) -> DataFrame:
+    """Measure a stored table, and have joins broadcast it only if it fits ``BROADCAST_BYTES``.
+
+    A larger table is left as it is, to be joined by a shuffle. ``row_bytes`` is the memory that a
+    row takes in a hash table.
+    """
+    size = stored.agg(F.sum(F.lit(row_bytes))).first()[0] or 0
+    return F.broadcast(stored) if size <= BROADCAST_BYTES else stored
+
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of the frames, matched by column name; a column that a frame lacks is null."""

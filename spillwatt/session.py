@@ -2,8 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,8 @@ from spillwatt.sources.storage import Storage
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+Store = Callable[[DataFrame], DataFrame]
+
 # Tuning only: every job gives the same result in a session without these.
 _SETTINGS = {
     "spark.ui.enabled": "false",
@@ -59,10 +62,22 @@ def materialize(frame: DataFrame) -> DataFrame:
     Unlike a cache this survives the loss of executors, cuts the lineage and gives the planner true
     sizes to choose join strategies by.
     """
-    spark = frame.sparkSession
-    folder = scratch_folder(spark, "step")
+    return _stored(frame, scratch_folder(frame.sparkSession, "step"))
+
+
+@contextmanager
+def interim_tables(spark: SparkSession) -> Iterator[Store]:
+    """Give a ``materialize`` whose tables are removed when the block ends."""
+    folder = scratch_folder(spark, "steps")
+    try:
+        yield lambda frame: _stored(frame, f"{folder}/{uuid.uuid4().hex}")
+    finally:
+        Storage(spark).remove_temporary(folder)
+
+
+def _stored(frame: DataFrame, folder: str) -> DataFrame:
     frame.write.mode("append").parquet(folder)
-    return spark.read.schema(frame.schema).parquet(folder)
+    return frame.sparkSession.read.schema(frame.schema).parquet(folder)
 
 
 def run_together[T](

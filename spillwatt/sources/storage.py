@@ -53,12 +53,18 @@ class Storage:
 
     def make_temporary(self, parent: str, name: str) -> str:
         """Make a new folder in ``parent`` that is removed when the application ends."""
-        system, located = self._locate(posixpath.join(parent, name))
+        system, located = self._locate(self.qualified(posixpath.join(parent, name)))
         if system.exists(located):
             raise FileExistsError(located.toString())
         system.mkdirs(located)
         system.deleteOnExit(located)
-        return system.makeQualified(located).toString()
+        return located.toString()
+
+    def remove_temporary(self, path: str) -> None:
+        """Remove a folder that ``make_temporary`` made in this application; any other stays."""
+        system, located = self._locate(path)
+        if system.cancelDeleteOnExit(located):
+            system.delete(located, True)
 
     def first_line(self, path: str) -> str | None:
         """A text file's first line without its line end; ``None`` for an empty file."""
@@ -68,11 +74,15 @@ class Storage:
             return self._java("java.io.BufferedReader")(decoded).readLine()
 
     def write_text(self, path: str, text: str, replace: bool = False) -> None:
+        """Write a small file in UTF-8, as ``write_bytes`` does."""
+        self.write_bytes(path, text.encode(), replace)
+
+    def write_bytes(self, path: str, content: bytes, replace: bool = False) -> None:
         """Write a small file under a hidden name and rename it, so that it appears whole."""
         system, located = self._locate(path)
         hidden = self._path(located.getParent(), f".{uuid.uuid4().hex}.part")
         with closing(system.create(hidden, False)) as stream:
-            stream.write(text.encode())
+            stream.write(content)
         if not system.exists(located):
             if not system.rename(hidden, located):
                 raise OSError(f"could not create {path}")
