@@ -1,12 +1,12 @@
 """Connected components and nearest sources in undirected graphs with hubs and long chains.
 
 Passing labels from neighbour to neighbour takes one Spark job per link of the longest chain. Here
-components are found by contracting the graph, which takes a logarithmic number of passes (Bögeholz
-et al., "In-database connected component analysis", ICDE 2020). Distances are found block by block
-(Tian et al., "From think like a vertex to think like a graph", VLDB 2013), so that one pass crosses
-a whole block. No task ever holds much more than ``block_edges`` edges.
+components are found by contracting the graph with joins until no edge is left, which takes a
+logarithmic number of passes (Bögeholz et al., "In-database connected component analysis", ICDE
+2020). Distances are found block by block (Tian et al., "From think like a vertex to think like a
+graph", VLDB 2013), so that one pass crosses a whole block. Graphs of every size take the same path.
 
-Edges are rows of two text columns, ``a`` and ``b``. Every pass is written to shared storage.
+Edges are rows of two columns of one type, ``a`` and ``b``. Every pass is written to shared storage.
 """
 
 import math
@@ -16,69 +16,74 @@ from pyspark.sql import functions as F
 
 from spillwatt.operators import graph_blocks
 from spillwatt.operators.joins import with_group_totals
-from spillwatt.session import materialize
+from spillwatt.session import Store, interim_tables, materialize
 
 BLOCK_EDGES = 250_000
+_FEWEST_BLOCKS = 3
 
 
-def star_edges(memberships: DataFrame, member: str, group: str) -> DataFrame:
+def star_edges(memberships: DataFrame, member: str, *group: str) -> DataFrame:
     """Link each group's members to its least one: the same components as all pairs would give."""
-    members = memberships.select(member, group).dropna()
-    return with_group_totals(members, [group], F.min(member)).drop(group).toDF("a", "b")
+    members = memberships.select(member, *group).dropna()
+    return with_group_totals(members, group, F.min(member)).drop(*group).toDF("a", "b")
 
 
-def _stored(edges: DataFrame) -> tuple[DataFrame, int]:
-    """The edges without loops and repeats, stored, and their number."""
-    simple = edges.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
-    stored = materialize(simple)
-    return stored, stored.count()
+def _simple(edges: DataFrame) -> DataFrame:
+    """The edges without loops and repeats."""
+    return edges.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
 
 
-def _ancestry(edges: DataFrame, size: int, block_edges: int, level: int = 0) -> DataFrame:
+def _ancestry(edges: DataFrame, store: Store, level: int = 0) -> DataFrame:
     """Each ``node`` with the nested ``clusters`` that hold it, its whole component first.
 
-    Every node joins the neighbour, or itself, that draws the least hash. Merging them shrinks the
-    graph by a constant factor, and is repeated until what is left fits into one block. That
-    remainder is numbered breadth first, so sorting by ``clusters`` lays out a chain in order.
+    Every node joins the neighbour, or itself, that draws the least hash, and merging them shrinks
+    the graph by a constant factor. The first pass takes the least name instead, which closes a
+    star of ``star_edges`` at once.
     """
-    if size <= block_edges:
-        block = edges.withColumn("block", F.lit(0)).groupBy("block")
-        labels = "node string, leader string, position bigint"
-        roots = block.applyInArrow(graph_blocks.label_components, labels)
-        return roots.selectExpr("node", "array(leader, lpad(position, 19, '0')) AS clusters")
-
     choices = edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, choice)")
-    lottery = f"min_by(choice, struct(xxhash64(choice, {level}), choice)) AS leader"
-    leaders = materialize(choices.groupBy("node").agg(F.expr(lottery)))
-    merged = (
-        edges.join(leaders.toDF("a", "leader_a"), "a")
-        .join(leaders.toDF("b", "leader_b"), "b")
-        .selectExpr("leader_a AS a", "leader_b AS b")
-    )
-    above = _ancestry(*_stored(merged), block_edges, level + 1).toDF("leader", "above")
-    return materialize(
-        leaders.join(above, "leader", "left").selectExpr(
-            "node", "array_append(coalesce(above, array()), leader) AS clusters"
+    lottery = f"min_by(choice, struct(xxhash64(choice, {level}), choice))"
+    leader = F.expr(lottery if level else "min(choice)").alias("leader")
+    leaders = store(choices.groupBy("node").agg(leader))
+    merged = store(
+        _simple(
+            edges.join(leaders.toDF("a", "leader_a"), "a")
+            .join(leaders.toDF("b", "leader_b"), "b")
+            .selectExpr("leader_a AS a", "leader_b AS b")
         )
     )
+    if merged.isEmpty():
+        return leaders.selectExpr("node", "array(leader) AS clusters")
+    above = _ancestry(merged, store, level + 1).toDF("leader", "above")
+    return leaders.join(above, "leader", "left").selectExpr(
+        "node", "array_append(coalesce(above, array()), leader) AS clusters"
+    )
 
 
-def with_component(
-    rows: DataFrame, node: str, edges: DataFrame, block_edges: int = BLOCK_EDGES
-) -> DataFrame:
+def components(edges: DataFrame) -> DataFrame:
+    """Each ``node`` with a neighbour and its ``component``, which is named after some member."""
+    with interim_tables(edges.sparkSession) as store:
+        ancestry = _ancestry(store(_simple(edges)), store)
+        return materialize(ancestry.selectExpr("node", "clusters[0] AS component"))
+
+
+def with_component(rows: DataFrame, node: str, edges: DataFrame) -> DataFrame:
     """Add ``component``: a label that rows share exactly if edges connect their ``node`` values."""
-    labels = _ancestry(*_stored(edges), block_edges).toDF(node, "clusters")
-    labelled = rows.join(labels, node, "left")
-    return labelled.withColumn("component", F.expr(f"ifnull(clusters[0], {node})")).drop("clusters")
+    labelled = rows.join(components(edges).withColumnRenamed("node", node), node, "left")
+    return labelled.withColumn("component", F.coalesce("component", node))
 
 
-def _blocks(edges: DataFrame, size: int, block_edges: int) -> DataFrame:
-    """Number the edges into blocks of equal size, keeping neighbouring ones together."""
-    clusters = _ancestry(edges, size, block_edges).toDF("a", "clusters")
-    ordered = edges.join(clusters, "a").repartitionByRange(
-        math.ceil(size / block_edges), "clusters", "a", "b"
+def _blocks(edges: DataFrame, block_edges: int, store: Store) -> DataFrame:
+    """Number the edges into blocks of similar size, cutting only clusters that exceed a block."""
+    size = edges.count()
+    count = max(_FEWEST_BLOCKS, math.ceil(size / block_edges))
+    nested = edges.join(_ancestry(edges, store).toDF("a", "clusters"), "a").selectExpr(
+        "a", "b", "explode(transform(clusters, (_, n) -> slice(clusters, 1, n + 1))) AS cluster"
     )
-    return materialize(ordered.selectExpr("spark_partition_id() AS block", "a", "b"))
+    sized = with_group_totals(store(nested), ["cluster"], F.expr("count(*) AS size"))
+    largest_fitting = F.min(F.when(F.col("size") * count <= size, F.col("cluster")))
+    piece = F.coalesce(largest_fitting, F.array("a", "b")).alias("piece")
+    ordered = sized.groupBy("a", "b").agg(piece).repartitionByRange(count, "piece")
+    return store(ordered.selectExpr("spark_partition_id() AS block", "a", "b"))
 
 
 def _spread(blocks: DataFrame, seeds: DataFrame) -> DataFrame:
@@ -92,28 +97,23 @@ def nearest_sources(
 ) -> DataFrame:
     """Each ``node`` that a source reaches: in how few ``steps``, and from which ``origin``.
 
-    ``sources`` has one column. Of equally near sources the least wins.
+    Nodes are text, and ``sources`` has one column of them. Of equally near sources the least wins.
+    A task holds at most about twice ``block_edges`` edges.
     """
-    edges, size = _stored(edges)
     best = sources.toDF("node").selectExpr("node", "0 AS steps", "node AS origin").distinct()
-    if size <= block_edges:
-        # Sources without edges, however many, stay out of the block.
-        seeds = best.join(edges.selectExpr("explode(array(a, b)) AS node"), "node", "left_semi")
-        reached = _spread(*(rows.withColumn("block", F.lit(0)) for rows in (edges, seeds)))
-        return best.union(reached.where("steps > 0").drop("via"))
-
-    blocks = _blocks(edges, size, block_edges)
-    members = materialize(blocks.selectExpr("block", "explode(array(a, b)) AS node").distinct())
-    seeds = best.join(members, "node")
-    while not (seeds := materialize(seeds)).isEmpty():
-        found = _spread(blocks.join(seeds, "block", "left_semi"), seeds)
-        # ``via`` is the block that found a label. Known labels get -1, so they win ties.
-        labels = materialize(
-            found.union(best.selectExpr("*", "-1 AS via"))
-            .groupBy("node")
-            .agg(F.expr("min(struct(steps, origin, via)) AS label"))
-            .select("node", "label.*")
-        )
-        best = labels.drop("via")
-        seeds = labels.where("via >= 0").join(members, "node").where("block <> via").drop("via")
-    return best
+    with interim_tables(edges.sparkSession) as store:
+        blocks = _blocks(store(_simple(edges)), block_edges, store)
+        members = store(blocks.selectExpr("block", "explode(array(a, b)) AS node").distinct())
+        seeds = best.join(members, "node")
+        while not (seeds := store(seeds)).isEmpty():
+            found = _spread(blocks.join(seeds, "block", "left_semi"), seeds)
+            # ``via`` is the block that found a label. Known labels get -1, so they win ties.
+            labels = store(
+                found.union(best.selectExpr("*", "-1 AS via"))
+                .groupBy("node")
+                .agg(F.expr("min(struct(steps, origin, via)) AS label"))
+                .select("node", "label.*")
+            )
+            best = labels.drop("via")
+            seeds = labels.where("via >= 0").join(members, "node").where("block <> via").drop("via")
+        return materialize(best)

@@ -10,11 +10,11 @@ from spillwatt.operators.samples import identified
 from spillwatt.session import materialize
 
 
-def identity_groups(samples: DataFrame, block_edges: int = graph.BLOCK_EDGES) -> DataFrame:
+def identity_groups(samples: DataFrame) -> DataFrame:
     """Group the plant ids that are connected by shared regulator codes, through any chain."""
     codes = materialize(identified(samples).select("id_ons", plant_code().alias("ceg")).distinct())
     links = graph.star_edges(codes, "id_ons", "ceg")
-    placed = materialize(graph.with_component(codes, "id_ons", links, block_edges))
+    placed = materialize(graph.with_component(codes, "id_ons", links))
     groups = placed.groupBy("component").agg(
         F.expr("min(id_ons) AS group_id"),
         F.expr("count(DISTINCT id_ons) AS group_ids"),
@@ -23,16 +23,11 @@ def identity_groups(samples: DataFrame, block_edges: int = graph.BLOCK_EDGES) ->
     return lookup(placed.drop("ceg").distinct(), groups, ["component"]).drop("component")
 
 
-def owner_groups(
-    stakes: DataFrame,
-    borrowers: DataFrame,
-    least_pct: float = 20,
-    block_edges: int = graph.BLOCK_EDGES,
-) -> DataFrame:
+def owner_groups(stakes: DataFrame, borrowers: DataFrame, least_pct: float = 20) -> DataFrame:
     """Group companies that each hold ``least_pct`` percent of the same plants; add their debt."""
     stakes = materialize(stakes)
     links = graph.star_edges(stakes.where(f"ownership_pct >= {least_pct}"), "cnpj", "ceg")
-    placed = materialize(graph.with_component(stakes, "cnpj", links, block_edges))
+    placed = materialize(graph.with_component(stakes, "cnpj", links))
     members = placed.select("cnpj", "component").distinct()
     groups = (
         members.join(borrowers, "cnpj", "left")
@@ -49,9 +44,7 @@ def owner_groups(
     )
 
 
-def distress_distance(
-    stakes: DataFrame, distressed: DataFrame, block_edges: int = graph.BLOCK_EDGES
-) -> DataFrame:
+def distress_distance(stakes: DataFrame, distressed: DataFrame) -> DataFrame:
     """How many jointly owned plants separate each owner from the nearest ``distressed`` one.
 
     Shared plants are nodes of the graph, between their owners. A plant with many owners thus adds
@@ -63,7 +56,6 @@ def distress_distance(
     reached = graph.nearest_sources(
         shared.selectExpr("cnpj AS a", "concat('plant ', ceg) AS b"),
         owners.join(distressed, "cnpj", "left_semi"),
-        block_edges,
     )
     distances = reached.selectExpr(
         "node AS cnpj", "int(steps div 2) AS hops", "origin AS nearest_cnpj"

@@ -1,4 +1,4 @@
-"""Components and distances against a plain search, in one block and in many."""
+"""Components and distances against a plain search."""
 
 import random
 from collections import defaultdict
@@ -44,12 +44,9 @@ def node_frame(spark, nodes):
     return small_frame(spark, [{"node": node} for node in nodes], "node string")
 
 
-@pytest.mark.parametrize("block_edges", [graph.BLOCK_EDGES, 20])
-def test_components(spark, edges, block_edges):
+def test_components(spark, edges):
     nodes = [f"n{n}" for n in range(400)]
-    labelled = graph.with_component(
-        node_frame(spark, nodes), "node", edge_frame(spark, edges), block_edges
-    )
+    labelled = graph.with_component(node_frame(spark, nodes), "node", edge_frame(spark, edges))
     groups = defaultdict(set)
     for node, component in tuples(labelled):
         groups[component].add(node)
