@@ -29,7 +29,7 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take out repeated lines, update ``n_chars``, and drop the documents that this leaves blank."""
+    """Take out repeated lines, update ``n_chars``, and drop the documents left blank by that."""
     cleaned = dedup_lines(docs.select(F.struct("*").alias("doc"), "doc_id", "text"))
     kept = cleaned.where((F.size("removed_lines") == 0) | F.col("text").rlike(r"\S"))
     doc = F.col("doc").withField("text", kept.text)

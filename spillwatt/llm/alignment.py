@@ -24,7 +24,8 @@ def align(pattern: np.ndarray, text: np.ndarray, low: int, high: int) -> Alignme
     """
     width = high - low + 1
     places = np.arange(len(pattern))[:, None] + np.arange(low, high + 1)
-    equal = (text.take(places, mode="clip") == pattern[:, None]) & (places >= 0) & (places < len(text))
+    inside = (places >= 0) & (places < len(text))
+    equal = inside & (text.take(places, mode="clip") == pattern[:, None])
     gains, ramp = np.where(equal, _MATCH, _MISMATCH), _GAP * np.arange(width)
     table = np.zeros((len(pattern) + 1, width + 1), np.int64)
     for above, row, gain in zip(table, table[1:], gains):

@@ -25,7 +25,8 @@ from spillwatt.session import interim_tables, materialize
 # A bitmap of fixed size, 16 MB, keeps nearly all windows that match nothing out of the join.
 _BITMAP_BITS = 27
 _WINDOWS_AT_ONCE = 1 << 16
-_WINDOW = "hash bigint, width int, verbatim boolean, start bigint, tokens bigint, slots array<bigint>"
+_WINDOW = """
+    hash bigint, width int, verbatim boolean, start bigint, tokens bigint, slots array<bigint>"""
 
 
 def _window_rows(

@@ -1,7 +1,7 @@
 """Groups of near-duplicate documents, from an exact metric-space join of their shingle sets.
 
 Equal sets are joined as one. Sets with too many private shingles to reach the threshold are set
-aside, and the others fall into neighbourhoods. Pivots partition those into Voronoi regions, in which
+aside, and the others fall into neighbourhoods. Pivots partition those into Voronoi regions, where
 every link is then found.
 """
 

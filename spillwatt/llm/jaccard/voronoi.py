@@ -2,7 +2,7 @@
 
 A region has residents and visitors, and answers for the pairs with at least one resident. Pivots
 split it into cells, each resident going to the nearest. By the triangle inequality, a set within
-``radius`` of one of a cell's residents is at most ``2 * radius`` farther from that cell's pivot than
+``radius`` of a cell's resident is at most ``2 * radius`` farther from that cell's pivot than
 from its own, and at most ``radius`` farther than the cell's farthest resident. The sets in this
 window are replicated into the cell as visitors. Residents visit only larger cells than their own,
 so every pair meets in exactly one (Jacox and Samet, "Metric space similarity joins", TODS 2008; Das

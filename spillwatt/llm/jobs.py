@@ -45,7 +45,8 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     sharded = sharding.assign_shards(manifest, F.col("size"), F.col("digest"), SHARDS)
     return sharded.selectExpr(
-        "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard"
+        *("doc_id", "size", "text_crc32", "'bytes' AS law"),
+        *("shard", "slot", "int(NULL) AS grown_shard"),
     )
 
 
@@ -59,7 +60,9 @@ def pack(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     )
 
 
-def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def packed_pieces(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Where every piece of every document lies in sequences of 2048 tokens, with its checksum."""
     return pack(read_table(spark, data_dir, "documents"), tokenizer_dir).drop("ids")
 

@@ -14,7 +14,9 @@ GIVEN_NAMES = frozenset(
 )
 
 # Forms of address that stand before a name.
-TITLES = frozenset("dr frau herr madame miss mme monsieur mr mrs ms prof señor señora sr sra".split())
+TITLES = frozenset(
+    "dr frau herr madame miss mme monsieur mr mrs ms prof señor señora sr sra".split()
+)
 
 # Words that end or begin the name of a street.
 STREET_WORDS = frozenset(

@@ -1,7 +1,7 @@
 """Finding licence texts and notices in documents.
 
 The templates' word trigrams are winnowed (Schleimer et al., SIGMOD 2003) into an inverted index.
-Every trigram of a document is looked up in it, and hits on neighbouring diagonals propose a template
+Every trigram of a document is looked up in it, and hits on nearby diagonals propose a template
 at a place. A banded alignment there then tells how much of the template is present, and where.
 """
 
@@ -69,7 +69,8 @@ class TemplateIndex:
         named = [(name, text) for name, wordings in texts.items() for text in wordings]
         words = _words(pa.array([text for _, text in named], pa.string()))
         if len(words.values) > MOST_TEMPLATE_WORDS or (words.lengths < _GRAM).any():
-            raise ValueError(f"templates need {_GRAM} words each, {MOST_TEMPLATE_WORDS} at most in all")
+            limits = f"at least {_GRAM} words each and at most {MOST_TEMPLATE_WORDS} in all"
+            raise ValueError(f"templates must have {limits}")
         self._band, self._least_coverage = band, least_coverage
         self._templates, self._postings = [], defaultdict(list)
         grams = windows(words, _GRAM)
@@ -100,7 +101,9 @@ class TemplateIndex:
             found[row] = _findings(texts[row].as_py(), aligned) if aligned else []
         return pa.array(found, pa.list_(pa.struct(_FINDING)))
 
-    def _alignments(self, template: _Template, words: np.ndarray, hits: list) -> Iterator[Alignment]:
+    def _alignments(
+        self, template: _Template, words: np.ndarray, hits: list[int]
+    ) -> Iterator[Alignment]:
         """Align the template around every cluster of diagonals on which enough hits lie."""
         size = len(template.words)
         band, hits, first = min(self._band, size // 2), np.sort(hits), 0
@@ -136,7 +139,7 @@ def scan_licenses(
     """For every row its ``doc_id``, the distinct ``licenses`` found, and the ``findings``.
 
     A finding has the ``license``, its ``start`` and exclusive ``end`` in code points, and the
-    template's ``matched_words``, also as the share ``coverage``. That must reach ``least_coverage``,
+    template's ``matched_words``, also as a share, ``coverage``. It must reach ``least_coverage``,
     and for a notice of one line be whole. Words may be changed, and up to ``band`` added or left
     out at a stretch; case, punctuation and line breaks do not count. Where findings overlap, the
     best aligned stays, then the most complete, then the first by name.

@@ -109,7 +109,9 @@ def _averaged(shares: DataFrame, otherwise: np.ndarray) -> np.ndarray:
     return weights
 
 
-def fit_model(docs: DataFrame, shape: NetworkShape = NetworkShape(), rounds: int = 3) -> MaskedModel:
+def fit_model(
+    docs: DataFrame, shape: NetworkShape = NetworkShape(), rounds: int = 3
+) -> MaskedModel:
     """Count all words of the texts, and train the network in one pass over all of them.
 
     The documents are dealt into ``rounds``. In each, every partition trains a copy of the network
@@ -118,7 +120,10 @@ def fit_model(docs: DataFrame, shape: NetworkShape = NetworkShape(), rounds: int
     """
     endings = shape.tokens // 4
     words = map_texts(
-        docs.select("text"), partial(_count_words, endings), "word bigint, ending int, n bigint", 16 << 20
+        docs.select("text"),
+        partial(_count_words, endings),
+        "word bigint, ending int, n bigint",
+        portion_bytes=16 << 20,
     )
     counts = materialize(words.groupBy("word", "ending").agg(F.sum("n").alias("n")))
     frequent = sorted(counts.orderBy(F.desc("n"), "word").limit(shape.tokens - endings).collect())

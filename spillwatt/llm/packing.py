@@ -148,7 +148,7 @@ def pack_documents(
 
 
 def sequences(packed: DataFrame) -> DataFrame:
-    """Assemble packed pieces: per sequence its ``ids``, and the ``doc_ids`` at their ``offsets``."""
+    """Assemble packed pieces: each sequence's ``ids``, and the ``doc_ids`` at its ``offsets``."""
     in_order = F.expr("sort_array(collect_list(struct(offset, doc_id, ids))) AS pieces")
     return (
         packed.groupBy("sequence_id")

@@ -23,7 +23,7 @@ _STEP = 0.4
 
 
 class _Path(NamedTuple):
-    """The best labelling whose last entity is of ``kind`` and covers tokens ``first`` to ``end``."""
+    """The best labelling whose last entity, of ``kind``, covers tokens ``first`` to ``end``."""
 
     score: float
     first: int = 0
@@ -85,7 +85,7 @@ def best_labelling(candidates: list[tuple], transitions: np.ndarray) -> list[tup
 def marginals(scores: np.ndarray, transitions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The probability of every segment, and how often each transition is expected.
 
-    ``scores`` is indexed by first token, length less one, line and kind, and is minus infinity where
+    ``scores`` is indexed by first token, length less one, line and kind; it is minus infinity where
     there is no candidate. The forward and backward sums stay in range for lines of a few entities.
     """
     tokens, longest, lines, kinds = scores.shape

@@ -48,8 +48,9 @@ _PHRASES = {
 _DECOYS = """
     ################ | ################ | ################ ################ | #### #### #### #### |
     {n} | {n} {n} {n} {n} | {n}.{n} | {n},### | {n}% | ${n}.## | {year} | {year}-{year} | ##:## |
-    {date} | on {date} | published {date} | version #.#. | version #. | v#.##.# | ISBN #-###-#####-# |
-    order ########## | no. ##### | pages {n}-{n} | {n} {word} | {n} {Word} | {word}## | ^^ ^^-^^ #.#. |
+    {date} | on {date} | published {date} | version #.#. | version #. | v#.##.# |
+    ISBN #-###-#####-# | order ########## | no. ##### | pages {n}-{n} |
+    {n} {word} | {n} {Word} | {word}## | ^^ ^^-^^ #.#. |
     {byte}.9##.{byte}.{byte} | commit {hex} | {hex} | id = "{n}" | {word} = "{hex}" | @{word} |
     {word} @ {n} | {Word} {Word} | {Word} {Word} | {Word} {Word} {Word} | {stutter} | {stutter} |
     the ^^^ {Word} {Word} {Word}, version #. | the {Word} {Word}, {Word} #.#. | {Word} {Street} |
@@ -70,7 +71,7 @@ class _Writer:
 
     def _filler(self, name: str) -> str:
         dice = self._dice
-        lists = {"Given": lexicon.GIVEN_NAMES, "Street": lexicon.STREET_WORDS, "Month": lexicon.MONTHS}
+        lists = dict(Given=lexicon.GIVEN_NAMES, Street=lexicon.STREET_WORDS, Month=lexicon.MONTHS)
         choices = {
             "#": string.digits,
             "^": string.ascii_uppercase,
@@ -93,7 +94,7 @@ class _Writer:
             "stutter": lambda: " ".join([self._filler("Word")] * dice.randint(2, 8)),
             "byte": lambda: str(dice.randrange(256)),
             "hex": lambda: dice.randbytes(dice.choice([16, 20, 32])).hex(),
-            "base62": lambda: "".join(dice.choices(string.ascii_letters + string.digits, k=23)) + "7",
+            "base62": lambda: self.fill("".join(dice.sample(string.ascii_letters + "#" * 12, 24))),
             "ipv6": lambda: dice.randbytes(16).hex(":", 2),
         }[name]()
 

@@ -54,5 +54,6 @@ def pattern_spans(text: str) -> list[Span]:
         clues, matches, end = re.compile(_CLUES[kind] + "[^\n]*"), re.compile(pattern), 0
         while clue := clues.search(text, end):
             start, end = text.rfind("\n", 0, clue.start()) + 1, clue.end()
-            spans += [Span(kind, *m.span()) for m in matches.finditer(text, start, end) if valid(m[0])]
+            found = matches.finditer(text, start, end)
+            spans += [Span(kind, *match.span()) for match in found if valid(match[0])]
     return spans

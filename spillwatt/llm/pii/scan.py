@@ -38,7 +38,7 @@ def fit_model(
 
 
 def text_spans(text: str, model: crf.SemiMarkovCrf) -> list[Span]:
-    """The patterns' spans, by kind and start; then, likewise, the model's that touch none of them."""
+    """The patterns' spans by kind and start; then, likewise, the model's that overlap none."""
     base = pattern_spans(text)
     by_start = sorted(base, key=lambda span: span.start)
     reach = [0, *accumulate((span.end for span in by_start), max)]

@@ -70,7 +70,7 @@ def anchored_lines(text: str) -> Iterator[tuple[int, int]]:
 
 
 class Tokens:
-    """The tokens of a line that lie within reach of an anchor, with their ``starts`` and ``ends``."""
+    """The tokens of a line within reach of an anchor, with their ``starts`` and ``ends``."""
 
     def __init__(self, line: str):
         spans = np.array([m.span() for m in _TOKEN.finditer(line)], np.int64).reshape(-1, 2)

@@ -40,7 +40,7 @@ def map_texts(
     columns: str,
     portion_bytes: int = PORTION_BYTES,
 ) -> DataFrame:
-    """Turn rows with a ``text`` into rows of ``columns``, a few megabytes of whole texts at once."""
+    """Turn rows with a ``text`` into rows of ``columns``, some megabytes of whole texts at once."""
     ship_package(rows.sparkSession)
 
     def each_portion(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -48,7 +48,8 @@ def _known_words() -> pa.RecordBatch:
     for measure, units in lexicon.UNITS.items():
         for spellings in (unit.split("/") for unit in units.split()):
             plurals = [f"{each}s" for each in spellings if len(each) > 1]
-            rows += [(each, SLOT_TYPES.index(measure), spellings[0]) for each in spellings + plurals]
+            kind = SLOT_TYPES.index(measure)
+            rows += [(each, kind, spellings[0]) for each in spellings + plurals]
     return pa.record_batch([list(column) for column in zip(*rows)], ["word", "type", "spelling"])
 
 

@@ -32,7 +32,7 @@ class NetworkShape:
 
     @property
     def layers(self) -> list[tuple[int, ...]]:
-        """Shapes of the embeddings, then of the hidden, class and place weights with their biases."""
+        """Shapes of the embeddings, then of the hidden, class and place weights and biases."""
         inputs, ways = 2 * self.reach * self.embedding, self.branching
         return [
             (self.tokens + 1, self.embedding),
@@ -82,7 +82,7 @@ class MaskedBatch:
     def __init__(self, shape: NetworkShape, layers: list, row: np.ndarray, places: np.ndarray):
         self._shape, self._layers = shape, layers
         embeddings, hidden, bias, to_class, class_bias, to_place, place_bias = layers
-        self._order = np.argsort(row[places].astype(np.min_scalar_type(shape.tokens)), kind="stable")
+        self._order = row[places].astype(np.min_scalar_type(shape.tokens)).argsort(kind="stable")
         places = places[self._order]
         classes, within = np.divmod(row[places], shape.branching)
         starts = run_starts(classes).tolist()
@@ -123,7 +123,8 @@ class MaskedBatch:
         by_input = (hidden.T @ errors).reshape(-1, self._shape.embedding, errors.shape[1])
         context = self._context.T.ravel().astype(np.intp)
         by_embedding = [
-            np.bincount(context, slopes.ravel(), len(embeddings)) for slopes in by_input.swapaxes(0, 1)
+            np.bincount(context, slopes.ravel(), len(embeddings))
+            for slopes in by_input.swapaxes(0, 1)
         ]
         parts = [
             np.column_stack(by_embedding),

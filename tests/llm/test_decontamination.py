@@ -35,7 +35,8 @@ def benchmark(spark):
 
 @pytest.fixture(scope="module")
 def docs(spark):
-    rows = [(n, f"{prose(n, 40)} {text} {prose(n + 20, 9)}") for n, text in enumerate(CASES.values())]
+    cases = enumerate(CASES.values())
+    rows = [(n, f"{prose(n, 40)} {text} {prose(n + 20, 9)}") for n, text in cases]
     return with_clashing_columns(documents(spark, rows + odd_rows()))
 
 

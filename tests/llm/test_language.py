@@ -14,7 +14,8 @@ from tests.llm.support import documents, odd_rows, prose, with_clashing_columns,
 from tests.support import tuples
 
 # Ten made-up languages, which need masks of two bytes.
-SYLLABLES = {f"l{n}": f"{a}a {a}e o{b} {b}{a}i" for n, (a, b) in enumerate(zip("bcdfghjklé", "mnpqrstvwя"))}
+LETTERS = enumerate(zip("bcdfghjklé", "mnpqrstvwя"))
+SYLLABLES = {f"l{n}": f"{a}a {a}e o{b} {b}{a}i" for n, (a, b) in LETTERS}
 
 
 @pytest.fixture(scope="module")

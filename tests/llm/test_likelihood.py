@@ -53,7 +53,8 @@ def test_a_token_is_predicted_from_both_sides_but_not_from_itself(weights):
 
     assert sum(math.exp(middle(1, 2, token, 3, 4)) for token in range(9)) == pytest.approx(1)
     assert len({middle(1, 2, 0, 3, 4), middle(5, 2, 0, 3, 4), middle(1, 2, 0, 3, 5)}) == 3
-    assert batch(weights, [1, 2, 0], [3, 4]).log_probabilities()[2] == pytest.approx(middle(1, 2, 0))
+    before_another_text = batch(weights, [1, 2, 0], [3, 4]).log_probabilities()[2]
+    assert before_another_text == pytest.approx(middle(1, 2, 0))
 
 
 def test_held_out_text_scores_far_better_than_its_shuffled_words(spark, model):
@@ -66,7 +67,7 @@ def test_held_out_text_scores_far_better_than_its_shuffled_words(spark, model):
 def test_odd_rows_score_alike_with_counts_broadcast_or_joined(spark, model):
     docs = with_clashing_columns(documents(spark, [*odd_rows(), (1, "never seen a1")]))
     broadcast, joined = (tuples(likelihood.score_documents(docs, model, n)) for n in (10**6, 3))
-    counts = [(doc_id, len((text or "").encode().split())) for doc_id, text in tuples(docs, "doc_id", "text")]
+    counts = [(row.doc_id, len((row.text or "").encode().split())) for row in docs.collect()]
     assert Counter(row[:2] for row in joined) == Counter(counts)
     for ours, theirs in zip(broadcast, joined, strict=True):
         assert ours[1:3] == pytest.approx(theirs[1:3], rel=1e-5)

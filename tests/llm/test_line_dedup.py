@@ -26,7 +26,8 @@ def brute_force(rows, rule):
         for number, line in enumerate(text.split("\n")):
             units = line.split() if rule.unit == "word" else line.strip()
             if len(units) >= rule.shortest and any(
-                distance(units, other) <= rule.edits * (min(len(units), len(other)) >= rule.shortest_near)
+                distance(units, other)
+                <= (rule.edits if min(len(units), len(other)) >= rule.shortest_near else 0)
                 for other in seen
             ):
                 removed.append(number)
@@ -42,7 +43,8 @@ def test_against_brute_force(spark, rule):
 
     def line():
         if dice.random() < 0.3:
-            return edited(dice.choice(bases[: 6 if rule.unit == "word" else 2]), dice, dice.randrange(4))
+            base = dice.choice(bases if rule.unit == "word" else bases[:2])
+            return edited(base, dice, dice.randrange(4))
         return " ".join(dice.choices("abcd", k=dice.randrange(9)))
 
     rows = [(n, "\n".join(line() for _ in range(5))) for n in range(50)]
@@ -54,7 +56,8 @@ def test_a_large_family_of_similar_lines_keeps_its_earliest(spark, monkeypatch):
     monkeypatch.setattr("spillwatt.operators.joins.BROADCAST_BYTES", 0)
     rows = [(n, f"this page was viewed {n} times so far\n{prose(n, 8)}") for n in range(5000)]
     cleaned = dedup_lines(documents(spark, rows))
-    assert tuples(cleaned, "doc_id", "text") == [rows[0], *((n, prose(n, 8)) for n in range(1, 5000))]
+    expected = [rows[0], *((n, prose(n, 8)) for n in range(1, 5000))]
+    assert tuples(cleaned, "doc_id", "text") == expected
 
 
 def test_odd_rows(spark):

@@ -69,7 +69,7 @@ def test_sequences_hold_exactly_the_documents_ids(spark):
         expected.update((doc_id, n // 256, n, ids[n : n + 256].tobytes()) for n in starts)
     sequences = dict(tuples(packing.sequences(packed), "sequence_id", "ids"))
     found = Counter(
-        (p.doc_id, p.piece, p.start, bytes(sequences[p.sequence_id][4 * p.offset :][: 4 * p.length]))
+        (p.doc_id, p.piece, p.start, sequences[p.sequence_id][4 * p.offset :][: 4 * p.length])
         for p in packed.collect()
     )
     assert found == expected

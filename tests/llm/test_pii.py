@@ -15,6 +15,8 @@ from spillwatt.llm.pii.patterns import pattern_spans
 from tests.llm.support import documents, odd_rows, prose, with_clashing_columns, write_table
 from tests.support import tuples
 
+FRAGMENTS = [*"a@._+- (\n😀1", "a@b.c", "0.25.", "256", "4111111111111111", "+49 1234"]
+
 
 @pytest.fixture(scope="module")
 def model(spark):
@@ -39,7 +41,7 @@ def plain_spans(text):
 
 
 @settings(max_examples=500, deadline=None, database=None)
-@given(st.lists(st.sampled_from([*"a@._+- (\n😀1", "a@b.c", "0.25.", "256", "4111111111111111", "+49 1234"])))
+@given(st.lists(st.sampled_from(FRAGMENTS)))
 def test_linear_patterns_find_what_the_plain_ones_do(parts):
     assert pattern_spans("".join(parts)) == plain_spans("".join(parts))
 
@@ -49,7 +51,8 @@ def labellings(tokens, start=0):
     yield []
     for first in range(start, tokens):
         for end in range(first + 1, min(first + 2, tokens) + 1):
-            yield from ([(first, end, k), *rest] for k in (0, 1) for rest in labellings(tokens, end))
+            for rest in labellings(tokens, end):
+                yield from ([(first, end, kind), *rest] for kind in (0, 1))
 
 
 @pytest.mark.parametrize("seed", range(5))
@@ -101,7 +104,8 @@ def test_odd_rows(spark, model):
 
 
 def test_job_lists_spans_by_kind(spark, tmp_path):
-    texts = ["é 10.0.0.1 and b@x.example or a@x.example", None, f"{prose(1, 9000)} +1 (555) 010-0199"]
+    texts = ["é 10.0.0.1 and b@x.example or a@x.example", None]
+    texts.append(f"{prose(1, 9000)} +1 (555) 010-0199")
     folder = write_table(tmp_path, "documents", doc_id=[1, 2, 3], text=texts)
     spans = ["email:15:26,email:30:41,ip:2:10", "", f"phone:{len(texts[2]) - 17}:{len(texts[2])}"]
     counts = [(1, 2, 1, 0, 0), (2, 0, 0, 0, 0), (3, 0, 0, 0, 1)]

@@ -27,7 +27,8 @@ def test_each_stage_takes_out_its_own(spark, folder, tmp_path):
         stage(spark, docs, folder).write.parquet(str(tmp_path / name))
         kept = spark.read.parquet(str(tmp_path / name))
         assert name == "packing" or kept.dtypes == docs.dtypes
-        gone[name] = [n for (n,) in Counter(tuples(docs, "doc_id")) - Counter(tuples(kept, "doc_id"))]
+        before, after = (Counter(row.doc_id for row in each.collect()) for each in (docs, kept))
+        gone[name] = sorted(before - after)
         docs, cleaned = kept, docs
     assert gone == {
         "language_id": [20, 21, 22, 23],
