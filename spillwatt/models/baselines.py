@@ -15,6 +15,7 @@ from spillwatt.functions.numeric import exact_sum, ratio
 from spillwatt.functions.parsing import number
 from spillwatt.functions.periods import half_hour_slot
 from spillwatt.models.evaluation import Evaluation, mean_absolute_error
+from spillwatt.operators.joins import broadcast_if_small
 from spillwatt.operators.samples import PLANT_KEYS, identified, timed
 from spillwatt.session import materialize
 
@@ -41,14 +42,16 @@ def _learn(training: DataFrame) -> tuple[DataFrame, DataFrame]:
         .groupBy(*PLANT_KEYS, "slot")
         .agg(exact_sum("reference_mw").alias("mw"), F.expr("count(*) AS seen"))
     )
-    means = slots.groupBy(*PLANT_KEYS).agg((exact_sum("mw") / F.sum("seen")).alias("plant_mean_mw"))
+    mean = (exact_sum("mw") / F.sum("seen")).alias("plant_mean_mw")
+    means = materialize(slots.groupBy(*PLANT_KEYS).agg(mean))
     expected = F.expr("sum(plant_mean_mw * seen)")
     usual = (
         slots.join(means, PLANT_KEYS)
         .groupBy("source", "slot")
         .agg(ratio(F.sum("mw"), expected).alias("yield"), F.expr("avg(plant_mean_mw) AS usual_mw"))
     )
-    return means, usual
+    # There are 48 usual figures per source, however many plants there are.
+    return broadcast_if_small(means, 128), F.broadcast(usual)
 
 
 def estimate(samples: DataFrame, start: date, prior_mw: float = 5) -> DataFrame:

@@ -1,11 +1,14 @@
 """Which bonds are tax-favoured infrastructure debt, where the offer does not say.
 
 Evidence is used in order of strength: the bond's own flag, a flag on an earlier offer of the same
-bond, and last a logistic regression on the bond's terms and its issuer's plants. The regression is
-trusted only if it beats the plain share of favoured bonds on issuers that it has not seen;
-otherwise that share is all there is to say, and the result says so.
+bond, and last a regularised logistic regression on the bond's terms and its issuer's plants.
+Cross-validation by issuer measures how much of the regression's departure from the plain share of
+favoured bonds holds up on issuers that it has not seen. The regression is then fitted to all known
+bonds, and its answers are drawn towards that share accordingly.
 """
 
+from functools import partial
+
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
@@ -14,12 +17,10 @@ from pyspark.sql import functions as F
 from spillwatt.functions.parsing import company_id
 from spillwatt.models.evaluation import Evaluation, mean_squared_error
 from spillwatt.operators.finance import with_bond_id
-from spillwatt.operators.joins import latest_per_key
-from spillwatt.session import materialize
+from spillwatt.operators.joins import latest_per_key, stack
+from spillwatt.session import materialize, run_together
 
-# What the regression must show on the held-out bonds to be used.
-_LEAST_CASES = 50
-_LEAST_GAIN = 0.05
+_FOLDS = 4
 
 # Favoured bonds finance a project: they tend to be long, secured, and issued by plant owners
 # around the time that a plant starts up. An unknown value counts as 0.
@@ -62,45 +63,49 @@ def _described_bonds(offers: DataFrame, stakes: DataFrame, plants: DataFrame) ->
             "lei12431_flag",
             "known",
             f"array({features}) AS terms",
-            # A quarter of the issuers, with all their bonds, is kept back for the evaluation.
-            "xxhash64(coalesce(cnpj, bond_id)) >= shiftleft(1L, 62) AS held_out",
+            f"pmod(xxhash64(coalesce(cnpj, bond_id)), {_FOLDS}) AS fold",
         )
     )
 
 
+def _scored(training: DataFrame, bonds: DataFrame) -> DataFrame:
+    """Add what ``training`` teaches: the ``naive`` share, and the regression's ``modelled`` one."""
+    share = training.selectExpr("avg(label)").first()[0]
+    bonds = bonds.withColumn("naive", F.lit(0.5 if share is None else share))
+    if share in (None, 0, 1):
+        return bonds.withColumn("modelled", F.col("naive"))
+    regression = LogisticRegression(regParam=0.05, tol=1e-4, probabilityCol="chances")
+    chance = vector_to_array("chances")[1].alias("modelled")
+    return regression.fit(training).transform(bonds).select(*bonds.columns, chance)
+
+
 def tag(offers: DataFrame, stakes: DataFrame, plants: DataFrame) -> tuple[DataFrame, Evaluation]:
     """Every bond with ``favoured``, its ``probability`` and the ``basis`` of that answer.
 
-    ``basis`` is ``declared``, ``earlier_offer``, ``model`` or ``base_rate``. Also returns the
-    regression's held-out error beside the base rate's.
+    ``basis`` is ``declared``, ``earlier_offer``, ``model``, or ``base_rate`` if nothing of the
+    regression held up. Also returns its cross-validated error beside the base rate's.
     """
     bonds = materialize(_described_bonds(offers, stakes, plants)).withColumns(
         {"features": array_to_vector("terms"), "label": F.col("known").cast("double")}
     )
-    share, training_share = bonds.selectExpr(
-        "ifnull(avg(label), 0.5D)", "avg(label) FILTER (WHERE NOT held_out)"
-    ).first()
-
-    naive = F.lit(share if training_share is None else training_share)
-    scored = bonds.withColumn("modelled", naive)
-    if training_share not in (None, 0, 1):
-        training = bonds.where("known IS NOT NULL AND NOT held_out")
-        regression = LogisticRegression(regParam=0.05, tol=1e-4, probabilityCol="chances")
-        scored = regression.fit(training).transform(bonds)
-        scored = scored.withColumn("modelled", vector_to_array("chances")[1])
-    held_out = scored.where("held_out").withColumn("naive", naive)
-    evaluation = mean_squared_error(held_out, "known", "modelled", "naive")
-
-    trusted = evaluation.cases >= _LEAST_CASES and (evaluation.improvement or 0) >= _LEAST_GAIN
-    guess, basis = ("modelled", "model") if trusted else (f"{share}D", "base_rate")
+    known = bonds.where("known IS NOT NULL")
+    fits = [(known.where(f"fold <> {n}"), known.where(f"fold = {n}")) for n in range(_FOLDS)]
+    *folds, scored = run_together(
+        offers.sparkSession, [partial(_scored, *fit) for fit in [*fits, (known, bonds)]]
+    )
+    held_out = materialize(stack(folds).select("label", "modelled", "naive"))
+    slope = "try_divide(sum((label - naive) * (modelled - naive)), sum(pow(modelled - naive, 2)))"
+    trust = min(max(held_out.selectExpr(slope).first()[0] or 0.0, 0.0), 1.0)
+    chance = f"coalesce(label, naive + {trust}D * (modelled - naive))"
     tags = scored.selectExpr(
         "offer_id",
         "isin",
         "cnpj",
         "lei12431_flag",
-        f"coalesce(label, {guess}) > 0.5 AS favoured",
-        f"coalesce(label, {guess}) AS probability",
+        f"{chance} > 0.5 AS favoured",
+        f"{chance} AS probability",
         f"""CASE WHEN lei12431_flag IS NOT NULL THEN 'declared'
-                 WHEN known IS NOT NULL THEN 'earlier_offer' ELSE '{basis}' END AS basis""",
+                 WHEN known IS NOT NULL THEN 'earlier_offer'
+                 ELSE '{"model" if trust else "base_rate"}' END AS basis""",
     )
-    return tags, evaluation
+    return tags, mean_squared_error(held_out, "label", "modelled", "naive")

@@ -14,11 +14,6 @@ class Evaluation:
     model_error: float | None
     naive_error: float | None
 
-    @property
-    def improvement(self) -> float | None:
-        """The share of the naive rule's error that the model removes."""
-        return 1 - self.model_error / self.naive_error if self.naive_error else None
-
 
 EVALUATION_COLUMNS = "metric string, cases bigint, model_error double, naive_error double"
 
