@@ -17,7 +17,7 @@ RECORD = """
 
 # A DataFrame has no line order and fetch times can tie, so stored records carry their number.
 _STORED_RECORD = f"line_no bigint, {RECORD}, lines bigint, file_id bigint"
-_STRICT = {"mode": "FAILFAST", "allowSingleQuotes": "false"}
+_STRICT = {"mode": "FAILFAST", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def parse_log(lines: DataFrame) -> DataFrame:
@@ -25,12 +25,14 @@ def parse_log(lines: DataFrame) -> DataFrame:
 
     Blank lines are ignored. Any other line that is not exactly one JSON object fails the job.
     """
-    # The parser stops after one value; inside brackets, text after the object is an error too.
-    bracketed = F.expr("concat('[', line_text, ',null]')")
+    # The parser stops after one value. So the line goes into a list, which must be read up to a
+    # last entry that the line cannot supply itself: its own hash.
+    bracketed = F.expr("""concat('[', line_text, ',{"bytes":', xxhash64(line_text), '}]')""")
     parsed = F.from_json(bracketed, f"array<struct<{RECORD}>>", _STRICT)
     written = lines.where(r"line_text RLIKE r'(?U)\S'")
     checked = """
-        if(size(parsed) = 2 AND get(parsed, 0) IS NOT NULL, slice(parsed, 1, 1),
+        if(size(parsed) = 2 AND get(parsed, 0) IS NOT NULL
+           AND get(parsed, 1).bytes = xxhash64(line_text), slice(parsed, 1, 1),
            raise_error(format_string('manifest line %d is not one JSON object', line_no)))"""
     return written.withColumn("parsed", parsed).selectExpr("line_no", f"inline({checked})")
 

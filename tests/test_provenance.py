@@ -16,7 +16,11 @@ def log(spark, *texts):
 
 # Deliberately corrupted log lines.
 @pytest.mark.parametrize(
-    "text", ['{"source": "a"', "null", "3", "[{}]", "{'source': 'a'}", "{} more", "{}{}", "{},{}"]
+    "text",
+    [
+        *('{"source": "a"', "null", "3", "[{}]", "{'source': 'a'}", "{} more", "{}{}", "{},{}"),
+        *('{"source":"a","x":NaN}', '{"source":"a"},null] junk', '{},{"bytes":1}] junk'),
+    ],
 )
 def test_line_that_is_not_one_object_fails_even_a_count(spark, text):
     with pytest.raises(Exception, match="MALFORMED|not one JSON object"):
