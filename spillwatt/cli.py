@@ -5,6 +5,8 @@ import inspect
 import logging
 import sys
 from collections.abc import Sequence
+from datetime import date
+from typing import get_args
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -13,17 +15,24 @@ from spillwatt import catalog
 from spillwatt.errors import SpillwattError
 from spillwatt.operators import provenance, quality
 from spillwatt.operators.mart import from_period_totals
+from spillwatt.plans.registers.jobs import read_plants
 from spillwatt.session import build_session
 from spillwatt.sources.archive import Archive
 from spillwatt.sources.datasets import MART_DATASETS, REGISTERED, months_ending
 from spillwatt.sources.publishers import FolderPublisher, Publisher
 from spillwatt.sources.tables import Tables
-from spillwatt.warehouse import marts, staging, views
+from spillwatt.warehouse import lineage, marts, staging, views
+from spillwatt.warehouse.gate import Gate
 from spillwatt.warehouse.incremental import staged_totals
 from spillwatt.warehouse.landing import LoadOptions, land
 from spillwatt.warehouse.layout import Warehouse
 from spillwatt.warehouse.refresh import refresh
 
+_ALL_ROWS = 2**31 - 2
+_GATE_LIMITS = ("floor_pct", "nulls_pct", "unresolved_pct")
+# How the value of a job's parameter is read, by its type.
+_READERS = {str: str, int: int, float: float, date: date.fromisoformat}
+
 
 def _publisher(spark: SparkSession, args: argparse.Namespace) -> Publisher:
     if args.publisher:
@@ -44,9 +53,12 @@ def _deliver(rows: DataFrame, args: argparse.Namespace) -> None:
 
 def _refresh(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Land, stage, rebuild and check the mart, and renew the report."""
-    run = refresh(warehouse, _publisher(warehouse.spark, args), _options(args), args.guard)
+    limits = {name: getattr(args, name) for name in _GATE_LIMITS}
+    gate = Gate(read_plants(warehouse.spark, args.gate), **limits) if args.gate else None
+    publisher = _publisher(warehouse.spark, args)
+    run = refresh(warehouse, publisher, _options(args), args.guard, gate=gate)
     _deliver(run.tally.orderBy("dataset"), args)
-    run.mart.verdict.require()
+    run.require()
 
 
 def _ingest(warehouse: Warehouse, args: argparse.Namespace) -> None:
@@ -84,6 +96,11 @@ def _manifest(warehouse: Warehouse, args: argparse.Namespace) -> None:
     _deliver(provenance.summary(warehouse.manifest.records()), args)
 
 
+def _lineage(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Trace every mart row to the published files behind it."""
+    _deliver(lineage.mart_lineage(warehouse), args)
+
+
 def _superseded(warehouse: Warehouse, _: argparse.Namespace) -> None:
     """List the folders that can be expired while no job is running."""
     for path in warehouse.superseded():
@@ -93,16 +110,29 @@ def _superseded(warehouse: Warehouse, _: argparse.Namespace) -> None:
 def _sql(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Run SQL over the warehouse's tables and staged datasets."""
     views.register_tables(warehouse)
-    views.register_staging(warehouse)
+    views.register_staging(warehouse.spark, warehouse)
     _deliver(warehouse.spark.sql(views.saved_analyses().get(args.query, args.query)), args)
 
 
+def _job_setting(job: catalog.Job, assignment: str) -> tuple[str, object]:
+    name, _, text = assignment.partition("=")
+    declared = job.__annotations__.get(name) if name != "data_dir" else None
+    kind = next((kind for kind in (declared, *get_args(declared)) if kind in _READERS), None)
+    if kind is None:
+        raise SpillwattError(f"{job.__name__} has no parameter {name} that text can set")
+    try:
+        return name, _READERS[kind](text)
+    except ValueError as error:
+        raise SpillwattError(f"{name}: {error}") from error
+
+
 def _run(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Run one job over a folder of input tables."""
     job = catalog.jobs()[args.job]
-    stores = "warehouse" in inspect.signature(job).parameters
-    extra = {"warehouse": warehouse.root} if stores else {}
-    _deliver(job(warehouse.spark, args.tables, **extra), args)
+    usual = {"warehouse": warehouse.root, "strict": True}
+    settings = {name: usual[name] for name in inspect.signature(job).parameters if name in usual}
+    settings |= dict(_job_setting(job, assignment) for assignment in args.set)
+    _deliver(job(warehouse.spark, args.tables, **settings), args)
 
 
 def month(text: str) -> str:
@@ -115,13 +145,15 @@ def _parser() -> argparse.ArgumentParser:
     subparsers = parser.add_subparsers(required=True, metavar="COMMAND")
     commands = {}
     steps = (_ingest, _stage, _mart, _quality, _report)
-    for action in (_refresh, *steps, _manifest, _superseded, _sql, _run):
+    for action in (_refresh, *steps, _manifest, _lineage, _superseded, _sql, _run):
         command = subparsers.add_parser(action.__name__.lstrip("_"), help=action.__doc__)
         command.set_defaults(action=action)
         command.add_argument("--warehouse", required=action is not _run, help="warehouse folder")
         if action not in (_mart, _report, _superseded):
             command.add_argument("--output", help="new folder for the result, as Parquet")
-            command.add_argument("--show", type=int, default=50, help="rows to print otherwise")
+            # The other commands list files or checks, which are few enough to print whole.
+            shown = 50 if action in (_lineage, _sql, _run) else _ALL_ROWS
+            command.add_argument("--show", type=int, default=shown, help="rows to print otherwise")
         commands[action] = command
 
     datasets = [dataset.name for dataset in REGISTERED]
@@ -139,12 +171,21 @@ def _parser() -> argparse.ArgumentParser:
     commands[_refresh].add_argument(
         "--guard", action="store_true", help="keep the last mart if the new one fails a check"
     )
+    commands[_refresh].add_argument(
+        "--gate", metavar="TABLES", help="also check each period, with this folder's plant_registry"
+    )
+    for name in _GATE_LIMITS:
+        option, limit = f"--{name.replace('_', '-')}", getattr(Gate, name)
+        commands[_refresh].add_argument(option, type=int, default=limit, help="limit of the gate")
     commands[_sql].add_argument(
         "query", help=f"SQL text, or one of {', '.join(sorted(views.saved_analyses()))}"
     )
     jobs = sorted(catalog.jobs())
     commands[_run].add_argument("job", choices=jobs, metavar="JOB", help="%(choices)s")
     commands[_run].add_argument("--tables", required=True, help="folder of the input tables")
+    commands[_run].add_argument(
+        "--set", action="append", default=[], metavar="NAME=VALUE", help="a parameter of the job"
+    )
     return parser
 
 

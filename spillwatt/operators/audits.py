@@ -1,5 +1,7 @@
 """Audits that explain how far the mart can be trusted: late, missing, repeated and revised data."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,8 +9,8 @@ from spillwatt.functions.energy import OPERATOR_COLUMNS, curtailed_mwh
 from spillwatt.functions.numeric import exact_sum, ratio, rounded
 from spillwatt.functions.parsing import filled, number, sample_time
 from spillwatt.functions.periods import from_clock_seconds
-from spillwatt.operators.joins import lookup, stack
-from spillwatt.operators.mart import KEYS, as_published, energy_sums
+from spillwatt.operators.joins import stack
+from spillwatt.operators.mart import as_published, energy_sums
 from spillwatt.operators.samples import (
     PLANT_KEYS,
     identified,
@@ -40,16 +42,12 @@ def samples_by_period_and_month(samples: DataFrame) -> DataFrame:
     return counts.selectExpr("*", "month <=> file_period AS in_period")
 
 
-def period_checks(samples: DataFrame, floor_pct: int = 90, bad_pct: int = 1) -> DataFrame:
-    """Count each staged period's defects and judge them.
-
-    A period must have ``floor_pct`` percent of its source's mean number of rows, and at most
-    ``bad_pct`` percent each of missing ids, bad times and bad numbers.
-    """
-    counts = (
+def defect_counts(samples: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per key, the rows, and those without an id, a time or an output, or with a negative one."""
+    return (
         samples.withColumns({"named": filled("id_ons"), "at": sample_time()})
         .withColumn("mw", number("val_geracao"))
-        .groupBy("source", "file_period")
+        .groupBy(*keys)
         .agg(
             F.expr("count(*) AS row_count"),
             F.expr("count_if(NOT named) AS missing_ids"),
@@ -58,6 +56,15 @@ def period_checks(samples: DataFrame, floor_pct: int = 90, bad_pct: int = 1) ->
             F.expr("count_if(mw < 0) AS negative_values"),
         )
     )
+
+
+def period_checks(samples: DataFrame, floor_pct: int = 90, bad_pct: int = 1) -> DataFrame:
+    """Count each staged period's defects and judge them.
+
+    A period must have ``floor_pct`` percent of its source's mean number of rows, and at most
+    ``bad_pct`` percent each of missing ids, bad times and bad numbers.
+    """
+    counts = defect_counts(samples, ["source", "file_period"])
     return counts.selectExpr(
         "*",
         f"""100 * row_count * count(*) OVER (PARTITION BY source)
@@ -66,21 +73,10 @@ def period_checks(samples: DataFrame, floor_pct: int = 90, bad_pct: int = 1) ->
     )
 
 
-def _possible_repeats(samples: DataFrame) -> DataFrame:
-    """The timed plant samples that share the hash of their key with another row.
-
-    Repeats are rare, so they are located by shuffling eight bytes per sample, and only these rows
-    are compared in full. A collision merely lets an innocent row through to that exact step.
-    """
-    rows = timed(identified(samples)).withColumn("key_hash", F.xxhash64(*_SAMPLE_KEY))
-    shared = rows.groupBy("key_hash").count().where("count > 1")
-    return lookup(rows, shared, ["key_hash"], "left_semi")
-
-
 def duplicate_samples(samples: DataFrame) -> DataFrame:
     """Samples delivered more than once, with their variants and the energy counted in excess."""
-    repeats = _possible_repeats(samples)
-    variants = repeats.groupBy(*_SAMPLE_KEY, "sample_hours", *READING_COLUMNS).count()
+    rows = timed(identified(samples))
+    variants = rows.groupBy(*_SAMPLE_KEY, "sample_hours", *READING_COLUMNS).count()
     excess = exact_sum(F.expr("curtailed_mwh * count")) - F.max("curtailed_mwh")
     return (
         with_energy(variants)
@@ -97,31 +93,21 @@ def duplicate_samples(samples: DataFrame) -> DataFrame:
 def without_redeliveries(samples: DataFrame) -> DataFrame:
     """Plant-month energies if each sample counted once, and how much the mart overstates.
 
-    The delivery of the latest file period stands; within a period, the one that lost least. Only
-    the superseded rows are identified, and are taken off the ordinary totals.
+    The delivery of the latest file period stands; within a period, the one that lost least.
     """
-    standing = "max(struct(file_period, -curtailed_mwh, gen_observed_mwh, curtailed_mwh))"
-    withdrawn = (
-        with_energy(_possible_repeats(samples))
+    standing = "max(struct(file_period, -curtailed_mwh, gen_observed_mwh, curtailed_mwh)) AS last"
+    once = (
+        with_energy(timed(identified(samples)))
         .groupBy(*_SAMPLE_KEY)
-        .agg(
-            F.expr("count(*) - 1 AS superseded"),
-            *(
-                (F.expr(f"{standing}.{name}") - exact_sum(name)).alias(name)
-                for name in ("curtailed_mwh", "gen_observed_mwh")
-            ),
-        )
-    )
-    corrections = per_month(
-        withdrawn, PLANT_KEYS, F.expr("sum(superseded) AS superseded"), *energy_sums()
+        .agg(F.expr(standing), F.expr("count(*) copies"), exact_sum("curtailed_mwh").alias("mwh"))
+        .select(*_SAMPLE_KEY, "copies", "mwh", "last.curtailed_mwh", "last.gen_observed_mwh")
     )
-    totals = per_month(with_energy(timed(identified(samples))), PLANT_KEYS, *energy_sums())
-    overstated = exact_sum(F.expr("nvl2(superseded, -curtailed_mwh, 0)"))
-    months = stack([totals, corrections]).groupBy(*KEYS)
     return as_published(
-        months.agg(
-            F.expr("zeroifnull(sum(superseded)) AS superseded_samples"),
-            rounded(overstated, 3).alias("overstated_mwh"),
+        per_month(
+            once,
+            ["id_ons", "source"],
+            F.expr("sum(copies - 1) AS superseded_samples"),
+            rounded(exact_sum(F.expr("mwh - curtailed_mwh")), 3).alias("overstated_mwh"),
             *energy_sums(),
         )
     )

@@ -83,6 +83,7 @@ def owned_shares(
     per register code before they meet its owners, so the two never multiply.
     """
     codes = matches.where("registry_ceg IS NOT NULL").selectExpr(*PLANT_KEYS, "registry_ceg AS ceg")
+    figures = figures.select(*PLANT_KEYS, *by, *amounts)
     per_code = figures.join(codes, PLANT_KEYS).groupBy("ceg", *by)
     totals = per_code.agg(*(F.sum(name).alias(name) for name in amounts))
     shares = {name: F.expr(f"{name} * double(ownership_pct) / 100") for name in amounts}

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from datetime import date
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spillwatt.functions.energy import curtailment_rate
@@ -14,7 +14,13 @@ from spillwatt.functions.parsing import company_id
 from spillwatt.operators import finance
 from spillwatt.operators.companies import COMPANY_FIGURES, owned_shares
 from spillwatt.operators.joins import latest_per_key, lookup, with_group_totals
-from spillwatt.operators.samples import PLANT_KEYS, identified, restricted, with_energy
+from spillwatt.operators.samples import (
+    IDENTITY_COLUMNS,
+    PLANT_KEYS,
+    identified,
+    restricted,
+    with_energy,
+)
 from spillwatt.session import materialize
 from spillwatt.sources.datasets import months_ending
 
@@ -27,12 +33,16 @@ class Covenants:
     min_coverage: Decimal = Decimal("1.2")
 
 
+def in_trailing_year(as_of: date) -> Column:
+    """Whether ``month`` is one of the twelve up to ``as_of``."""
+    return F.col("month").isin(months_ending(f"{as_of:%Y-%m}", 12))
+
+
 def trailing_year(
     months: DataFrame, keys: Sequence[str], amounts: Sequence[str], as_of: date
 ) -> DataFrame:
     """Sum ``amounts`` per key over the twelve months to ``as_of``; null without such a month."""
-    in_year = F.col("month").isin(months_ending(f"{as_of:%Y-%m}", 12))
-    sums = [F.sum(F.when(in_year, F.col(name))).alias(name) for name in amounts]
+    sums = [F.sum(F.when(in_trailing_year(as_of), F.col(name))).alias(name) for name in amounts]
     return months.groupBy(*keys).agg(*sums)
 
 
@@ -44,7 +54,7 @@ def company_credit(
     as_of: date,
 ) -> DataFrame:
     """One row per company as it stood on ``as_of``; later filings and restatements are unknown."""
-    known = filings.where(f"to_date(filed_at) <= DATE'{as_of}'")
+    known = finance.filed_by(filings, as_of)
     ratios = finance.financial_ratios(known).select("cnpj", "quarter_end", "leverage", "coverage")
     events = trailing_year(finance.material_fact_flags(known), ["cnpj"], ["flagged_facts"], as_of)
     operations = trailing_year(company_months, ["cnpj"], COMPANY_FIGURES, as_of)
@@ -70,17 +80,38 @@ def company_credit(
     )
 
 
+def reason_totals(samples: DataFrame) -> DataFrame:
+    """Store each plant's curtailed energy by reason, beside all that it can be resolved by."""
+    rows = with_energy(identified(samples))
+    keys = [*PLANT_KEYS, *IDENTITY_COLUMNS, "cod_razaorestricao"]
+    return materialize(rows.groupBy(*keys).agg(exact_sum("curtailed_mwh").alias("curtailed_mwh")))
+
+
+def plant_losses(days: DataFrame, matches: DataFrame) -> DataFrame:
+    """From daily valued totals, each registered plant's lost energy and revenue by day and reason.
+
+    Unrestricted samples have a null ``reason`` and undated ones a null ``day``.
+    """
+    keys = ["registry_ceg AS ceg", "sample_time AS day", "nullif(cod_razaorestricao, '') AS reason"]
+    return (
+        days.join(matches.dropna(subset=["registry_ceg"]), PLANT_KEYS)
+        .groupBy(*map(F.expr, keys))
+        .agg(
+            exact_sum("curtailed_mwh").alias("curtailed_mwh"),
+            F.expr("sum(lost_revenue) AS lost_revenue"),
+        )
+    )
+
+
 def borrower_curtailment(
-    samples: DataFrame, matches: DataFrame, stakes: DataFrame, borrowers: DataFrame
+    totals: DataFrame, matches: DataFrame, stakes: DataFrame, borrowers: DataFrame
 ) -> DataFrame:
-    """Each borrower's curtailed energy by plant, with the reason that cost the plant most."""
+    """From :func:`reason_totals`, each borrower's lost energy by plant and its main reason."""
     energy = exact_sum("curtailed_mwh").alias("curtailed_mwh")
     reasons = (
-        with_energy(identified(restricted(samples)))
-        .groupBy(*PLANT_KEYS, F.expr("cod_razaorestricao AS reason"))
-        .agg(energy)
+        restricted(totals)
         .join(matches.dropna(subset=["registry_ceg"]), PLANT_KEYS)
-        .groupBy(F.expr("registry_ceg AS ceg"), "reason")
+        .groupBy(F.expr("registry_ceg AS ceg"), F.expr("cod_razaorestricao AS reason"))
         .agg(energy)
     )
     main = F.min_by("reason", F.struct(-rounded("curtailed_mwh", 4), "reason")).alias("main_reason")
@@ -101,8 +132,9 @@ def borrower_curtailment(
 
 def revenue_at_risk(plant_days: DataFrame, matches: DataFrame, stakes: DataFrame) -> DataFrame:
     """Each company's lost revenue in total and on its mean, 95th-percentile and worst day."""
+    dated = plant_days.withColumnRenamed("sample_time", "day").where("day IS NOT NULL")
     days = (
-        owned_shares(plant_days, matches, stakes, ["day"], ["lost_revenue"])
+        owned_shares(dated, matches, stakes, ["day"], ["lost_revenue"])
         .groupBy("cnpj", "day")
         .agg(F.expr("sum(lost_revenue) AS loss"))
     )
@@ -121,32 +153,41 @@ def revenue_at_risk(plant_days: DataFrame, matches: DataFrame, stakes: DataFrame
     )
 
 
-def covenant_headroom(
-    borrowers: DataFrame,
-    ratios: DataFrame,
-    company_months: DataFrame,
-    as_of: date,
-    covenants: Covenants = Covenants(),
-    extra_curtailment_pcts: Sequence[int] = (0, 50, 100),
+def covenant_basis(
+    ratios: DataFrame, company_months: DataFrame, as_of: date, covenants: Covenants = Covenants()
 ) -> DataFrame:
-    """The EBITDA each borrower can lose before a breach, if curtailment grew by each percentage."""
-    figures = ["debt", "ebitda_12m", "interest_12m"]
-    complete = ratios.select("cnpj", "quarter_end", *figures).dropna()
+    """Per company, its last whole year's EBITDA, the one required of it, and its lost revenue."""
+    complete = ratios.select("cnpj", "quarter_end", "debt", "ebitda_12m", "interest_12m").dropna()
     losses = trailing_year(company_months, ["cnpj"], ["lost_revenue"], as_of)
     # In decimals, a borrower that sits exactly on a limit has a headroom of exactly zero.
     required = f"""greatest(double(CAST(debt AS DECIMAL(32,16)) / {covenants.max_leverage}BD),
                             double(interest_12m * {covenants.min_coverage}BD))"""
     return (
         latest_per_key(complete, ["cnpj"], ["quarter_end"])
-        .join(borrowers, "cnpj", "left_semi")
         .join(losses, "cnpj", "left")
+        .selectExpr(
+            "cnpj",
+            "quarter_end",
+            "ebitda_12m",
+            f"{required} AS required_ebitda",
+            "zeroifnull(lost_revenue) AS lost_revenue_12m",
+        )
+    )
+
+
+def covenant_headroom(
+    borrowers: DataFrame, basis: DataFrame, extra_curtailment_pcts: Sequence[int] = (0, 50, 100)
+) -> DataFrame:
+    """The EBITDA each borrower can lose before a breach, if curtailment grew by each percentage."""
+    return (
+        basis.join(borrowers, "cnpj", "left_semi")
         .withColumn("extra_curtailment_pct", F.explode(F.lit(list(extra_curtailment_pcts))))
         .selectExpr(
             "cnpj",
             "extra_curtailment_pct",
             "quarter_end",
-            f"{required} AS required_ebitda",
-            """double(ebitda_12m) - zeroifnull(lost_revenue) * extra_curtailment_pct / 100
+            "required_ebitda",
+            """double(ebitda_12m) - lost_revenue_12m * extra_curtailment_pct / 100
                AS stressed_ebitda""",
         )
         .selectExpr(
@@ -167,17 +208,18 @@ def loan_exposure(
 ) -> DataFrame:
     """Show how exposed each position of a loan book is to curtailment.
 
-    ``loans`` has ``position_id``, ``principal``, and the borrower's ``cnpj`` or a bond's ``isin``,
-    whose issuer is then the borrower. Every position is returned, with a ``mapping`` that says how
-    far it could be traced. ``exposed_principal`` is the principal times the share of its possible
-    revenue that the borrower's plants lost in the year to ``as_of``.
+    ``loans`` has ``position_id``, ``principal``, and a bond's ``isin``, in any case and padding, or
+    the borrower's ``cnpj``. A known bond is owed by its issuer, and ``borrower_conflict`` shows
+    where the book names someone else. Every position is returned, with a ``mapping`` that says how
+    far it could be traced. ``exposed_principal`` is a positive principal times the share of their
+    possible revenue that the borrower's plants lost in the year to ``as_of``.
     """
-    issuers = finance.current_bonds(offers.where("isin <> ''").select("offer_id", "isin", "cnpj"))
-    positions = (
-        loans.select("position_id", "isin", "principal", company_id().alias("named"))
-        .join(issuers.select("isin", company_id().alias("issuer")), "isin", "left")
-        .withColumn("cnpj", F.coalesce("named", "issuer"))
-    )
+    isin = F.expr("nullif(upper(trim(isin)), '')")
+    bonds = finance.bond_dimension(offers.withColumn("isin", isin).dropna(subset=["isin"]), as_of)
+    bonds = bonds.selectExpr("isin", "cnpj AS issuer", "status AS bond_status")
+    book = loans.select("position_id", isin.alias("isin"), "principal", company_id().alias("named"))
+    borrower = F.coalesce("issuer", "named")
+    positions = lookup(book, bonds, ["isin"], "left").withColumn("cnpj", borrower)
     plant_years = trailing_year(valued, PLANT_KEYS, COMPANY_FIGURES, as_of).dropna()
     portfolios = (
         owned_shares(plant_years, matches, stakes, [], COMPANY_FIGURES)
@@ -196,11 +238,13 @@ def loan_exposure(
         "principal",
         """CASE WHEN cnpj IS NULL THEN 'unknown_borrower' WHEN plants IS NULL THEN 'no_plants'
                 ELSE 'mapped' END AS mapping""",
+        "bond_status",
+        "ifnull(issuer <> named, false) AS borrower_conflict",
         "zeroifnull(plants) AS plants",
         "worst_ceg",
         "curtailed_mwh AS curtailed_mwh_12m",
         "curtailment_rate_12m",
         "lost_revenue AS lost_revenue_12m",
         "lost_revenue_share",
-        "double(principal) * lost_revenue_share AS exposed_principal",
+        "double(if(principal < 0, 0, principal)) * lost_revenue_share AS exposed_principal",
     )

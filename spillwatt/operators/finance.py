@@ -26,11 +26,6 @@ def with_bond_id(offers: DataFrame) -> DataFrame:
     )
 
 
-def current_bonds(offers: DataFrame) -> DataFrame:
-    """Every bond on the terms of its last offer or amendment."""
-    return latest_per_key(with_bond_id(offers), ["bond_id"], ["offer_id"])
-
-
 def bond_dimension(offers: DataFrame, as_of: date) -> DataFrame:
     """Every bond's current terms, its number of ``offers`` and its ``status`` on ``as_of``."""
     count = F.expr("count(*) AS offers")
@@ -70,19 +65,29 @@ def borrowers(offers: DataFrame, as_of: date) -> DataFrame:
     )
 
 
-def financial_ratios(filings: DataFrame) -> DataFrame:
-    """Leverage and interest coverage per company and quarter, from the last filed statements.
+def filed_by(filings: DataFrame, day: date) -> DataFrame:
+    """The filings that were known at the end of ``day``."""
+    return filings.where(f"to_date(filed_at) <= DATE'{day}'")
 
-    A trailing-year figure needs all four calendar quarters; older versions never fill a gap.
-    """
-    statements = by_company(filings.where("doc_type IN ('ITR', 'DFP') AND period_end IS NOT NULL"))
-    quarters = statements.selectExpr(
+
+def statements(filings: DataFrame) -> DataFrame:
+    """Every filed version of a quarter's financial statement, with its figures as columns."""
+    filed = by_company(filings.where("doc_type IN ('ITR', 'DFP') AND period_end IS NOT NULL"))
+    return filed.selectExpr(
         "cnpj",
         "last_day(add_months(trunc(period_end, 'quarter'), 2)) AS quarter_end",
         "filed_at",
         "filing_id",
         "figures.*",
     )
+
+
+def financial_ratios(filings: DataFrame) -> DataFrame:
+    """Leverage and interest coverage per company and quarter, from the last filed statements.
+
+    A trailing-year figure needs all four calendar quarters; older versions never fill a gap.
+    """
+    quarters = statements(filings)
     year = """OVER (PARTITION BY cnpj ORDER BY year(quarter_end) * 4 + quarter(quarter_end)
                     RANGE 3 PRECEDING)"""
     last_filed = latest_per_key(quarters, ["cnpj", "quarter_end"], ["filed_at", "filing_id"])
@@ -96,6 +101,11 @@ def financial_ratios(filings: DataFrame) -> DataFrame:
             for flow in ("revenue", "ebitda", "interest")
         ),
     )
+    return with_ratios(trailing)
+
+
+def with_ratios(trailing: DataFrame) -> DataFrame:
+    """Add ``leverage`` and ``coverage`` to a quarter's debt and trailing-year figures."""
     ebitda = F.expr("double(ebitda_12m)")
     return trailing.withColumns(
         {

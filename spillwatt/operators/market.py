@@ -12,27 +12,30 @@ from spillwatt.functions.periods import clock_seconds, hour_start
 from spillwatt.operators.joins import lookup, stack
 from spillwatt.operators.mart import as_published, energy_sums
 from spillwatt.operators.samples import (
+    IDENTITY_COLUMNS,
+    PLANT_KEYS,
     identified,
     per_month,
     restricted,
-    strictly_timed,
     timed,
     with_energy,
 )
+from spillwatt.session import materialize
 from spillwatt.sources.datasets import GENERATION
 
 # Daily means of these series and the names they are shown under.
 _DAILY_MEANS = {"load": "load_mw", "ear": "stored_pct", "ena": "inflow_mw", "cmo": "marginal_cost"}
 
 
-def _readable(series: DataFrame) -> DataFrame:
+def readable_series(series: DataFrame) -> DataFrame:
+    """The rows with a region, a ``sample_time`` and a ``value``."""
     values = timed(series).withColumn("value", number("val_medida"))
     return values.where("id_subsistema IS NOT NULL AND value IS NOT NULL")
 
 
 def prices(series: DataFrame, name: str) -> DataFrame:
     """One ``price`` per region and time from the named series; repeated quotes are averaged."""
-    quotes = _readable(series.where(F.col("series_name") == name))
+    quotes = readable_series(series.where(F.col("series_name") == name))
     return quotes.groupBy("id_subsistema", "sample_time").agg(F.expr("avg(value) AS price"))
 
 
@@ -60,20 +63,24 @@ def plant_revenue(samples: DataFrame, series: DataFrame) -> DataFrame:
     )
 
 
-def valued_plant_months(samples: DataFrame, series: DataFrame) -> DataFrame:
-    """The mart's energies and rate with the revenues of :func:`plant_revenue`, from one scan."""
-    rows = _priced(strictly_timed(identified(samples)), series)
-    totals = per_month(rows, ["id_ons", "source"], *energy_sums(), *_revenue_sums())
-    return as_published(totals).withColumns(
-        {name: F.expr(f"if(month IS NULL, NULL, {name})") for name in ("revenue", "lost_revenue")}
-    )
+def valued_totals(samples: DataFrame, series: DataFrame, period: Column, *by: str) -> DataFrame:
+    """Store each plant's energies and revenues per ``period`` and ``by``, from one scan.
+
+    The samples have a ``sample_time``, null or not, which the period's first day replaces. Name,
+    code and state stay as keys, so the plants can be resolved without reading the samples again.
+    """
+    rows = _priced(identified(samples), series)
+    keys = [*PLANT_KEYS, *IDENTITY_COLUMNS, period.alias("sample_time"), *by]
+    return materialize(rows.groupBy(*keys).agg(*energy_sums(), *_revenue_sums()))
 
 
-def daily_losses(samples: DataFrame, series: DataFrame) -> DataFrame:
-    """The ``lost_revenue`` of each plant on every day on which it has a sample."""
-    rows = _priced(timed(identified(samples)), series)
-    days = rows.groupBy("source", "id_ons", F.to_date("sample_time").alias("day"))
-    return days.agg(*_revenue_sums()).drop("revenue")
+def valued_plant_months(totals: DataFrame, *more: Column) -> DataFrame:
+    """From :func:`valued_totals`, the mart's energies and rate, and revenues where it is dated."""
+    revenues = [
+        F.expr(f"sum({name}) FILTER (WHERE sample_time IS NOT NULL) AS {name}")
+        for name in ("revenue", "lost_revenue")
+    ]
+    return as_published(per_month(totals, ["id_ons", "source"], *energy_sums(), *revenues, *more))
 
 
 def price_bands(
@@ -140,7 +147,7 @@ def settlement_revenue(generation: DataFrame, series: DataFrame, valid_hours: in
 def _bookings(series: DataFrame) -> DataFrame:
     """Each series reading on its ``own`` region; an interchange also, negated, on the receiver."""
     readings = (
-        _readable(series)
+        readable_series(series)
         .groupBy("series_name", "id_subsistema", "id_destino", "sample_time")
         .agg(F.expr("avg(value) AS value"))
     )

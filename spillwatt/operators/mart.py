@@ -4,7 +4,7 @@ Samples are reduced to unrounded *totals* before anything is shuffled or joined.
 combined with further totals, and are rounded only once, when they become mart rows.
 """
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -55,22 +55,27 @@ def energy_sums() -> list[Column]:
 
 
 def _monthly_sums(
-    samples: DataFrame, describe: Collection[str], by: Sequence[str] = ()
+    samples: DataFrame, describe: Collection[str], by: Sequence[str] = (), *more: Column
 ) -> DataFrame:
     rows = with_energy(strictly_timed(samples))
     rows = rows.withColumnsRenamed({DESCRIPTIONS[name]: name for name in describe})
     # An aggregate that holds text makes Spark sort its input. With the descriptions as keys the
     # samples go through a hash aggregate, and only its few results are sorted later.
-    return per_month(rows, ["id_ons", "source", *by, *describe], *energy_sums())
+    return per_month(rows, ["id_ons", "source", *by, *describe], *energy_sums(), *more)
 
 
-def _combined(sums: DataFrame, describe: Collection[str]) -> DataFrame:
-    """One row per plant, source and month.
+def chosen_descriptions(columns: Mapping[str, str] = DESCRIPTIONS) -> list[Column]:
+    """Aggregates that give each description from the column that it maps to.
 
     Where samples disagree the least description wins, which makes the choice repeatable. For the
     plant code it is the greatest, so that a real code beats the ``-`` placeholder.
     """
-    chosen = [F.expr(f"{'max' if n == 'ceg' else 'min'}({n}) AS {n}") for n in describe]
+    return [(F.max if name == "ceg" else F.min)(own).alias(name) for name, own in columns.items()]
+
+
+def _combined(sums: DataFrame, describe: Collection[str]) -> DataFrame:
+    """One row per plant, source and month."""
+    chosen = chosen_descriptions({name: name for name in describe})
     return sums.groupBy(*KEYS).agg(*chosen, *energy_sums())
 
 
@@ -80,10 +85,10 @@ def curtailment_totals(samples: DataFrame, describe: Collection[str] = DESCRIPTI
     return _combined(sums, describe) if describe else sums
 
 
-def generation_totals(generation: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def generation_totals(generation: DataFrame, by: Sequence[str] = (), *more: Column) -> DataFrame:
     """Unrounded metered generation per plant id, month and ``by``. No row is left out."""
     total = exact_sum(generation_mw() * GENERATION.sample_hours).alias("generation_mwh")
-    return per_month(strictly_timed(generation), ["id_ons", *by], total)
+    return per_month(strictly_timed(generation), ["id_ons", *by], total, *more)
 
 
 def generation_months(generation: DataFrame) -> DataFrame:
@@ -142,9 +147,12 @@ def period_totals(sources: Sequence[DataFrame], generation: DataFrame) -> DataFr
     """
     # Samples without a plant count only towards the reasons, where their time does not matter.
     time = F.expr("if(id_ons <> '', din_instante, NULL)")
-    by = ["file_period", "cod_razaorestricao"]
-    sums = [_monthly_sums(s.withColumn("din_instante", time), DESCRIPTIONS, by) for s in sources]
-    return stack([*sums, generation_totals(identified(generation), by=["file_period"])])
+    by, count = ["file_period", "cod_razaorestricao"], F.expr("count(*) AS samples")
+    sums = [
+        _monthly_sums(each.withColumn("din_instante", time), DESCRIPTIONS, by, count)
+        for each in sources
+    ]
+    return stack([*sums, generation_totals(identified(generation), ["file_period"], count)])
 
 
 def from_period_totals(totals: DataFrame) -> DataFrame:

@@ -1,5 +1,7 @@
 """How plants ran: technology mix, capacity factor, availability, and the mart that joins them."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,9 +11,26 @@ from spillwatt.functions.numeric import exact_sum, ratio, rounded
 from spillwatt.functions.parsing import number, plant_code
 from spillwatt.operators import mart
 from spillwatt.operators.joins import lookup
-from spillwatt.operators.samples import PLANT_KEYS, identified, per_hour_series, per_month, timed
+from spillwatt.operators.samples import (
+    PLANT_KEYS,
+    identified,
+    per_hour_series,
+    per_month,
+    strictly_timed,
+    timed,
+)
+from spillwatt.session import materialize
 from spillwatt.sources.datasets import GENERATION
 
+EXTENDED_MEASURES = ("capacity_factor", "availability", "revenue", "lost_revenue")
+
+_POWERS = {
+    "installed": "val_potenciainstalada",
+    "operational": "val_dispoperacional",
+    "connected": "val_dispsincronizada",
+}
+_USABLE = "installed > 0 AND operational IS NOT NULL AND connected IS NOT NULL"
+
 
 def generation_mix(generation: DataFrame) -> DataFrame:
     """Each technology's generation, plants and share per region and month."""
@@ -30,15 +49,23 @@ def generation_mix(generation: DataFrame) -> DataFrame:
     return mix.select("subsystem", "month", "technology", "generation_mwh", "plants", share)
 
 
-def capacity_factors(generation: DataFrame, plants: DataFrame) -> DataFrame:
-    """Each registered plant's monthly generation over its capacity in the hours it reported."""
-    readings = timed(generation.where(plant_code().isNotNull()))
-    days = per_hour_series(
+def _metered_series(readings: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per key and day, the ``mwh`` and a bit for each of the ``hours`` with a readable output."""
+    return per_hour_series(
         readings.withColumn("mwh", number("val_geracao") * GENERATION.sample_hours),
-        ["ceg"],
+        keys,
         F.expr("bit_or(hour_bit) FILTER (WHERE mwh IS NOT NULL) AS hours"),
         exact_sum("mwh").alias("mwh"),
     )
+
+
+def capacity_factors(generation: DataFrame, plants: DataFrame) -> DataFrame:
+    """Each registered plant's monthly generation over its capacity in the hours it reported."""
+    readings = timed(generation.where(plant_code().isNotNull()))
+    return _factors(_metered_series(readings, ["ceg"]), plants)
+
+
+def _factors(days: DataFrame, plants: DataFrame) -> DataFrame:
     months = per_month(
         days.where("hours IS NOT NULL"),
         ["ceg"],
@@ -53,26 +80,25 @@ def capacity_factors(generation: DataFrame, plants: DataFrame) -> DataFrame:
     )
 
 
+def _powers(hourly: DataFrame) -> DataFrame:
+    powers = {name: number(staged) for name, staged in _POWERS.items()}
+    return timed(identified(hourly)).withColumns(powers)
+
+
 def availability(hourly: DataFrame) -> DataFrame:
     """Per plant and month, the shares of installed power able to run and connected, and outages.
 
     Only samples with all three measures and some installed power are usable. An outage hour has
     usable samples, none of which shows any power able to run.
     """
-    powers = {
-        "installed": number("val_potenciainstalada"),
-        "operational": number("val_dispoperacional"),
-        "connected": number("val_dispsincronizada"),
-    }
-    usable = "installed > 0 AND operational IS NOT NULL AND connected IS NOT NULL"
     days = per_hour_series(
-        timed(identified(hourly)).withColumns(powers),
+        _powers(hourly),
         ["id_ons"],
         F.expr("count(*) AS samples"),
-        F.expr(f"count_if({usable}) AS usable_samples"),
-        F.expr(f"bit_or(if({usable}, hour_bit, 0)) AS reported"),
-        F.expr(f"bit_or(if({usable} AND operational > 0, hour_bit, 0)) AS running"),
-        *(F.expr(f"sum({name}) FILTER (WHERE {usable}) AS {name}") for name in powers),
+        F.expr(f"count_if({_USABLE}) AS usable_samples"),
+        F.expr(f"bit_or(if({_USABLE}, hour_bit, 0)) AS reported"),
+        F.expr(f"bit_or(if({_USABLE} AND operational > 0, hour_bit, 0)) AS running"),
+        *(F.expr(f"sum({name}) FILTER (WHERE {_USABLE}) AS {name}") for name in _POWERS),
     )
     return per_month(
         days,
@@ -85,20 +111,59 @@ def availability(hourly: DataFrame) -> DataFrame:
     )
 
 
+def fleet_performance(
+    generation: DataFrame, hourly: DataFrame, plants: DataFrame, stakes: DataFrame
+) -> DataFrame:
+    """Per owner, technology and month: capacity, generation, capacity factor and availability.
+
+    Every plant that reported generation counts for its current owners by their stakes. Capacity and
+    capacity factor cover the plants with a positive capacity.
+    """
+    powers = per_month(
+        _powers(hourly),
+        ["ceg"],
+        *(F.expr(f"sum({name}) FILTER (WHERE {_USABLE}) AS {name}") for name in _POWERS),
+    )
+    types = plants.select("ceg", or_unknown("plant_type").alias("plant_type"))
+    months = lookup(capacity_factors(generation, plants), powers, ["ceg", "month"], "left")
+
+    def owned(amount: str, where: str = "true") -> str:
+        return f"sum(double({amount}) * double(ownership_pct) / 100) FILTER (WHERE {where})"
+
+    rated = "capacity_mw > 0"
+    made, possible = owned("generation_mwh", rated), owned("capacity_mw * reported_hours", rated)
+    return (
+        lookup(stakes, months.join(types, "ceg"), ["ceg"])
+        .groupBy("cnpj", "plant_type", "month")
+        .agg(
+            F.expr("count(*) AS plants"),
+            F.expr(f"zeroifnull({owned('capacity_mw', rated)}) AS owned_mw"),
+            F.expr(f"{owned('generation_mwh')} AS generation_mwh"),
+            F.expr(f"{made} / {possible} AS capacity_factor"),
+            F.expr(f"{owned('operational')} / {owned('installed')} AS availability"),
+        )
+    )
+
+
 def extended_mart(
-    valued: DataFrame, matches: DataFrame, factors: DataFrame, available: DataFrame
+    valued: DataFrame,
+    matches: DataFrame,
+    plants: DataFrame,
+    generation: DataFrame,
+    hourly: DataFrame,
 ) -> DataFrame:
-    """Mart rows with revenue, plus their register code, capacity factor and availability."""
-    factors = factors.selectExpr("ceg AS registry_ceg", "month", "capacity_factor")
-    available = available.select("id_ons", "month", "availability")
-    rows = lookup(valued, available, ["id_ons", "month"], "left")
-    rows = rows.join(matches, PLANT_KEYS, "left")
-    return lookup(rows, factors, ["registry_ceg", "month"], "left").selectExpr(
-        *mart.KEYS,
-        "registry_ceg",
-        *mart.MEASURES,
-        "capacity_factor",
-        "availability",
-        "revenue",
-        "lost_revenue",
+    """Valued mart rows plus metered generation, register code, capacity factor and availability.
+
+    Generation is summed once, by id, code and day, for both the ids' and the codes' figures.
+    """
+    days = materialize(_metered_series(strictly_timed(generation), ["id_ons", "ceg"]))
+    metered = per_month(days, ["id_ons"], F.zeroifnull(exact_sum("mwh")).alias("generation_mwh"))
+    by_code = days.groupBy("ceg", "sample_time").agg(
+        F.expr("bit_or(hours) AS hours"), exact_sum("mwh").alias("mwh")
     )
+    keys = ["registry_ceg", "month"]
+    factors = _factors(by_code, plants).withColumnRenamed("ceg", "registry_ceg")
+    available = availability(hourly).select("id_ons", "month", "availability")
+    rows = lookup(mart.attach_generation(valued, metered), available, ["id_ons", "month"], "left")
+    rows = rows.join(matches, PLANT_KEYS, "left")
+    return lookup(rows, factors.select(*keys, "capacity_factor"), keys, "left")

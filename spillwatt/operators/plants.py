@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from spillwatt.functions.parsing import plain_name, plant_code
 from spillwatt.functions.periods import month_label, month_start
 from spillwatt.operators.joins import latest_per_key, lookup
-from spillwatt.operators.samples import PLANT_KEYS, identified, timed
+from spillwatt.operators.samples import IDENTITY_COLUMNS, PLANT_KEYS, identified, timed
 from spillwatt.operators.similarity import near_texts
 from spillwatt.session import materialize
 
@@ -23,7 +23,7 @@ def _described(samples: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The greatest name, code and state of each key."""
     # Removing repeats first keeps the samples out of the sort that an aggregate over text needs.
     # The optimizer would discard a plain distinct() before max() as redundant.
-    variants = samples.groupBy(*keys, "nom_usina", "ceg", "id_estado").count().where("count > 0")
+    variants = samples.groupBy(*keys, *IDENTITY_COLUMNS).count().where("count > 0")
     return variants.groupBy(*keys).agg(
         F.expr("max(nom_usina) AS plant_name"),
         F.expr("max(ceg) AS ceg"),

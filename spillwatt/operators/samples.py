@@ -16,6 +16,8 @@ from spillwatt.sources.frames import text_columns
 
 SAMPLE_COLUMNS = (*CURTAILMENT_COLUMNS, "cod_origemrestricao", "dsc_restricao", "file_period")
 PLANT_KEYS = ["source", "id_ons"]
+# What a plant is looked up by in the register: its name, code and state.
+IDENTITY_COLUMNS = ("nom_usina", "ceg", "id_estado")
 
 
 class Staging(Protocol):

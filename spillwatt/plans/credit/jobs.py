@@ -3,10 +3,13 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from spillwatt.functions.parsing import sample_time
 from spillwatt.operators import companies, credit, finance, market
+from spillwatt.operators.covenants import alerts
 from spillwatt.plans.market.jobs import read_valued_plant_months
-from spillwatt.plans.registers.jobs import plant_registry_match, read_companies, read_stakes
+from spillwatt.plans.registers.jobs import read_companies, read_stakes, registry_matches
 from spillwatt.plans.samples.jobs import read_samples
 from spillwatt.sources.tables import Tables
 from spillwatt.warehouse.layout import Warehouse
@@ -22,9 +25,7 @@ def read_borrowers(spark: SparkSession, data_dir: str, as_of: date) -> DataFrame
 
 def _company_months(spark: SparkSession, data_dir: str) -> DataFrame:
     return companies.company_months(
-        read_valued_plant_months(spark, data_dir),
-        plant_registry_match(spark, data_dir),
-        read_stakes(spark, data_dir),
+        *read_valued_plant_months(spark, data_dir), read_stakes(spark, data_dir)
     )
 
 
@@ -76,9 +77,10 @@ def borrower_curtailment_at_risk(
     spark: SparkSession, data_dir: str, as_of: date = AS_OF
 ) -> DataFrame:
     """The plants and restriction reasons behind each borrower's curtailment."""
+    totals = credit.reason_totals(read_samples(spark, data_dir))
     return credit.borrower_curtailment(
-        read_samples(spark, data_dir),
-        plant_registry_match(spark, data_dir),
+        totals,
+        registry_matches(totals, data_dir),
         read_stakes(spark, data_dir),
         read_borrowers(spark, data_dir, as_of),
     )
@@ -86,39 +88,51 @@ def borrower_curtailment_at_risk(
 
 def revenue_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """The revenue that curtailment costs each company on a typical, a bad and its worst day."""
-    series = Tables(spark, data_dir)["subsystem_series"]
-    return credit.revenue_at_risk(
-        market.daily_losses(read_samples(spark, data_dir), series),
-        plant_registry_match(spark, data_dir),
-        read_stakes(spark, data_dir),
+    days = market.valued_totals(
+        read_samples(spark, data_dir).withColumn("sample_time", sample_time()),
+        Tables(spark, data_dir)["subsystem_series"],
+        F.to_date("sample_time"),
     )
+    matches = registry_matches(days, data_dir)
+    return credit.revenue_at_risk(days, matches, read_stakes(spark, data_dir))
 
 
 def covenant_headroom(
     spark: SparkSession,
     data_dir: str,
-    as_of: date = AS_OF,
+    as_of: date | None = None,
     covenants: credit.Covenants = credit.Covenants(),
 ) -> DataFrame:
-    """The EBITDA each borrower can lose before a breach, today and with more curtailment."""
-    return credit.covenant_headroom(
-        read_borrowers(spark, data_dir, as_of),
-        financial_ratios(spark, data_dir),
-        _company_months(spark, data_dir),
-        as_of,
-        covenants,
-    )
+    """The EBITDA each borrower can lose before a breach, today and with more curtailment.
+
+    By default every filed statement counts. With ``as_of``, only those known on that day do.
+    """
+    filings, day = Tables(spark, data_dir)["company_filings"], as_of or AS_OF
+    ratios = finance.financial_ratios(finance.filed_by(filings, as_of) if as_of else filings)
+    basis = credit.covenant_basis(ratios, _company_months(spark, data_dir), day, covenants)
+    return credit.covenant_headroom(read_borrowers(spark, data_dir, day), basis)
+
+
+def covenant_alerts(
+    spark: SparkSession, data_dir: str, covenants: credit.Covenants = credit.Covenants()
+) -> DataFrame:
+    """Replay the statements as they were filed, alerting whenever a covenant status changes."""
+    return alerts(Tables(spark, data_dir)["company_filings"], covenants)
 
 
 def loan_exposure(
     spark: SparkSession, data_dir: str, loans: DataFrame, as_of: date = AS_OF
 ) -> DataFrame:
-    """Trace the lender's own ``loans`` to borrowers and plants, and show each one's exposure."""
+    """Trace any book of ``loans`` to borrowers and plants, and show each one's exposure."""
     return credit.loan_exposure(
         loans,
         Tables(spark, data_dir)["debenture_offers"],
-        read_valued_plant_months(spark, data_dir),
-        plant_registry_match(spark, data_dir),
+        *read_valued_plant_months(spark, data_dir),
         read_stakes(spark, data_dir),
         as_of,
     )
+
+
+def loan_book_exposure(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """How exposed to curtailment each position of the lender's ``loan_book`` table is."""
+    return loan_exposure(spark, data_dir, Tables(spark, data_dir)["loan_book"], as_of)

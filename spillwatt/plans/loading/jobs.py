@@ -14,13 +14,15 @@ from pyspark.sql import DataFrame, SparkSession
 from spillwatt.errors import MissingDataError
 from spillwatt.operators import audits, provenance
 from spillwatt.operators.joins import stack
+from spillwatt.plans.registers.jobs import read_plants
 from spillwatt.sources import datasets
 from spillwatt.sources.archive import Archive
 from spillwatt.sources.datasets import CAPACITY_FACTOR, CURTAILMENT_COLUMNS, MART_DATASETS, WIND
 from spillwatt.sources.frames import small_frame, text_columns
 from spillwatt.sources.tables import Tables
-from spillwatt.warehouse import inventory, staging
+from spillwatt.warehouse import inventory, lineage, marts, staging
 from spillwatt.warehouse import refresh as runs
+from spillwatt.warehouse.gate import Gate
 from spillwatt.warehouse.landing import LoadOptions, land
 from spillwatt.warehouse.layout import Warehouse
 
@@ -65,6 +67,50 @@ def refresh_incremental(
     return runs.refresh(store, archive, options).mart.rows
 
 
+def mart_lineage(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: str | None = None,
+    options: LoadOptions = YEAR,
+    cutoff: date = CUTOFF,
+) -> DataFrame:
+    """Refresh as of ``cutoff`` and then fully; trace every mart row to the files behind it."""
+    store = Warehouse(spark, warehouse)
+    refresh_incremental(spark, data_dir, store.root, options, cutoff)
+    return lineage.mart_lineage(store)
+
+
+def release_gate(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: str | None = None,
+    options: LoadOptions = YEAR,
+    cutoff: date = CUTOFF,
+    floor_pct: int = Gate.floor_pct,
+    nulls_pct: int = Gate.nulls_pct,
+    unresolved_pct: int = Gate.unresolved_pct,
+) -> DataFrame:
+    """Refresh behind a gate as of ``cutoff`` and then fully; return each run's staged periods.
+
+    They come with their failed checks, whether the run published, and what readers found after it.
+    """
+    store, archive = Warehouse(spark, warehouse), _archive(spark, data_dir)
+    gate = Gate(read_plants(spark, data_dir), floor_pct, nulls_pct, unresolved_pct)
+    periods = []
+    for run_no, publisher in enumerate([archive.before(cutoff), archive], 1):
+        run = runs.refresh(store, publisher, options, gate=gate)
+        outcome = {"run_no": run_no, "published": run.succeeded, **marts.live_figures(store)}
+        periods += [period.asDict() | outcome for period in run.periods]
+    return small_frame(
+        spark,
+        periods,
+        """run_no int, dataset string, file_period string, row_count bigint, missing_ids bigint,
+           bad_times bigint, bad_numbers bigint, unresolved_rows bigint,
+           failed_checks array<string>, published boolean, live_rows bigint,
+           live_curtailed_mwh double""",
+    )
+
+
 def refresh_forced_selection(
     spark: SparkSession,
     data_dir: str,

@@ -2,17 +2,23 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from spillwatt.functions.periods import month_start
 from spillwatt.operators import market, mart, performance
-from spillwatt.plans.registers.jobs import plant_registry_match, read_plants
+from spillwatt.operators.samples import strictly_timed
+from spillwatt.plans.registers.jobs import read_plants, read_stakes, registry_matches
 from spillwatt.plans.samples.jobs import read_samples
 from spillwatt.sources.tables import Tables
 from spillwatt.warehouse.layout import Warehouse
 
 
-def read_valued_plant_months(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Energies, rate, revenue and lost revenue of every plant-month in the input tables."""
-    series = Tables(spark, data_dir)["subsystem_series"]
-    return market.valued_plant_months(read_samples(spark, data_dir), series)
+def read_valued_plant_months(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Every plant-month's energies, rate and revenues, and the plants' matches, from one scan."""
+    totals = market.valued_totals(
+        strictly_timed(read_samples(spark, data_dir)),
+        Tables(spark, data_dir)["subsystem_series"],
+        month_start("sample_time"),
+    )
+    return market.valued_plant_months(totals), registry_matches(totals, data_dir)
 
 
 def generation_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,15 +69,26 @@ def availability_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     return performance.availability(Tables(spark, data_dir)["availability_hourly"])
 
 
+def company_fleet_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each owner's capacity, output, capacity factor and availability by technology and month."""
+    tables = Tables(spark, data_dir)
+    return performance.fleet_performance(
+        tables["generation_hourly"],
+        tables["availability_hourly"],
+        read_plants(spark, data_dir),
+        read_stakes(spark, data_dir),
+    )
+
+
 def plant_monthly_extended(
     spark: SparkSession, data_dir: str, warehouse: str | None = None
 ) -> DataFrame:
     """Store and return the mart widened by capacity factor, availability and revenues."""
-    metered = mart.generation_totals(Tables(spark, data_dir)["generation_hourly"])
+    tables = Tables(spark, data_dir)
     rows = performance.extended_mart(
-        mart.attach_generation(read_valued_plant_months(spark, data_dir), metered),
-        plant_registry_match(spark, data_dir),
-        capacity_factor_monthly(spark, data_dir),
-        availability_monthly(spark, data_dir),
-    )
+        *read_valued_plant_months(spark, data_dir),
+        read_plants(spark, data_dir),
+        tables["generation_hourly"],
+        tables["availability_hourly"],
+    ).select(*mart.KEYS, "registry_ceg", *mart.MEASURES, *performance.EXTENDED_MEASURES)
     return Warehouse(spark, warehouse).table("mart_plant_monthly_extended").overwrite(rows)

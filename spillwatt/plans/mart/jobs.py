@@ -5,7 +5,6 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spillwatt.functions.numeric import exact_sum
 from spillwatt.operators import mart, quality
 from spillwatt.plans.samples.jobs import read_samples
 from spillwatt.session import materialize
@@ -13,17 +12,24 @@ from spillwatt.sources.datasets import SOLAR
 from spillwatt.sources.frames import small_frame
 from spillwatt.sources.tables import Tables
 from spillwatt.warehouse import marts, views
-from spillwatt.warehouse.incremental import Delivery, merge_delivery
+from spillwatt.warehouse.incremental import Delivery, merge_delivery, rebuild_from
 from spillwatt.warehouse.layout import Warehouse
 
 log = logging.getLogger(__name__)
 
 
+def _store_mart(tables: Tables, root: str | None) -> tuple[Warehouse, int]:
+    warehouse = Warehouse(tables.spark, root)
+    rows = mart.build(tables)
+    if root is None:
+        # Nothing can be merged into a nameless warehouse later, so it needs no totals.
+        return warehouse, marts.write_mart(warehouse, rows)
+    return warehouse, rebuild_from(warehouse, Delivery(tables.spark, tables))
+
+
 def warehouse_with_mart(tables: Tables, root: str | None) -> Warehouse:
     """Open a warehouse and replace its mart by that of the input tables."""
-    warehouse = Warehouse(tables.spark, root)
-    marts.write_mart(warehouse, mart.build(tables))
-    return warehouse
+    return _store_mart(tables, root)[0]
 
 
 def plant_monthly(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
@@ -33,7 +39,7 @@ def plant_monthly(spark: SparkSession, data_dir: str, warehouse: str | None = No
 
 def mart_write(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Store the mart and return the number of rows written."""
-    written = marts.write_mart(Warehouse(spark, warehouse), mart.build(Tables(spark, data_dir)))
+    _, written = _store_mart(Tables(spark, data_dir), warehouse)
     return small_frame(spark, [{"rows_written": written}], "rows_written bigint")
 
 
@@ -72,7 +78,8 @@ def mart_incremental_merge(
     """Store the mart of the periods before ``new_from``, merge in the rest, mark the changes."""
     store, tables = Warehouse(spark, warehouse), Tables(spark, data_dir)
     is_new = F.col("file_period") >= new_from
-    before = merge_delivery(store, Delivery(spark, tables, ~is_new))
+    rebuild_from(store, Delivery(spark, tables, ~is_new))
+    before = store.mart.read()
     after = merge_delivery(store, Delivery(spark, tables, is_new))
     return mart.mark_changes(after, before)
 
@@ -89,13 +96,15 @@ def guarded_publish(
     attempts = []
     for periods in (totals.where(F.col("file_period") <= first_until), totals):
         candidate = marts.write_checked_mart(store, mart.from_period_totals(periods))
+        if candidate.verdict.failed:
+            log.error("attempt %d: %s", len(attempts) + 1, candidate.verdict)
         attempts.append(
             {
                 "attempt": len(attempts) + 1,
                 "candidate_rows": candidate.rows.count(),
                 "failed_checks": candidate.verdict.failed,
                 "published": candidate.published,
-                **_live_figures(store),
+                **marts.live_figures(store),
             }
         )
     return small_frame(
@@ -106,13 +115,6 @@ def guarded_publish(
     )
 
 
-def _live_figures(warehouse: Warehouse) -> dict:
-    if not warehouse.mart.exists():
-        return {}
-    energy = exact_sum("curtailed_mwh").alias("live_curtailed_mwh")
-    return warehouse.mart.read().agg(F.expr("count(*) AS live_rows"), energy).first().asDict()
-
-
 def quality_gate(
     spark: SparkSession, data_dir: str, warehouse: str | None = None, strict: bool = False
 ) -> DataFrame:
@@ -170,5 +172,5 @@ def sql_views(
     """
     tables = Tables(spark, data_dir)
     views.register_tables(warehouse_with_mart(tables, warehouse))
-    views.register_staging(tables)
+    views.register_staging(spark, tables)
     return spark.sql(sql or views.saved_analyses()["energy_lost_per_restriction"])

@@ -73,10 +73,15 @@ def plant_attribute_history(
     return Warehouse(spark, warehouse).table("dim_plant_history").overwrite(history)
 
 
+def registry_matches(sampled: DataFrame, data_dir: str) -> DataFrame:
+    """The plants of some samples, or of their totals, resolved to the input tables' register."""
+    register = read_plants(sampled.sparkSession, data_dir)
+    return plants.match_register(sampled, register).drop("uf", "plain")
+
+
 def plant_registry_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """The operator's plants resolved to the regulator's register, and by what method."""
-    matches = plants.match_register(read_samples(spark, data_dir), read_plants(spark, data_dir))
-    return matches.drop("uf", "plain")
+    return registry_matches(read_samples(spark, data_dir), data_dir)
 
 
 def plant_name_candidates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -75,19 +75,30 @@ class Archive:
         return transfer.fingerprint(self._located(self.files))
 
     def export(self, files: DataFrame, folder: str) -> DataFrame:
-        """Restore versions byte for byte under ``<folder>/file_id=<id>/``; adds their ``path``."""
-        prefix = F.lit(f"{Storage(self.spark).qualified(folder)}/file_id=")
-        target = F.concat(prefix, F.col("file_id").cast("string"))
-        return transfer.copy(self._located(files).withColumn("target", target))
+        """Restore versions, as ordered parts, in a new ``folder``; adds ``path`` and ``lines``."""
+        prefix = _write_parts(files, self.lines, Storage(self.spark).qualified(folder))
+        counts = self.lines.groupBy("file_id").count()
+        return files.join(counts, "file_id", "left").select(
+            *files.columns,
+            F.format_string("%s%d/", F.lit(prefix), "file_id").alias("path"),
+            F.expr("zeroifnull(count) + int(header_line IS NOT NULL) AS lines"),
+        )
 
     def read_as_files(self, datasets: Sequence[Dataset], columns: Sequence[str]) -> DataFrame:
-        """Restore the valid versions; read ``file_id`` and ``columns`` by each one's header."""
-        folder = scratch_folder(self.spark, "files")
-        restored = self.export(self.headers(datasets).where("valid"), folder)
-        layouts = restored.groupBy("names", "delimiter").agg(F.collect_list("path"))
+        """Read ``file_id`` and ``columns`` of the valid versions as CSV, each by its own header.
+
+        The order of lines does not matter here, so they are written where they lie.
+        """
+        folder = f"{scratch_folder(self.spark, 'files')}/parts"
+        valid = self.headers(datasets).where("valid")
+        lines = self.lines.join(valid, "file_id", "left_semi").select("file_id", "line_text")
+        lines.write.partitionBy("file_id").text(folder, compression="none", lineSep="\n")
+        written = set(Storage(self.spark).names(f"{folder}/file_id=*"))
+        layouts = valid.groupBy("names", "delimiter").agg(F.collect_list("file_id"))
         parts = [
-            read_delimited(self.spark, paths, names, delimiter, base_path=folder)
-            for names, delimiter, paths in layouts.collect()
+            read_delimited(self.spark, paths, names, delimiter, base_path=folder, header=False)
+            for names, delimiter, ids in layouts.collect()
+            if (paths := [f"{folder}/file_id={n}" for n in ids if f"file_id={n}" in written])
         ] or [self.files.select("file_id").where("false")]
         rows = stack(text_columns(part, ["file_id", *columns]) for part in parts)
         return rows.withColumn("file_id", F.col("file_id").cast("bigint"))
@@ -120,12 +131,12 @@ class Archive:
         return spread.withColumn("location", location)
 
 
-def _write_parts(files: DataFrame, lines: DataFrame) -> str:
+def _write_parts(files: DataFrame, lines: DataFrame, folder: str | None = None) -> str:
     """Write the files' bytes as ordered parts; a file's folder is the result plus its id.
 
     The sort is partitioned by ranges of lines, so one very long file is spread over many tasks.
     """
-    folder = f"{scratch_folder(files.sparkSession, 'archive')}/parts"
+    folder = folder or f"{scratch_folder(files.sparkSession, 'archive')}/parts"
     headers = files.where("header_line IS NOT NULL").selectExpr(
         "file_id", "CAST(NULL AS BIGINT) AS line_id", "header_line AS line_text", "crlf"
     )

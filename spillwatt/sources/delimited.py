@@ -67,18 +67,20 @@ def read_delimited(
     names: Sequence[str],
     delimiter: str,
     base_path: str | None = None,
+    header: bool = True,
 ) -> DataFrame:
     """Read files that share the header ``names`` into text columns.
 
     Spark binds CSV fields by position, so files with different headers need a call each. Blank
     lines and lines with too few or too many fields are dropped, and empty fields are null. Of a
-    repeated name the first counts. ``base_path`` turns ``name=value`` folders into columns.
+    repeated name the first counts. ``base_path`` turns ``name=value`` folders into columns. Without
+    ``header`` the paths are later parts of such files, and start with data.
     """
     kept = {names.index(name): stored_name(name) for name in names if name}
     columns = [kept.get(position, f"_unused_{position}") for position in range(len(names))]
     rows = spark.read.options(
         sep=delimiter,
-        header=True,
+        header=header,
         escape='"',
         mode="DROPMALFORMED",
         # A parser that skips unselected columns no longer notices a wrong number of fields.

@@ -66,6 +66,11 @@ class Storage:
         if system.cancelDeleteOnExit(located):
             system.delete(located, True)
 
+    def remove(self, path: str) -> None:
+        """Remove a file or folder that the caller itself made in this run."""
+        system, located = self._locate(path)
+        system.delete(located, True)
+
     def first_line(self, path: str) -> str | None:
         """A text file's first line without its line end; ``None`` for an empty file."""
         system, located = self._locate(path)

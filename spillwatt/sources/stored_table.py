@@ -48,13 +48,18 @@ class Snapshot:
     folders: list[str]
 
     @cached_property
-    def rows(self) -> DataFrame:
-        """The rows, aligned by column name."""
+    def written(self) -> DataFrame:
+        """The rows, aligned by column name, each with the id of its ``write``."""
+        schema = StructType(list(self.schema)).add("write", "string")
         if not self.folders:
-            return small_frame(self.spark, [], self.schema)
-        reader = self.spark.read.schema(StructType(list(self.schema)).add("write", "string"))
+            return small_frame(self.spark, [], schema)
         paths = [f"{self.path}/{folder}" for folder in self.folders]
-        return reader.option("basePath", self.path).parquet(*paths).select(*self.schema.names)
+        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*paths)
+
+    @cached_property
+    def rows(self) -> DataFrame:
+        """The rows with only the table's columns."""
+        return self.written.select(*self.schema.names)
 
     @property
     def partitions(self) -> set[str]:
@@ -87,13 +92,13 @@ class StoredTable:
         self.spark = spark
         self.path = path
         self.partition_by = partition_by
-        self._storage = Storage(spark)
+        self.storage = Storage(spark)
 
     def _pointer(self) -> dict:
-        name = self._storage.last_name(f"{self.path}/_published/*.json")
+        name = self.storage.last_name(f"{self.path}/_published/*.json")
         if name is None:
             return {"version": 0, "fields": [], "folders": [], "notes": {}}
-        return json.loads(self._storage.first_line(f"{self.path}/_published/{name}"))
+        return json.loads(self.storage.first_line(f"{self.path}/_published/{name}"))
 
     def _snapshot(self, pointer: dict) -> Snapshot:
         return Snapshot(self.spark, self.path, StructType.fromJson(pointer), pointer["folders"])
@@ -113,7 +118,7 @@ class StoredTable:
     def superseded(self) -> list[str]:
         """The paths of the writes of which nothing is in force, drafts under way included."""
         in_force = {folder.partition("/")[0] for folder in self.current().folders}
-        writes = self._storage.names(f"{self.path}/write=*")
+        writes = self.storage.names(f"{self.path}/write=*")
         return [f"{self.path}/{name}" for name in writes if name not in in_force]
 
     def read(self) -> DataFrame:
@@ -121,6 +126,9 @@ class StoredTable:
         pointer = self._pointer()
         if not pointer["version"]:
             raise MissingDataError(f"nothing is published at {self.path}")
+        return self._rows(pointer)
+
+    def _rows(self, pointer: dict) -> DataFrame:
         return self._snapshot(pointer).rows
 
     def draft(self, rows: DataFrame, arranged: bool = False) -> Snapshot:
@@ -135,14 +143,17 @@ class StoredTable:
         rows.write.parquet(f"{self.path}/{folder}", partitionBy=self.partition_by)
         folders = [folder]
         if self.partition_by:
-            names = self._storage.names(f"{self.path}/{folder}/{self.partition_by}=*")
+            names = self.storage.names(f"{self.path}/{folder}/{self.partition_by}=*")
             folders = [f"{folder}/{name}" for name in names]
         return Snapshot(self.spark, self.path, rows.schema, folders)
 
     def publish(
         self, draft: Snapshot, replacing: Partitions | None = None, notes: dict | None = None
-    ) -> None:
-        """Put a draft in force in one step, in place of the given partitions or the whole table."""
+    ) -> str:
+        """Put a draft in force in one step, in place of the given partitions or the whole table.
+
+        Returns the path of the new pointer.
+        """
         pointer = self._pointer()
         if replacing is not None:
             draft = self._snapshot(pointer).without(replacing) + draft
@@ -153,7 +164,8 @@ class StoredTable:
             "notes": pointer["notes"] | (notes or {}),
         }
         path = f"{self.path}/_published/{successor['version']:09d}.json"
-        self._storage.write_text(path, json.dumps(successor))
+        self.storage.write_text(path, json.dumps(successor))
+        return path
 
     def create(self, schema: StructType) -> None:
         """Publish an empty table with these columns unless the table exists."""

@@ -56,8 +56,12 @@ SCHEMAS = {
         figures struct<revenue: decimal(18,2), ebitda: decimal(18,2), interest: decimal(18,2),
                        debt: decimal(18,2)>,
         subject string""",
+    "loan_book": "position_id bigint, cnpj string, isin string, principal decimal(18,2)",
 }
 
+# By default a stream ignores files dated a week before the newest, as those of a backfill can be.
+ANY_FILE_AGE = "36500d"
+
 
 def staging_table(spark: SparkSession, warehouse: str, dataset: Dataset) -> StoredTable:
     """The table in which a warehouse stages a dataset."""
@@ -114,7 +118,8 @@ class StreamedTables(Tables):
         reader = self.spark.readStream.schema(SCHEMAS[name])
         # The file source refuses the path of a single file, but not a pattern that matches one.
         path = self._path(name if self._storage.is_folder(self._path(name)) else f"{{{name}}}")
-        return reader.option("maxFilesPerTrigger", self.files_per_batch).parquet(path)
+        reader = reader.options(maxFilesPerTrigger=self.files_per_batch, maxFileAge=ANY_FILE_AGE)
+        return reader.parquet(path)
 
     def _from_staging(self, name: str) -> None:
         """Staged periods are replaced, not only added to, so they are no stream."""

@@ -74,22 +74,31 @@ def _exists(uri: str) -> bool:
     return system.get_file_info(path).type != fs.FileType.NotFound
 
 
-def _part_number(path: str) -> tuple[int, ...]:
+def part_number(path: str) -> tuple[int, ...]:
+    """What the parts of a file are ordered by."""
     return tuple(map(int, re.search(r"/part-(\d+)-[^/]*[-.]c(\d+)\.txt$", path).groups()))
 
 
-def _blocks(location: str) -> Iterator[bytes]:
+def _parts(location: str) -> tuple[fs.FileSystem, list[str]]:
     uri = location.rstrip("/")
     system, path = _locate(uri)
     if uri == location:
-        parts = [path]
-    elif not _exists(uri) and _exists(posixpath.dirname(uri)):
+        return system, [path]
+    if not _exists(uri) and _exists(posixpath.dirname(uri)):
         # Spark makes no folder for a file without lines.
-        parts = []
-    else:
-        entries = system.get_file_info(fs.FileSelector(path))
-        found = [entry.path for entry in entries if entry.base_name.startswith("part-")]
-        parts = sorted(found, key=_part_number)
+        return system, []
+    entries = system.get_file_info(fs.FileSelector(path))
+    found = [entry.path for entry in entries if entry.base_name.startswith("part-")]
+    return system, sorted(found, key=part_number)
+
+
+def _size(location: str) -> int:
+    system, parts = _parts(location)
+    return sum(entry.size for entry in system.get_file_info(parts))
+
+
+def _blocks(location: str) -> Iterator[bytes]:
+    system, parts = _parts(location)
     for part in parts:
         with system.open_input_stream(part, compression=None) as stream:
             while block := stream.read(_BLOCK_BYTES):
@@ -115,10 +124,12 @@ def _measure(location: str, sink: pa.NativeFile | None = None) -> dict:
 
 def _copy(file: dict) -> dict:
     target, known = file["target"], file.get("known_sha256")
-    if known and _exists(copy_path(target, known)):
+    kept = copy_path(target, known)
+    # A file of another size has changed, and is hashed only while it is copied.
+    if known and _exists(kept) and _size(kept) == _size(file["location"]):
         measured = _measure(file["location"])
         if measured["sha256"] == known:
-            return measured | {"path": copy_path(target, known), "copied": False}
+            return measured | {"path": kept, "copied": False}
 
     system, folder = _locate(target)
     system.create_dir(folder)

@@ -6,15 +6,19 @@ an upload is complete. So each file is announced, once it is whole, by a JSON li
 A dataset is fed either this way or by batch loads, not both.
 """
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from spillwatt.session import materialize
 from spillwatt.sources.archive import Archive
 from spillwatt.sources.datasets import MART_DATASETS, Dataset
 from spillwatt.sources.frames import small_frame
+from spillwatt.sources.storage import Storage
+from spillwatt.sources.tables import ANY_FILE_AGE
 from spillwatt.streaming.sinks import Feed
 from spillwatt.warehouse import inventory, staging
 from spillwatt.warehouse.layout import Warehouse
@@ -27,8 +31,14 @@ _ARRIVAL = "file_id bigint, dataset string, file_period string, rank array<bigin
 
 
 def replay(archive: Archive, inbox: str) -> None:
-    """Deliver an archive's files to an inbox, as their publisher would have."""
-    delivered = archive.export(archive.files, f"{inbox}/files")
+    """Deliver the archive's files that the inbox has no notice of, as their publisher would."""
+    new = archive.files
+    if Storage(archive.spark).exists(f"{inbox}/notices"):
+        announced = archive.spark.read.json(f"{inbox}/notices", "file_id bigint")
+        new = materialize(new.join(announced, "file_id", "left_anti"))
+        if new.isEmpty():
+            return
+    delivered = archive.export(new, f"{inbox}/files/{uuid.uuid4().hex}")
     notices = delivered.select(*StructType.fromDDL(NOTICE).names).write.mode("append")
     notices.option("timestampNTZFormat", _TIME_FORMAT).json(f"{inbox}/notices")
 
@@ -45,7 +55,10 @@ def file_arrivals(
     """
     named = {dataset.name: dataset for dataset in datasets}
     notices = warehouse.spark.readStream.options(
-        maxFilesPerTrigger=notice_files_per_batch, timestampNTZFormat=_TIME_FORMAT, mode="FAILFAST"
+        maxFilesPerTrigger=notice_files_per_batch,
+        maxFileAge=ANY_FILE_AGE,
+        timestampNTZFormat=_TIME_FORMAT,
+        mode="FAILFAST",
     ).json(f"{inbox}/notices", NOTICE)
     since_epoch = "CAST(published_at - TIMESTAMP_NTZ'1970-01-01' AS DECIMAL(18,6))"
     ranked = notices.where(F.col("dataset").isin(*named)).selectExpr(
@@ -59,7 +72,7 @@ def file_arrivals(
             notice.file_id: staging.RawFile(
                 named[notice.dataset],
                 notice.file_period,
-                warehouse.storage.qualified(notice.path),
+                warehouse.storage.qualified(notice.path) + "/" * notice.path.endswith("/"),
                 notice.lines,
                 notice.rank,
                 notice.file_id,

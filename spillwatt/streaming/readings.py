@@ -1,11 +1,12 @@
 """Streams that must remember something about every sample, for ever.
 
 That memory is as large as the data, too large for a state store. It is kept in warehouse tables
-partitioned by day instead, and a batch reads only the days that it touches. Sums are published
-together with their batch number, which is how a replayed batch is recognised.
+partitioned by day instead, to which a batch appends and of which it reads only the days that it
+touches. Sums are appended together with their batch number, by which a replay is recognised.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,8 +18,9 @@ from spillwatt.functions.periods import hour_start
 from spillwatt.operators.audits import READING_COLUMNS
 from spillwatt.operators.joins import join_null_safe, stack
 from spillwatt.operators.samples import PLANT_KEYS, identified, restricted, timed, with_energy
+from spillwatt.session import interim_tables
 from spillwatt.sources.datasets import GENERATION
-from spillwatt.sources.stored_table import StoredTable
+from spillwatt.streaming.live_table import LiveTable
 from spillwatt.streaming.sinks import Feed
 from spillwatt.warehouse.layout import Warehouse
 
@@ -27,41 +29,56 @@ def distinct_readings(samples: DataFrame, warehouse: Warehouse) -> Feed:
     """Append each different reading to a table once, however often and late it is delivered."""
     columns = [*PLANT_KEYS, "nom_usina", "sample_time", *READING_COLUMNS]
     readings = timed(identified(samples)).select(*columns, F.to_date("sample_time").alias("day"))
-    table = warehouse.table("live_distinct_samples", partition_by="day")
-    table.create(readings.schema)
+    live = LiveTable(warehouse.table("live_distinct_samples", partition_by="day"), readings.schema)
 
     def append_new(batch: DataFrame, _: int) -> None:
-        new = table.draft(batch.distinct())
-        stored = table.current().only(new.partitions)
-        if stored.folders:
-            new = table.draft(join_null_safe(new.rows, stored.rows, columns, "left_anti"))
-        table.publish(new, replacing=())
+        with interim_tables(warehouse.spark) as store:
+            new = store(batch.distinct())
+            if (stored := live.touched_by(new)).folders:
+                new = store(join_null_safe(new, stored.rows, columns, "left_anti"))
+            live.add(new)
 
     checkpoint = warehouse.checkpoint("live_distinct_samples")
-    return Feed(readings, append_new, checkpoint, lambda: table.read().select(*columns))
+    return Feed(readings, append_new, checkpoint, lambda: live.table.read().select(*columns))
 
 
-def _add_batch(table: StoredTable, batch: DataFrame, batch_no: int, keys: Sequence[str]) -> None:
-    """Add the batch's amounts to the table's totals by ``keys``, unless that was done already.
+def _summed(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    amounts = [(name, kind) for name, kind in rows.dtypes if name not in keys]
+    sums = [(exact_sum if kind == "double" else F.sum)(name).alias(name) for name, kind in amounts]
+    return rows.groupBy(*keys).agg(*sums)
 
-    The table's note ``days`` then lists the partitions that the batch touched.
+
+def _derived_from_sums(
+    rows: DataFrame,
+    warehouse: Warehouse,
+    ledger_name: str,
+    keys: Sequence[str],
+    result_name: str,
+    result_keys: Sequence[str],
+    derive: Callable[[DataFrame], DataFrame],
+) -> Callable[[DataFrame, int], None]:
+    """A sink that appends each batch's sums by ``keys`` to a ledger, and corrects the results.
+
+    ``derive`` makes at most one result for each of the ``result_keys`` from its complete sums. More
+    rows may change a result, but never undo it.
     """
-    last = table.notes().get("batch", -1)
-    if batch_no == last:
-        return
-    if batch_no < last:
-        raise SpillwattError(f"{table.path} is ahead of its stream's checkpoint")
-    sums = [
-        (exact_sum(name) if kind == "double" else F.sum(name)).alias(name)
-        for name, kind in batch.dtypes
-        if name not in keys
-    ]
-    totals = table.draft(batch.groupBy(*keys).agg(*sums))
-    days = totals.partitions
-    stored = table.current().only(days)
-    if stored.folders:
-        totals = table.draft((stored + totals).rows.groupBy(*keys).agg(*sums))
-    table.publish(totals, replacing=days, notes={"batch": batch_no, "days": sorted(days)})
+    ledger = LiveTable(warehouse.table(ledger_name, partition_by="day"), rows.schema)
+    schema = derive(ledger.table.current().only(()).rows).schema
+    results = LiveTable(warehouse.table(result_name, partition_by="day"), schema)
+
+    def apply(batch: DataFrame, batch_no: int) -> None:
+        last = ledger.table.notes().get("batch", -1)
+        if batch_no < last:
+            raise SpillwattError(f"{ledger.table.path} is ahead of its stream's checkpoint")
+        with interim_tables(warehouse.spark) as store:
+            sums = store(_summed(batch, keys))
+            if batch_no > last:
+                ledger.add(sums, notes={"batch": batch_no})
+            changed = sums.select(*result_keys).distinct()
+            entries = ledger.touched_by(sums).rows.join(changed, list(result_keys), "left_semi")
+            results.add(store(derive(_summed(entries, keys))), result_keys)
+
+    return apply
 
 
 def daily_alerts(losses: DataFrame, limit_mwh: float) -> DataFrame:
@@ -89,25 +106,27 @@ def restriction_alerts(samples: DataFrame, warehouse: Warehouse, limit_mwh: floa
     rows = with_energy(timed(identified(restricted(samples)))).selectExpr(
         *PLANT_KEYS, "sample_time", "to_date(sample_time) AS day", "curtailed_mwh AS mwh"
     )
-    losses = warehouse.table("live_sample_losses", partition_by="day")
-    losses.create(rows.schema)
-    alerts = warehouse.table("live_restriction_alerts", partition_by="day")
-    alerts.create(daily_alerts(losses.current().only(()).rows, limit_mwh).schema)
+    name, day = "live_restriction_alerts", [*PLANT_KEYS, "day"]
+    alerts = partial(daily_alerts, limit_mwh=limit_mwh)
+    revise = _derived_from_sums(
+        rows, warehouse, "live_sample_losses", [*day, "sample_time"], name, day, alerts
+    )
+    return Feed(rows, revise, warehouse.checkpoint(name), warehouse.table(name).read)
 
-    def revise(batch: DataFrame, batch_no: int) -> None:
-        _add_batch(losses, batch, batch_no, [*PLANT_KEYS, "sample_time", "day"])
-        days = losses.notes()["days"]
-        revised = daily_alerts(losses.current().only(days).rows, limit_mwh)
-        alerts.publish(alerts.draft(revised), replacing=days)
 
-    return Feed(rows, revise, warehouse.checkpoint("live_restriction_alerts"), alerts.read)
+def matched_hours(hours: DataFrame) -> DataFrame:
+    """The plant-hours that both meters reported, with the gap between them."""
+    amounts = {name: F.col(name) for name in ("observed_mwh", "generation_mwh")}
+    both = hours.dropna(subset=list(amounts))
+    amounts["gap_mwh"] = F.expr("generation_mwh - observed_mwh")
+    return both.withColumns({name: rounded(amount, 4) for name, amount in amounts.items()})
 
 
 def generation_match(samples: DataFrame, generation: DataFrame, warehouse: Warehouse) -> Feed:
     """Match half-hourly and metered output per plant and hour, whichever side arrives first.
 
     Both sides are added into one row per plant and hour instead of being joined, so repeated rows
-    cannot multiply each other. Readers see the hours that have both.
+    cannot multiply each other. The hours that have both are published as a table of their own.
     """
     metered = generation.withColumns(
         {"metered": F.lit(True), "sample_hours": F.lit(GENERATION.sample_hours)}
@@ -126,24 +145,7 @@ def generation_match(samples: DataFrame, generation: DataFrame, warehouse: Wareh
             "if(metered, mwh, NULL) AS generation_mwh",
         )
     )
-    hours = warehouse.table("live_plant_hours", partition_by="day")
-    hours.create(rows.schema)
-
-    def add(batch: DataFrame, batch_no: int) -> None:
-        _add_batch(hours, batch, batch_no, ["id_ons", "hour_start", "day"])
-
-    def matched() -> DataFrame:
-        return (
-            hours.read()
-            .dropna(subset=["observed_mwh", "generation_mwh"])
-            .select(
-                "id_ons",
-                "hour_start",
-                "samples",
-                rounded("observed_mwh", 4).alias("observed_mwh"),
-                rounded("generation_mwh", 4).alias("generation_mwh"),
-                rounded(F.expr("generation_mwh - observed_mwh"), 4).alias("gap_mwh"),
-            )
-        )
-
-    return Feed(rows, add, warehouse.checkpoint("live_plant_hours"), matched)
+    name, hour = "live_generation_match", ["id_ons", "hour_start", "day"]
+    match = _derived_from_sums(rows, warehouse, "live_plant_hours", hour, name, hour, matched_hours)
+    checkpoint = warehouse.checkpoint("live_plant_hours")
+    return Feed(rows, match, checkpoint, lambda: warehouse.table(name).read().drop("day"))

@@ -13,6 +13,8 @@ from spillwatt.functions.numeric import exact_sum
 from spillwatt.functions.periods import month_label
 from spillwatt.operators import mart
 from spillwatt.operators.samples import identified, per_month, timed, with_energy
+from spillwatt.session import interim_tables
+from spillwatt.streaming.live_table import LiveTable
 from spillwatt.streaming.sinks import Feed
 from spillwatt.warehouse.layout import Warehouse
 
@@ -20,14 +22,14 @@ from spillwatt.warehouse.layout import Warehouse
 def _upserted(
     totals: DataFrame, warehouse: Warehouse, name: str, keys: Sequence[str], shown: Sequence[str]
 ) -> Feed:
-    table = warehouse.table(name, partition_by="month")
-    table.create(totals.schema)
-    return Feed(
-        totals,
-        on_batch=lambda changed, _: table.upsert(changed, keys),
-        checkpoint=warehouse.checkpoint(name),
-        result=lambda: table.read().select(*shown),
-    )
+    live = LiveTable(warehouse.table(name, partition_by="month"), totals.schema)
+
+    def upsert(changed: DataFrame, _: int) -> None:
+        with interim_tables(warehouse.spark) as store:
+            live.add(store(changed), keys)
+
+    checkpoint = warehouse.checkpoint(name)
+    return Feed(totals, upsert, checkpoint, lambda: live.table.read().select(*shown))
 
 
 def plant_months(samples: DataFrame, warehouse: Warehouse) -> Feed:

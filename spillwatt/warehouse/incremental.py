@@ -15,6 +15,7 @@ from spillwatt.sources.frames import small_frame
 from spillwatt.sources.stored_table import StoredTable
 from spillwatt.sources.tables import SCHEMAS
 from spillwatt.warehouse.layout import Warehouse
+from spillwatt.warehouse.marts import write_mart
 
 
 class Delivery:
@@ -37,21 +38,25 @@ class Delivery:
         return mart.period_totals(curtailment_sources(self), self.staged(GENERATION))
 
 
+def _totals_table(warehouse: Warehouse) -> StoredTable:
+    return warehouse.table("staged_totals", partition_by="file_period")
+
+
 def staged_totals(warehouse: Warehouse) -> DataFrame:
-    """The period totals of everything staged in the warehouse, brought up to date.
+    """The period totals of everything staged in the warehouse or merged into it, up to date.
 
     Each period's totals carry a note of the files they were made from. Only periods whose files
     have changed since are summed again.
     """
     staged = {dataset: warehouse.staging(dataset).notes() for dataset in MART_DATASETS}
-    if not any(staged[dataset] for dataset in CURTAILMENT_DATASETS):
+    totals = _totals_table(warehouse)
+    if not any(staged[dataset] for dataset in CURTAILMENT_DATASETS) and not totals.exists():
         raise MissingDataError("no curtailment dataset is staged")
     sources = {}
     for dataset, notes in staged.items():
         for period, note in notes.items():
             sources.setdefault(period, {})[dataset.name] = note["rank"]
 
-    totals = warehouse.table("staged_totals", partition_by="file_period")
     summed = totals.notes()
     if stale := {period: files for period, files in sources.items() if summed.get(period) != files}:
         changed = Delivery(warehouse.spark, warehouse, F.col("file_period").isin(*stale))
@@ -59,9 +64,13 @@ def staged_totals(warehouse: Warehouse) -> DataFrame:
     return totals.read()
 
 
-def merged_mart(warehouse: Warehouse) -> StoredTable:
-    """The mart that :func:`merge_delivery` maintains, partitioned by month."""
-    return warehouse.table("mart_plant_monthly_merged", partition_by="month")
+def rebuild_from(warehouse: Warehouse, delivery: Delivery) -> int:
+    """Replace totals and mart by those of periods staged elsewhere; return the mart's size."""
+    totals = _totals_table(warehouse)
+    draft = totals.draft(delivery.totals())
+    written = write_mart(warehouse, mart.from_period_totals(draft.rows))
+    totals.publish(draft, notes=dict.fromkeys(totals.notes()))
+    return written
 
 
 def merge_delivery(warehouse: Warehouse, delivery: Delivery) -> DataFrame:
@@ -69,11 +78,16 @@ def merge_delivery(warehouse: Warehouse, delivery: Delivery) -> DataFrame:
 
     The delivery's totals replace those of the same dataset and period, so delivering again does no
     harm and a revision supersedes the old version. Only months with samples in those periods,
-    before or now, are rewritten; late samples thereby reach earlier months.
+    before or now, are written anew; late samples thereby reach earlier months. A delivered period
+    stays until the warehouse stages files of its own for it.
     """
-    totals = warehouse.table("delivered_totals", partition_by="file_period")
+    totals = _totals_table(warehouse)
+    if warehouse.mart.exists() and not totals.exists():
+        raise MissingDataError("the mart was stored without the totals that a merge adds to")
+    new = delivery.totals()
+    totals.create(new.schema)
     before = totals.current()
-    arrived = totals.draft_upsert(delivery.totals(), ["file_period", "source"])
+    arrived = totals.draft_upsert(new, ["file_period", "source"])
     periods = arrived.partitions
 
     month = F.ifnull("month", F.lit(""))
@@ -83,7 +97,6 @@ def merge_delivery(warehouse: Warehouse, delivery: Delivery) -> DataFrame:
     rows = mart.from_period_totals(after.rows.where(month.isin(months)))
 
     # The totals go last: until they are replaced, a repeated merge finds the same months.
-    merged = merged_mart(warehouse)
-    merged.publish(merged.draft(rows), replacing=months)
+    warehouse.mart.patch(rows, months)
     totals.publish(arrived, replacing=periods)
-    return merged.read()
+    return warehouse.mart.read()

@@ -7,10 +7,13 @@
     staging/<dataset>/                    text columns in Parquet, by file_period
     quarantine/<dataset>/<period>/        rejected files, each with a note on what it lacks
     tables/<name>/                        marts, facts and dimensions
+    exports/<name>/                       JSON documents; current.json names the folder in force
     checkpoints/<name>/                   progress of the streaming jobs
     report.json                           the dashboard's report
 """
 
+import json
+import uuid
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from spillwatt.session import scratch_folder
 from spillwatt.sources.datasets import Dataset
 from spillwatt.sources.manifest import Manifest
+from spillwatt.sources.patched_table import PatchedTable
 from spillwatt.sources.storage import Storage
 from spillwatt.sources.stored_table import StoredTable
 from spillwatt.sources.tables import staging_table
@@ -53,6 +57,8 @@ class Warehouse:
 
     def table(self, name: str, partition_by: str | None = None) -> StoredTable:
         """A mart, fact or dimension table. Only writers need to give ``partition_by``."""
+        if name == MART:
+            return self.mart
         return StoredTable(self.spark, f"{self.root}/tables/{name}", partition_by)
 
     def table_names(self) -> list[str]:
@@ -70,9 +76,17 @@ class Warehouse:
         ]
 
     @property
-    def mart(self) -> StoredTable:
-        """The plant-month mart."""
-        return self.table(MART)
+    def mart(self) -> PatchedTable:
+        """The plant-month mart, of which single months can be replaced."""
+        return PatchedTable(self.spark, f"{self.root}/tables/{MART}", "month")
+
+    def export(self, name: str, documents: DataFrame) -> DataFrame:
+        """Write a line of JSON per row in place of the last export, and read the documents back."""
+        folder = f"{self.root}/exports/{name}/{uuid.uuid4().hex}"
+        documents.write.json(folder, ignoreNullFields=False)
+        pointer = f"{self.root}/exports/{name}/current.json"
+        self.storage.write_text(pointer, json.dumps({"folder": folder}), replace=True)
+        return self.spark.read.json(folder, documents.schema, mode="FAILFAST")
 
     def checkpoint(self, stream: str) -> str:
         """The checkpoint folder of a streaming job."""

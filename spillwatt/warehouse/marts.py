@@ -8,6 +8,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spillwatt.functions.numeric import exact_sum
 from spillwatt.operators import mart, quality, report
 from spillwatt.sources.frames import small_frame
 from spillwatt.sources.stored_table import Snapshot
@@ -38,20 +39,31 @@ def write_mart(warehouse: Warehouse, rows: DataFrame) -> int:
     return written
 
 
-def write_checked_mart(warehouse: Warehouse, rows: DataFrame, guard: bool = True) -> Candidate:
+def write_checked_mart(
+    warehouse: Warehouse, rows: DataFrame, guard: bool = True, withhold: bool = False
+) -> Candidate:
     """Write a mart and check it before readers can see it.
 
-    With ``guard`` a mart that fails is not published, and readers keep the last good one.
+    With ``guard`` a mart that fails is not published, and readers keep the last good one. With
+    ``withhold`` they keep it in any case.
     """
     draft = _draft(warehouse, rows)
     verdict = quality.assess(draft.rows)
-    published = not (guard and verdict.failed)
+    published = not withhold and not (guard and verdict.failed)
     if published:
         warehouse.mart.publish(draft)
-    log.log(logging.ERROR if verdict.failed else logging.INFO, "new mart: %s", verdict)
+    log.info("the new mart is %s", "published" if published else "withheld")
     return Candidate(draft.rows, verdict, published)
 
 
+def live_figures(warehouse: Warehouse) -> dict:
+    """The ``live_rows`` and ``live_curtailed_mwh`` that a reader finds; none without a mart."""
+    if not warehouse.mart.exists():
+        return {}
+    energy = exact_sum("curtailed_mwh").alias("live_curtailed_mwh")
+    return warehouse.mart.read().agg(F.expr("count(*) AS live_rows"), energy).first().asDict()
+
+
 def write_report(warehouse: Warehouse, losses: DataFrame, now: datetime | None = None) -> DataFrame:
     """Replace the JSON report on the stored mart, and return the document as one row.
 

@@ -1,31 +1,47 @@
 """The whole load: land, stage, build the mart, check it and report."""
 
+import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.errors import PySparkException
+from pyspark.sql import DataFrame, Row
 
+from spillwatt.errors import MissingDataError, QualityError
 from spillwatt.operators import provenance
 from spillwatt.operators.mart import from_period_totals
 from spillwatt.sources.publishers import Publisher
 from spillwatt.warehouse import marts
+from spillwatt.warehouse.gate import Gate
 from spillwatt.warehouse.incremental import staged_totals
 from spillwatt.warehouse.landing import LoadOptions, Progress, land, log_progress
 from spillwatt.warehouse.layout import Warehouse
 from spillwatt.warehouse.staging import stage
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Refreshed:
-    """A finished run: its files counted per dataset, its mart, and its report if it made one."""
+    """A finished run: its files counted per dataset, and the mart and report if it made them.
+
+    ``periods`` are the gate's verdicts, if there was one, and ``failures`` name all that failed.
+    """
 
     tally: DataFrame
-    mart: marts.Candidate
+    mart: marts.Candidate | None
     report: DataFrame | None
+    periods: list[Row]
+    failures: list[str]
 
     @property
     def succeeded(self) -> bool:
-        """Whether the mart passed every check."""
-        return not self.mart.verdict.failed
+        """Whether every check passed."""
+        return not self.failures
+
+    def require(self) -> None:
+        """Raise once, naming every failure."""
+        if self.failures:
+            raise QualityError("; ".join(self.failures))
 
 
 def load(
@@ -45,15 +61,40 @@ def refresh(
     options: LoadOptions,
     guard: bool = False,
     progress: Progress = log_progress,
+    gate: Gate | None = None,
 ) -> Refreshed:
     """Bring a warehouse up to date. After a stop, calling this again finishes the work.
 
     The options limit only what is loaded; the mart always covers everything staged. A failed check
     keeps the last report, and with ``guard`` also the last mart. It never undoes staging.
+
+    A ``gate`` guards too, and also checks every staged period. Behind a gate, staged data of which
+    no mart can be built are one more failure instead of an error.
     """
     tally = load(warehouse, publisher, options, progress)
-    totals = staged_totals(warehouse)
-    mart = marts.write_checked_mart(warehouse, from_period_totals(totals), guard)
-    if mart.verdict.failed:
-        return Refreshed(tally, mart, report=None)
-    return Refreshed(tally, mart, marts.write_report(warehouse, totals))
+    periods = sorted(gate.periods(warehouse).collect()) if gate else []
+    failures = [
+        f"{period.dataset} {period.file_period} failed {', '.join(period.failed_checks)}"
+        for period in periods
+        if period.failed_checks
+    ]
+    mart = report = None
+    try:
+        totals = staged_totals(warehouse)
+    except (MissingDataError, PySparkException) as error:
+        if not gate or not _is_fault_of_the_data(error):
+            raise
+        failures.append(f"no mart can be built: {str(error).splitlines()[0]}")
+    else:
+        rows, guarded = from_period_totals(totals), guard or gate is not None
+        mart = marts.write_checked_mart(warehouse, rows, guarded, withhold=bool(failures))
+        failures += [str(mart.verdict)] if mart.verdict.failed else []
+        report = None if failures else marts.write_report(warehouse, totals)
+    if failures:
+        log.error("the refresh failed: %s", "; ".join(failures))
+    return Refreshed(tally, mart, report, periods, failures)
+
+
+def _is_fault_of_the_data(error: MissingDataError | PySparkException) -> bool:
+    """Whether nothing is staged, or a plan refused a value such as an unreadable time."""
+    return isinstance(error, MissingDataError) or "USER_RAISED_EXCEPTION" in str(error)

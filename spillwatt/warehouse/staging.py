@@ -23,6 +23,7 @@ from spillwatt.sources import transfer
 from spillwatt.sources.datasets import Dataset
 from spillwatt.sources.delimited import check_headers, read_delimited
 from spillwatt.sources.frames import small_frame
+from spillwatt.sources.storage import Storage
 from spillwatt.sources.stored_table import Snapshot, StoredTable
 from spillwatt.warehouse.landing import LoadOptions, Progress, log_progress
 from spillwatt.warehouse.layout import Warehouse
@@ -36,7 +37,10 @@ _OUTCOME = """
 
 @dataclass(frozen=True)
 class RawFile:
-    """A complete file of ``lines`` lines. A period's later file has the greater ``rank``."""
+    """A complete file of ``lines`` lines. A period's later file has the greater ``rank``.
+
+    A ``path`` with a closing slash is a folder of numbered parts.
+    """
 
     dataset: Dataset
     period: str
@@ -45,6 +49,17 @@ class RawFile:
     rank: list[int]
     file_id: int | None = None
 
+    def parts(self, storage: Storage) -> list[str]:
+        """The paths that make up the file, in order; the first has the header."""
+        if not self.path.endswith("/"):
+            return [self.path]
+        names = storage.names(f"{self.path}part-*")
+        return sorted((self.path + name for name in names), key=transfer.part_number)
+
+    def header_line(self, storage: Storage) -> str | None:
+        """The first line; ``None`` for an empty file."""
+        return next(map(storage.first_line, self.parts(storage)), None)
+
     def outcome(self, status: str, **details) -> dict:
         """What became of the file, as it is noted in the warehouse."""
         return {
@@ -111,7 +126,7 @@ def inspect(warehouse: Warehouse, files: Sequence[RawFile]) -> list[Inspected]:
     headers = small_frame(
         warehouse.spark,
         [
-            {"n": n, "header_line": warehouse.storage.first_line(file.path), **vars(file.dataset)}
+            {"n": n, "header_line": file.header_line(warehouse.storage), **vars(file.dataset)}
             for n, file in enumerate(files)
         ],
         "n int, header_line string, delimiter string, required_columns array<string>",
@@ -157,7 +172,11 @@ def _replace_periods(warehouse: Warehouse, dataset: Dataset, files: list[Inspect
 def _draft_periods(table: StoredTable, files: list[Inspected]) -> Snapshot:
     periods = []
     for file, header in files:
-        rows = read_delimited(table.spark, [file.path], header.names, file.dataset.delimiter)
+        first, *later = file.parts(table.storage)
+        layout = header.names, file.dataset.delimiter
+        rows = read_delimited(table.spark, [first], *layout)
+        if later:
+            rows = rows.union(read_delimited(table.spark, later, *layout, header=False))
         periods.append(rows.withColumn("file_period", F.lit(file.period)))
     # Every split of a file lies in one period, so nothing needs to be shuffled.
     return table.draft(stack(periods), arranged=True)

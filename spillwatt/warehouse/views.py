@@ -1,12 +1,18 @@
 """Ad-hoc and saved SQL over the warehouse."""
 
+import re
+from collections.abc import Mapping
 from importlib import resources
 
+from pyspark.sql import DataFrame, SparkSession
+
 from spillwatt.operators.samples import Staging
 from spillwatt.sources.datasets import REGISTERED
+from spillwatt.sources.frames import small_frame, text_columns
 from spillwatt.warehouse.layout import Warehouse
 
 _ANALYSES = resources.files("spillwatt") / "analyses"
+_USES = re.compile(r"\A-- uses: (.+)")
 
 
 def register_tables(warehouse: Warehouse) -> list[str]:
@@ -17,20 +23,37 @@ def register_tables(warehouse: Warehouse) -> list[str]:
     return names
 
 
-def register_staging(staging: Staging) -> list[str]:
-    """Offer every staged dataset to SQL as ``staged_<table>``; return the names."""
-    names = []
+def register_staging(spark: SparkSession, staging: Staging) -> None:
+    """Offer every dataset to SQL as ``staged_<table>``; one that is not staged has no rows."""
     for dataset in REGISTERED:
-        if (rows := staging.staged(dataset)) is not None:
-            names.append(f"staged_{dataset.table}")
-            rows.createOrReplaceTempView(names[-1])
-    return names
+        if (rows := staging.staged(dataset)) is None:
+            nothing = small_frame(spark, [], "file_period string")
+            rows = text_columns(nothing, [*dataset.required_columns, "file_period"])
+        rows.createOrReplaceTempView(f"staged_{dataset.table}")
+
+
+def _preceded(sql: str, steps: Mapping[str, str]) -> str:
+    named = ", ".join(f"{name} AS (\n{text}\n)" for name, text in steps.items())
+    return f"WITH {named}\nSELECT * FROM (\n{sql}\n)"
 
 
 def saved_analyses() -> dict[str, str]:
-    """The Spark SQL texts that come with the library, by name."""
-    return {
+    """The Spark SQL texts that come with the library, by name, each complete in itself.
+
+    A file that builds on others names them in a first line ``-- uses: a, b``.
+    """
+    texts = {
         file.name.removesuffix(".sql"): file.read_text(encoding="utf-8")
         for file in _ANALYSES.iterdir()
         if file.name.endswith(".sql")
     }
+    return texts | {
+        name: _preceded(text, {step: texts[step] for step in used[1].split(", ")})
+        for name, text in texts.items()
+        if (used := _USES.match(text))
+    }
+
+
+def sql_over(spark: SparkSession, tables: Mapping[str, DataFrame], sql: str) -> DataFrame:
+    """Run SQL on just these tables, even if another job registers views of the same names."""
+    return spark.sql(_preceded(sql, {name: f"TABLE {{{name}}}" for name in tables}), **tables)

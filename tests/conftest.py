@@ -56,6 +56,12 @@ def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, tmp_path / "a warehouse")
 
 
+@pytest.fixture
+def run_job(spark, tmp_path_factory):
+    """Runs a job on the given rows; the other input tables are empty."""
+    return lambda job, **tables: job(spark, write_tables(tmp_path_factory.mktemp("few"), **tables))
+
+
 @pytest.fixture(scope="session")
 def supplied_tables() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")

@@ -212,6 +212,15 @@ def _filing(dice: Dice, filing_id: int) -> dict:
     }
 
 
+def _position(dice: Dice, position_id: int) -> dict:
+    return {
+        "position_id": position_id,
+        "cnpj": dice.maybe(dice.company(), 0.5),
+        "isin": dice.choice([None, "", "unknown", " zz1", *(f"ZZ{n}" for n in range(8))]),
+        "principal": dice.money(-1000),
+    }
+
+
 def tables(seed: int) -> dict[str, list[dict]]:
     """The rows of every input table."""
     dice = Dice(seed)
@@ -229,4 +238,5 @@ def tables(seed: int) -> dict[str, list[dict]]:
         "plant_owners": [_stake(dice, n) for n in dice.ids(45)],
         "debenture_offers": [_offer(dice, n) for n in dice.ids(70)],
         "company_filings": [_filing(dice, n) for n in dice.ids(600)],
+        "loan_book": [_position(dice, n) for n in dice.ids(60)],
     }

@@ -3,6 +3,8 @@
 import math
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
+from datetime import datetime
+from decimal import Decimal
 from functools import cache
 from pathlib import Path
 
@@ -12,7 +14,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from spillwatt.operators.samples import curtailment_samples
-from spillwatt.sources.datasets import CURTAILMENT_COLUMNS, Dataset
+from spillwatt.sources.datasets import CURTAILMENT_COLUMNS, WIND, Dataset
 from spillwatt.sources.frames import small_frame
 from spillwatt.sources.tables import SCHEMAS
 
@@ -33,6 +35,36 @@ def sample(id_ons, time, generation="0", reference=None, final=None, reason=None
     }
 
 
+def lost(id_ons, time, mwh: float, made: float = 0, reason: str = "ENE", **others) -> dict:
+    """A restricted half hour that lost ``mwh`` and produced ``made``."""
+    return sample(id_ons, time, f"{2 * made:g}", f"{2 * (made + mwh):g}", None, reason, **others)
+
+
+def reading(series: str, time: str, value: float, **others) -> dict:
+    """One row of a regional series, by default of the north-east."""
+    own = {"series_name": series, "din_instante": time, "val_medida": str(value)}
+    return {"id_subsistema": "NE", **own, **others}
+
+
+def stake(stake_id: int, ceg: str, cnpj: str, percent: int | str) -> dict:
+    """One declaration of ownership."""
+    return {"stake_id": stake_id, "ceg": ceg, "cnpj": cnpj, "ownership_pct": Decimal(percent)}
+
+
+def archive(*versions: tuple[str, str, Iterable[Mapping]]) -> dict[str, list[dict]]:
+    """The two tables of published wind files, from each one's period, publication day and rows."""
+    files, lines = [], []
+    for file_id, (period, day, rows) in enumerate(versions):
+        origin = {"file_url": f"version {file_id}", "published_at": datetime.fromisoformat(day)}
+        files.append(
+            {"file_id": file_id, "dataset": WIND.name, "file_period": period, **origin}
+            | {"header_line": HEADER, "crlf": False}
+        )
+        texts = enumerate(map(csv_line, rows))
+        lines += [{"file_id": file_id, "line_id": n, "line_text": text} for n, text in texts]
+    return {"published_files": files, "published_lines": lines}
+
+
 def csv_line(row: Mapping, columns: Iterable[str] = CURTAILMENT_COLUMNS) -> str:
     """A row as a line of a published file."""
     return ";".join(row.get(column) or "" for column in columns)

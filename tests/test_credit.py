@@ -65,6 +65,11 @@ def test_credit_mart_knows_nothing_after_its_date(spark, one_borrower):
     assert figures(date(2026, 1, 31)) == [(None, 70, None)]
 
 
+def test_headroom_on_a_given_day_ignores_later_filings(spark, one_borrower):
+    assert jobs.covenant_headroom(spark, one_borrower, as_of=date(2026, 1, 31)).isEmpty()
+    assert jobs.covenant_headroom(spark, one_borrower, as_of=date(2026, 2, 1)).count() == 3
+
+
 def test_every_loan_is_traced_as_far_as_possible(spark, one_borrower):
     book = [("ZZ1", None), (None, "0.1"), ("ZZ9", "n/d"), ("ZZ9", "1")]
     loans = small_frame(

@@ -8,7 +8,7 @@ from spillwatt.errors import MissingDataError, QualityError
 from spillwatt.operators import mart, quality
 from spillwatt.plans.mart import jobs
 from spillwatt.sources.frames import small_frame
-from spillwatt.warehouse.incremental import Delivery, merge_delivery, merged_mart
+from spillwatt.warehouse.incremental import Delivery, merge_delivery
 from tests.support import Staged, sample, tuples, write_tables
 
 WIND = [
@@ -39,6 +39,10 @@ def merge(warehouse, staging):
     return merge_delivery(warehouse, Delivery(warehouse.spark, staging))
 
 
+def files_of(warehouse, month):
+    return tuples(warehouse.mart.read().where(f"month = '{month}'").selectExpr("input_file_name()"))
+
+
 def test_mart_by_hand(spark):
     rows = mart.build(staged(spark, [*WIND, DRAWING_POWER]))
     assert tuples(rows, *mart.KEYS, *mart.MEASURES) == [
@@ -120,12 +124,12 @@ def test_merge_equals_a_rebuild_and_leaves_other_months_alone(spark, warehouse):
     late = [old[1] | {"file_period": "2026-03"}, sample("A", None, "3")]
     metered = [sample("A", "2026-01-01", "5", file_period="2026-03")]
     merge(warehouse, staged(spark, old, [], []))
-    november = merged_mart(warehouse).current().only(["2025-11"]).folders
+    november = files_of(warehouse, "2025-11")
 
     rebuilt = tuples(mart.build(staged(spark, old + late, [], metered)))
     for _ in range(2):
         assert tuples(merge(warehouse, staged(spark, late, [], metered))) == rebuilt
-    assert merged_mart(warehouse).current().only(["2025-11"]).folders == november
+    assert files_of(warehouse, "2025-11") == november
 
 
 def test_revised_delivery_withdraws_only_its_own_datasets_samples(spark, warehouse):
@@ -137,3 +141,17 @@ def test_revised_delivery_withdraws_only_its_own_datasets_samples(spark, warehou
     metered = [sample("C", "2026-03-01", "1")]
     merged = merge(warehouse, Staged(spark, generation_hourly=metered))
     assert tuples(merged) == tuples(mart.build(staged(spark, [DRAWING_POWER], SOLAR, metered)))
+
+
+def test_merge_adds_to_a_mart_built_from_the_input_tables(spark, warehouse, tmp_path):
+    jobs.plant_monthly(spark, write_tables(tmp_path, curtailment_wind=WIND), warehouse.root)
+    april = [sample("A", "2026-04-01", "3")]
+    merged = merge(warehouse, staged(spark, april, [], []))
+    assert tuples(merged) == tuples(mart.build(staged(spark, WIND + april, [], [])))
+    assert jobs.plant_monthly(spark, tmp_path, warehouse.root).count() == 2
+
+
+def test_merge_refuses_a_mart_without_totals(spark, warehouse):
+    warehouse.mart.overwrite(mart.build(staged(spark, WIND)))
+    with pytest.raises(MissingDataError):
+        merge(warehouse, staged(spark, [DRAWING_POWER]))

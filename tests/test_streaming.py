@@ -1,6 +1,8 @@
 """Streams give the batch answer whatever the order, the batching and the restarts."""
 
+import os
 import random
+import time
 from dataclasses import replace
 
 import pytest
@@ -43,6 +45,12 @@ def die_after_one_batch(feed: Feed) -> None:
         replace(feed, on_batch=store_and_die).catch_up()
 
 
+def back_date(folder, known) -> None:
+    """Date the files that are new since ``known`` a month back, as a moved backfill would be."""
+    for file in set(folder.rglob("part-*")) - known:
+        os.utime(file, (time.time() - 30 * 86_400,) * 2)
+
+
 @pytest.mark.parametrize(
     "name",
     [
@@ -53,7 +61,7 @@ def die_after_one_batch(feed: Feed) -> None:
         "stream_generation_match",
     ],
 )
-def test_stream_survives_late_rows_and_replays(spark, warehouse, tmp_path, messy_tables, name):
+def test_stream_survives_old_files_and_replays(spark, warehouse, tmp_path, messy_tables, name):
     tables = messy.tables(seed=1)
 
     def deliver(third: int) -> None:
@@ -66,7 +74,9 @@ def test_stream_survives_late_rows_and_replays(spark, warehouse, tmp_path, messy
 
     deliver(0)
     feed().catch_up()
+    known = set(tmp_path.rglob("part-*"))
     deliver(1)
+    back_date(tmp_path, known)
     deliver(2)
     die_after_one_batch(feed())
     assert_same_rows(feed().catch_up().toArrow(), run_sql(sql_for(name), messy_tables))
@@ -89,8 +99,28 @@ def test_older_file_versions_never_replace_newer_ones(spark, warehouse, tmp_path
     arrivals.replay(replace(archive, files=newer), inbox)
     die_after_one_batch(arrivals.file_arrivals(inbox, warehouse))
 
+    known = set(tmp_path.rglob("part-*"))
     arrivals.replay(archive, inbox)
+    back_date(tmp_path, known)
     periods = arrivals.file_arrivals(inbox, warehouse).catch_up().toArrow()
     assert_same_rows(periods, run_sql(sql_for("stream_file_arrivals"), messy_tables))
     rejected = sum(periods["quarantined_versions"].to_pylist())
     assert inventory.quarantined(warehouse).count() == rejected
+
+
+def test_repeated_arrivals_add_no_notice(spark, warehouse, messy_tables, many_partitions):
+    expected = run_sql(sql_for("stream_file_arrivals"), messy_tables)
+    for _ in range(2):
+        periods = jobs.stream_file_arrivals(spark, messy_tables, warehouse.root)
+        assert_same_rows(periods.toArrow(), expected)
+    notices = spark.read.text(f"{warehouse.root}/inbox/notices")
+    assert notices.count() == Tables(spark, messy_tables)["published_files"].count()
+
+
+def test_matched_hours_are_stored_and_corrected(spark, warehouse, tmp_path):
+    add_file(tmp_path, "curtailment_wind", [sample(plant, "2026-03-01", "8") for plant in "AB"])
+    for metered, gap in (("3", -1), ("2", 1)):
+        add_file(tmp_path, "generation_hourly", [sample("A", "2026-03-01", metered)])
+        jobs.stream_generation_match(spark, tmp_path, warehouse.root)
+        stored = warehouse.table("live_generation_match").read()
+        assert tuples(stored, "id_ons", "gap_mwh") == [("A", gap)]
