@@ -44,4 +44,4 @@ def curtailed_energy(
 ) -> DataFrame:
     """Store and return the fact table of restricted samples with the energy each one lost."""
     facts = samples.restriction_facts(read_samples(spark, data_dir), sample_hours, columns)
-    return Warehouse(spark, warehouse).table("fact_curtailment").overwrite(facts)
+    return Warehouse(spark, warehouse).table("fact_curtailment_hh").overwrite(facts)
