@@ -36,12 +36,15 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The manifest of 40 shards of nearly equal bytes in which equal texts lie together."""
+    """The manifest of 40 shards of nearly equal bytes in which equal texts lie together.
+
+    A null text counts as empty.
+    """
     manifest = read_table(spark, data_dir, "documents").selectExpr(
         "doc_id",
         f"bigint(ifnull(octet_length(text), 0)) + {_RECORD_OVERHEAD_BYTES} AS size",
         "crc32(ifnull(text, '')) AS text_crc32",
-        "unhex(sha2(text, 256)) AS digest",
+        "unhex(sha2(ifnull(text, ''), 256)) AS digest",
     )
     sharded = sharding.assign_shards(manifest, F.col("size"), F.col("digest"), SHARDS)
     return sharded.selectExpr(

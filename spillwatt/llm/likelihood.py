@@ -137,7 +137,8 @@ def fit_model(
     weights = shape.initial_weights(token_counts)
     for number in range(rounds):
         train = partial(_train_share, shape, vocabulary, weights, _LEARNING_RATE / (number + 1))
-        share = docs.select("text").where(F.pmod(F.xxhash64("text"), rounds) == number)
+        share = docs.where(F.pmod(F.xxhash64("text"), rounds) == number)
+        share = share.select(F.make_valid_utf8("text").alias("text"))
         weights = _averaged(share.mapInArrow(train, "words bigint, weights array<float>"), weights)
     return MaskedModel(shape, vocabulary, weights, token_counts, counts)
 

@@ -119,7 +119,7 @@ def _near_repeats(texts: DataFrame, firsts: DataFrame, rule: LineRule, store: St
         .select("place", "earlier")
         .distinct()
     )
-    placed = suspects.selectExpr(_PLACE, "text")
+    placed = suspects.selectExpr(_PLACE, "make_valid_utf8(text) AS text")
     pairs = pairs.join(placed, "place").join(placed.toDF("earlier", "earlier_text"), "earlier")
     pairs = pairs.select("place.*", "text", "earlier_text")
     return map_texts(pairs, partial(_verify, rule), f"{KEY_COLUMNS}, line int")

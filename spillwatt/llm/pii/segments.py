@@ -73,9 +73,9 @@ class Tokens:
     """The tokens of a line within reach of an anchor, with their ``starts`` and ``ends``."""
 
     def __init__(self, line: str):
-        spans = np.array([m.span() for m in _TOKEN.finditer(line)], np.int64).reshape(-1, 2)
+        spans = np.fromiter(map(re.Match.span, _TOKEN.finditer(line)), (np.int64, 2))
         anchored = np.zeros(len(spans), bool)
-        anchors = [m.start() for m in re.finditer(f"(?={ANCHOR})", line)]
+        anchors = np.fromiter(map(re.Match.start, re.finditer(f"(?={ANCHOR})", line)), np.int64)
         anchored[np.searchsorted(spans[:, 0], anchors, "right") - 1] = True
         before, reach = offsets_of(anchored), LONGEST + _CONTEXT
         nearby = np.arange(len(spans)) + [[-reach], [reach + 1]]

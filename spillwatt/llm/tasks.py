@@ -1,4 +1,7 @@
-"""Running this package's Arrow functions on the executors."""
+"""Running this package's Arrow functions on the executors.
+
+Bytes of a text that are not UTF-8 reach them as replacement characters.
+"""
 
 import io
 import weakref
@@ -48,7 +51,7 @@ def map_texts(
             for portion in text_portions(batch["text"], portion_bytes):
                 yield from function(batch[portion])
 
-    return rows.mapInArrow(each_portion, columns)
+    return rows.withColumn("text", F.make_valid_utf8("text")).mapInArrow(each_portion, columns)
 
 
 def per_group(function: Callable[..., pa.Table], *settings) -> Callable[[pa.Table], pa.Table]:
@@ -72,4 +75,5 @@ def text_function(
                 yield function(texts[portion])
 
     # The mark keeps Spark from computing the function once for a filter and again for the result.
-    return F.arrow_udf(each_portion, DataType.fromDDL(returns)).asNondeterministic()
+    udf = F.arrow_udf(each_portion, DataType.fromDDL(returns)).asNondeterministic()
+    return lambda text: udf(F.make_valid_utf8(text))

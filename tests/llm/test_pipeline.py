@@ -3,8 +3,10 @@
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
+from spillwatt.llm import jobs
 from tests.llm.support import documents, prose, with_clashing_columns, write_table
 from tests.support import tuples
 
@@ -49,3 +51,15 @@ def test_empty_table(spark, folder):
 def test_most_supplied_documents_are_packed(spark, supplied_tables):
     packed = corpus_pipeline.run(spark, supplied_tables)
     assert 800 < packed.select("doc_id").distinct().count() < 950
+
+
+@pytest.mark.parametrize(
+    "job",
+    [corpus_pipeline.run, jobs.personal_data, jobs.document_likelihoods, jobs.document_licenses],
+)
+def test_bytes_that_are_not_utf8_stop_nothing(spark, folder, job):
+    # Deliberately corrupted text.
+    docs = documents(spark, [(1, f"{prose(1, 9)} 1", "xx"), (2, "All rights reserved.", "xx")])
+    broken = docs.withColumn("text", F.expr("text || string(X'C320FF') || text"))
+    broken.write.parquet(f"{folder}/documents.parquet")
+    assert tuples(job(spark, folder), "doc_id") == [(1,), (2,)]
