@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from spillwatt.llm import decontamination, jobs, language
 from spillwatt.llm.jaccard.join import jaccard_join, one_per_group
 from spillwatt.llm.line_dedup import dedup_lines
-from spillwatt.session import interim_tables, materialize
+from spillwatt.session import interim_tables
 
 # A text with a smaller share of its n-grams in its best language is in none that was learned.
 LEAST_LANGUAGE_SCORE = 0.3
@@ -39,7 +39,7 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the least id of every group of near duplicates."""
-    return one_per_group(docs, jaccard_join(docs))
+    return one_per_group(docs, jaccard_join(docs, count_links=False))
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -69,4 +69,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     with interim_tables(spark) as store:
         for _, stage in cleaning:
             docs = store(stage(spark, docs, sf_dir))
-        return materialize(last(spark, docs, sf_dir))
+        # Packing stores the pieces itself, so its result outlives the tables before it.
+        return last(spark, docs, sf_dir)

@@ -67,6 +67,7 @@ def jaccard_join(
     docs: DataFrame,
     threshold: float = 0.75,
     width: int = 5,
+    count_links: bool = True,
     leaf_sets: int = 1_024,
     task_shingles: int = 1 << 20,
 ) -> DataFrame:
@@ -78,6 +79,9 @@ def jaccard_join(
     so the result is exact but for collisions of 64-bit shingle hashes. A task compares two blocks
     of about ``leaf_sets`` sets or ``task_shingles`` shingles at most.
 
+    Without ``count_links``, ``n_links`` is left out. The groups are the same, and the near copies
+    that are linked with a pivot, however many, need not be compared with each other.
+
     Words are split at ASCII white space and A-Z is lower-cased. A text of fewer words than
     ``width`` is one shingle. One that is null or has no word is linked with nothing. Repeated rows
     are copies like any others, and a null id leads only where the group has no other. Other
@@ -102,8 +106,9 @@ def jaccard_join(
         sets = store(_sociable_sets(texts, classes, width, least, store).withColumn("load", load))
         homes = neighbourhoods(sets, least, store)
         members = voronoi.partition(homes, sets, float(1 - least), leaf_sets, store)
-        links = store(leaves.links(members, sets, least, store))
-        return materialize(_per_row(rows, store(_grouped(classes, links))))
+        links = store(leaves.links(members, sets, least, count_links, store))
+        joined = _per_row(rows, store(_grouped(classes, links)))
+        return materialize(joined if count_links else joined.drop("n_links"))
 
 
 def _grouped(classes: DataFrame, links: DataFrame) -> DataFrame:

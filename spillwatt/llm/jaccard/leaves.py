@@ -58,7 +58,7 @@ def _join_tile(threshold: Fraction, tile: pa.Table) -> pa.Table:
     return found.filter(counts > 0)
 
 
-def _meetings(members: DataFrame, radius: float, store: Store) -> DataFrame:
+def _meetings(members: DataFrame, radius: float, counting: bool, store: Store) -> DataFrame:
     """Every shell with each ``other`` of its region that may hold a partner; there are few."""
     shells = store(
         members.groupBy("region", "shell", "resident").agg(
@@ -67,24 +67,31 @@ def _meetings(members: DataFrame, radius: float, store: Store) -> DataFrame:
             F.ceil(F.sum("load")).alias("blocks"),
         )
     )
+    # Two sets that are both linked with the pivot are connected, linked with each other or not.
+    apart = F.expr("far + other.far" if counting else "greatest(far, other.far)")
     return store(
         shells.join(shells.selectExpr("region", "struct(*) AS other"), "region")
         .where("resident OR other.resident")
         .where(F.expr("greatest(near - other.far, other.near - far)") <= radius + SLACK)
-        .withColumn("proven", F.expr("far + other.far") <= radius - SLACK)
+        .withColumn("proven", apart <= radius - SLACK)
         .select("region", "shell", "blocks", "other", "proven")
     )
 
 
-def links(members: DataFrame, sets: DataFrame, threshold: Fraction, store: Store) -> DataFrame:
-    """Count and connect the linked pairs, with at least one resident, of every region."""
+def links(
+    members: DataFrame, sets: DataFrame, threshold: Fraction, counting: bool, store: Store
+) -> DataFrame:
+    """Connect the linked pairs, with at least one resident, of every region.
+
+    The numbers of ``links`` are right only when ``counting``.
+    """
     radius = float(1 - threshold)
     members = members.join(sets.select("set_id", "copies", "load"), "set_id")
     # Where a task can hold the whole region, thin shells would only make more tiles.
     ring = f"if(total > 1, floor(distance * {_SHELLS}), 0)"
     members = with_group_totals(members, ["region"], F.sum("load").alias("total"))
     members = store(members.withColumn("shell", F.expr(f"2 * {ring} + int(resident)")))
-    met = members.join(_meetings(members, radius, store), ["region", "shell"])
+    met = members.join(_meetings(members, radius, counting, store), ["region", "shell"])
     proven = met.where("proven").selectExpr(
         "set_id",
         "other.first AS partner",

@@ -7,7 +7,7 @@ from unittest.mock import Mock
 import pytest
 
 from spillwatt.llm import jobs, statements
-from spillwatt.llm.jaccard import voronoi
+from spillwatt.llm.jaccard import leaves, voronoi
 from spillwatt.llm.jaccard.join import jaccard_join, one_per_group
 from tests.llm.support import documents, edited, odd_rows, prose, run_sql, with_clashing_columns
 from tests.support import assert_same_rows, tuples
@@ -55,6 +55,21 @@ def test_recursion_and_tiles_against_brute_force(spark, texts, percent, monkeypa
     assert splits.call_count > 1
 
 
+def test_groups_are_the_same_without_counting(spark, texts):
+    joined = jaccard_join(documents(spark, enumerate(texts)), count_links=False, leaf_sets=40)
+    expected = [(doc_id, group) for doc_id, *_, group in brute_force(texts, 75)]
+    assert tuples(joined, "doc_id", "component_id") == expected
+
+
+def test_a_hot_group_of_near_copies_is_linked_without_comparisons(spark, monkeypatch):
+    def fail(*_):
+        raise AssertionError("a tile was compared")
+
+    monkeypatch.setattr(leaves, "_join_tile", fail)
+    joined = jaccard_join(documents(spark, [(n, f"{prose(1, 60)} {n}") for n in range(3000)]))
+    assert set(tuples(joined, "n_links", "component_id")) == {(2999, 0)}
+
+
 def test_threshold_is_inclusive_also_without_broadcasts(spark, monkeypatch, setting):
     monkeypatch.setattr("spillwatt.operators.joins.BROADCAST_BYTES", 0)
     setting("spark.sql.autoBroadcastJoinThreshold", "-1")
