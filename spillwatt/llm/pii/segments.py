@@ -1,7 +1,7 @@
 """Candidate segments of a text, and features that describe each as a whole.
 
 A candidate is any run of at most ``LONGEST`` tokens, within a line, that holds an anchor: a digit,
-an at-sign in some spelling, or two capitalised words. Every kind of entity has one.
+an at-sign in some spelling, or one of two capitalised words. Every kind of entity has one.
 """
 
 import re
@@ -75,8 +75,9 @@ class Tokens:
     def __init__(self, line: str):
         spans = np.fromiter(map(re.Match.span, _TOKEN.finditer(line)), (np.int64, 2))
         anchored = np.zeros(len(spans), bool)
-        anchors = np.fromiter(map(re.Match.start, re.finditer(f"(?={ANCHOR})", line)), np.int64)
-        anchored[np.searchsorted(spans[:, 0], anchors, "right") - 1] = True
+        found = (anchor.span(1) for anchor in re.finditer(f"(?=({ANCHOR}))", line))
+        first_and_last = np.fromiter(found, (np.int64, 2)) - [0, 1]
+        anchored[np.searchsorted(spans[:, 0], first_and_last, "right") - 1] = True
         before, reach = offsets_of(anchored), LONGEST + _CONTEXT
         nearby = np.arange(len(spans)) + [[-reach], [reach + 1]]
         near = np.diff(before.take(nearby, mode="clip"), axis=0)[0] > 0

@@ -95,6 +95,12 @@ def test_model_adds_to_the_patterns(model):
     )
 
 
+def test_model_parts_neighbours_that_the_patterns_run_together(model):
+    text = "ask Dr. Quill on +1 (212) 555-0187 4111111111111111 now"
+    expected = "ask Dr. [name] on [other_phone] [other_card] now"
+    assert scan.masked(text, scan.text_spans(text, model)) == expected
+
+
 def test_odd_rows(spark, model):
     long_runs = [(1, "a" * 300_000 + "@"), (2, "7" * 100_000 + ".1.1.1")]
     docs = with_clashing_columns(documents(spark, odd_rows() + long_runs))
