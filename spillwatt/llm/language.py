@@ -21,6 +21,8 @@ from spillwatt.llm.tasks import map_texts, per_group, text_function
 from spillwatt.session import interim_tables
 
 UNDETERMINED = "und"
+# The filters are broadcast. At the default size this allows 512 languages.
+MOST_FILTER_BYTES = 256 << 20
 _ORDERS = (1, 2, 3, 4, 5)
 _PROBES = 3
 _LETTERS_AT_ONCE = 1 << 17
@@ -133,6 +135,8 @@ def fit_filters(
     with interim_tables(labelled.sparkSession) as store:
         counts = store(grams.groupBy("lang", "gram").agg(F.sum("n").alias("n")))
         totals = store(counts.groupBy("lang").agg(F.sum("n").alias("total")))
+        if totals.count() << cell_bits > 8 * MOST_FILTER_BYTES:
+            raise ValueError("there are too many languages for filters of this size")
         rates = counts.join(totals, "lang").selectExpr("lang", "gram", "n / total AS rate")
         typical = (
             rates.where(F.col("rate") >= least_rate)
