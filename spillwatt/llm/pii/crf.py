@@ -151,7 +151,7 @@ def _gradients(model: SemiMarkovCrf, batch: Sequence[_Example]) -> tuple[np.ndar
     return met, np.column_stack(slopes), adjoining
 
 
-def train(lines: Sequence[tuple[str, Sequence[Span]]], epochs: int = 2) -> SemiMarkovCrf:
+def train(lines: Sequence[tuple[str, Sequence[Span]]], epochs: int = 3) -> SemiMarkovCrf:
     """Maximise the conditional likelihood of short labelled lines with AdaGrad."""
     kinds = tuple(sorted({span.kind for _, spans in lines for span in spans}))
     weights = np.zeros((1 << FEATURE_BITS, len(kinds)), np.float32)

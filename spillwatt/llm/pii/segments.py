@@ -133,6 +133,8 @@ class Tokens:
             (digits >= 13, luhn & (digits >= 13)),
             (cue, classes[first]),
             (words[first - 1],),
+            (words[first - 2], words[first - 1]),
+            (words[first - 2], classes[first]),
             (words[first],),
             (words[last],),
             (words[end], classes[end]),
