@@ -126,7 +126,11 @@ def find_leaks(
             .where(f"width = least(tokens, {width})")
             .selectExpr(
                 "struct(doc_id AS id, text_hash, tokens) AS item",
-                *("hash", "width", "verbatim", "start AS item_start", "slots AS item_slots"),
+                "hash",
+                "width",
+                "verbatim",
+                "start AS item_start",
+                "slots AS item_slots",
             )
         )
         widths = [row.width for row in wanted.select("width").distinct().collect()]
@@ -145,8 +149,12 @@ def find_leaks(
             )
             .selectExpr(
                 *KEY,
-                *("item.id AS item_id", "item.tokens AS item_tokens", "matched_tokens"),
-                *("matched_tokens / item.tokens AS coverage", "first_token", "changed_slots"),
+                "item.id AS item_id",
+                "item.tokens AS item_tokens",
+                "matched_tokens",
+                "matched_tokens / item.tokens AS coverage",
+                "first_token",
+                "changed_slots",
             )
         )
         enough = (leaks.matched_tokens >= least_tokens) | (leaks.coverage >= least_coverage)

@@ -62,8 +62,10 @@ def _meetings(members: DataFrame, radius: float, counting: bool, store: Store) -
     """Every shell with each ``other`` of its region that may hold a partner; there are few."""
     shells = store(
         members.groupBy("region", "shell", "resident").agg(
-            *(F.min("distance").alias("near"), F.max("distance").alias("far")),
-            *(F.min("set_id").alias("first"), F.sum("copies").alias("copies")),
+            F.min("distance").alias("near"),
+            F.max("distance").alias("far"),
+            F.min("set_id").alias("first"),
+            F.sum("copies").alias("copies"),
             F.ceil(F.sum("load")).alias("blocks"),
         )
     )
@@ -103,8 +105,12 @@ def links(
         .withColumn("block", F.expr("explode(sequence(0, other.blocks - 1))"))
         .withColumn("theirs", F.expr("(other.shell << 32) + block"))
         .selectExpr(
-            *("set_id", "copies", "region", "own <= theirs AS lower"),
-            *("least(own, theirs) AS row", "greatest(own, theirs) AS column"),
+            "set_id",
+            "copies",
+            "region",
+            "own <= theirs AS lower",
+            "least(own, theirs) AS row",
+            "greatest(own, theirs) AS column",
         )
     )
     compared = (

@@ -96,8 +96,11 @@ def _cell_members(placements: DataFrame, radius: float, store: Store) -> DataFra
         .where(F.col("distance") <= F.col("reach") + radius + SLACK)
         .where("home IS NULL OR home_rank <= rank")
         .selectExpr(
-            *("region AS parent", "region || '/' || cell AS region"),
-            *("set_id", "cell <=> home AS resident", "distance"),
+            "region AS parent",
+            "region || '/' || cell AS region",
+            "set_id",
+            "cell <=> home AS resident",
+            "distance",
         )
     )
 

@@ -48,8 +48,13 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     sharded = sharding.assign_shards(manifest, F.col("size"), F.col("digest"), SHARDS)
     return sharded.selectExpr(
-        *("doc_id", "size", "text_crc32", "'bytes' AS law"),
-        *("shard", "slot", "int(NULL) AS grown_shard"),
+        "doc_id",
+        "size",
+        "text_crc32",
+        "'bytes' AS law",
+        "shard",
+        "slot",
+        "int(NULL) AS grown_shard",
     )
 
 
@@ -58,8 +63,14 @@ def pack(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     vocabulary = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], _VOCABULARY)
     packed = packing.pack_documents(docs, vocabulary, SEQUENCE_TOKENS)
     return packed.selectExpr(
-        *("doc_id", "piece", "start", "length", "crc32(ids) AS ids_crc32"),
-        *("sequence_id", "offset", "ids"),
+        "doc_id",
+        "piece",
+        "start",
+        "length",
+        "crc32(ids) AS ids_crc32",
+        "sequence_id",
+        "offset",
+        "ids",
     )
 
 

@@ -36,9 +36,12 @@ class NetworkShape:
         inputs, ways = 2 * self.reach * self.embedding, self.branching
         return [
             (self.tokens + 1, self.embedding),
-            *((self.hidden, inputs), (self.hidden, 1)),
-            *((ways, self.hidden), (ways, 1)),
-            *((ways, ways, self.hidden), (ways, ways, 1)),
+            (self.hidden, inputs),
+            (self.hidden, 1),
+            (ways, self.hidden),
+            (ways, 1),
+            (ways, ways, self.hidden),
+            (ways, ways, 1),
         ]
 
     def unpack(self, flat: np.ndarray) -> list[np.ndarray]:
@@ -128,9 +131,12 @@ class MaskedBatch:
         ]
         parts = [
             np.column_stack(by_embedding),
-            *(errors @ self._inputs, errors.sum(axis=1)),
-            *(class_errors @ self._hidden.T, class_errors.sum(axis=1)),
-            *(by_place, by_place_bias),
+            errors @ self._inputs,
+            errors.sum(axis=1),
+            class_errors @ self._hidden.T,
+            class_errors.sum(axis=1),
+            by_place,
+            by_place_bias,
         ]
         return np.concatenate(parts, axis=None, dtype=hidden.dtype) / len(self._order)
 

@@ -47,9 +47,18 @@ def odd_rows() -> list[tuple]:
     """Null, empty, blank and very long texts, a repeated row, a repeated id and null ids."""
     repeated = (904, prose(904, 30))
     return [
-        *[(900, None), (901, ""), (902, " \n\t "), (903, prose(903, 60_000)), repeated, repeated],
-        *[(905, prose(905, 30)), (905, prose(906, 30)), (None, prose(907, 30)), (None, None)],
-        *[(908, "ü" * 50_000), (909, "😀 Straße İstanbul ǅ é \x00 \x01 中文")],
+        (900, None),
+        (901, ""),
+        (902, " \n\t "),
+        (903, prose(903, 60_000)),
+        repeated,
+        repeated,
+        (905, prose(905, 30)),
+        (905, prose(906, 30)),
+        (None, prose(907, 30)),
+        (None, None),
+        (908, "ü" * 50_000),
+        (909, "😀 Straße İstanbul ǅ é \x00 \x01 中文"),
     ]
 
 

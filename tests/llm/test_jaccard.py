@@ -75,8 +75,13 @@ def test_threshold_is_inclusive_also_without_broadcasts(spark, monkeypatch, sett
     setting("spark.sql.autoBroadcastJoinThreshold", "-1")
     texts = [prose(1, 104), prose(1, 79), prose(2, 104), prose(2, 78), "É b", "é B", "é\tb"]
     assert tuples(jaccard_join(documents(spark, enumerate(texts))), *RESULT) == [
-        *[(0, 100, 1, 0), (1, 75, 1, 0), (2, 100, 0, 2), (3, 74, 0, 3)],
-        *[(4, 1, 0, 4), (5, 1, 1, 5), (6, 1, 1, 5)],
+        (0, 100, 1, 0),
+        (1, 75, 1, 0),
+        (2, 100, 0, 2),
+        (3, 74, 0, 3),
+        (4, 1, 0, 4),
+        (5, 1, 1, 5),
+        (6, 1, 1, 5),
     ]
 
 
@@ -85,9 +90,20 @@ def test_odd_rows(spark):
     docs = with_clashing_columns(documents(spark, odd_rows() + copies))
     joined = jaccard_join(docs)
     assert tuples(joined, "doc_id", "n_links", "component_id") == [
-        *[(None, 0, None), (None, 1, 951), (900, 0, 900), (901, 0, 901), (902, 0, 902)],
-        *[(903, 1, 903), (904, 1, 904), (904, 1, 904), (905, 0, 905), (905, 0, 905)],
-        *[(908, 0, 908), (909, 0, 909), (950, 1, 903), (951, 1, 951)],
+        (None, 0, None),
+        (None, 1, 951),
+        (900, 0, 900),
+        (901, 0, 901),
+        (902, 0, 902),
+        (903, 1, 903),
+        (904, 1, 904),
+        (904, 1, 904),
+        (905, 0, 905),
+        (905, 0, 905),
+        (908, 0, 908),
+        (909, 0, 909),
+        (950, 1, 903),
+        (951, 1, 951),
     ]
     kept = one_per_group(docs, joined)
     ids = [None, 900, 901, 902, 903, 904, 905, 905, 908, 909, 951]

@@ -49,7 +49,10 @@ def test_changed_partial_and_repeated_texts(spark):
     changed, partial, too_little, twice, other_version = findings(
         spark,
         [
-            *(comment, MIT[:700], MIT[:200], f"{MIT} {prose(1, 70_000)} {MIT}"),
+            comment,
+            MIT[:700],
+            MIT[:200],
+            f"{MIT} {prose(1, 70_000)} {MIT}",
             "Licensed under the Apache License, Version 1.1.",
         ],
     )
