@@ -43,7 +43,9 @@ def company_cards(
     lists = [
         _listed(
             company_months.where(in_trailing_year(as_of)),
-            *("monthly", "month", gwh("curtailed_mwh").alias("curtailed_gwh")),
+            "monthly",
+            "month",
+            gwh("curtailed_mwh").alias("curtailed_gwh"),
             percent("curtailment_rate").alias("rate_pct"),
         ),
         _listed(holdings, "plants", "ceg", "plant_name", share, owned),

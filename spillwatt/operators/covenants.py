@@ -61,8 +61,13 @@ def alerts(filings: DataFrame, covenants: Covenants = Covenants()) -> DataFrame:
     return (
         finance.with_ratios(judged.withColumn("status", F.expr(status)))
         .selectExpr(
-            *("cnpj", "alert_at", f"{previous} AS previous_status", "status"),
-            *("quarter_end", "leverage", "coverage"),
+            "cnpj",
+            "alert_at",
+            f"{previous} AS previous_status",
+            "status",
+            "quarter_end",
+            "leverage",
+            "coverage",
         )
         .where("status <> previous_status")
     )

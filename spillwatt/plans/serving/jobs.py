@@ -14,8 +14,12 @@ from spillwatt.warehouse.layout import Warehouse
 
 # In the order in which the cards take them.
 _CARD_TABLES = (
-    *("mart_company_credit", "mart_company_monthly", "mart_plant_revenue"),
-    *("bridge_plant_owner", "dim_plant", "mart_debt_schedule"),
+    "mart_company_credit",
+    "mart_company_monthly",
+    "mart_plant_revenue",
+    "bridge_plant_owner",
+    "dim_plant",
+    "mart_debt_schedule",
 )
 
 

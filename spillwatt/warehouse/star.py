@@ -67,7 +67,10 @@ class StarSchema:
             strictly_timed(curtailment_samples(tables)),
             tables["subsystem_series"],
             F.to_date("sample_time"),
-            *("cod_razaorestricao", "id_subsistema", "nom_subsistema", "nom_estado"),
+            "cod_razaorestricao",
+            "id_subsistema",
+            "nom_subsistema",
+            "nom_estado",
         )
         matches = plants.match_register(self._days, self._plants).drop("uf", "plain", "method")
         months = market.valued_plant_months(self._days, *mart.chosen_descriptions())

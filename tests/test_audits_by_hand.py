@@ -40,8 +40,10 @@ def test_period_may_lie_exactly_on_its_limits(run_job):
     rows = period("2026-01", 90, 1) + period("2026-02", 100, 1) + period("2026-03", 89, 0)
     checks = run_job(jobs.staging_checks, curtailment_wind=rows + period("2026-04", 121, 2))
     assert tuples(checks, "file_period", "floor_ok", "nulls_ok") == [
-        *[("2026-01", True, False), ("2026-02", True, True)],
-        *[("2026-03", False, True), ("2026-04", True, False)],
+        ("2026-01", True, False),
+        ("2026-02", True, True),
+        ("2026-03", False, True),
+        ("2026-04", True, False),
     ]
 
 
@@ -52,8 +54,10 @@ def test_meters_agree_up_to_exactly_five_percent(run_job):
         jobs.generation_crosscheck, curtailment_wind=observed, generation_hourly=metered
     )
     assert tuples(months, "id_ons", "gap_mwh", "status") == [
-        *[("A", 0.03, "agree"), ("B", 0.031, "differ")],
-        *[("C", None, "curtailment_only"), ("D", None, "generation_only")],
+        ("A", 0.03, "agree"),
+        ("B", 0.031, "differ"),
+        ("C", None, "curtailment_only"),
+        ("D", None, "generation_only"),
     ]
 
 

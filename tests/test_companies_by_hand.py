@@ -28,7 +28,9 @@ def test_a_name_that_returns_is_a_new_version_and_a_missing_month_is_none(run_jo
     rows = [sample("A", f"{month}-01", nom_usina=name) for month, name in names.items()]
     history = run_job(registers.plant_attribute_history, curtailment_wind=rows)
     assert tuples(history, "version_no", "plant_name", "valid_from", "valid_to") == [
-        *[(1, "x", "2025-01", "2025-04"), (2, "y", "2025-04", "2025-09"), (3, "x", "2025-09", None)]
+        (1, "x", "2025-01", "2025-04"),
+        (2, "y", "2025-04", "2025-09"),
+        (3, "x", "2025-09", None),
     ]
 
 
@@ -37,7 +39,9 @@ def test_last_stake_counts_and_totals_may_miss_by_a_hundredth(run_job):
     stakes += [stake(4, "D", "2", "100.0101"), stake(5, "D", "3", 5), stake(6, "D", "3", 0)]
     bridge = run_job(registers.plant_owner_bridge, plant_owners=[*stakes, stake(7, "-", "3", 9)])
     assert tuples(bridge, "ceg", "cnpj", "owners", "complete") == [
-        *[("C", "01", 2, True), ("C", "2", 2, True), ("D", "2", 1, False)]
+        ("C", "01", 2, True),
+        ("C", "2", 2, True),
+        ("D", "2", 1, False),
     ]
 
 
@@ -62,7 +66,8 @@ def test_bond_due_on_the_reporting_date_is_no_longer_outstanding(run_job):
         offer(2, "ZZ1", 10, date(2026, 4, 1), issue_date=date(2026, 3, 31), lei12431_flag=True),
         offer(3, "ZZ2", 99, date(2026, 3, 31)),
         offer(4, "ZZ3", 99, issue_date=date(2026, 4, 1)),
-        *[offer(5, "", 1, guarantees=["shares"]), offer(6, "", 2)],
+        offer(5, "", 1, guarantees=["shares"]),
+        offer(6, "", 2),
     ]
     assert tuples(run_job(credit.debt_schedule, debenture_offers=offers)) == [
         ("1", None, 2, 3, 0, 1, 13),
@@ -115,7 +120,10 @@ def test_restatements_start_and_end_breaches(run_job):
     filings += [statement(23, 7, 12, 10, debt=1), statement(24, 8, 6, None)]
     alerts = run_job(credit.covenant_alerts, company_filings=filings)
     assert tuples(alerts.selectExpr("day(alert_at)", "status", "round(leverage, 3)")) == [
-        *[(4, "ok", 3.5), (5, "breach", 3.501), (6, "ok", 2), (8, "unknown", None)]
+        (4, "ok", 3.5),
+        (5, "breach", 3.501),
+        (6, "ok", 2),
+        (8, "unknown", None),
     ]
 
 

@@ -55,7 +55,9 @@ def test_fleet_weighs_by_stake_and_rates_only_plants_with_capacity(run_job):
 def test_mix_counts_named_plants_and_all_energy(run_job):
     rows = run_job(jobs.generation_mix, generation_hourly=GENERATION)
     assert tuples(rows, "subsystem", "technology", "generation_mwh", "plants", "share") == [
-        *[("NE", "?", 8, 1, 0.4), ("NE", "hydro", 12, 1, 0.6), ("S", "?", 3, 1, 1)]
+        ("NE", "?", 8, 1, 0.4),
+        ("NE", "hydro", 12, 1, 0.6),
+        ("S", "?", 3, 1, 1),
     ]
 
 

@@ -18,8 +18,17 @@ def log(spark, *texts):
 @pytest.mark.parametrize(
     "text",
     [
-        *('{"source": "a"', "null", "3", "[{}]", "{'source': 'a'}", "{} more", "{}{}", "{},{}"),
-        *('{"source":"a","x":NaN}', '{"source":"a"},null] junk', '{},{"bytes":1}] junk'),
+        '{"source": "a"',
+        "null",
+        "3",
+        "[{}]",
+        "{'source': 'a'}",
+        "{} more",
+        "{}{}",
+        "{},{}",
+        '{"source":"a","x":NaN}',
+        '{"source":"a"},null] junk',
+        '{},{"bytes":1}] junk',
     ],
 )
 def test_line_that_is_not_one_object_fails_even_a_count(spark, text):
