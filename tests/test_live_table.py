@@ -4,9 +4,12 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 
+from spillwatt.operators.samples import curtailment_samples
 from spillwatt.sources.frames import small_frame
+from spillwatt.sources.tables import StreamedTables
 from spillwatt.streaming.live_table import VERSIONS_KEPT, LiveTable
-from tests.support import tuples
+from spillwatt.streaming.readings import distinct_readings
+from tests.support import add_file, sample, tuples
 
 
 def batch(spark, keys, value, day="d"):
@@ -41,3 +44,13 @@ def test_a_correction_rewrites_only_its_folder_and_earlier_runs_are_left_alone(s
     assert set(large) < set(table.current().folders)
     assert tuples(table.read().where("value > 0")) == [("d", 99, value), ("e", 0, value)]
     assert first.count() == 51
+
+
+def test_a_stream_of_twenty_batches_stores_little_more_than_is_live(spark, warehouse, tmp_path):
+    for hour in range(20):
+        rows = [sample(f"P{n}", f"2026-03-01 {hour:02d}:00:00", "1") for n in range(10)]
+        add_file(tmp_path, "curtailment_wind", rows)
+    samples = curtailment_samples(StreamedTables(spark, tmp_path, files_per_batch=1))
+    assert distinct_readings(samples, warehouse).catch_up().count() == 200
+    stored = files(warehouse.table("live_distinct_samples"))
+    assert sum(pq.read_metadata(file).num_rows for file in stored) <= 2 * 200
