@@ -52,7 +52,8 @@ def _fallback_folder(spark: SparkSession) -> str:
     if context.getCheckpointDir() is None:
         if not context.master.startswith("local"):
             raise SpillwattError(f"set {SHARED_FOLDER_SETTING} to a folder on shared storage")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="spillwatt-"))
+        name = f"spillwatt-{uuid.uuid4().hex}"
+        context.setCheckpointDir(Storage(spark).make_temporary(tempfile.gettempdir(), name))
     return context.getCheckpointDir()
 
 
