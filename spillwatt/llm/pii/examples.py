@@ -56,6 +56,28 @@ _DECOYS = """
     the ^^^ {Word} {Word} {Word}, version #. | the {Word} {Word}, {Word} #.#. | {Word} {Street} |
     {Month} {Word} | Chapter {n} | #.#.# | ({year})"""
 
+# Fillers that are a choice among phrases. The others are made by the writer.
+_FILLERS = {
+    "#": string.digits,
+    "^": string.ascii_uppercase,
+    "Given": [name.title() for name in sorted(lexicon.GIVEN_NAMES)],
+    "Street": [word.title() for word in sorted(lexicon.STREET_WORDS)],
+    "Month": [month.title() for month in sorted(lexicon.MONTHS)],
+    "Title": ["Mr", "Mrs", "Ms", "Dr", "Prof", "Sr", "Sra"],
+    "tld": ["com", "org", "net", "edu", "de", "fr", "es", "io"],
+    "host": ["{word}.{tld}"],
+    "key": ["token", "api_key", "secret", "password", "TOKEN", "access_key"],
+    "n": ["#", "##", "1##", "2###"],
+    "year": ["19##", "20##"],
+    "date": [
+        "{year}-0#-1#",
+        "1#/0#/{year}",
+        "2#.0#.{year}",
+        "# {Month} {year}",
+        "{Month} 1#, {year}",
+    ],
+}
+
 # Words around the phrases, in case the corpus has none.
 _PLAIN_WORDS = "and at by for from in is it of on please see that the this to was we with".split()
 _ENDINGS = ["", "", "", "", "", "", "", "", "", "", ",", ",", ".", ".", "!!", "***", ";", " |"]
@@ -71,25 +93,10 @@ class _Writer:
 
     def _filler(self, name: str) -> str:
         dice = self._dice
-        lists = dict(Given=lexicon.GIVEN_NAMES, Street=lexicon.STREET_WORDS, Month=lexicon.MONTHS)
-        choices = {
-            "#": string.digits,
-            "^": string.ascii_uppercase,
-            "word": self._words,
-            "Title": ["Mr", "Mrs", "Ms", "Dr", "Prof", "Sr", "Sra"],
-            "tld": ["com", "org", "net", "edu", "de", "fr", "es", "io"],
-            "host": ["{word}.{tld}"],
-            "key": ["token", "api_key", "secret", "password", "TOKEN", "access_key"],
-            "n": ["#", "##", "1##", "2###"],
-            "year": ["19##", "20##"],
-            "date": ["{year}-0#-1#", "1#/0#/{year}", "2#.0#.{year}", "# {Month} {year}"]
-            + ["{Month} 1#, {year}"],
-        }
-        if name in lists:
-            return dice.choice(sorted(lists[name])).title()
-        if name in choices:
-            return self.fill(dice.choice(choices[name]))
+        if name in _FILLERS:
+            return self.fill(dice.choice(_FILLERS[name]))
         return {
+            "word": lambda: dice.choice(self._words),
             "Word": lambda: dice.choice(self._words).title().ljust(2, "a"),
             "stutter": lambda: " ".join([self._filler("Word")] * dice.randint(2, 8)),
             "byte": lambda: str(dice.randrange(256)),

@@ -69,38 +69,50 @@ def anchored_lines(text: str) -> Iterator[tuple[int, int]]:
         yield text.rfind("\n", 0, rest.start()) + 1, rest.end()
 
 
+def _tokens_near_anchors(line: str) -> tuple[np.ndarray, np.ndarray]:
+    """The spans of the tokens that a candidate or its context can reach, and which are anchors."""
+    spans = np.fromiter(map(re.Match.span, _TOKEN.finditer(line)), (np.int64, 2))
+    found = (anchor.span(1) for anchor in re.finditer(f"(?=({ANCHOR}))", line))
+    first_and_last = np.fromiter(found, (np.int64, 2)) - [0, 1]
+    anchored = np.zeros(len(spans), bool)
+    anchored[np.searchsorted(spans[:, 0], first_and_last, "right") - 1] = True
+    so_far, places, reach = offsets_of(anchored), np.arange(len(spans)), LONGEST + _CONTEXT
+    near = so_far.take(places + reach + 1, mode="clip") > so_far.take(places - reach, mode="clip")
+    return spans[near], anchored[near]
+
+
+def _last_words(words: np.ndarray, classes: np.ndarray) -> np.ndarray:
+    """At every token, the last plain word so far if it is close: the cue for what follows."""
+    places = np.arange(len(words))
+    is_word = np.isin(classes, [_CLASSES.index(name) for name in ("lower", "upper", "capital")])
+    latest = np.maximum.accumulate(np.where(is_word, places, -_CONTEXT))
+    return np.where(places - latest < _CONTEXT, words[latest], 0)
+
+
 class Tokens:
     """The tokens of a line within reach of an anchor, with their ``starts`` and ``ends``."""
 
     def __init__(self, line: str):
-        spans = np.fromiter(map(re.Match.span, _TOKEN.finditer(line)), (np.int64, 2))
-        anchored = np.zeros(len(spans), bool)
-        found = (anchor.span(1) for anchor in re.finditer(f"(?=({ANCHOR}))", line))
-        first_and_last = np.fromiter(found, (np.int64, 2)) - [0, 1]
-        anchored[np.searchsorted(spans[:, 0], first_and_last, "right") - 1] = True
-        before, reach = offsets_of(anchored), LONGEST + _CONTEXT
-        nearby = np.arange(len(spans)) + [[-reach], [reach + 1]]
-        near = np.diff(before.take(nearby, mode="clip"), axis=0)[0] > 0
-        self.starts, self.ends = spans[near].T
-        self._anchors = offsets_of(anchored[near])
-
-        described = [_describe(line[start:end]) for start, end in spans[near].tolist()]
-        # Tokens of zeros stand for whatever lies before and after the line.
+        spans, anchored = _tokens_near_anchors(line)
+        self.starts, self.ends = spans.T
+        described = [_describe(line[start:end]) for start, end in spans.tolist()]
+        # Tokens of zeros stand for what lies after the line and, by negative indices, before it.
         table = np.array(described + [(0,) * 6] * _CONTEXT, np.int64)
         self._words, shapes, classes, digits, plain, shifted = table.T
         spaced = np.ones(len(table), np.int64)
         spaced[1 : len(described)] = self.starts[1:] > self.ends[:-1]
         self._shapes = mix((shapes + spaced).view(np.uint64))
         self._classes = 2 * classes + spaced
+        self._cues = _last_words(self._words, classes)
+
+        # Running totals, from which any span's figures are one subtraction. Which digits a checksum
+        # doubles depends on where the span ends, so there is one for either parity.
+        self._anchors, self._spaces, self._digits = map(offsets_of, (anchored, spaced, digits))
         self._fine = StretchHasher(self._shapes)
         self._coarse = StretchHasher(mix(self._classes.view(np.uint64) + MULTIPLIER))
-        self._spaces, self._digits = offsets_of(spaced), offsets_of(digits)
         self._checksums = np.stack(
             [offsets_of(np.where(self._digits[1:] % 2 == end, plain, shifted)) for end in (0, 1)]
         )
-        is_word = np.isin(classes, [_CLASSES.index(name) for name in ("lower", "upper", "capital")])
-        latest = np.maximum.accumulate(np.where(is_word, np.arange(len(table)), -_CONTEXT))
-        self._cues = np.where(np.arange(len(table)) - latest < _CONTEXT, self._words[latest], 0)
 
     def segments(self) -> Iterator[Segments]:
         """All candidates, in batches of bounded size."""
