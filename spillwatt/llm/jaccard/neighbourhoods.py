@@ -68,6 +68,12 @@ def _count_private(buckets: int, sent: pa.Table) -> pa.Table:
     return pa.Table.from_batches([packed])
 
 
+def _add_counts(counts: pa.Table) -> pa.Table:
+    flat = pa.table({name: Ragged.of(counts[name]).values for name in ("set_id", "private")})
+    totals = flat.group_by("set_id", use_threads=False).aggregate([("private", "sum")])
+    return totals.rename_columns({"private_sum": "private"})
+
+
 def private_counts(texts: DataFrame, width: int, shingles: int) -> DataFrame:
     """For each ``set_id`` of distinct ``texts``, how many ``private`` shingles no other set has.
 
@@ -83,11 +89,8 @@ def private_counts(texts: DataFrame, width: int, shingles: int) -> DataFrame:
             per_group(_count_private, buckets),
             "bucket bigint, set_id array<bigint>, private array<int>",
         )
-        .repartition("bucket")
-        .selectExpr("bucket", "inline(arrays_zip(set_id, private))")
-        .groupBy("bucket", "set_id")
-        .agg(F.sum("private").alias("private"))
-        .drop("bucket")
+        .groupBy("bucket")
+        .applyInArrow(_add_counts, "set_id bigint, private bigint")
     )
 
 
