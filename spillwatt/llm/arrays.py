@@ -37,6 +37,10 @@ class Ragged(NamedTuple):
         """One sequence, as a view."""
         return self.values[self.offsets[number] : self.offsets[number + 1]]
 
+    def rows(self) -> Iterator[np.ndarray]:
+        """All sequences, as views."""
+        return map(self.row, range(len(self.offsets) - 1))
+
     def where(self, kept: np.ndarray) -> "Ragged":
         """The same sequences with only the values marked as ``kept``."""
         return Ragged(self.values[kept], offsets_of(kept)[self.offsets])

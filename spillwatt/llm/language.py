@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from spillwatt.llm.arrays import Ragged, mix, portions, to_numpy, windows
 from spillwatt.llm.letters import code_points, letter_words
-from spillwatt.llm.tasks import map_texts, per_group, text_function
+from spillwatt.llm.tasks import COUNTING_BYTES, map_texts, per_group, text_function
 from spillwatt.session import interim_tables
 
 UNDETERMINED = "und"
@@ -129,7 +129,7 @@ def fit_filters(
     in with quotations and boilerplate. Rows with a null, or labelled ``und``, teach nothing.
     """
     rows = labelled.select(F.col("lang").cast("string"), "text").where(f"lang <> '{UNDETERMINED}'")
-    words = map_texts(rows, _count_words, "lang string, text string, n bigint", 16 << 20)
+    words = map_texts(rows, _count_words, "lang string, text string, n bigint", COUNTING_BYTES)
     words = words.groupBy("lang", "text").agg(F.sum("n").alias("n"))
     grams = map_texts(words, _count_grams, "lang string, gram bigint, n bigint")
     with interim_tables(labelled.sparkSession) as store:

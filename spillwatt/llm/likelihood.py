@@ -19,9 +19,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spillwatt.llm.arrays import Ragged, find, to_numpy
-from spillwatt.llm.tasks import map_texts
+from spillwatt.llm.tasks import COUNTING_BYTES, in_portions, map_texts
 from spillwatt.llm.window_network import Adam, MaskedBatch, NetworkShape
-from spillwatt.llm.words import hash_strings, split_words, text_portions
+from spillwatt.llm.words import hash_strings, split_words
 from spillwatt.session import materialize
 
 # A word that the corpus lacks counts as this many occurrences.
@@ -82,8 +82,8 @@ def _train_share(
     """Run once through a partition, and report the weights reached with the ``words`` seen."""
     optimiser, seen, dice = Adam(start.copy(), rate), 0, np.random.default_rng(0)
     layers = shape.unpack(optimiser.weights)
-    for texts in (each["text"][some] for each in batches for some in text_portions(each["text"])):
-        numbers, _, tokens = vocabulary.encode(texts)
+    for portion in in_portions(batches):
+        numbers, _, tokens = vocabulary.encode(portion["text"])
         row, places = shape.laid_out(Ragged(tokens[numbers.values], numbers.offsets))
         dice.shuffle(places)
         while len(places):
@@ -123,7 +123,7 @@ def fit_model(
         docs.select("text"),
         partial(_count_words, endings),
         "word bigint, ending int, n bigint",
-        portion_bytes=16 << 20,
+        COUNTING_BYTES,
     )
     counts = materialize(words.groupBy("word", "ending").agg(F.sum("n").alias("n")))
     frequent = sorted(counts.orderBy(F.desc("n"), "word").limit(shape.tokens - endings).collect())

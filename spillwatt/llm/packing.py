@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from spillwatt.llm.arrays import ranges, to_numpy
 from spillwatt.llm.tasks import map_texts, per_group, ship_package
-from spillwatt.llm.tokens import encoder
+from spillwatt.llm.tokens import Encoder
 from spillwatt.operators.joins import broadcast_if_small
 from spillwatt.session import materialize
 
@@ -71,9 +71,9 @@ def _fewest_bins(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.nda
 
 
 def _cut(
-    definition: Broadcast, capacity: int, end_id: int, batch: pa.RecordBatch
+    encoder: Broadcast, capacity: int, end_id: int, batch: pa.RecordBatch
 ) -> Iterator[pa.RecordBatch]:
-    texts = encoder(definition.value)(batch["text"])
+    texts = encoder.value(batch["text"])
     ids = np.insert(texts.values, texts.offsets[1:], end_id).astype(_ID, copy=False)
     pieces = ranges(np.zeros(len(batch), np.int64), texts.lengths // capacity + 1)
     rows, starts = pieces.owners, pieces.values * capacity
@@ -96,10 +96,10 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: in
     Returns ``doc_id``, ``piece`` (from 0), ``start`` in the document, ``length`` and the ``ids`` as
     little-endian unsigned 32-bit integers. A null or empty text is the end id alone.
     """
-    vocabulary = Path(tokenizer_file).read_text(encoding="utf-8")
+    encoder = Encoder(Path(tokenizer_file).read_text(encoding="utf-8"))
     return map_texts(
         docs.select(F.col("doc_id").cast("bigint"), "text"),
-        partial(_cut, docs.sparkSession.sparkContext.broadcast(vocabulary), capacity, end_id),
+        partial(_cut, docs.sparkSession.sparkContext.broadcast(encoder), capacity, end_id),
         "doc_id bigint, piece int, start bigint, length bigint, ids binary",
     )
 

@@ -10,15 +10,21 @@ from collections.abc import Callable, Iterable, Iterator
 from pathlib import Path
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 import spillwatt
-from spillwatt.llm.words import PORTION_BYTES, text_portions
+from spillwatt.llm.arrays import portions, to_numpy
 from spillwatt.session import scratch_folder
 from spillwatt.sources.storage import Storage
 
+PORTION_BYTES = 2 << 20
+# Counting words takes little memory, and sends fewer rows the more text it sees at once.
+COUNTING_BYTES = 8 << 20
+
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _supplied = weakref.WeakSet()
 
 
@@ -37,6 +43,40 @@ def ship_package(spark: SparkSession) -> None:
     _supplied.add(spark.sparkContext)
 
 
+def prepare_for_texts(spark: SparkSession) -> None:
+    """Ship the package, and have Spark send texts in small batches unless the session says how.
+
+    At Spark's default of 64 MB, every task keeps several copies of a batch outside the heap.
+    """
+    ship_package(spark)
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, "512k")
+
+
+def _release_memory() -> None:
+    """Give freed memory back to the system; a reused worker would otherwise hold it for life."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
+def in_portions(
+    batches: Iterable[pa.RecordBatch], size: int = PORTION_BYTES
+) -> Iterator[pa.RecordBatch]:
+    """A task's rows, regrouped to about ``size`` bytes of whole texts, which bounds its memory."""
+    _release_memory()
+    waiting = []
+    for batch in batches:
+        lengths = to_numpy(pc.binary_length(batch["text"]).fill_null(0))
+        for some in portions(lengths, size // 4):
+            waiting.append(batch[some])
+            if sum(part.nbytes for part in waiting) >= size:
+                portion, waiting = pa.concat_batches(waiting), []
+                yield portion
+    if waiting:
+        yield pa.concat_batches(waiting)
+    _release_memory()
+
+
 def map_texts(
     rows: DataFrame,
     function: Callable[[pa.RecordBatch], Iterable[pa.RecordBatch]],
@@ -44,12 +84,11 @@ def map_texts(
     portion_bytes: int = PORTION_BYTES,
 ) -> DataFrame:
     """Turn rows with a ``text`` into rows of ``columns``, some megabytes of whole texts at once."""
-    ship_package(rows.sparkSession)
+    prepare_for_texts(rows.sparkSession)
 
     def each_portion(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for portion in text_portions(batch["text"], portion_bytes):
-                yield from function(batch[portion])
+        for portion in in_portions(batches, portion_bytes):
+            yield from function(portion)
 
     return rows.withColumn("text", F.make_valid_utf8("text")).mapInArrow(each_portion, columns)
 
@@ -58,7 +97,10 @@ def per_group(function: Callable[..., pa.Table], *settings) -> Callable[[pa.Tabl
     """``function`` with its first arguments filled in; ``applyInArrow`` rejects a ``partial``."""
 
     def apply(group: pa.Table) -> pa.Table:
-        return function(*settings, group)
+        result = function(*settings, group)
+        if group.nbytes >= PORTION_BYTES:
+            _release_memory()
+        return result
 
     return apply
 
@@ -67,12 +109,11 @@ def text_function(
     spark: SparkSession, function: Callable[[pa.Array], pa.Array], returns: str
 ) -> Callable[[Column | str], Column]:
     """A column function from one that gives a value of type ``returns`` for each of many texts."""
-    ship_package(spark)
+    prepare_for_texts(spark)
 
     def each_portion(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
-            for portion in text_portions(texts):
-                yield function(texts[portion])
+        for portion in in_portions(pa.record_batch({"text": texts}) for texts in batches):
+            yield function(portion["text"])
 
     # The mark keeps Spark from computing the function once for a filter and again for the result.
     udf = F.arrow_udf(each_portion, DataType.fromDDL(returns)).asNondeterministic()

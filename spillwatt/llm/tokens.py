@@ -3,7 +3,7 @@
 import json
 import os
 from collections.abc import Callable
-from functools import lru_cache, partial
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
@@ -67,18 +67,27 @@ def _encode_words(tokenizer: Tokenizer, words: pa.Array) -> pa.ListArray:
     return pa.concat_arrays(parts)
 
 
-@lru_cache(maxsize=1)
-def encoder(definition: str) -> Callable[[pa.Array], Ragged]:
-    """A function from texts to their ids, without special tokens, padding or truncation.
+class Encoder:
+    """Gives the ids of texts, without special tokens, padding or truncation.
 
-    Where the vocabulary's ``definition`` shows that white space only separates words, each
-    distinct word is encoded once per Python worker, which is several times faster.
+    Where the vocabulary's ``definition`` shows that white space only separates words, the ids of
+    words are remembered, which is several times faster. Broadcast, an encoder keeps that memory
+    from task to task, and gives it up when its worker turns to another job.
     """
-    # Spark already runs a task on every core.
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_padding()
-    tokenizer.no_truncation()
-    if _is_word_by_word(json.loads(definition)):
-        return WordMemo(partial(_encode_words, tokenizer))
-    return lambda texts: Ragged.of(_encode(tokenizer, texts.fill_null("").to_pylist()))
+
+    def __init__(self, definition: str):
+        self._definition = definition
+
+    def __call__(self, texts: pa.Array) -> Ragged:
+        return self._function(texts)
+
+    @cached_property
+    def _function(self) -> Callable[[pa.Array], Ragged]:
+        # Spark already runs a task on every core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        tokenizer = Tokenizer.from_str(self._definition)
+        tokenizer.no_padding()
+        tokenizer.no_truncation()
+        if _is_word_by_word(json.loads(self._definition)):
+            return WordMemo(partial(_encode_words, tokenizer))
+        return lambda texts: Ragged.of(_encode(tokenizer, texts.fill_null("").to_pylist()))

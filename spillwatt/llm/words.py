@@ -1,20 +1,13 @@
 """Splitting texts into words, and doing work once for each distinct word."""
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from spillwatt.llm.arrays import Ragged, list_offsets, portions, to_numpy
-
-PORTION_BYTES = 4 << 20
-
-
-def text_portions(texts: pa.Array, most: int = PORTION_BYTES) -> Iterator[slice]:
-    """Slices of whole texts, a few megabytes each, which bound a task's working memory."""
-    return portions(to_numpy(pc.binary_length(texts).fill_null(0)) + 1, most)
+from spillwatt.llm.arrays import Ragged, list_offsets, to_numpy
 
 
 def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -29,6 +22,11 @@ def hash_strings(strings: Iterable[str | bytes]) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh3_64_intdigest, strings), np.uint64)
 
 
+def digests(sequences: Ragged) -> pa.Array:
+    """A 128-bit hash of every sequence, which is taken for its identity."""
+    return pa.array(map(xxhash.xxh3_128_digest, sequences.rows()), pa.binary())
+
+
 def hashed(words: pa.Array, offsets: np.ndarray) -> Ragged:
     """Texts that are split into words, as the hashes of those."""
     coded = words.dictionary_encode()
@@ -49,7 +47,7 @@ class WordMemo:
     in every call that meets them.
     """
 
-    def __init__(self, compute: Callable[[pa.Array], pa.ListArray], capacity: int = 1 << 20):
+    def __init__(self, compute: Callable[[pa.Array], pa.ListArray], capacity: int = 1 << 19):
         self._compute = compute
         self._capacity = capacity
         self._words = pa.array([], pa.string())

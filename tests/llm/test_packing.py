@@ -40,7 +40,7 @@ def test_every_placement_leaves_the_least_sum_of_squares(opened):
 
 @pytest.mark.parametrize("vocabulary", [WORD_LEVEL, BYTE_LEVEL])
 def test_encoder_gives_the_tokenizers_own_ids(vocabulary):
-    plain, encode = Tokenizer.from_file(str(vocabulary)), tokens.encoder(vocabulary.read_text())
+    plain, encode = Tokenizer.from_file(str(vocabulary)), tokens.Encoder(vocabulary.read_text())
     tricky = [" ", "\n", "\x01", "'s", "́", "J̌", "ΟΣ", " ", "<|endoftext|>", "12"]
 
     @settings(deadline=None, database=None)
