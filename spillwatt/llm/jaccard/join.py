@@ -10,15 +10,15 @@ from fractions import Fraction
 from functools import partial
 
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spillwatt.llm.documents import KEY, KEY_COLUMNS, keyed_texts, only, with_findings
 from spillwatt.llm.jaccard import leaves, voronoi
 from spillwatt.llm.jaccard.neighbourhoods import neighbourhoods, private_counts, reaches
-from spillwatt.llm.jaccard.sets import shingle_sets
+from spillwatt.llm.jaccard.sets import marks, shingle_sets
 from spillwatt.llm.tasks import map_texts
+from spillwatt.llm.words import digests
 from spillwatt.operators import graph
 from spillwatt.operators.joins import with_group_totals
 from spillwatt.session import Store, interim_tables, materialize
@@ -26,8 +26,8 @@ from spillwatt.session import Store, interim_tables, materialize
 
 def _fingerprints(width: int, docs: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     sets = shingle_sets(docs["text"], width)
-    digests = pa.array([xxhash.xxh3_128_digest(sets.row(n)) for n in range(len(docs))])
-    yield pa.record_batch({n: docs[n] for n in KEY} | {"size": sets.lengths, "digest": digests})
+    described = {"size": sets.lengths, "digest": digests(sets), "mark": marks(sets)}
+    yield pa.record_batch({name: docs[name] for name in KEY} | described)
 
 
 def _with_shingles(width: int, docs: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
@@ -46,18 +46,17 @@ def _sociable_sets(
     texts: DataFrame, classes: DataFrame, width: int, threshold: Fraction, store: Store
 ) -> DataFrame:
     """The ``shingles`` of the sets that share enough of them with the corpus to have a link."""
-
-    def texts_of(chosen: DataFrame, *columns: str) -> DataFrame:
-        chosen = chosen.select("first.*", *columns)
-        return _once_each(only(texts, chosen, 96), chosen).select(*columns, "text")
-
-    shingles = classes.agg(F.sum("size")).first()[0] or 0
-    counted = classes.join(
-        private_counts(texts_of(classes, "set_id"), width, shingles), "set_id", "left"
+    shingles = classes.selectExpr("ifnull(sum(size * copies), 0)").first()[0]
+    # Sets that share a mark share their count too, which then proves nothing.
+    private = F.expr("if(count(*) OVER (PARTITION BY mark) = 1, ifnull(private, 0), 0)")
+    sociable = store(
+        classes.join(private_counts(texts, width, shingles), "mark", "left")
+        .withColumn("shared", F.col("size") - private)
+        .where(reaches(F.col("shared"), F.col("size"), threshold))
+        .select("first.*", "set_id", "size", "copies")
     )
-    sociable = counted.where(reaches(F.expr("size - ifnull(private, 0)"), F.col("size"), threshold))
     return map_texts(
-        texts_of(store(sociable), "set_id", "size", "copies"),
+        _once_each(only(texts, sociable, 96), sociable).select("set_id", "size", "copies", "text"),
         partial(_with_shingles, width),
         "set_id bigint, size bigint, copies bigint, shingles array<bigint>",
     )
@@ -91,14 +90,14 @@ def jaccard_join(
         raise ValueError("threshold must lie in (0, 1] and the sizes be positive")
     least, texts = Fraction(threshold).limit_denominator(10_000), keyed_texts(docs)
     with interim_tables(docs.sparkSession) as store:
-        columns = f"{KEY_COLUMNS}, size bigint, digest binary"
+        columns = f"{KEY_COLUMNS}, size bigint, digest binary, mark bigint"
         rows = store(map_texts(texts, partial(_fingerprints, width), columns))
         first = "min(struct(doc_id IS NULL AS nameless, doc_id, text_hash, n > 1 AS repeated))"
         classes = store(
             rows.where("size > 0")
-            .groupBy("digest", "size", *KEY)
+            .groupBy("digest", "mark", "size", *KEY)
             .agg(F.count("*").alias("n"))
-            .groupBy("digest", "size")
+            .groupBy("digest", "mark", "size")
             .agg(F.sum("n").alias("copies"), F.expr(first).alias("first"))
             .withColumn("set_id", F.monotonically_increasing_id())
         )

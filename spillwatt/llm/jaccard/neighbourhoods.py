@@ -14,14 +14,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spillwatt.llm.arrays import Ragged, run_starts, to_numpy
-from spillwatt.llm.jaccard.sets import shingle_sets
+from spillwatt.llm.arrays import Ragged, run_starts
+from spillwatt.llm.jaccard.sets import marks, shingle_sets
 from spillwatt.llm.tasks import map_texts, per_group
 from spillwatt.operators import graph
 from spillwatt.operators.joins import lookup
 from spillwatt.session import Store
 
 _BUCKET_SHINGLES = 2_000_000
+_SHARED = -1
 
 
 def reaches(part: Column, whole: Column, threshold: Fraction) -> Column:
@@ -39,58 +40,67 @@ def _packed(buckets: np.ndarray, count: int, **columns: np.ndarray) -> pa.Record
     return pa.record_batch({"bucket": buckets[order[starts]].astype(np.int64)} | lists)
 
 
-def _occurrences(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Marks for one occurrence of every value, and for the values that occur just once."""
+def _repeated(values: np.ndarray) -> np.ndarray:
+    """The places of the values that occur more than once, equal ones together."""
     order = np.argsort(values)
-    starts = run_starts(values[order])
-    chosen, single = np.zeros((2, len(values)), bool)
-    chosen[order[starts]] = True
-    single[order[starts[np.diff(starts, append=len(values)) == 1]]] = True
-    return chosen, single
+    same, repeated = np.diff(values[order]) == 0, np.zeros(len(values), bool)
+    repeated[1:] = same
+    repeated[:-1] |= same
+    return order[repeated]
+
+
+def _sole_holders(shingles: np.ndarray, holders: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Every shingle once, with the mark of the only set that holds it, or ``_SHARED``."""
+    places = _repeated(shingles)
+    starts = run_starts(shingles[places])
+    low, high = (each.reduceat(holders[places], starts) for each in (np.minimum, np.maximum))
+    # In their old order a set's marks stand together, and compress well.
+    once = np.ones(len(shingles), bool)
+    once[places] = False
+    return (
+        np.append(shingles[once], shingles[places[starts]]),
+        np.append(holders[once], np.where(low == high, low, _SHARED)),
+    )
 
 
 def _send_shingles(width: int, buckets: int, docs: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """Send every shingle once, with its holder, or -1 if several of these texts hold it."""
     sets = shingle_sets(docs["text"], width)
-    chosen, single = _occurrences(sets.values)
-    holders = np.where(single, np.repeat(to_numpy(docs["set_id"]), sets.lengths), -1)[chosen]
-    shingles = sets.values[chosen]
+    shingles, holders = _sole_holders(sets.values, np.repeat(marks(sets), sets.lengths))
     # Half a hash tells a bucket's shingles apart well enough: a clash only spares a set.
     targets = (shingles >> np.uint64(32)).astype(np.uint32) % buckets
     yield _packed(targets, buckets, shingles=shingles.astype(np.int32), holders=holders)
 
 
 def _count_private(buckets: int, sent: pa.Table) -> pa.Table:
-    holders = Ragged.of(sent["holders"]).values
-    _, single = _occurrences(Ragged.of(sent["shingles"]).values)
-    set_ids, counts = np.unique(holders[single & (holders >= 0)], return_counts=True)
-    packed = _packed(set_ids % buckets, buckets, set_id=set_ids, private=counts.astype(np.int32))
+    _, holders = _sole_holders(*(Ragged.of(sent[name]).values for name in ("shingles", "holders")))
+    found, counts = np.unique(holders[holders != _SHARED], return_counts=True)
+    packed = _packed(found % buckets, buckets, mark=found, private=counts.astype(np.int32))
     return pa.Table.from_batches([packed])
 
 
 def _add_counts(counts: pa.Table) -> pa.Table:
-    flat = pa.table({name: Ragged.of(counts[name]).values for name in ("set_id", "private")})
-    totals = flat.group_by("set_id", use_threads=False).aggregate([("private", "sum")])
+    flat = pa.table({name: Ragged.of(counts[name]).values for name in ("mark", "private")})
+    totals = flat.group_by("mark", use_threads=False).aggregate([("private", "sum")])
     return totals.rename_columns({"private_sum": "private"})
 
 
 def private_counts(texts: DataFrame, width: int, shingles: int) -> DataFrame:
-    """For each ``set_id`` of distinct ``texts``, how many ``private`` shingles no other set has.
+    """For the ``mark`` of every text's set, how many ``private`` shingles no different set has.
 
-    ``shingles`` is the sum of the sets' sizes. A shingle that a third of the corpus holds weighs
-    little, because every few megabytes of text send it only once.
+    ``shingles`` is the sum of the texts' set sizes. A shingle that a third of the corpus holds
+    weighs little, because every few megabytes of text send it only once.
     """
     buckets = max(1, math.ceil(shingles / _BUCKET_SHINGLES))
     columns = "bucket bigint, shingles array<int>, holders array<bigint>"
     return (
-        map_texts(texts, partial(_send_shingles, width, buckets), columns)
+        map_texts(texts.select("text"), partial(_send_shingles, width, buckets), columns)
         .groupBy("bucket")
         .applyInArrow(
             per_group(_count_private, buckets),
-            "bucket bigint, set_id array<bigint>, private array<int>",
+            "bucket bigint, mark array<bigint>, private array<int>",
         )
         .groupBy("bucket")
-        .applyInArrow(_add_counts, "set_id bigint, private bigint")
+        .applyInArrow(_add_counts, "mark bigint, private bigint")
     )
 
 

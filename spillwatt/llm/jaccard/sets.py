@@ -5,7 +5,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from spillwatt.llm.arrays import Ragged, find, offsets_of, ranges, run_starts, windows
-from spillwatt.llm.words import word_hashes
+from spillwatt.llm.words import hash_strings, word_hashes
 
 _SHINGLES_AT_ONCE = 4_096
 
@@ -27,6 +27,11 @@ def shingle_sets(texts: pa.Array, width: int) -> Ragged:
     return shingles.where(distinct[:-1])
 
 
+def marks(sets: Ragged) -> np.ndarray:
+    """A 63-bit name for every set, which two different ones may rarely share."""
+    return (hash_strings(sets.rows()) >> np.uint64(1)).view(np.int64)
+
+
 def _common(left: Ragged, right: Ragged) -> np.ndarray:
     """The values that can add to the intersection of two different sets, sorted."""
     values = np.sort(left.values)
