@@ -37,7 +37,7 @@ def _packed(buckets: np.ndarray, count: int, **columns: np.ndarray) -> pa.Record
     starts = run_starts(buckets[order])
     offsets = np.append(starts, len(order))
     lists = {name: Ragged(values[order], offsets).to_arrow() for name, values in columns.items()}
-    return pa.record_batch({"bucket": buckets[order[starts]].astype(np.int64)} | lists)
+    return pa.record_batch({"bucket": buckets[order[starts]].astype(np.int32)} | lists)
 
 
 def _repeated(values: np.ndarray) -> np.ndarray:
@@ -91,13 +91,14 @@ def private_counts(texts: DataFrame, width: int, shingles: int) -> DataFrame:
     weighs little, because every few megabytes of text send it only once.
     """
     buckets = max(1, math.ceil(shingles / _BUCKET_SHINGLES))
-    columns = "bucket bigint, shingles array<int>, holders array<bigint>"
+    columns = "bucket int, shingles array<int>, holders array<bigint>"
     return (
         map_texts(texts.select("text"), partial(_send_shingles, width, buckets), columns)
+        .repartitionById(buckets, "bucket")
         .groupBy("bucket")
         .applyInArrow(
             per_group(_count_private, buckets),
-            "bucket bigint, mark array<bigint>, private array<int>",
+            "bucket int, mark array<bigint>, private array<int>",
         )
         .groupBy("bucket")
         .applyInArrow(_add_counts, "mark bigint, private bigint")
