@@ -2,9 +2,9 @@
 
 Every distinct line emits its deletion neighbourhood as hashed keys, and equal keys are joined.
 Two steps keep that small without losing a match. A line that shares no probe with another provably
-has no neighbour, and emits nothing. And of all lines with the same variant and the same gaps, which
-are equally far from any other, only the earliest is offered as a partner, so that a family of
-similar lines, however large, is never paired with itself.
+has no neighbour, and emits nothing. And of all lines that a variant's gaps put within the bound,
+only the earliest is offered as a partner, so that a family of similar lines, however large, is
+never paired with itself.
 """
 
 from collections.abc import Iterator
@@ -14,7 +14,6 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,7 +22,7 @@ from spillwatt.llm.deletions import Neighbourhoods, within_edits
 from spillwatt.llm.documents import KEY, KEY_COLUMNS, keyed_texts, only, with_findings
 from spillwatt.llm.letters import code_points
 from spillwatt.llm.tasks import map_texts
-from spillwatt.llm.words import word_hashes
+from spillwatt.llm.words import digests, word_hashes
 from spillwatt.operators.joins import broadcast_if_small
 from spillwatt.session import Store, interim_tables, materialize
 
@@ -65,10 +64,9 @@ def _describe_lines(rule: LineRule, docs: pa.RecordBatch) -> Iterator[pa.RecordB
     units = rule.units(lines.flatten())
     numbers = ranges(np.zeros(len(docs), np.int64), np.diff(list_offsets(lines)))
     probes = Neighbourhoods(units).probes(rule.edits, rule.shortest_near, _WIDEST_PROBE[rule.unit])
-    digests = [xxhash.xxh3_128_digest(units.row(n)) for n in range(len(numbers.values))]
     columns = {name: docs[name].take(numbers.owners) for name in KEY} | {
         "line": numbers.values.astype(np.int32),
-        "digest": pa.array(digests, pa.binary()),
+        "digest": digests(units),
         "probes": probes.to_arrow(),
     }
     yield pa.record_batch(columns).filter(units.lengths >= rule.shortest)
@@ -77,8 +75,11 @@ def _describe_lines(rule: LineRule, docs: pa.RecordBatch) -> Iterator[pa.RecordB
 def _variants(rule: LineRule, lines: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     for rows, hashes, gaps in Neighbourhoods(rule.units(lines["text"])).variants(rule.edits):
         listed = Ragged(gaps.ravel().astype(np.int32), np.arange(len(rows) + 1) * gaps.shape[1])
-        columns = {name: lines[name].take(rows) for name in (*KEY, "line")}
-        yield pa.record_batch(columns | {"key": hashes.view(np.int64), "gaps": listed.to_arrow()})
+        # Deleting any unit of a run of equal ones gives the same variant.
+        again = np.zeros(len(rows), bool)
+        again[1:] = (hashes[1:] == hashes[:-1]) & (rows[1:] == rows[:-1])
+        variants = {"key": hashes.view(np.int64), "gaps": listed.to_arrow(), "again": again}
+        yield pa.record_batch({name: lines[name].take(rows) for name in (*KEY, "line")} | variants)
 
 
 def _verify(rule: LineRule, pairs: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
@@ -90,12 +91,30 @@ def _verify(rule: LineRule, pairs: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     yield pairs.select([*KEY, "line"]).filter(close)
 
 
-def _sharing_a_key(rows: DataFrame, store: Store) -> DataFrame:
-    """The rows whose ``key`` occurs more than once; only the keys are counted and shuffled."""
-    shared = store(rows.groupBy("key").count().where("count > 1").select("key"))
+def _sharing_a_key(rows: DataFrame, store: Store, counted: str = "true") -> DataFrame:
+    """The rows whose ``key`` several ``counted`` ones have; only keys are shuffled to count."""
+    shared = store(rows.where(counted).groupBy("key").count().where("count > 1").select("key"))
     return rows.join(broadcast_if_small(shared, 48), "key", "left_semi")
 
 
+def _candidates(variants: DataFrame, edits: int, store: Store) -> DataFrame:
+    """For the ``place`` of each variant, the ``earlier`` ones that could be within the bound.
+
+    Two lines with a variant in common are one edit apart for every gap that either has. So a
+    variant is filed under every subset of its gaps with the number of its ``other`` gaps, and looks
+    up those with no more others than its own leave room for. An entry keeps only its earliest line.
+    """
+    subsets = """transform(sequence(0, (1 << size(gaps)) - 1),
+                           chosen -> filter(gaps, (_, n) -> getbit(chosen, n) = 1))"""
+    entries = variants.selectExpr("*", f"explode({subsets}) AS common").selectExpr(
+        "place", "xxhash64(key, common) AS key", "size(gaps) AS own", "own - size(common) AS other"
+    )
+    earliest = store(entries.groupBy("key", "other").agg(F.min("place").alias("earlier")))
+    wanted = entries.selectExpr("place", "key", f"explode(sequence(0, {edits} - own)) AS other")
+    found = wanted.join(earliest, ["key", "other"]).where("earlier < place")
+    return found.select("place", "earlier").distinct()
+
+
 def _by_document(places: DataFrame) -> DataFrame:
     return places.groupBy(*KEY).agg(F.collect_set("line").alias("lines"))
 
@@ -109,16 +128,10 @@ def _near_repeats(texts: DataFrame, firsts: DataFrame, rule: LineRule, store: St
         .select(*KEY, "lines", F.explode(F.array(F.split("text", "\n"))).alias("texts"))
         .selectExpr(*KEY, "inline(transform(lines, n -> struct(n AS line, texts[n] AS text)))")
     )
-    columns = f"{KEY_COLUMNS}, line int, key bigint, gaps array<int>"
+    columns = f"{KEY_COLUMNS}, line int, key bigint, gaps array<int>, again boolean"
     variants = map_texts(suspects, partial(_variants, rule), columns)
-    variants = store(_sharing_a_key(variants, store).selectExpr("key", "gaps", _PLACE))
-    earliest = store(variants.groupBy("key", "gaps").agg(F.min("place").alias("earlier")))
-    pairs = (
-        variants.join(earliest.withColumnRenamed("gaps", "earlier_gaps"), "key")
-        .where(f"earlier < place AND size(array_union(gaps, earlier_gaps)) <= {rule.edits}")
-        .select("place", "earlier")
-        .distinct()
-    )
+    shared = store(_sharing_a_key(variants, store, "NOT again").selectExpr("key", "gaps", _PLACE))
+    pairs = _candidates(shared, rule.edits, store)
     placed = suspects.selectExpr(_PLACE, "make_valid_utf8(text) AS text")
     pairs = pairs.join(placed, "place").join(placed.toDF("earlier", "earlier_text"), "earlier")
     pairs = pairs.select("place.*", "text", "earlier_text")

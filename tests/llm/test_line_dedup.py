@@ -60,6 +60,12 @@ def test_a_large_family_of_similar_lines_keeps_its_earliest(spark, monkeypatch):
     assert tuples(cleaned, "doc_id", "text") == expected
 
 
+def test_long_runs_of_one_word_are_not_paired_gap_by_gap(spark):
+    rows = [(n, " ".join(["la"] * words)) for n, words in enumerate([100_000, 100_001, 100_003])]
+    cleaned = dedup_lines(documents(spark, rows))
+    assert tuples(cleaned, "doc_id", "removed_lines") == [(0, []), (1, [0]), (2, [])]
+
+
 def test_odd_rows(spark):
     long_copy = edited(prose(903, 60_000), random.Random(1), 1)
     many = "\n".join(["the same line again"] * 20_000)
