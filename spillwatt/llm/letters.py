@@ -26,6 +26,11 @@ def _utf8(texts: pa.Array) -> Ragged:
     return Ragged(np.frombuffer(content, np.uint8, offsets[-1], start), offsets)
 
 
+def _strings(utf8: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    buffers = [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(utf8)]
+    return pa.Array.from_buffers(pa.string(), len(offsets) - 1, buffers)
+
+
 def _decoded(utf8: np.ndarray) -> np.ndarray:
     return np.frombuffer(utf8.tobytes().decode().encode("utf-32-le"), np.uint32)
 
@@ -51,5 +56,15 @@ def letter_words(texts: pa.Array, digits: bool = False) -> tuple[pa.Array, np.nd
     wide = np.flatnonzero(spaced >= _NOT_ASCII)
     character = np.cumsum(spaced[wide] >= _LEADING) - 1
     spaced[wide[~kept[_decoded(spaced[wide])][character]]] = _SPACE
-    buffers = [None, pa.py_buffer(utf8.offsets.astype(np.int32)), pa.py_buffer(spaced)]
-    return split_words(pc.utf8_lower(pa.Array.from_buffers(pa.string(), len(texts), buffers)))
+    return split_words(pc.utf8_lower(_strings(spaced, utf8.offsets)))
+
+
+def detach(texts: pa.Array, marks: str) -> pa.Array:
+    """The texts with a space between an ASCII letter and any of the ASCII ``marks`` after it."""
+    utf8 = _utf8(texts)
+    table = bytes(chr(byte) in marks for byte in range(256))
+    places = np.flatnonzero(np.frombuffer(utf8.values[1:].tobytes().translate(table), bool)) + 1
+    before = utf8.values[places - 1]
+    places = places[(before < _NOT_ASCII) & _kept(False)[before]]
+    moved = utf8.offsets + np.searchsorted(places, utf8.offsets)
+    return _strings(np.insert(utf8.values, places, _SPACE), moved)

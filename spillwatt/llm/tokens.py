@@ -10,6 +10,7 @@ import pyarrow as pa
 from tokenizers import Tokenizer
 
 from spillwatt.llm.arrays import Ragged, to_numpy
+from spillwatt.llm.letters import detach
 from spillwatt.llm.words import WordMemo
 
 # The split pattern of word-level BPE vocabularies. No match of it holds white space.
@@ -26,6 +27,8 @@ _LOCAL_NORMALISERS = [
     {"type": "Lowercase"},
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
 ]
+# After a letter, that pattern always starts a new match at one of these.
+_MARKS = ".,;:!?)*#$%&"
 _DIVIDER = " \x01 "
 _WORDS_AT_ONCE = 512
 
@@ -35,14 +38,14 @@ def _steps(part: dict | None, key: str) -> list[dict]:
 
 
 def _is_word_by_word(definition: dict) -> bool:
-    """Whether a text's ids are those of its words one after the other."""
+    """Whether a text's ids are those of its words and their marks, one after the other."""
     splits = _steps(definition["pre_tokenizer"], "pretokenizers")[:1] == [_WORD_SPLIT]
     normalisers = _steps(definition["normalizer"], "normalizers")
     added = [token["content"] for token in definition["added_tokens"]]
     return (
         splits
         and all(step in _LOCAL_NORMALISERS for step in normalisers)
-        and all(token.split() == [token] for token in added)
+        and all(token.split() == [token] and not set(token) & set(_MARKS) for token in added)
     )
 
 
@@ -77,6 +80,7 @@ class Encoder:
 
     def __init__(self, definition: str):
         self._definition = definition
+        self._by_word = _is_word_by_word(json.loads(definition))
 
     def __call__(self, texts: pa.Array) -> Ragged:
         return self._function(texts)
@@ -88,6 +92,8 @@ class Encoder:
         tokenizer = Tokenizer.from_str(self._definition)
         tokenizer.no_padding()
         tokenizer.no_truncation()
-        if _is_word_by_word(json.loads(self._definition)):
-            return WordMemo(partial(_encode_words, tokenizer))
+        if self._by_word:
+            # Without their punctuation, far fewer words are new.
+            memo = WordMemo(partial(_encode_words, tokenizer))
+            return lambda texts: memo(detach(texts, _MARKS))
         return lambda texts: Ragged.of(_encode(tokenizer, texts.fill_null("").to_pylist()))

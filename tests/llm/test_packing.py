@@ -42,6 +42,7 @@ def test_every_placement_leaves_the_least_sum_of_squares(opened):
 def test_encoder_gives_the_tokenizers_own_ids(vocabulary):
     plain, encode = Tokenizer.from_file(str(vocabulary)), tokens.Encoder(vocabulary.read_text())
     tricky = [" ", "\n", "\x01", "'s", "́", "J̌", "ΟΣ", " ", "<|endoftext|>", "12"]
+    tricky += ["a", "don", ".", ",", "!", "-"]
 
     @settings(deadline=None, database=None)
     @given(st.lists(st.sampled_from(tricky) | st.text(max_size=4), max_size=12).map("".join))
