@@ -30,10 +30,11 @@ def fit_model(
     ``sample_docs`` of the documents, so that the model learns this corpus's plain words as such.
     Both numbers bound the training, whatever the corpus's size; it may even be empty.
     """
-    sample = docs.select("text").where("text <> ''").orderBy(F.xxhash64("text")).limit(sample_docs)
     plain = F.regexp_extract_all("text", F.lit(r"(?<!\S)\p{Ll}{1,24}(?!\S)"), 0)
-    some = F.slice(F.array_distinct(plain), 1, _WORDS_PER_DOCUMENT)
-    words = sorted(word for row in sample.select(some).collect() for word in row[0])
+    some = F.slice(F.array_distinct(plain), 1, _WORDS_PER_DOCUMENT).alias("words")
+    lot, one_in = F.xxhash64("text"), max(1, docs.count() // sample_docs)
+    drawn = docs.where(F.pmod(lot, one_in) == 0).select(lot.alias("lot"), some).dropna().distinct()
+    words = [word for row in drawn.orderBy("lot").take(sample_docs) for word in row.words]
     return crf.train([*examples.labelled_lines(words, made_up_lines), *annotated])
 
 
