@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from spillwatt.llm.arrays import to_numpy
 from spillwatt.llm.tasks import per_group, ship_package
-from spillwatt.operators.joins import broadcast_if_small, join_null_safe
+from spillwatt.operators.joins import join_null_safe
 from spillwatt.operators.ranking import sliced
 from spillwatt.session import Store, interim_tables
 
@@ -113,7 +113,7 @@ def assign_shards(
     with interim_tables(rows.sparkSession) as store:
         groups = store(keyed.groupBy("key").agg(F.sum("weight").alias("weight")))
         places = _place(groups, shards, groups_per_shard, store).drop("weight")
-        placed = join_null_safe(keyed, broadcast_if_small(places, 160), ["key"], "inner")
+        placed = join_null_safe(keyed, places, ["key"], "inner")
         return _with_slots(placed.selectExpr("row", "shard", "xxhash64(to_json(row)) AS lot"))
 
 
