@@ -10,6 +10,7 @@ every document. Words are lower-cased and split at ASCII white space.
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -165,17 +166,26 @@ def _score_texts(shared: Broadcast, docs: pa.RecordBatch) -> Iterator[pa.RecordB
     )
 
 
+def _most_frequent(counts: DataFrame, most: int) -> pa.Table:
+    """The words whose count reaches the least power of two that leaves at ``most`` that many."""
+    levels = counts.withColumn("level", F.length(F.bin("n")))
+    sizes = sorted(levels.groupBy("level").count().collect(), reverse=True)
+    totals = accumulate(size for _, size in sizes)
+    fitting = [level for (level, _), total in zip(sizes, totals) if total <= most]
+    return levels.where(F.col("level").isin(fitting)).toArrow().sort_by("word")
+
+
 def score_documents(docs: DataFrame, model: MaskedModel, common_words: int = 1 << 19) -> DataFrame:
     """For every row: ``doc_id``, ``n_tokens``, ``pseudo_log_likelihood``, ``pseudo_perplexity``.
 
     The likelihood is in nats, and a lower perplexity means a text more like the corpus. The counts
-    of the ``common_words`` most frequent words are broadcast and those of all others joined, so
+    of at most ``common_words`` frequent words are broadcast and those of all others joined, so
     that number affects only the speed.
 
     A text that is null or has no word scores 0 and has no perplexity. Repeated rows and null ids
     are each returned, and other columns are ignored.
     """
-    common = model.counts.orderBy(F.desc("n"), "word").limit(common_words).toArrow().sort_by("word")
+    common = _most_frequent(model.counts, common_words)
     shared = docs.sparkSession.sparkContext.broadcast(
         (model.shape, model.vocabulary, model.weights, model.token_counts)
         + (to_numpy(common["word"]), to_numpy(common["n"]))
