@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences.
 
 Every stage takes what the one before it kept, and all but the last return the documents' own
-columns. Null and empty texts leave at the first stage, repeated rows at the third, and an empty
-table passes through all of them. Any other column may hold nulls, and extra ones are carried along.
+columns. Any column may hold nulls, extra ones are carried along, texts of any length are worked on
+whole, and an empty table passes through every stage.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,16 +20,22 @@ LEAST_LANGUAGE_SCORE = 0.3
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the labelled documents, and keep the texts that are in one.
 
-    ``lang`` becomes the language found. Without any label, nothing is kept.
+    ``lang`` becomes the language found. Null texts and those without a letter go, and repeated rows
+    stay. Without any labelled text nothing can be judged, and all rows stay as they are.
     """
-    rows = docs.select(F.struct("*").alias("doc"), "text")
-    judged = language.identify_languages(rows, language.fit_filters(docs))
+    filters = language.fit_filters(docs)
+    if not filters.languages:
+        return docs
+    judged = language.identify_languages(docs.select(F.struct("*").alias("doc"), "text"), filters)
     kept = judged.where(F.col("score") >= LEAST_LANGUAGE_SCORE)
     return kept.select(F.col("doc").withField("lang", kept.lang_pred).alias("doc")).select("doc.*")
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take out repeated lines, update ``n_chars``, and drop the documents left blank by that."""
+    """Take out repeated lines, update ``n_chars``, and drop the documents left blank by that.
+
+    Null and empty texts stay, as do repeated rows.
+    """
     cleaned = dedup_lines(docs.select(F.struct("*").alias("doc"), "doc_id", "text"))
     kept = cleaned.where((F.size("removed_lines") == 0) | F.col("text").rlike(r"\S"))
     doc = F.col("doc").withField("text", kept.text)
@@ -38,18 +44,27 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of every group of near duplicates."""
+    """Keep the document with the least id of every group of near duplicates.
+
+    Of repeated rows one stays. Texts without words are in no group, and all stay.
+    """
     return one_per_group(docs, jaccard_join(docs, count_links=False))
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the folder's ``benchmark`` table."""
+    """Drop the documents that hold an item of the folder's ``benchmark`` table.
+
+    Null and empty texts stay, and repeated rows share their fate.
+    """
     leaks = decontamination.find_leaks(docs, jobs.read_table(spark, sf_dir, "benchmark"))
     return decontamination.without_leaks(docs, leaks)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every document's token ids, piece by piece, with their places in the sequences."""
+    """Give every document's token ids, piece by piece, with their places in the sequences.
+
+    A null or empty text is the end id alone, and repeated rows are each packed.
+    """
     return jobs.pack(docs)
 
 
