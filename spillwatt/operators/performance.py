@@ -145,18 +145,18 @@ def fleet_performance(
     )
 
 
+def metered_days(generation: DataFrame) -> DataFrame:
+    """Store generation by id, code and day: one scan for both the ids' and the codes' figures."""
+    return materialize(_metered_series(strictly_timed(generation), ["id_ons", "ceg"]))
+
+
 def extended_mart(
-    valued: DataFrame,
-    matches: DataFrame,
-    plants: DataFrame,
-    generation: DataFrame,
-    hourly: DataFrame,
+    valued: DataFrame, matches: DataFrame, plants: DataFrame, days: DataFrame, hourly: DataFrame
 ) -> DataFrame:
     """Valued mart rows plus metered generation, register code, capacity factor and availability.
 
-    Generation is summed once, by id, code and day, for both the ids' and the codes' figures.
+    ``days`` are the :func:`metered_days`, and ``hourly`` the availability samples.
     """
-    days = materialize(_metered_series(strictly_timed(generation), ["id_ons", "ceg"]))
     metered = per_month(days, ["id_ons"], F.zeroifnull(exact_sum("mwh")).alias("generation_mwh"))
     by_code = days.groupBy("ceg", "sample_time").agg(
         F.expr("bit_or(hours) AS hours"), exact_sum("mwh").alias("mwh")

@@ -1,5 +1,7 @@
 """Jobs on prices, revenue and plant performance."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from spillwatt.functions.periods import month_start
@@ -7,6 +9,7 @@ from spillwatt.operators import market, mart, performance
 from spillwatt.operators.samples import strictly_timed
 from spillwatt.plans.registers.jobs import read_plants, read_stakes, registry_matches
 from spillwatt.plans.samples.jobs import read_samples
+from spillwatt.session import run_together
 from spillwatt.sources.tables import Tables
 from spillwatt.warehouse.layout import Warehouse
 
@@ -85,10 +88,12 @@ def plant_monthly_extended(
 ) -> DataFrame:
     """Store and return the mart widened by capacity factor, availability and revenues."""
     tables = Tables(spark, data_dir)
+    scans = [
+        partial(read_valued_plant_months, spark, data_dir),
+        partial(performance.metered_days, tables["generation_hourly"]),
+    ]
+    (valued, matches), days = run_together(spark, scans)
     rows = performance.extended_mart(
-        *read_valued_plant_months(spark, data_dir),
-        read_plants(spark, data_dir),
-        tables["generation_hourly"],
-        tables["availability_hourly"],
+        valued, matches, read_plants(spark, data_dir), days, tables["availability_hourly"]
     ).select(*mart.KEYS, "registry_ceg", *mart.MEASURES, *performance.EXTENDED_MEASURES)
     return Warehouse(spark, warehouse).table("mart_plant_monthly_extended").overwrite(rows)

@@ -111,7 +111,8 @@ class StarSchema:
         return {name: series[name] if name in series else makers[name]() for name in names}
 
     def _wide_mart(self) -> DataFrame:
-        hourly = self._tables["generation_hourly"], self._tables["availability_hourly"]
-        rows = performance.extended_mart(self._months, self._matches, self._plants, *hourly)
+        days = performance.metered_days(self._tables["generation_hourly"])
+        hourly = self._tables["availability_hourly"]
+        rows = performance.extended_mart(self._months, self._matches, self._plants, days, hourly)
         ordered = rows.orderBy(F.desc("curtailed_mwh"), *mart.KEYS)
         return ordered.select(*mart.COLUMNS, "registry_ceg", *performance.EXTENDED_MEASURES)
