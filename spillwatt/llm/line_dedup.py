@@ -14,7 +14,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spillwatt.llm.arrays import Ragged, list_offsets, mix, ranges
@@ -115,6 +115,11 @@ def _candidates(variants: DataFrame, edits: int, store: Store) -> DataFrame:
     return found.select("place", "earlier").distinct()
 
 
+def _line_texts(text: str) -> Column:
+    """A text's lines as ``texts``. Exploding one element keeps Spark from splitting per line."""
+    return F.explode(F.array(F.split(text, "\n"))).alias("texts")
+
+
 def _by_document(places: DataFrame) -> DataFrame:
     return places.groupBy(*KEY).agg(F.collect_set("line").alias("lines"))
 
@@ -125,7 +130,7 @@ def _near_repeats(texts: DataFrame, firsts: DataFrame, rule: LineRule, store: St
     wanted = store(_by_document(_sharing_a_key(probes, store)))
     suspects = store(
         only(texts, wanted, F.expr("96 + 4 * size(lines)"))
-        .select(*KEY, "lines", F.explode(F.array(F.split("text", "\n"))).alias("texts"))
+        .select(*KEY, "lines", _line_texts("text"))
         .selectExpr(*KEY, "inline(transform(lines, n -> struct(n AS line, texts[n] AS text)))")
     )
     columns = f"{KEY_COLUMNS}, line int, key bigint, gaps array<int>, again boolean"
@@ -169,7 +174,7 @@ def dedup_lines(
     alike.
     """
     marked = with_findings(docs, repeated_lines(docs, rule), F.expr("96 + 4 * size(lines)"))
-    split = marked.select("doc", "lines", F.split("doc.text", "\n").alias("texts"))
+    split = marked.select("doc", "lines", _line_texts("doc.text"))
     kept = F.expr("transform(array_except(sequence(0, size(texts) - 1), lines), n -> texts[n])")
     text = F.when(F.isnull("lines"), F.col("doc.text")).otherwise(F.array_join(kept, "\n"))
     doc = F.col("doc").withField("text", text)

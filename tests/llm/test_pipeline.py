@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from spillwatt.llm import jobs
-from tests.llm.support import documents, prose, with_clashing_columns, write_table
+from tests.llm.support import documents, odd_rows, prose, with_clashing_columns, write_table
 from tests.support import tuples
 
 FOOTER = "thank you for reading page {} of this site"
@@ -43,6 +43,36 @@ def test_each_stage_takes_out_its_own(spark, folder, tmp_path):
     assert cleaned.where("NOT (n_chars <=> length(text) AND lang <=> 'xx')").isEmpty()
 
 
+def test_a_document_of_very_many_lines_is_split_once(spark, folder):
+    lines = [f"line {n} here" for n in range(150_000)]
+    docs = documents(spark, [(1, "\n".join([*lines, lines[0]]))])
+    (cleaned,) = corpus_pipeline.remove_repeated_lines(spark, docs, folder).collect()
+    assert cleaned.text == "\n".join(lines)
+
+
+@pytest.mark.parametrize(
+    "name, gone",
+    [
+        # Text 909 has letters, but none of the language that its label claims.
+        ("language_id", {None, 900, 901, 902, 909}),
+        ("line_dedup", set()),
+        ("near_duplicates", {904}),
+        ("decontamination", set()),
+        ("packing", set()),
+    ],
+)
+def test_every_stage_takes_odd_rows(spark, folder, name, gone):
+    docs = with_clashing_columns(documents(spark, [(*row, "xx") for row in odd_rows()]))
+    kept = dict(corpus_pipeline.STAGES)[name](spark, docs, folder)
+    before, after = (Counter(row.doc_id for row in each.collect()) for each in (docs, kept))
+    assert before - after == Counter(gone)
+
+
+def test_without_labels_no_document_is_rejected(spark, folder):
+    docs = documents(spark, odd_rows())
+    assert tuples(corpus_pipeline.identify_language(spark, docs, folder)) == tuples(docs)
+
+
 def test_empty_table(spark, folder):
     documents(spark, []).write.parquet(f"{folder}/documents.parquet")
     assert corpus_pipeline.run(spark, folder).isEmpty()
