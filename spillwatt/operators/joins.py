@@ -9,14 +9,14 @@ from pyspark.sql import functions as F
 BROADCAST_BYTES = 64 << 20
 
 
-def broadcast_if_small(stored: DataFrame, row_bytes: Column | int = 64) -> DataFrame:
-    """Measure a stored table, and have joins broadcast it only if it fits ``BROADCAST_BYTES``.
+def fits_broadcast(stored: DataFrame, row_bytes: Column | int = 64) -> bool:
+    """Whether a stored table fits ``BROADCAST_BYTES``, a row taking ``row_bytes`` of memory."""
+    return (stored.agg(F.sum(F.lit(row_bytes))).first()[0] or 0) <= BROADCAST_BYTES
 
-    A larger table is left as it is, to be joined by a shuffle. ``row_bytes`` is the memory that a
-    row takes in a hash table.
-    """
-    size = stored.agg(F.sum(F.lit(row_bytes))).first()[0] or 0
-    return F.broadcast(stored) if size <= BROADCAST_BYTES else stored
+
+def broadcast_if_small(stored: DataFrame, row_bytes: Column | int = 64) -> DataFrame:
+    """Have joins broadcast a stored table if it ``fits_broadcast``; a larger one is shuffled."""
+    return F.broadcast(stored) if fits_broadcast(stored, row_bytes) else stored
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
