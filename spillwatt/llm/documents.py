@@ -7,7 +7,7 @@ repeated id are therefore handled like any other, and only rows equal in both ar
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spillwatt.operators.joins import broadcast_if_small, join_null_safe
+from spillwatt.llm.screening import join_stored
 
 KEY = ("doc_id", "text_hash")
 KEY_COLUMNS = "doc_id bigint, text_hash bigint"
@@ -24,7 +24,7 @@ def keyed_texts(docs: DataFrame) -> DataFrame:
 
 def only(texts: DataFrame, stored: DataFrame, row_bytes: Column | int = 64) -> DataFrame:
     """The keyed texts that a stored table names, with its columns."""
-    return join_null_safe(texts, broadcast_if_small(stored, row_bytes), KEY, "inner")
+    return join_stored(texts, stored, KEY, "inner", row_bytes, null_safe=True)
 
 
 def with_findings(docs: DataFrame, stored: DataFrame, row_bytes: Column | int = 64) -> DataFrame:
@@ -33,4 +33,4 @@ def with_findings(docs: DataFrame, stored: DataFrame, row_bytes: Column | int =
     Packed in a struct, the documents' own columns cannot clash with those of the findings.
     """
     rows = docs.select(F.struct("*").alias("doc"), *_key())
-    return join_null_safe(rows, broadcast_if_small(stored, row_bytes), KEY, "left")
+    return join_stored(rows, stored, KEY, "left", row_bytes, null_safe=True)

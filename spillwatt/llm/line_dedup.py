@@ -21,9 +21,9 @@ from spillwatt.llm.arrays import Ragged, list_offsets, mix, ranges
 from spillwatt.llm.deletions import Neighbourhoods, within_edits
 from spillwatt.llm.documents import KEY, KEY_COLUMNS, keyed_texts, only, with_findings
 from spillwatt.llm.letters import code_points
+from spillwatt.llm.screening import join_stored
 from spillwatt.llm.tasks import map_texts
 from spillwatt.llm.words import digests, word_hashes
-from spillwatt.operators.joins import broadcast_if_small
 from spillwatt.session import Store, interim_tables, materialize
 
 _PLACE = "struct(doc_id, text_hash, line) AS place"
@@ -94,7 +94,7 @@ def _verify(rule: LineRule, pairs: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
 def _sharing_a_key(rows: DataFrame, store: Store, counted: str = "true") -> DataFrame:
     """The rows whose ``key`` several ``counted`` ones have; only keys are shuffled to count."""
     shared = store(rows.where(counted).groupBy("key").count().where("count > 1").select("key"))
-    return rows.join(broadcast_if_small(shared, 48), "key", "left_semi")
+    return join_stored(rows, shared, ["key"], "left_semi", 48)
 
 
 def _candidates(variants: DataFrame, edits: int, store: Store) -> DataFrame:
@@ -157,7 +157,7 @@ def repeated_lines(docs: DataFrame, rule: LineRule = LineRule()) -> DataFrame:
         lines = lines.selectExpr("*", _PLACE)
         copied = lines.groupBy("digest").agg(F.min("place").alias("first"), F.count("*").alias("n"))
         copied = store(copied.where("n > 1").drop("n"))
-        lines = lines.join(broadcast_if_small(copied, 128), "digest", "left")
+        lines = join_stored(lines, copied, ["digest"], "left", 128)
         firsts = lines.where("first IS NULL OR first = place")
         exact = lines.where("first < place").select(*KEY, "line")
         return materialize(_by_document(exact.union(_near_repeats(texts, firsts, rule, store))))
