@@ -13,6 +13,13 @@ from spillwatt.llm.arrays import Ragged, StretchHasher, portions, ranges
 _VARIANTS_AT_ONCE = 1 << 18
 
 
+def _probe_widths(lengths: np.ndarray, edits: int) -> np.ndarray:
+    """The widest segments that fit, cut to three leading bits so that near lengths mostly agree."""
+    widths = lengths // (edits + 1)
+    dropped = np.maximum(np.frexp(widths)[1] - 3, 0)
+    return widths >> dropped << dropped
+
+
 class Neighbourhoods:
     """The hashed variants of many sequences, and probes that tell which ones are worth making."""
 
@@ -46,7 +53,7 @@ class Neighbourhoods:
                 more = np.column_stack([deleted[parents], further.values])
                 yield from self._variants(rows[parents], more, edits)
 
-    def probes(self, edits: int, shortest: int, widest: int) -> Ragged:
+    def probes(self, edits: int, shortest: int) -> Ragged:
         """A few hashed stretches per sequence, of which any two within ``edits`` share one.
 
         Of ``edits`` segments from the front and one at the end, some segment is untouched, and
@@ -54,8 +61,8 @@ class Neighbourhoods:
         shorter sequence. Sequences below ``shortest``, which exceeds ``edits``, have no probes.
         """
         lengths = self._ends - self._starts
-        own = np.minimum(lengths // (edits + 1), widest)
-        other = np.minimum(np.maximum(lengths - edits, shortest) // (edits + 1), widest)
+        own = _probe_widths(lengths, edits)
+        other = _probe_widths(np.maximum(lengths - edits, shortest), edits)
         hashes, usable = [], []
         for width, needed in ((own, True), (other, other < own)):
             places = [n * width + move for n in range(edits) for move in range(-n, n + 1)]

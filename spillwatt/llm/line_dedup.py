@@ -27,7 +27,7 @@ from spillwatt.llm.words import digests, word_hashes
 from spillwatt.session import Store, interim_tables, materialize
 
 _PLACE = "struct(doc_id, text_hash, line) AS place"
-_WIDEST_PROBE = {"word": 12, "character": 64}
+_UNITS = ("word", "character")
 
 
 @dataclass(frozen=True)
@@ -46,8 +46,8 @@ class LineRule:
     shortest_near: int = 6
 
     def __post_init__(self):
-        if self.unit not in _WIDEST_PROBE:
-            raise ValueError(f"unit must be one of {list(_WIDEST_PROBE)}")
+        if self.unit not in _UNITS:
+            raise ValueError(f"unit must be one of {list(_UNITS)}")
         if not (0 <= self.edits < self.shortest_near and 1 <= self.shortest <= self.shortest_near):
             raise ValueError("need 0 <= edits < shortest_near and 1 <= shortest <= shortest_near")
 
@@ -63,7 +63,7 @@ def _describe_lines(rule: LineRule, docs: pa.RecordBatch) -> Iterator[pa.RecordB
     lines = pc.split_pattern(docs["text"], "\n")
     units = rule.units(lines.flatten())
     numbers = ranges(np.zeros(len(docs), np.int64), np.diff(list_offsets(lines)))
-    probes = Neighbourhoods(units).probes(rule.edits, rule.shortest_near, _WIDEST_PROBE[rule.unit])
+    probes = Neighbourhoods(units).probes(rule.edits, rule.shortest_near)
     columns = {name: docs[name].take(numbers.owners) for name in KEY} | {
         "line": numbers.values.astype(np.int32),
         "digest": digests(units),

@@ -2,9 +2,11 @@
 
 import random
 
+import pyarrow as pa
 import pytest
 
 from spillwatt.llm import jobs
+from spillwatt.llm.deletions import Neighbourhoods
 from spillwatt.llm.line_dedup import LineRule, dedup_lines
 from tests.llm.support import documents, edited, odd_rows, prose, with_clashing_columns
 from tests.support import tuples
@@ -52,6 +54,25 @@ def test_against_brute_force(spark, rule):
     assert tuples(cleaned, "doc_id", "text", "removed_lines") == list(brute_force(rows, rule))
 
 
+def share_a_probe(left: str, right: str, rule: LineRule) -> bool:
+    lines = Neighbourhoods(rule.units(pa.array([left, right])))
+    probes = lines.probes(rule.edits, rule.shortest_near)
+    return not set(probes.row(0)).isdisjoint(probes.row(1))
+
+
+@pytest.mark.parametrize("edits", [1, 2, 3])
+def test_lines_within_the_bound_share_a_probe_at_every_length(edits):
+    dice, rule = random.Random(edits), LineRule(edits=edits)
+    for words in [*range(rule.shortest_near + edits, 300)] * 5:
+        line = prose(dice.randrange(10**6), words)
+        assert share_a_probe(line, edited(line, dice, edits), rule)
+
+
+def test_a_common_opening_does_not_make_long_lines_share_a_probe():
+    left, right = (f"{prose(0, 30)} {prose(seed, 70)}" for seed in (1, 2))
+    assert not share_a_probe(left, right, LineRule())
+
+
 def test_a_large_family_of_similar_lines_keeps_its_earliest(spark, monkeypatch):
     monkeypatch.setattr("spillwatt.operators.joins.BROADCAST_BYTES", 0)
     rows = [(n, f"this page was viewed {n} times so far\n{prose(n, 8)}") for n in range(5000)]
