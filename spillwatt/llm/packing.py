@@ -25,35 +25,36 @@ from spillwatt.session import materialize
 
 _ID = np.dtype("<u4")
 _NO_BIN = 1 << 28
+_LAST_RESORT = _NO_BIN // 2
 
 
 def sum_of_squares(
-    lengths: np.ndarray, capacity: int, opened: int = 0
+    lengths: np.ndarray, capacity: int, free_bins: float = math.inf
 ) -> tuple[np.ndarray, np.ndarray]:
     """Place items in the order given; return the bin of each and its offset there.
 
-    Moving a bin from gap ``g`` to gap ``h`` changes the sum by ``(2 N[h] + 1) - (2 N[g] - 1)``;
-    full bins are not counted. Of equal choices the fullest bin wins. Beyond the bins that are
-    ``opened`` at the start, one is opened only for an item that fits nowhere.
+    Moving a bin from gap ``g`` to gap ``h`` changes the sum by ``(2 N[h] + 1) - (2 N[g] - 1)``, and
+    opening one by ``2 N[h] + 1``; full bins are not counted. Of equal choices the fullest bin wins.
+    Once ``free_bins`` are in use, another is opened only for an item that fits nowhere.
     """
     entering = np.ones(capacity + 1, np.int32)
     leaving = np.full(capacity + 1, _NO_BIN, np.int32)
     entering[0] = 0
-    by_gap = defaultdict(list, {capacity: list(reversed(range(opened)))})
+    by_gap, opened = defaultdict(list), 0
 
     def recount(gap: int) -> None:
         count = len(by_gap[gap])
         entering[gap], leaving[gap] = 2 * count + 1, 1 - 2 * count if count else _NO_BIN
 
-    recount(capacity)
     bins, offsets = np.empty((2, len(lengths)), np.int64)
     for item, length in enumerate(lengths.tolist()):
+        leaving[capacity] = 0 if opened < free_bins else _LAST_RESORT
         gap = length + int((leaving[length:] + entering[: capacity + 1 - length]).argmin())
-        if by_gap[gap]:
+        if gap < capacity:
             chosen = by_gap[gap].pop()
             recount(gap)
         else:
-            chosen, gap, opened = opened, capacity, opened + 1
+            chosen, opened = opened, opened + 1
         if gap > length:
             by_gap[gap - length].append(chosen)
             recount(gap - length)
@@ -61,12 +62,22 @@ def sum_of_squares(
     return bins, offsets
 
 
-def _fewest_bins(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
-    """Pack from no open bin; if that wastes one, also with all that the volume needs open."""
+def fewest_bins(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
+    """The best of up to three runs of the rule; one that reaches the lower bound ends the search.
+
+    The rule opens bins in the hope of later items, but a finite list fills only as many as its
+    volume needs, so no more than those are free. Longest first suits lists with short items to fill
+    the gaps, small ones best without free bins. The order given suits lists of middling lengths.
+    """
     needed = math.ceil(lengths.sum() / capacity)
-    packings = [sum_of_squares(lengths, capacity)]
-    if packings[0][0].max() >= needed:
-        packings.append(sum_of_squares(lengths, capacity, needed))
+    longest_first, as_given = np.argsort(-lengths, kind="stable"), np.arange(len(lengths))
+    packings = []
+    for order, free_bins in ((longest_first, needed), (longest_first, 0), (as_given, needed)):
+        bins, offsets = np.empty((2, len(lengths)), np.int64)
+        bins[order], offsets[order] = sum_of_squares(lengths[order], capacity, free_bins)
+        packings.append((bins, offsets))
+        if bins.max() < needed:
+            break
     return min(packings, key=lambda packing: packing[0].max())
 
 
@@ -105,8 +116,8 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: in
 
 
 def _pack_block(capacity: int, blocks: int, pieces: pa.Table) -> pa.Table:
-    pieces = pieces.sort_by([("length", "descending"), ("lot", "ascending"), ("row", "ascending")])
-    bins, offsets = _fewest_bins(to_numpy(pieces["length"]), capacity)
+    pieces = pieces.sort_by([("lot", "ascending"), ("row", "ascending")])
+    bins, offsets = fewest_bins(to_numpy(pieces["length"]), capacity)
     sequences = bins * blocks + pieces["block"][0].as_py()
     return pa.table({"row": pieces["row"], "sequence_id": sequences, "offset": offsets})
 
@@ -122,7 +133,7 @@ def pack_documents(
 
     No sequence exceeds ``capacity`` tokens, and its offsets are gapless from 0. The pieces are
     dealt at random into blocks of about ``block_pieces``, so that every block has the corpus's mix
-    of lengths, and each block is packed longest first. Only lengths go through that shuffle.
+    of lengths, and each block is packed by ``fewest_bins``. Only lengths go through that shuffle.
 
     Every row is packed, also a repeated one or one with a null id. Ties are settled by a hash of
     the piece, so the result does not depend on the partitioning. Other columns are ignored.

@@ -26,16 +26,33 @@ def squares(gaps):
     return sum(count**2 for gap, count in Counter(gaps).items() if gap)
 
 
-@pytest.mark.parametrize("opened", [0, 12])
-def test_every_placement_leaves_the_least_sum_of_squares(opened):
-    lengths, gaps = np.random.default_rng(0).integers(1, 21, 150), [20] * opened
-    for length, chosen, offset in zip(lengths, *packing.sum_of_squares(lengths, 20, opened)):
+@pytest.mark.parametrize("shortest", [1, 3])
+@pytest.mark.parametrize("free_bins", [0, 12, math.inf])
+def test_every_placement_leaves_the_least_sum_of_squares(free_bins, shortest):
+    lengths, gaps = np.random.default_rng(0).integers(shortest, 21, 150), []
+    for length, chosen, offset in zip(lengths, *packing.sum_of_squares(lengths, 20, free_bins)):
         fitting = [n for n, gap in enumerate(gaps) if gap >= length]
         sums = [squares([*gaps[:n], gaps[n] - length, *gaps[n + 1 :]]) for n in fitting]
-        gaps += [] if fitting else [20]
+        if len(gaps) < free_bins or not fitting:
+            sums.append(squares([*gaps, 20 - length]))
+        gaps += [20] if chosen == len(gaps) else []
         assert offset == 20 - gaps[chosen]
         gaps[chosen] -= length
-        assert gaps[chosen] >= 0 and squares(gaps) == min(sums, default=squares(gaps))
+        assert gaps[chosen] >= 0 and squares(gaps) == min(sums)
+
+
+def test_a_bin_is_opened_where_that_gives_the_smaller_sum():
+    # The last item would leave a second gap of 2, for a sum of 4. Gaps of 2, 5 and 7 give 3.
+    bins, _ = packing.sum_of_squares(np.array([8, 5, 3]), 10)
+    assert bins.tolist() == [0, 1, 2]
+
+
+@pytest.mark.parametrize("shortest, longest", [(1, 1500), (300, 900)])
+def test_under_one_percent_of_the_bins_is_wasted(shortest, longest):
+    lengths = np.random.default_rng(0).integers(shortest, longest, 20_000)
+    bins, offsets = packing.fewest_bins(lengths, 2048)
+    assert (offsets + lengths).max() <= 2048 and np.bincount(bins, lengths).max() <= 2048
+    assert bins.max() + 1 < 1.01 * lengths.sum() / 2048
 
 
 @pytest.mark.parametrize("vocabulary", [WORD_LEVEL, BYTE_LEVEL])
