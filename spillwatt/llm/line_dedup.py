@@ -34,7 +34,7 @@ _UNITS = ("word", "character")
 class LineRule:
     """When a line repeats another, in terms of a ``unit`` that is ``word`` or ``character``.
 
-    Lines of fewer than ``shortest`` units, such as blank ones and closing braces, always stay.
+    Lines of fewer than ``shortest`` units, by default only the blank ones, always stay.
     Two lines of at least ``shortest_near`` units may differ by ``edits`` insertions, deletions or
     substitutions; others must be equal. Case counts, and white space around the units does not.
     A line has about its length to the power ``edits`` variants.
@@ -42,7 +42,7 @@ class LineRule:
 
     unit: str = "word"
     edits: int = 1
-    shortest: int = 3
+    shortest: int = 1
     shortest_near: int = 6
 
     def __post_init__(self):

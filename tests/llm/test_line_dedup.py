@@ -54,6 +54,14 @@ def test_against_brute_force(spark, rule):
     assert tuples(cleaned, "doc_id", "text", "removed_lines") == list(brute_force(rows, rule))
 
 
+def test_short_lines_go_when_equal_and_blank_ones_stay(spark):
+    # The lines are made up for the test.
+    text = "Home\n\nRead more\n \nhttps://example.org/a/b\n这一段没有空格"
+    cleaned = dedup_lines(documents(spark, [(1, text), (2, f"{text}\nRead less\nHouse")]))
+    expected = [(1, text, []), (2, "\n \nRead less\nHouse", [0, 2, 4, 5])]
+    assert tuples(cleaned, "doc_id", "text", "removed_lines") == expected
+
+
 def share_a_probe(left: str, right: str, rule: LineRule) -> bool:
     lines = Neighbourhoods(rule.units(pa.array([left, right])))
     probes = lines.probes(rule.edits, rule.shortest_near)
@@ -100,5 +108,5 @@ def test_odd_rows(spark):
 
 def test_job_leaves_no_line_twice(spark, supplied_tables):
     cleaned = jobs.deduplicated_lines(spark, supplied_tables).collect()
-    lines = [line for row in cleaned for line in row.text.split("\n") if len(line.split()) >= 3]
+    lines = [line for row in cleaned for line in row.text.split("\n") if line.split()]
     assert len(lines) == len(set(lines)) and sum(row.n_removed for row in cleaned) > 0
