@@ -43,6 +43,13 @@ def test_each_stage_takes_out_its_own(spark, folder, tmp_path):
     assert cleaned.where("NOT (n_chars <=> length(text) AND lang <=> 'xx')").isEmpty()
 
 
+def test_an_exact_copy_with_a_one_word_line_is_not_packed(spark, folder):
+    text = f"{prose(1, 200)}\n{prose(1, 1)}\n{prose(2, 200)}"
+    rows = [(1, text, "xx"), (2, text, "xx"), (3, prose(3, 200), "xx")]
+    documents(spark, rows).write.parquet(f"{folder}/documents.parquet")
+    assert tuples(corpus_pipeline.run(spark, folder).select("doc_id").distinct()) == [(1,), (3,)]
+
+
 def test_a_document_of_very_many_lines_is_split_once(spark, folder):
     lines = [f"line {n} here" for n in range(150_000)]
     docs = documents(spark, [(1, "\n".join([*lines, lines[0]]))])
