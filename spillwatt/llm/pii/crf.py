@@ -6,17 +6,19 @@ follows another entity; an outside token scores 0. Dynamic programming over the
 best labelling, boundaries and kinds together, and for training the probability of each segment.
 """
 
+import warnings
 from bisect import bisect_right
 from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import batched, pairwise
 from typing import NamedTuple
 
 import numpy as np
 
 from spillwatt.llm.pii.patterns import Span
-from spillwatt.llm.pii.segments import FEATURE_BITS, LONGEST, Segments, Tokens, anchored_lines
+from spillwatt.llm.pii.segments import FEATURE_BITS, LONGEST, Segments, Tokens
 
 _BATCH_LINES = 32
 _STEP = 0.4
@@ -32,6 +34,10 @@ class _Path(NamedTuple):
     before: "_Path | None" = None
 
 
+def _best_kind(scores: np.ndarray) -> np.ndarray:
+    return scores.max(axis=1, initial=-np.inf)
+
+
 @dataclass(frozen=True)
 class SemiMarkovCrf:
     """``weights`` by feature and kind, and ``transitions`` between the kinds of two neighbours."""
@@ -40,6 +46,10 @@ class SemiMarkovCrf:
     weights: np.ndarray
     transitions: np.ndarray
 
+    @cached_property
+    def _best_weights(self) -> np.ndarray:
+        return _best_kind(self.weights)
+
     def scores(self, features: np.ndarray) -> np.ndarray:
         """What every segment scores as every kind."""
         return self.weights.take(features.T, axis=0).sum(axis=0)
@@ -47,19 +57,23 @@ class SemiMarkovCrf:
     def spans(self, text: str) -> list[Span]:
         """The entities of the best labelling of every line."""
         # A segment that no pair of transitions lifts above 0 loses to leaving its tokens outside.
-        hopeless, found = -2 * self.transitions.max(initial=0), []
-        for start, end in anchored_lines(text):
-            tokens, candidates = Tokens(text[start:end]), []
-            for segments in tokens.segments():
-                scores = self.scores(segments.features)
-                rows, kinds = np.nonzero(scores > hopeless)
-                firsts = segments.first[rows]
-                columns = firsts + segments.length[rows], firsts, kinds, scores[rows, kinds]
-                candidates += zip(*(column.tolist() for column in columns))
-            for first, stop, kind in best_labelling(candidates, self.transitions):
-                bounds = int(tokens.starts[first]) + start, int(tokens.ends[stop - 1]) + start
-                found.append(Span(self.kinds[kind], *bounds))
-        return found
+        hopeless, tokens, candidates = -2 * self.transitions.max(initial=0), Tokens(text), []
+        opening, closing = self.scores(tokens.openings()), self.scores(tokens.closings())
+        best_opening, best_closing = (_best_kind(scores) for scores in (opening, closing))
+        for first, length, features in tokens.segments():
+            # No kind scores more than all parts at their best kinds, which is quicker to add up.
+            end = first + length
+            bounds = self._best_weights.take(features.T).sum(axis=0)
+            hopeful = bounds + best_opening[first] + best_closing[end - 1] > hopeless
+            first, end = first[hopeful], end[hopeful]
+            scores = self.scores(features[hopeful]) + opening[first] + closing[end - 1]
+            rows, kinds = np.nonzero(scores > hopeless)
+            columns = end[rows], first[rows], kinds, scores[rows, kinds]
+            candidates += zip(*(column.tolist() for column in columns))
+        return [
+            Span(self.kinds[kind], int(tokens.starts[first]), int(tokens.ends[end - 1]))
+            for first, end, kind in best_labelling(candidates, self.transitions)
+        ]
 
 
 def best_labelling(candidates: list[tuple], transitions: np.ndarray) -> list[tuple[int, int, int]]:
@@ -118,14 +132,18 @@ class _Example(NamedTuple):
 
 
 def _example(line: str, spans: Sequence[Span], kinds: Sequence[str]) -> _Example | None:
-    tokens = Tokens(line)
-    if not len(tokens.starts):
+    if not line.strip():
         return None
-    segments, entities = Segments(*map(np.concatenate, zip(*tokens.segments()))), []
+    tokens = Tokens(line)
+    firsts, lengths, own = map(np.concatenate, zip(*tokens.segments()))
+    features = np.hstack([own, tokens.openings()[firsts], tokens.closings()[firsts + lengths - 1]])
+    segments, entities = Segments(firsts, lengths, features), []
     for span in spans:
         first, end = np.searchsorted(tokens.starts, span[1:])
         if ((segments.first == first) & (segments.length == end - first)).any():
             entities.append((first, end - first, kinds.index(span.kind)))
+        else:
+            warnings.warn(f"{span} is not learned: it must be 1 to {LONGEST} tokens of one line")
     return _Example(segments, sorted(entities))
 
 

@@ -14,7 +14,9 @@ _PHRASES = {
     "name": """
         <{Given} {Word}> | <{Given} {Word}> | <{Given} {Word}> | <{Given} {Given} {Word}> |
         {Title}. <{Word}> | {Title}. <{Given} {Word}> | Herr <{Word}> | Madame <{Word}> |
-        my name is <{Word} {Word}> | name: <{Word} {Word}> | signed, <{Given} {Word}>""",
+        my name is <{Word} {Word}> | name: <{Word} {Word}> | signed, <{Given} {Word}> |
+        my name is <{WORD} {WORD}> | name: <{WORD} {WORD}> | <{Given} ^. {Word}> |
+        signed, <{Given} ^. {Word}> | {Title}. <^'{Word}> | <{Given} ^'{Word}>""",
     "address": """
         <{n} {Word} {Street}> | <{n} {Word} {Word} {Street}> | <{n} {Word} {Street}, {Word}> |
         lives at <{n} {Word} {Street}, {Word}, ^^ #####> | <{Street} {Word} {n}, ##### {Word}>""",
@@ -29,7 +31,7 @@ _PHRASES = {
         <^^## ^^^^ #### #### #### ##> | account <##########>""",
     "secret": """
         {key} = "<{hex}>" | {key} = "<{base62}>" | {key}: <{base62}> | {key}=<{hex}> |
-        Bearer <{base62}> | "{key}": "<{hex}>" | password: <{word}##>""",
+        Bearer <{base62}> | "{key}": "<{hex}>" | password: <{word}##> | password: <{word}{word}>""",
     "other_email": """
         <{word}@{host}> | <{word}.{word}@{host}> | <{word}.##@{word}#.{host}> |
         <{word} [at] {word} [dot] {tld}> | <{word}(at){host}> | <{word}.{word} (at) {host}> |
@@ -54,7 +56,7 @@ _DECOYS = """
     {byte}.9##.{byte}.{byte} | commit {hex} | {hex} | id = "{n}" | {word} = "{hex}" | @{word} |
     {word} @ {n} | {Word} {Word} | {Word} {Word} | {Word} {Word} {Word} | {stutter} | {stutter} |
     the ^^^ {Word} {Word} {Word}, version #. | the {Word} {Word}, {Word} #.#. | {Word} {Street} |
-    {Month} {Word} | Chapter {n} | #.#.# | ({year})"""
+    {Month} {Word} | Chapter {n} | #.#.# | ({year}) | {WORD} {WORD} | {word}: {word}"""
 
 # Fillers that are a choice among phrases. The others are made by the writer.
 _FILLERS = {
@@ -98,6 +100,7 @@ class _Writer:
         return {
             "word": lambda: dice.choice(self._words),
             "Word": lambda: dice.choice(self._words).title().ljust(2, "a"),
+            "WORD": lambda: self._filler("Word").upper(),
             "stutter": lambda: " ".join([self._filler("Word")] * dice.randint(2, 8)),
             "byte": lambda: str(dice.randrange(256)),
             "hex": lambda: dice.randbytes(dice.choice([16, 20, 32])).hex(),

@@ -1,6 +1,6 @@
 """Finding and masking personal data in whole texts."""
 
-from bisect import bisect_left
+from bisect import bisect_left, bisect_right
 from collections.abc import Sequence
 from itertools import accumulate
 
@@ -9,13 +9,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spillwatt.llm.arrays import portions, to_numpy
 from spillwatt.llm.pii import crf, examples
 from spillwatt.llm.pii.patterns import Span, pattern_spans
-from spillwatt.llm.pii.segments import ANCHOR
 from spillwatt.llm.tasks import text_function
 
 _SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()}))
 _WORDS_PER_DOCUMENT = 20
+_BYTES_AT_ONCE = 1 << 16
 
 
 def fit_model(
@@ -62,11 +63,16 @@ def masked(text: str, spans: Sequence[Span]) -> str:
 
 
 def _scan(texts: pa.Array, model: crf.SemiMarkovCrf) -> pa.StructArray:
-    spans, replaced = [[]] * len(texts), [None] * len(texts)
-    for number in pc.indices_nonzero(pc.match_substring_regex(texts, ANCHOR)).to_pylist():
-        text = texts[number].as_py()
-        spans[number] = text_spans(text, model)
-        replaced[number] = masked(text, spans[number]) if spans[number] else None
+    spans, replaced, texts = [], [], texts.fill_null("")
+    for some in portions(to_numpy(pc.binary_length(texts)), _BYTES_AT_ONCE):
+        # No span or feature crosses a line end, so many texts can be scanned as the lines of one.
+        parts = texts[some].to_pylist()
+        starts, found = [0, *accumulate(len(part) + 1 for part in parts)], [[] for _ in parts]
+        for kind, start, end in text_spans("\n".join(parts), model):
+            number = bisect_right(starts, start) - 1
+            found[number].append(Span(kind, start - starts[number], end - starts[number]))
+        spans += found
+        replaced += [masked(part, own) if own else None for part, own in zip(parts, found)]
     columns = [pa.array(spans, _SPANS), pa.array(replaced, pa.string())]
     return pa.StructArray.from_arrays(columns, ["spans", "masked"])
 

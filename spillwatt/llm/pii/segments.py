@@ -1,29 +1,28 @@
 """Candidate segments of a text, and features that describe each as a whole.
 
-A candidate is any run of at most ``LONGEST`` tokens, within a line, that holds an anchor: a digit,
-an at-sign in some spelling, or one of two capitalised words. Every kind of entity has one.
+Every run of at most ``LONGEST`` tokens within a line is a candidate.
 """
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain, count
 from typing import NamedTuple
 
 import numpy as np
 import xxhash
 
 from spillwatt.llm import lexicon
-from spillwatt.llm.arrays import MULTIPLIER, StretchHasher, mix, offsets_of
+from spillwatt.llm.arrays import MULTIPLIER, StretchHasher, mix, offsets_of, ranges
 from spillwatt.llm.pii.patterns import digits_of, luhn_sum
 
 LONGEST = 16
 FEATURE_BITS = 18
 
-_UPPER, _LOWER = "[A-ZÀ-ÖØ-Þ]", "[a-zß-öø-ÿ]"
-ANCHOR = rf"[0-9@]|[(\[]at[)\]]|{_UPPER}(?:{_LOWER}+|(?:r|s|rs|ra|rof)\.) {_UPPER}{_LOWER}"
-_TOKEN = re.compile(r"[^\W_]+|\S")
+_TOKEN = re.compile(r"([^\W_]+|[\S\n])")
 _CONTEXT = 4
-_STARTS_AT_ONCE = 4_096
+_STARTS_AT_ONCE = 1_024
 
 _LISTS = {
     "given": lexicon.GIVEN_NAMES,
@@ -55,30 +54,27 @@ def _class(token: str) -> str:
 @lru_cache(maxsize=1 << 16)
 def _describe(token: str) -> tuple[int, ...]:
     """A token's word, shape and class; its digits, and their checksum at either parity."""
+    if token == "\n":
+        return (0,) * 6
     kind, digits = _class(token), "" if token.isalpha() else digits_of(token)
     size = min(len(token), 5 + len(token) // 8, 8) if kind in ("digits", "mixed") else ""
     above_byte = kind == "digits" and len(token) == 3 and token > "255"
     shape = f"{kind} {size} {above_byte}" if token.isalnum() else token
     word, shape = (xxhash.xxh3_64_intdigest(each) >> 1 for each in (token.lower(), shape))
-    return word, shape, _CLASSES.index(kind), len(digits), luhn_sum(digits), luhn_sum(digits + "0")
+    checksums = (luhn_sum(digits), luhn_sum(digits + "0")) if digits else (0, 0)
+    return word, shape, _CLASSES.index(kind), len(digits), *checksums
 
 
-def anchored_lines(text: str) -> Iterator[tuple[int, int]]:
-    """Where the lines that hold an anchor start and end."""
-    for rest in re.finditer(f"(?:{ANCHOR})[^\n]*", text):
-        yield text.rfind("\n", 0, rest.start()) + 1, rest.end()
-
-
-def _tokens_near_anchors(line: str) -> tuple[np.ndarray, np.ndarray]:
-    """The spans of the tokens that a candidate or its context can reach, and which are anchors."""
-    spans = np.fromiter(map(re.Match.span, _TOKEN.finditer(line)), (np.int64, 2))
-    found = (anchor.span(1) for anchor in re.finditer(f"(?=({ANCHOR}))", line))
-    first_and_last = np.fromiter(found, (np.int64, 2)) - [0, 1]
-    anchored = np.zeros(len(spans), bool)
-    anchored[np.searchsorted(spans[:, 0], first_and_last, "right") - 1] = True
-    so_far, places, reach = offsets_of(anchored), np.arange(len(spans)), LONGEST + _CONTEXT
-    near = so_far.take(places + reach + 1, mode="clip") > so_far.take(places - reach, mode="clip")
-    return spans[near], anchored[near]
+def _numbered(group: str, templates: list[tuple[np.ndarray, ...]]) -> np.ndarray:
+    """A column of feature numbers for each template, hashed from its parts."""
+    numbers = np.empty((len(templates), len(templates[0][0])), np.int32)
+    for number, parts in enumerate(templates):
+        hashes = np.full(numbers.shape[1], xxhash.xxh3_64_intdigest(group, number), np.uint64)
+        for part in parts:
+            hashes ^= part.view(np.uint64)
+            hashes *= MULTIPLIER
+        numbers[number] = hashes >> np.uint64(64 - FEATURE_BITS)
+    return numbers.T
 
 
 def _last_words(words: np.ndarray, classes: np.ndarray) -> np.ndarray:
@@ -90,76 +86,96 @@ def _last_words(words: np.ndarray, classes: np.ndarray) -> np.ndarray:
 
 
 class Tokens:
-    """The tokens of a line within reach of an anchor, with their ``starts`` and ``ends``."""
-
-    def __init__(self, line: str):
-        spans, anchored = _tokens_near_anchors(line)
-        self.starts, self.ends = spans.T
-        described = [_describe(line[start:end]) for start, end in spans.tolist()]
-        # Tokens of zeros stand for what lies after the line and, by negative indices, before it.
-        table = np.array(described + [(0,) * 6] * _CONTEXT, np.int64)
-        self._words, shapes, classes, digits, plain, shifted = table.T
-        spaced = np.ones(len(table), np.int64)
-        spaced[1 : len(described)] = self.starts[1:] > self.ends[:-1]
+    """The tokens of a text, with their ``starts`` and ``ends``.
+
+    A segment has the ``openings`` of its first token, the ``closings`` of its last, and features of
+    its own. Only those have to be scored anew for every segment.
+    """
+
+    def __init__(self, text: str):
+        parts, numbers = _TOKEN.split(text + "\n"), defaultdict(count().__next__)
+        spans = np.fromiter(map(len, parts), np.int64).cumsum()[:-1].reshape(-1, 2)
+        coded = np.fromiter(map(numbers.__getitem__, parts[1::2]), np.int64)
+        described = chain.from_iterable(map(_describe, numbers))
+        table = np.fromiter(described, np.int64).reshape(-1, 6)[coded]
+        # Tokens of zeros stand for what follows a line and, by negative indices, precedes all.
+        copies = np.where(table[:, 0] == 0, _CONTEXT, 1)
+        self.starts, self.ends = np.repeat(spans.T, copies, axis=1)
+        self._words, shapes, classes, digits, plain, shifted = np.repeat(table.T, copies, axis=1)
+        breaks, spaced = self._words == 0, np.ones(len(shapes), np.int64)
+        spaced[1:] = (self.starts[1:] > self.ends[:-1]) | breaks[1:] | breaks[:-1]
+        self._class_bits = 1 << classes
         self._shapes = mix((shapes + spaced).view(np.uint64))
         self._classes = 2 * classes + spaced
         self._cues = _last_words(self._words, classes)
 
         # Running totals, from which any span's figures are one subtraction. Which digits a checksum
         # doubles depends on where the span ends, so there is one for either parity.
-        self._anchors, self._spaces, self._digits = map(offsets_of, (anchored, spaced, digits))
+        self._breaks, self._spaces, self._digits = map(offsets_of, (breaks, spaced, digits))
         self._fine = StretchHasher(self._shapes)
         self._coarse = StretchHasher(mix(self._classes.view(np.uint64) + MULTIPLIER))
         self._checksums = np.stack(
             [offsets_of(np.where(self._digits[1:] % 2 == end, plain, shifted)) for end in (0, 1)]
         )
 
+    def __len__(self) -> int:
+        return len(self.starts) - _CONTEXT
+
+    def openings(self) -> np.ndarray:
+        """For every token, the features of any segment that starts with it."""
+        words, shapes, classes = self._words, self._shapes, self._classes
+        first = np.arange(len(self))
+        templates = [
+            (0 * first,),
+            (self._cues[first - 1], classes[first]),
+            (words[first - 1],),
+            (words[first - 2], words[first - 1]),
+            (words[first - 2], classes[first]),
+            (words[first],),
+            (shapes[first - 1], shapes[first]),
+            (classes[first - 2], classes[first - 1], classes[first]),
+        ]
+        return _numbered("opening", templates)
+
+    def closings(self) -> np.ndarray:
+        """For every token, the features of any segment that ends with it."""
+        words, shapes, classes = self._words, self._shapes, self._classes
+        last = np.arange(len(self))
+        templates = [
+            (words[last],),
+            (words[last + 1], classes[last + 1]),
+            (shapes[last], shapes[last + 1]),
+            (classes[last], classes[last + 1], classes[last + 2]),
+        ]
+        return _numbered("closing", templates)
+
     def segments(self) -> Iterator[Segments]:
-        """All candidates, in batches of bounded size."""
-        count = len(self.starts)
-        for low in range(0, count, _STARTS_AT_ONCE):
-            high = min(low + _STARTS_AT_ONCE, count)
-            first, extra = np.divmod(np.arange(low * LONGEST, high * LONGEST), LONGEST)
-            end = first + extra + 1
-            valid = (end <= count) & (self._anchors.take(end, mode="clip") > self._anchors[first])
-            first, end = first[valid], end[valid]
+        """All candidates with their own features, in batches of bounded size."""
+        for low in range(0, len(self), _STARTS_AT_ONCE):
+            firsts = np.arange(low, min(low + _STARTS_AT_ONCE, len(self)))
+            line_ends = np.searchsorted(self._breaks, self._breaks[firsts], "right") - 1
+            ends = ranges(firsts + 1, np.minimum(line_ends - firsts, LONGEST))
+            first, end = np.repeat(firsts, ends.lengths), ends.values
             yield Segments(first, end - first, self._features(first, end))
 
     def _features(self, first: np.ndarray, end: np.ndarray) -> np.ndarray:
-        words, shapes, classes, last = self._words, self._shapes, self._classes, end - 1
-        digits, parity = self._digits[end] - self._digits[first], self._digits[end] % 2
-        luhn = (self._checksums[parity, end] - self._checksums[parity, first]) % 10 == 0
+        digits = self._digits[end] - self._digits[first]
+        long, checked = np.flatnonzero(digits >= 13), np.zeros_like(digits)
+        parity = self._digits[end[long]] % 2
+        sums = self._checksums[parity, end[long]] - self._checksums[parity, first[long]]
+        checked[long] = 1 + (sums % 10 == 0)
         spaces = np.minimum(self._spaces[end] - self._spaces[first + 1], 4)
         bounds = np.column_stack([first, end]).ravel()
-        present = np.bitwise_or.reduceat(1 << classes // 2, bounds)[::2]
-        outline, cue = self._coarse.of(first, end), self._cues[first - 1]
+        present = np.bitwise_or.reduceat(self._class_bits[: end.max(initial=0) + 1], bounds)[::2]
+        outline = self._coarse.of(first, end)
         templates = [
-            (0 * first,),
             (end - first,),
             (self._fine.of(first, end),),
             (outline,),
-            (outline, cue),
+            (outline, self._cues[first - 1]),
             (present, spaces),
-            (present, classes[first], classes[last]),
+            (present, self._classes[first], self._classes[end - 1]),
             (np.minimum(digits, 24),),
-            (digits >= 13, luhn & (digits >= 13)),
-            (cue, classes[first]),
-            (words[first - 1],),
-            (words[first - 2], words[first - 1]),
-            (words[first - 2], classes[first]),
-            (words[first],),
-            (words[last],),
-            (words[end], classes[end]),
-            (shapes[first - 1], shapes[first]),
-            (shapes[last], shapes[end]),
-            (classes[first - 2], classes[first - 1], classes[first]),
-            (classes[last], classes[end], classes[end + 1]),
+            (checked,),
         ]
-        hashes = np.zeros((len(first), len(templates), 3), np.uint64)
-        for number, parts in enumerate(templates):
-            for place, part in enumerate(parts):
-                hashes[:, number, place] = part
-        combined = np.arange(1, len(templates) + 1, dtype=np.uint64)
-        for place in range(3):
-            combined = mix(combined * MULTIPLIER + hashes[:, :, place])
-        return (combined >> np.uint64(64 - FEATURE_BITS)).astype(np.int32)
+        return _numbered("segment", templates)

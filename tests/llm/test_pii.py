@@ -101,6 +101,25 @@ def test_model_parts_neighbours_that_the_patterns_run_together(model):
     assert scan.masked(text, scan.text_spans(text, model)) == expected
 
 
+def test_entities_without_digits_or_two_capitalised_words(spark, model):
+    # The names and the password are made up for the test.
+    cases = {
+        "my name is JOHN SMITH": "my name is [name]",
+        "signed, John F. Quill": "signed, [name]",
+        "ask Mr. O'Brien": "ask Mr. [name]",
+        "password: correcthorse": "password: [secret]",
+    }
+    found = scan.find_personal_data(documents(spark, enumerate(cases), 1), model)
+    assert tuples(found, "doc_id", "masked_text") == list(enumerate(cases.values()))
+
+
+def test_a_line_is_labelled_alike_whatever_lines_surround_it(model):
+    lines = [line for line, _ in examples.labelled_lines([], 100, seed=2)] + ["", " ", ""]
+    text = "\n".join(lines)
+    alone = [scan.masked(line, scan.text_spans(line, model)) for line in lines]
+    assert scan.masked(text, scan.text_spans(text, model)).split("\n") == alone
+
+
 def test_odd_rows(spark, model):
     long_runs = [(1, "a" * 300_000 + "@"), (2, "7" * 100_000 + ".1.1.1")]
     docs = with_clashing_columns(documents(spark, odd_rows() + long_runs))
