@@ -4,10 +4,15 @@ Documents and items are turned into templates, and windows of both are joined by
 match at the same displacement form a passage. It counts if its slots are filled consistently: where
 the item repeats a value the document repeats one too, and nowhere else (Baker's parameterised
 matching). Windows of the plain words are joined as well, so that a change of case hides nothing.
+
+A window of over two thirds slots would match any table of figures or list of names. Such parts of
+an item are matched by stretches wide enough to hold as many literal tokens as other windows do, or
+else by the item's whole template.
 """
 
 from collections.abc import Iterator, Sequence
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +20,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spillwatt.llm.arrays import Ragged, offsets_of, windows
+from spillwatt.llm.arrays import Ragged, StretchHasher, portions, ranges, windows
 from spillwatt.llm.documents import KEY, KEY_COLUMNS, keyed_texts, with_findings
 from spillwatt.llm.tasks import map_texts
 from spillwatt.llm.templates import LITERAL, Template, canonicalise
@@ -24,51 +29,114 @@ from spillwatt.session import interim_tables, materialize
 
 # A bitmap of fixed size, 16 MB, keeps nearly all windows that match nothing out of the join.
 _BITMAP_BITS = 27
-_WINDOWS_AT_ONCE = 1 << 16
+_TOKENS_AT_ONCE = 1 << 19
 _WINDOW = """
-    hash bigint, width int, verbatim boolean, start bigint, tokens bigint, slots array<bigint>"""
+    hash bigint, opening bigint, width int, verbatim boolean, start bigint, tokens bigint,
+    slots array<bigint>"""
+
+
+def _passing(hashes: np.ndarray, bitmap: Broadcast | None) -> np.ndarray:
+    """The indices of the hashes that pass the ``bitmap``; all if there is none."""
+    if bitmap is None:
+        return np.arange(len(hashes))
+    bits = (hashes >> np.uint64(64 - _BITMAP_BITS)).astype(np.int32)
+    return np.flatnonzero(bitmap.value.take(bits >> 3) >> (bits & 7) & 1)
 
 
 def _window_rows(
-    keys: pa.RecordBatch, text: Template, width: int, verbatim: bool, bitmap: np.ndarray | None
+    keys: pa.RecordBatch,
+    text: Template,
+    firsts: np.ndarray,
+    widths: np.ndarray | int,
+    hashes: np.ndarray,
+    openings: np.ndarray | None = None,
+    verbatim: bool = False,
 ) -> Iterator[pa.RecordBatch]:
-    """The windows that pass the ``bitmap``, if there is one, with the values in their slots."""
-    hashes = windows(text.verbatim if verbatim else text.canonical, width)
-    if bitmap is None:
-        passing = np.arange(len(hashes.values))
-    else:
-        bits = (hashes.values >> np.uint64(64 - _BITMAP_BITS)).astype(np.int32)
-        passing = np.flatnonzero(bitmap.take(bits >> 3) >> (bits & 7) & 1)
-    for first in range(0, len(passing), _WINDOWS_AT_ONCE):
-        chosen = passing[first : first + _WINDOWS_AT_ONCE]
-        rows = np.searchsorted(hashes.offsets, chosen, "right") - 1
-        starts = chosen - hashes.offsets[rows]
-        tokens = (text.offsets[rows] + starts)[:, None] + np.arange(width)
-        is_slot = (text.types[tokens] != LITERAL) & (not verbatim)
-        slots = Ragged(text.spellings[tokens[is_slot]], offsets_of(is_slot.sum(axis=1)))
+    """The windows that start at the tokens ``firsts``, with the values in their slots."""
+    widths = np.broadcast_to(widths, len(firsts))
+    openings = pa.nulls(len(firsts), pa.int64()) if openings is None else openings.view(np.int64)
+    for some in portions(widths, _TOKENS_AT_ONCE):
+        rows = np.searchsorted(text.offsets, firsts[some], "right") - 1
+        tokens = ranges(firsts[some], widths[some])
+        slots = tokens.where((text.types[tokens.values] != LITERAL) & (not verbatim))
         columns = {name: keys[name].take(rows) for name in keys.schema.names} | {
-            "hash": hashes.values[chosen].view(np.int64),
-            "width": np.full(len(rows), width, np.int32),
+            "hash": hashes[some].view(np.int64),
+            "opening": openings[some],
+            "width": widths[some].astype(np.int32),
             "verbatim": np.full(len(rows), verbatim),
-            "start": starts,
+            "start": firsts[some] - text.offsets[rows],
             "tokens": np.diff(text.offsets)[rows],
-            "slots": slots.to_arrow(),
+            "slots": Ragged(text.spellings[slots.values], slots.offsets).to_arrow(),
         }
-        # Nearly nothing but slots would match any table of figures or list of names.
-        yield pa.record_batch(columns).filter(3 * slots.lengths <= 2 * width)
+        yield pa.record_batch(columns)
 
 
 def _windows(
-    widths: Sequence[int], bitmap: Broadcast | None, batch: pa.RecordBatch
+    keys: pa.RecordBatch, text: Template, widths: Sequence[int], bitmap: Broadcast | None
 ) -> Iterator[pa.RecordBatch]:
-    keys, text = batch.drop_columns("text"), canonicalise(batch["text"])
+    """The windows of these ``widths`` that pass the ``bitmap`` and are at most two thirds slots."""
     for width in widths:
         for verbatim in (True, False):
-            yield from _window_rows(keys, text, width, verbatim, bitmap and bitmap.value)
+            hashes = windows(text.verbatim if verbatim else text.canonical, width)
+            chosen = _passing(hashes.values, bitmap)
+            rows = np.searchsorted(hashes.offsets, chosen, "right") - 1
+            firsts, passed = chosen + (text.offsets - hashes.offsets)[rows], hashes.values[chosen]
+            for batch in _window_rows(keys, text, firsts, width, passed, verbatim=verbatim):
+                yield batch.filter(3 * Ragged.of(batch["slots"]).lengths <= 2 * width)
+
+
+def _stretches(items: Template, shortest: int, width: int) -> Iterator[tuple[int, int]]:
+    """The first token and the end of every stretch that stands in for windows of too many slots."""
+    for first, end in pairwise(items.offsets.tolist()):
+        literals = (first + np.flatnonzero(items.types[first:end] == LITERAL)).tolist()
+        own_width = min(width, end - first)
+        needed = own_width - 2 * own_width // 3
+        if own_width < shortest or not literals:
+            continue
+        if len(literals) < needed:
+            yield first, end
+            continue
+        inner = [(low, high + 1) for low, high in zip(literals, literals[needed - 1 :])]
+        for low, high in sorted({(first, inner[0][1]), *inner, (inner[-1][0], end)}):
+            if high - low > own_width:
+                yield low, high
+
+
+def _item_windows(shortest: int, width: int, items: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The items' windows, and their stretches with the hash of the ``opening`` tokens."""
+    keys, text = items.drop_columns("text"), canonicalise(items["text"])
+    yield from _windows(keys, text, range(shortest, width + 1), None)
+    firsts, ends = np.fromiter(_stretches(text, shortest, width), (np.int64, 2)).T
+    hasher = StretchHasher(text.canonical.values)
+    hashes, openings = hasher.of(firsts, ends), hasher.of(firsts, firsts + shortest)
+    yield from _window_rows(keys, text, firsts, ends - firsts, hashes, openings)
+
+
+def _document_windows(
+    widths: Sequence[int],
+    stretch_widths: Sequence[int],
+    shortest: int,
+    bitmap: Broadcast,
+    docs: pa.RecordBatch,
+) -> Iterator[pa.RecordBatch]:
+    """What may match an item. Stretches are hashed only where the opening of one passes."""
+    keys, text = docs.drop_columns("text"), canonicalise(docs["text"])
+    yield from _windows(keys, text, widths, bitmap)
+    if not stretch_widths:
+        return
+    hasher, places = StretchHasher(text.canonical.values), np.arange(len(text.types) - shortest + 1)
+    places = _passing(hasher.of(places, places + shortest), bitmap)
+    room = text.offsets[np.searchsorted(text.offsets, places, "right")] - places
+    for width in stretch_widths:
+        firsts = places[room >= width]
+        hashes = hasher.of(firsts, firsts + width)
+        chosen = _passing(hashes, bitmap)
+        yield from _window_rows(keys, text, firsts[chosen], width, hashes[chosen])
 
 
 def _bitmap(item_windows: DataFrame) -> np.ndarray:
-    bits = item_windows.select(F.shiftrightunsigned("hash", 64 - _BITMAP_BITS).alias("bit"))
+    hashes = item_windows.select(F.explode(F.array("hash", "opening")).alias("hash")).dropna()
+    bits = hashes.select(F.shiftrightunsigned("hash", 64 - _BITMAP_BITS).alias("bit"))
     words = (
         bits.groupBy(F.expr("bit >> 6 AS word"))
         .agg(F.expr("bit_or(1L << int(bit & 63)) AS bits"))
@@ -112,31 +180,37 @@ def find_leaks(
     and ``changed_slots``: how many of the item's values were replaced, 0 for a plain copy.
 
     An item shorter than a window must occur whole. One of fewer than ``shortest_item`` tokens is
-    too common a phrase to prove anything, and like a null or empty text matches nothing. Repeated
-    rows on either side count once. Other columns are ignored.
+    too common a phrase to prove anything, and like a null or empty text matches nothing. An item
+    of nothing but slots has no wording to know it by, and is found only with its own values.
+    Repeated rows on either side count once. Other columns are ignored.
     """
     if not 1 <= shortest_item <= width:
         raise ValueError("shortest_item must lie between 1 and width")
     spark = docs.sparkSession
     items = keyed_texts(benchmark.selectExpr("item_id AS doc_id", "text")).distinct()
     with interim_tables(spark) as store:
-        every_width = partial(_windows, range(shortest_item, width + 1), None)
+        every_width = partial(_item_windows, shortest_item, width)
         wanted = store(
             map_texts(items, every_width, f"{KEY_COLUMNS}, {_WINDOW}")
-            .where(f"width = least(tokens, {width})")
+            .where(f"opening IS NOT NULL OR width = least(tokens, {width})")
             .selectExpr(
                 "struct(doc_id AS id, text_hash, tokens) AS item",
                 "hash",
+                "opening",
                 "width",
                 "verbatim",
                 "start AS item_start",
                 "slots AS item_slots",
             )
         )
-        widths = [row.width for row in wanted.select("width").distinct().collect()]
-        probe = partial(_windows, widths, spark.sparkContext.broadcast(_bitmap(wanted)))
+        shapes = wanted.select("width", F.isnotnull("opening")).distinct().collect()
+        widths = [each for each, is_stretch in shapes if not is_stretch]
+        stretch_widths = [each for each, is_stretch in shapes if is_stretch]
+        bitmap = spark.sparkContext.broadcast(_bitmap(wanted))
+        probe = partial(_document_windows, widths, stretch_widths, shortest_item, bitmap)
+        row_bytes = 160 + 8 * max([width, *stretch_widths])
         matches = map_texts(keyed_texts(docs), probe, f"{KEY_COLUMNS}, {_WINDOW}").join(
-            broadcast_if_small(wanted, 160 + 8 * width), ["hash", "width", "verbatim"]
+            broadcast_if_small(wanted, row_bytes), ["hash", "width", "verbatim"]
         )
         changed = "filter(filled, slot -> slot.item_slots <> slot.slots)"
         leaks = (

@@ -54,6 +54,20 @@ def test_copies_and_consistent_variants_are_found(spark, docs):
     ]
 
 
+def test_items_of_mostly_slots_are_found_with_other_values(spark):
+    def listing(first):
+        return f"sort the list {' '.join(map(str, range(first, first + 40)))} from low to high"
+
+    items = ["Convert 5 km to miles", "Calculate 12 + 7 * 3 - 4 / 2 + 9", listing(0)]
+    texts = ["Convert 8 miles to km", "Calculate 1 + 2 * 3 - 5 / 8 + 13", listing(100)]
+    texts += ["Convert 8 km to km", "Calculate 1 + 1 * 3 - 5 / 8 + 13", CASES["figures"]]
+    docs = documents(spark, [(n, f"{prose(n, 9)} {text}") for n, text in enumerate(texts)])
+    items = documents(spark, enumerate(items)).withColumnRenamed("doc_id", "item_id")
+    leaks = decontamination.find_leaks(docs, items)
+    found = tuples(leaks, "doc_id", "item_id", "coverage", "first_token")
+    assert found == [(n, n, 1, 9) for n in range(3)]
+
+
 def test_conflicts_can_be_allowed(spark, docs):
     leaks = decontamination.find_leaks(docs, benchmark(spark), most_conflicts=2)
     assert (list(CASES).index("names mixed up"),) in tuples(leaks, "doc_id")
