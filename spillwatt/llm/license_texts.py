@@ -3,6 +3,8 @@
 Copyright lines and other parts that every user fills in are left out.
 """
 
+from spillwatt.llm.license_bodies import LICENSE_BODIES
+
 _BSD = """
     Redistribution and use in source and binary forms, with or without modification, are permitted
     provided that the following conditions are met:
@@ -52,7 +54,7 @@ _CREATIVE_COMMONS = {
     "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
 }
 
-LICENSE_TEXTS = {
+_SHORT_TEXTS = {
     "MIT": [
         "Released under the MIT License.",
         "under the MIT License",
@@ -117,3 +119,7 @@ LICENSE_TEXTS = {
         for terms, name in _CREATIVE_COMMONS.items()
     },
 }
+
+LICENSE_TEXTS = _SHORT_TEXTS | {
+    identifier: [*_SHORT_TEXTS[identifier], body] for identifier, body in LICENSE_BODIES.items()
+}

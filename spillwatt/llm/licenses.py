@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from spillwatt.llm.alignment import Alignment, align
 from spillwatt.llm.arrays import Ragged, windows
 from spillwatt.llm.letters import letter_words
+from spillwatt.llm.license_bodies import DECISIVE_TITLES
 from spillwatt.llm.license_texts import LICENSE_TEXTS
 from spillwatt.llm.tasks import text_function
 from spillwatt.llm.words import hashed
@@ -60,6 +61,7 @@ class _Template(NamedTuple):
     license: str
     words: np.ndarray
     fingerprints: int
+    title: bytes
 
 
 class TemplateIndex:
@@ -74,9 +76,11 @@ class TemplateIndex:
         self._band, self._least_coverage = band, least_coverage
         self._templates, self._postings = [], defaultdict(list)
         grams = windows(words, _GRAM)
+        titles = [title.tobytes() for title in _words(pa.array(DECISIVE_TITLES)).rows()]
         for number, (name, _) in enumerate(named):
             places = winnow(grams.row(number), _WINNOW)
-            self._templates.append(_Template(name, words.row(number), len(places)))
+            title = next(filter(words.row(number).tobytes().startswith, titles), b"")
+            self._templates.append(_Template(name, words.row(number), len(places), title))
             for place, gram in zip(places.tolist(), grams.row(number)[places].tolist()):
                 self._postings[gram].append((number, place))
         # Looking a trigram up here first spares nearly all of them the postings.
@@ -112,7 +116,8 @@ class TemplateIndex:
             end = int(np.searchsorted(hits, hits[first] + band, "right"))
             if end - first >= _LEAST_HITS * template.fingerprints:
                 found = align(template.words, words, hits[first] - band, hits[end - 1] + band)
-                if found.matched >= needed:
+                titled = not template.title or template.title in words[: found.end].tobytes()
+                if found.matched >= needed and titled:
                     yield found
             first = end
 
@@ -142,7 +147,8 @@ def scan_licenses(
     template's ``matched_words``, also as a share, ``coverage``. It must reach ``least_coverage``,
     and for a notice of one line be whole. Words may be changed, and up to ``band`` added or left
     out at a stretch; case, punctuation and line breaks do not count. Where findings overlap, the
-    best aligned stays, then the most complete, then the first by name.
+    best aligned stays, then the most complete, then the first by name. Terms that open with one of
+    the ``DECISIVE_TITLES`` count only after that title.
 
     A null or empty text has no findings. Repeated rows are each returned, and other columns are
     ignored.

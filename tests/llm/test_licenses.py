@@ -62,6 +62,25 @@ def test_changed_partial_and_repeated_texts(spark):
     assert too_little == other_version == []
 
 
+def test_whole_terms_are_found_to_their_end(spark):
+    endings = {
+        "Unlicense": "OTHER DEALINGS IN THE SOFTWARE",
+        "ISC": "PERFORMANCE OF THIS SOFTWARE",
+        "Apache-2.0": "END OF TERMS AND CONDITIONS",
+        "GPL-3.0": "END OF TERMS AND CONDITIONS",
+    }
+    texts = [" ".join(LICENSE_TEXTS[name][-1].split()) for name in endings]
+    for name, text, (found,) in zip(endings, texts, findings(spark, texts), strict=True):
+        assert (found.license, found.start) == (name, 0)
+        assert text[: found.end].endswith(endings[name])
+
+
+def test_shared_terms_under_another_title_are_not_misnamed(spark):
+    # A licence text altered for the test.
+    relative = LICENSE_TEXTS["GPL-3.0"][-1].replace("GNU GENERAL", "GNU AFFERO GENERAL")
+    assert findings(spark, [relative]) == [[]]
+
+
 def test_own_templates(spark):
     (found,), none = findings(spark, [prose(5, 40), MIT], templates={"own": [prose(5, 50)]})
     assert (found.license, found.matched_words, none) == ("own", 40, [])
