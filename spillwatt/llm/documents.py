@@ -22,9 +22,11 @@ def keyed_texts(docs: DataFrame) -> DataFrame:
     return docs.select(*_key(), "text")
 
 
-def only(texts: DataFrame, stored: DataFrame, row_bytes: Column | int = 64) -> DataFrame:
+def only(
+    texts: DataFrame, stored: DataFrame, row_bytes: Column | int = 64, step: bool = False
+) -> DataFrame:
     """The keyed texts that a stored table names, with its columns."""
-    return join_stored(texts, stored, KEY, "inner", row_bytes, null_safe=True)
+    return join_stored(texts, stored, KEY, "inner", row_bytes, null_safe=True, step=step)
 
 
 def with_findings(docs: DataFrame, stored: DataFrame, row_bytes: Column | int = 64) -> DataFrame:

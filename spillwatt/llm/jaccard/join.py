@@ -20,7 +20,7 @@ from spillwatt.llm.jaccard.sets import marks, shingle_sets
 from spillwatt.llm.tasks import map_texts
 from spillwatt.llm.words import digests
 from spillwatt.operators import graph
-from spillwatt.operators.joins import with_group_totals
+from spillwatt.operators.joins import small_broadcasts, with_group_totals
 from spillwatt.session import Store, interim_tables, materialize
 
 
@@ -55,8 +55,9 @@ def _sociable_sets(
         .where(reaches(F.col("shared"), F.col("size"), threshold))
         .select("first.*", "set_id", "size", "copies")
     )
+    named = only(texts, sociable, 96, step=True)
     return map_texts(
-        _once_each(only(texts, sociable, 96), sociable).select("set_id", "size", "copies", "text"),
+        _once_each(named, sociable).select("set_id", "size", "copies", "text"),
         partial(_with_shingles, width),
         "set_id bigint, size bigint, copies bigint, shingles array<bigint>",
     )
@@ -89,7 +90,7 @@ def jaccard_join(
     if not 0 < threshold <= 1 or min(width, leaf_sets, task_shingles) < 1:
         raise ValueError("threshold must lie in (0, 1] and the sizes be positive")
     least, texts = Fraction(threshold).limit_denominator(10_000), keyed_texts(docs)
-    with interim_tables(docs.sparkSession) as store:
+    with small_broadcasts(docs.sparkSession), interim_tables(docs.sparkSession) as store:
         columns = f"{KEY_COLUMNS}, size bigint, digest binary, mark bigint"
         rows = store(map_texts(texts, partial(_fingerprints, width), columns))
         first = "min(struct(doc_id IS NULL AS nameless, doc_id, text_hash, n > 1 AS repeated))"

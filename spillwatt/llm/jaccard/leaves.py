@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 from spillwatt.llm.arrays import Ragged, to_numpy
 from spillwatt.llm.jaccard.sets import overlaps
 from spillwatt.llm.jaccard.voronoi import SLACK
+from spillwatt.llm.screening import join_stored
 from spillwatt.llm.tasks import per_group
-from spillwatt.operators.joins import broadcast_if_small, with_group_totals
+from spillwatt.operators.joins import with_group_totals
 from spillwatt.session import Store
 
 _SHELLS = 16
@@ -114,8 +115,7 @@ def links(
         )
     )
     compared = (
-        sets.select("set_id", "shingles")
-        .join(broadcast_if_small(seats, 128), "set_id")
+        join_stored(sets.select("set_id", "shingles"), seats, ["set_id"], "inner", 128, step=True)
         .groupBy("region", "row", "column")
         .applyInArrow(per_group(_join_tile, threshold), _LINKS)
     )

@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 
 from spillwatt.llm.arrays import Ragged, to_numpy
 from spillwatt.llm.jaccard.sets import overlaps
+from spillwatt.llm.screening import join_stored
 from spillwatt.llm.tasks import per_group
-from spillwatt.operators.joins import broadcast_if_small
 from spillwatt.session import Store
 
 # Rounding must never close a window, nor pass for proof of a link.
@@ -70,10 +70,9 @@ def _placements(
     sliced = members.join(regions, "region").selectExpr(
         "region", "set_id", "resident", "NULL AS pivot", "pmod(xxhash64(set_id), slices) AS slice"
     )
-    dealt = broadcast_if_small(store(sliced.union(pivots)), 128)
+    dealt = store(sliced.union(pivots))
     return store(
-        sets.select("set_id", "shingles")
-        .join(dealt, "set_id")
+        join_stored(sets.select("set_id", "shingles"), dealt, ["set_id"], "inner", 128, step=True)
         .groupBy("region", "slice")
         .applyInArrow(
             per_group(_place, radius),

@@ -62,12 +62,14 @@ def join_stored(
     how: str,
     row_bytes: Column | int = 64,
     null_safe: bool = False,
+    step: bool = False,
 ) -> DataFrame:
     """An exact ``inner``, ``left`` or ``left_semi`` join; null equals null if ``null_safe``.
 
-    ``stored`` is broadcast if it measures small enough at ``row_bytes`` a row. Otherwise the
-    ``screened`` rows are joined by a shuffle, and a left join reads ``rows`` a second time for the
-    rest. An overfull filter only lets more rows into the shuffle.
+    ``stored`` is broadcast if it measures small enough at ``row_bytes`` a row, by a lower limit if
+    the join is one ``step`` of many. Otherwise the ``screened`` rows are joined by a shuffle, and a
+    left join reads ``rows`` a second time for the rest. An overfull filter only lets more rows into
+    the shuffle.
     """
     if how not in ("inner", "left", "left_semi"):
         raise ValueError("how must be inner, left or left_semi")
@@ -77,7 +79,7 @@ def join_stored(
             return join_null_safe(some, table, keys, how)
         return some.join(table, list(keys), how)
 
-    if fits_broadcast(stored, row_bytes):
+    if fits_broadcast(stored, row_bytes, step):
         return join(rows, F.broadcast(stored))
     rows = screened(rows, stored, keys)
     joined = join(rows.where("passes").drop("passes"), stored)

@@ -85,6 +85,17 @@ def test_threshold_is_inclusive_also_without_broadcasts(spark, monkeypatch, sett
     ]
 
 
+def test_beyond_a_few_rows_only_bloom_filters_are_broadcast(
+    spark, texts, monkeypatch, written_plans
+):
+    monkeypatch.setattr("spillwatt.operators.joins.STEP_BROADCAST_BYTES", 0, raising=False)
+    joined = jaccard_join(documents(spark, enumerate(texts)))
+    assert tuples(joined, *RESULT) == brute_force(texts, 75)
+    joins = [line for plan in written_plans for line in plan.splitlines() if "Join" in line]
+    broadcast = [line for line in joins if "Broadcast" in line]
+    assert broadcast and all("_page" in line for line in broadcast)
+
+
 def test_odd_rows(spark):
     copies = [(950, prose(903, 59_000)), (951, prose(907, 29))]
     docs = with_clashing_columns(documents(spark, odd_rows() + copies))
