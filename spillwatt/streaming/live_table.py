@@ -1,5 +1,6 @@
 """A table that a stream adds to batch by batch, without rewriting or keeping ever more."""
 
+import uuid
 from collections import defaultdict, deque
 from collections.abc import Sequence
 from dataclasses import replace
@@ -23,7 +24,7 @@ class LiveTable:
     logarithmic number of times. What this object wrote is removed once it has been out of force for
     ``VERSIONS_KEPT`` versions; what earlier runs wrote is left alone.
 
-    The rows given to the methods are read several times, and should be stored.
+    The rows given to ``add`` are read several times, and should be stored.
     """
 
     def __init__(self, table: StoredTable, schema: StructType):
@@ -52,10 +53,36 @@ class LiveTable:
         current = self.table.current()
         absorbed = self._to_absorb(current.only(sizes), rows, keys, sizes)
         staying = join_null_safe(absorbed.rows, rows, keys, "left_anti") if keys else absorbed.rows
-        draft = self.table.draft(rows.unionByName(staying))
+        self._publish(current, absorbed, self._draft(rows.unionByName(staying)), notes)
+
+    def append(self, arranged: DataFrame) -> None:
+        """Publish rows that are ``arranged`` by partition, reading them once and with no shuffle.
+
+        They are written again only in the partitions that have folders to take in.
+        """
+        current, draft = self.table.current(), self._draft(arranged, arranged=True)
+        if not draft.folders:
+            self._expire()
+            return
+        absorbed = stored = current.only(draft.partitions)
+        if stored.folders:
+            beside = draft.only(stored.partitions).rows
+            absorbed = self._to_absorb(stored, beside, (), self._sizes(beside))
+        if merging := absorbed.partitions:
+            draft = draft.without(merging) + self._draft((draft.only(merging) + absorbed).rows)
+        self._publish(current, absorbed, draft)
+
+    def _draft(self, rows: DataFrame, arranged: bool = False) -> Snapshot:
+        write = uuid.uuid4().hex
+        draft = self.table.draft(rows, arranged, write)
+        self._written[f"write={write}"] = set(draft.folders)
+        return draft
+
+    def _publish(
+        self, current: Snapshot, absorbed: Snapshot, draft: Snapshot, notes: dict | None = None
+    ) -> None:
         others = [folder for folder in current.folders if folder not in absorbed.folders]
         pointer = self.table.publish(replace(current, folders=others) + draft, notes=notes)
-        self._written[draft.folders[0].partition("/")[0]] = set(draft.folders)
         self._versions.append((pointer, {*others, *draft.folders}))
         self._expire()
 
@@ -86,10 +113,9 @@ class LiveTable:
         return replace(stored, folders=names)
 
     def _expire(self) -> None:
-        if len(self._versions) <= VERSIONS_KEPT:
-            return
         storage = self.table.storage
-        storage.remove(self._versions.popleft()[0])
+        if len(self._versions) > VERSIONS_KEPT:
+            storage.remove(self._versions.popleft()[0])
         in_use = set().union(*(folders for _, folders in self._versions))
         for write, folders in list(self._written.items()):
             for folder in folders - in_use:

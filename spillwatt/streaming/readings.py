@@ -5,6 +5,7 @@ partitioned by day instead, to which a batch appends and of which it reads only
 touches. Sums are appended together with their batch number, by which a replay is recognised.
 """
 
+import math
 from collections.abc import Callable, Sequence
 from functools import partial
 
@@ -16,14 +17,46 @@ from spillwatt.functions.numeric import exact_sum, rounded
 from spillwatt.functions.parsing import number
 from spillwatt.functions.periods import hour_start
 from spillwatt.operators.audits import READING_COLUMNS
-from spillwatt.operators.joins import join_null_safe, stack
+from spillwatt.operators.joins import stack
 from spillwatt.operators.samples import PLANT_KEYS, identified, restricted, timed, with_energy
-from spillwatt.session import interim_tables
+from spillwatt.session import Store, interim_tables
 from spillwatt.sources.datasets import GENERATION
 from spillwatt.streaming.live_table import LiveTable
 from spillwatt.streaming.sinks import Feed
 from spillwatt.warehouse.layout import Warehouse
 
+# The fewest readings that are worth a task, and the most that it should have to sort.
+TASK_READINGS = (100_000, 1_000_000)
+
+
+def _dealt_by_day(readings: DataFrame, store: Store) -> DataFrame:
+    """Deal readings evenly to numbered tasks, each ``task`` getting a stretch of the calendar.
+
+    A day is split between tasks by plant. Copies so meet, and a plant's readings stay together,
+    which lets them compress well however many plants and tasks there are.
+    """
+    days = store(readings.groupBy("day").count())
+    total = days.agg(F.sum("count")).first()[0] or 1
+    fewest, most = TASK_READINGS
+    cores = readings.sparkSession.sparkContext.defaultParallelism
+    tasks = max(math.ceil(total / most), min(cores, total // fewest))
+    calendar = days.selectExpr("*", "sum(count) OVER (ORDER BY day) - count AS earlier")
+    place = "earlier + pmod(xxhash64(id_ons, nom_usina), count)"
+    return (
+        readings.join(F.broadcast(calendar), "day")
+        .selectExpr(*readings.columns, f"int(({place}) * {tasks} div {total}) AS task")
+        .repartitionById(tasks, "task")
+    )
+
+
+def _unseen(batch: DataFrame, stored: DataFrame, store: Store) -> DataFrame:
+    """The batch's different readings that are not ``stored``, arranged by day, in one shuffle."""
+    both = stack([batch.withColumn("seen", F.lit(False)), stored.withColumn("seen", F.lit(True))])
+    # With the day first, the sort that finds the copies is also the one that writing needs.
+    copies = Window.partitionBy("day", *batch.drop("day").columns, "task").orderBy(F.desc("seen"))
+    numbered = _dealt_by_day(both, store).withColumn("copy", F.row_number().over(copies))
+    return numbered.where("copy = 1 AND NOT seen").select(*batch.columns)
+
 
 def distinct_readings(samples: DataFrame, warehouse: Warehouse) -> Feed:
     """Append each different reading to a table once, however often and late it is delivered."""
@@ -33,10 +66,7 @@ def distinct_readings(samples: DataFrame, warehouse: Warehouse) -> Feed:
 
     def append_new(batch: DataFrame, _: int) -> None:
         with interim_tables(warehouse.spark) as store:
-            new = store(batch.distinct())
-            if (stored := live.touched_by(new)).folders:
-                new = store(join_null_safe(new, stored.rows, columns, "left_anti"))
-            live.add(new)
+            live.append(_unseen(batch, live.touched_by(batch).rows, store))
 
     checkpoint = warehouse.checkpoint("live_distinct_samples")
     return Feed(readings, append_new, checkpoint, lambda: live.table.read().select(*columns))

@@ -1,5 +1,7 @@
 """What streams write and keep stays in proportion to what is live."""
 
+import re
+from itertools import product
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -54,3 +56,35 @@ def test_a_stream_of_twenty_batches_stores_little_more_than_is_live(spark, wareh
     assert distinct_readings(samples, warehouse).catch_up().count() == 200
     stored = files(warehouse.table("live_distinct_samples"))
     assert sum(pq.read_metadata(file).num_rows for file in stored) <= 2 * 200
+
+
+def test_readings_are_shuffled_and_written_once(
+    spark, warehouse, tmp_path, monkeypatch, written_plans
+):
+    monkeypatch.setattr("spillwatt.streaming.readings.TASK_READINGS", (10, 20), raising=False)
+    rows = [sample(f"P{n}", f"2026-03-0{day} 00:00:00") for n in range(10) for day in (1, 2)]
+    add_file(tmp_path, "curtailment_wind", rows * 2)
+    samples = curtailment_samples(StreamedTables(spark, tmp_path))
+    assert distinct_readings(samples, warehouse).catch_up().count() == 20
+    (plan,) = [plan for plan in written_plans if "partial_count" not in plan]
+    assert len(re.findall(r"- Exchange (?!SinglePartition)", plan)) == 1
+
+
+def test_copies_meet_when_days_are_split_between_tasks(spark, warehouse, tmp_path, monkeypatch):
+    monkeypatch.setattr("spillwatt.streaming.readings.TASK_READINGS", (10, 20))
+    table = warehouse.table("live_distinct_samples")
+
+    def deliver(plants, days):
+        rows = [sample(f"P{n}", f"2026-03-0{day} 00:00:00") for n in plants for day in days]
+        add_file(tmp_path, "curtailment_wind", rows * 2)
+        samples = curtailment_samples(StreamedTables(spark, tmp_path))
+        stored = tuples(distinct_readings(samples, warehouse).catch_up(), "id_ons", "sample_time")
+        return sorted((int(plant[1:]), time.day) for plant, time in stored)
+
+    assert deliver(range(30), [1, 2]) == list(product(range(30), [1, 2]))
+    assert len(files(table)) > 2
+    every = sorted([*product(range(30), [1]), *product(range(70), [2, 3])])
+    assert deliver(range(70), [2, 3]) == every
+    writes = set(files(table, "write=*"))
+    assert deliver(range(30), [1, 2, 3]) == every
+    assert set(files(table, "write=*")) == writes and len(table.current().folders) == 3
