@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spillwatt.operators import graph_blocks
-from spillwatt.operators.joins import with_group_totals
+from spillwatt.operators.joins import small_broadcasts, with_group_totals
 from spillwatt.session import Store, interim_tables, materialize
 
 BLOCK_EDGES = 250_000
@@ -76,13 +76,17 @@ def _blocks(edges: DataFrame, block_edges: int, store: Store) -> DataFrame:
     """Number the edges into blocks of similar size, cutting only clusters that exceed a block."""
     size = edges.count()
     count = max(_FEWEST_BLOCKS, math.ceil(size / block_edges))
-    nested = edges.join(_ancestry(edges, store).toDF("a", "clusters"), "a").selectExpr(
-        "a", "b", "explode(transform(clusters, (_, n) -> slice(clusters, 1, n + 1))) AS cluster"
-    )
-    sized = with_group_totals(store(nested), ["cluster"], F.expr("count(*) AS size"))
-    largest_fitting = F.min(F.when(F.col("size") * count <= size, F.col("cluster")))
-    piece = F.coalesce(largest_fitting, F.array("a", "b")).alias("piece")
-    ordered = sized.groupBy("a", "b").agg(piece).repartitionByRange(count, "piece")
+    ancestry = _ancestry(edges, store).toDF("a", "clusters")
+    nodes = store(edges.groupBy("a").count().join(ancestry, "a"))
+    nested = nodes.selectExpr("a", "count", "posexplode(clusters) AS (depth, cluster)")
+    sizes = nested.groupBy("depth", "cluster").agg(F.sum("count").alias("size"))
+    # At any depth there are fewer of these than blocks, and they lead a node's list of clusters.
+    oversized = F.broadcast(store(sizes.where(F.col("size") * count > size)))
+    cuts = nested.join(oversized, ["depth", "cluster"]).groupBy("a").agg(F.expr("count(*) AS cut"))
+    largest_fitting = "if(cut <=> size(clusters), NULL, slice(clusters, 1, ifnull(cut, 0) + 1))"
+    pieces = nodes.join(cuts, "a", "left").selectExpr("a", f"{largest_fitting} AS piece")
+    piece = F.coalesce("piece", F.array("a", "b"))
+    ordered = edges.join(store(pieces), "a").repartitionByRange(count, piece)
     return store(ordered.selectExpr("spark_partition_id() AS block", "a", "b"))
 
 
@@ -101,7 +105,7 @@ def nearest_sources(
     A task holds at most about twice ``block_edges`` edges.
     """
     best = sources.toDF("node").selectExpr("node", "0 AS steps", "node AS origin").distinct()
-    with interim_tables(edges.sparkSession) as store:
+    with small_broadcasts(edges.sparkSession), interim_tables(edges.sparkSession) as store:
         blocks = _blocks(store(_simple(edges)), block_edges, store)
         members = store(blocks.selectExpr("block", "explode(array(a, b)) AS node").distinct())
         seeds = best.join(members, "node")

@@ -70,3 +70,12 @@ def test_long_chain_is_crossed_in_a_few_passes(spark, monkeypatch):
     reached = graph.nearest_sources(chain, first, block_edges=1000)
     assert tuples(reached, "steps", "node") == list(enumerate(names))
     assert spread.call_count <= 12
+
+
+def test_no_task_is_sent_all_nodes_or_edges(spark, edges, written_plans):
+    sources = [edges[0][0]]
+    reached = graph.nearest_sources(edge_frame(spark, edges), node_frame(spark, sources))
+    assert tuples(reached) == sorted((node, *way) for node, way in search(edges, sources).items())
+    joins = [line for plan in written_plans for line in plan.splitlines() if "Join" in line]
+    # Only the few clusters that exceed a block are broadcast.
+    assert all("depth" in line and "BuildRight" in line for line in joins if "Broadcast" in line)
