@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spillwatt.functions.energy import OPERATOR_COLUMNS, curtailed_mwh
@@ -74,19 +74,32 @@ def period_checks(samples: DataFrame, floor_pct: int = 90, bad_pct: int = 1) ->
 
 
 def duplicate_samples(samples: DataFrame) -> DataFrame:
-    """Samples delivered more than once, with their variants and the energy counted in excess."""
-    rows = timed(identified(samples))
-    variants = rows.groupBy(*_SAMPLE_KEY, "sample_hours", *READING_COLUMNS).count()
+    """Samples delivered more than once, with their variants and the energy counted in excess.
+
+    Nearly all samples come once, so aggregating before a shuffle would save nothing. They are
+    shuffled once, a plant's day together, which compresses well however many partitions there are.
+    Only the repeated ones are then aggregated, where they lie.
+    """
+    key = ["sample_time", *PLANT_KEYS, "nom_usina", "day"]
+    repeated = (
+        timed(identified(samples))
+        .select(*_SAMPLE_KEY, "sample_hours", *READING_COLUMNS)
+        .withColumn("day", F.to_date("sample_time"))
+        .repartition("id_ons", "nom_usina", "day")
+        .withColumn("copies", F.count("*").over(Window.partitionBy(*key)))
+        .where("copies > 1")
+    )
+    variants = repeated.groupBy(*key, "sample_hours", *READING_COLUMNS).count()
     excess = exact_sum(F.expr("curtailed_mwh * count")) - F.max("curtailed_mwh")
     return (
         with_energy(variants)
-        .groupBy(*_SAMPLE_KEY)
+        .groupBy(*key)
         .agg(
             F.expr("sum(count) AS copies"),
             F.expr("count(*) AS variants"),
             rounded(excess, 4).alias("excess_mwh"),
         )
-        .where("copies > 1")
+        .select(*_SAMPLE_KEY, "copies", "variants", "excess_mwh")
     )
 
 
