@@ -18,7 +18,7 @@ from typing import NamedTuple
 import numpy as np
 
 from spillwatt.llm.pii.patterns import Span
-from spillwatt.llm.pii.segments import FEATURE_BITS, LONGEST, Segments, Tokens
+from spillwatt.llm.pii.segments import FEATURE_BITS, LONGEST, Segments, Tokens, at_last
 
 _BATCH_LINES = 32
 _STEP = 0.4
@@ -35,7 +35,7 @@ class _Path(NamedTuple):
 
 
 def _best_kind(scores: np.ndarray) -> np.ndarray:
-    return scores.max(axis=1, initial=-np.inf)
+    return np.asfortranarray(scores).max(axis=1, initial=-np.inf)
 
 
 @dataclass(frozen=True)
@@ -59,14 +59,17 @@ class SemiMarkovCrf:
         # A segment that no pair of transitions lifts above 0 loses to leaving its tokens outside.
         hopeless, tokens, candidates = -2 * self.transitions.max(initial=0), Tokens(text), []
         opening, closing = self.scores(tokens.openings()), self.scores(tokens.closings())
-        best_opening, best_closing = (_best_kind(scores) for scores in (opening, closing))
-        for first, length, features in tokens.segments():
+        best_opening, best_closing = _best_kind(opening), at_last(_best_kind(closing))
+        for grid in tokens.grids():
             # No kind scores more than all parts at their best kinds, which is quicker to add up.
+            bounds = np.zeros(grid.within.shape, self.weights.dtype)
+            for numbers in grid.features:
+                bounds += self._best_weights.take(numbers)
+            bounds += best_opening[grid.firsts]
+            bounds += best_closing[:, grid.firsts]
+            first, length, features = grid.segments(bounds > hopeless)
             end = first + length
-            bounds = self._best_weights.take(features.T).sum(axis=0)
-            hopeful = bounds + best_opening[first] + best_closing[end - 1] > hopeless
-            first, end = first[hopeful], end[hopeful]
-            scores = self.scores(features[hopeful]) + opening[first] + closing[end - 1]
+            scores = self.scores(features) + opening[first] + closing[end - 1]
             rows, kinds = np.nonzero(scores > hopeless)
             columns = end[rows], first[rows], kinds, scores[rows, kinds]
             candidates += zip(*(column.tolist() for column in columns))
@@ -135,7 +138,7 @@ def _example(line: str, spans: Sequence[Span], kinds: Sequence[str]) -> _Example
     if not line.strip():
         return None
     tokens = Tokens(line)
-    firsts, lengths, own = map(np.concatenate, zip(*tokens.segments()))
+    firsts, lengths, own = map(np.concatenate, zip(*(grid.segments() for grid in tokens.grids())))
     features = np.hstack([own, tokens.openings()[firsts], tokens.closings()[firsts + lengths - 1]])
     segments, entities = Segments(firsts, lengths, features), []
     for span in spans:

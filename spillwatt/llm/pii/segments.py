@@ -3,26 +3,28 @@
 Every run of at most ``LONGEST`` tokens within a line is a candidate.
 """
 
-import re
-from collections import defaultdict
+import sys
 from collections.abc import Iterator
-from functools import lru_cache
-from itertools import chain, count
+from functools import cache, lru_cache
+from itertools import repeat
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 import xxhash
+from numpy.lib.stride_tricks import sliding_window_view
 
 from spillwatt.llm import lexicon
-from spillwatt.llm.arrays import MULTIPLIER, StretchHasher, mix, offsets_of, ranges
+from spillwatt.llm.arrays import MULTIPLIER, mix, offsets_of, to_numpy
 from spillwatt.llm.pii.patterns import digits_of, luhn_sum
 
 LONGEST = 16
 FEATURE_BITS = 18
 
-_TOKEN = re.compile(r"([^\W_]+|[\S\n])")
 _CONTEXT = 4
-_STARTS_AT_ONCE = 1_024
+_STARTS_AT_ONCE = 2_048
+_LENGTHS = np.arange(1, LONGEST + 1)[:, None]
+_PLACE_VALUES = MULTIPLIER ** (_LENGTHS - 1).astype(np.uint64)
 
 _LISTS = {
     "given": lexicon.GIVEN_NAMES,
@@ -31,6 +33,8 @@ _LISTS = {
     "month": lexicon.MONTHS,
 }
 _CLASSES = ("digits", "mixed", "lower", "upper", "capital", *_LISTS, *"@.,-/:([", "other")
+_LOWER, _UPPER, _CAPITAL = map(_CLASSES.index, ("lower", "upper", "capital"))
+_LISTED = {word: _CLASSES.index(name) for name, words in reversed(_LISTS.items()) for word in words}
 
 
 class Segments(NamedTuple):
@@ -41,40 +45,110 @@ class Segments(NamedTuple):
     features: np.ndarray
 
 
-def _class(token: str) -> str:
-    if token.istitle() and token.isalpha():
-        return next((name for name, words in _LISTS.items() if token.lower() in words), "capital")
-    if token.isalpha():
-        return "upper" if token.isupper() else "lower"
-    if token.isalnum():
-        return "digits" if token.isdigit() else "mixed"
-    return token if token in _CLASSES else "other"
+class Grid(NamedTuple):
+    """Runs of tokens, with a row for each length and a column for each of the tokens ``firsts``.
+
+    Those ``within`` a line are candidates. ``features`` has the numbers of each template, in an
+    array that broadcasts to the grid.
+    """
+
+    firsts: slice
+    within: np.ndarray
+    features: list[np.ndarray]
+
+    def segments(self, wanted: np.ndarray | bool = True) -> Segments:
+        """The ``wanted`` candidates, by first token and then by length."""
+        columns, rows = np.divmod(np.flatnonzero((self.within & wanted).T), LONGEST)
+        full = (np.broadcast_to(numbers, self.within.shape) for numbers in self.features)
+        features = np.array([numbers[rows, columns] for numbers in full], np.int32)
+        return Segments(self.firsts.start + columns, rows + 1, features.T)
+
+
+def at_last(values: np.ndarray) -> np.ndarray:
+    """The value of the last token of every run, by length and first token; 0 beyond the text."""
+    return sliding_window_view(np.append(values, np.zeros(LONGEST, values.dtype)), LONGEST).T
+
+
+def _along_runs(operation: np.ufunc, values: np.ndarray) -> np.ndarray:
+    """From the values ``at_last``, their totals over whole runs; ``accumulate`` is much slower."""
+    totals = np.empty(values.shape, values.dtype)
+    totals[0] = values[0]
+    for row in range(1, LONGEST):
+        operation(totals[row - 1], values[row], out=totals[row])
+    return totals
+
+
+@cache
+def _characters() -> tuple[np.ndarray, np.ndarray]:
+    """By code point, whether it is a letter or digit, and whether it belongs to any token."""
+    every = np.arange(sys.maxunicode + 1, dtype=np.uint32).view("U1")
+    return np.strings.isalnum(every), ~np.strings.isspace(every) | (every == "\n")
+
+
+def _split(text: str) -> tuple[np.ndarray, np.ndarray, list[str]]:
+    """The tokens' starts and ends, their numbers among the different tokens, and those.
+
+    A token is a run of letters and digits, a line end, or any other character but white space.
+    """
+    points = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4")
+    wordlike, kept = (table.take(points) for table in _characters())
+    apart = np.ones(len(points) + 1, bool)
+    apart[1:-1] = ~(wordlike[1:] & wordlike[:-1])
+    spans = np.stack([np.flatnonzero(kept & apart[:-1]), np.flatnonzero(kept & apart[1:]) + 1])
+    buffers = map(pa.py_buffer, (offsets_of(spans[1] - spans[0]) * points.itemsize, points[kept]))
+    tokens = pa.Array.from_buffers(pa.large_binary(), spans.shape[1], [None, *buffers])
+    coded = tokens.dictionary_encode()
+    numbers, places = to_numpy(coded.indices), np.empty(len(coded.dictionary), np.int64)
+    places[numbers] = np.arange(len(numbers))
+    return spans, numbers, [text[start:end] for start, end in zip(*spans[:, places].tolist())]
+
+
+def _shape(kind: str, size: int | str = "", above_byte: bool = False) -> int:
+    return xxhash.xxh3_64_intdigest(f"{kind} {size} {above_byte}") >> 1
 
 
 @lru_cache(maxsize=1 << 16)
-def _describe(token: str) -> tuple[int, ...]:
-    """A token's word, shape and class; its digits, and their checksum at either parity."""
+def _describe_other(token: str) -> tuple[int, ...]:
+    """What ``_describe`` gives for a token that is not all letters."""
     if token == "\n":
         return (0,) * 6
-    kind, digits = _class(token), "" if token.isalpha() else digits_of(token)
-    size = min(len(token), 5 + len(token) // 8, 8) if kind in ("digits", "mixed") else ""
+    word = xxhash.xxh3_64_intdigest(token.lower()) >> 1
+    if not token.isalnum():
+        kind = token if token in _CLASSES else "other"
+        return word, xxhash.xxh3_64_intdigest(token) >> 1, _CLASSES.index(kind), 0, 0, 0
+    kind, digits = "digits" if token.isdigit() else "mixed", digits_of(token)
     above_byte = kind == "digits" and len(token) == 3 and token > "255"
-    shape = f"{kind} {size} {above_byte}" if token.isalnum() else token
-    word, shape = (xxhash.xxh3_64_intdigest(each) >> 1 for each in (token.lower(), shape))
-    checksums = (luhn_sum(digits), luhn_sum(digits + "0")) if digits else (0, 0)
-    return word, shape, _CLASSES.index(kind), len(digits), *checksums
-
-
-def _numbered(group: str, templates: list[tuple[np.ndarray, ...]]) -> np.ndarray:
-    """A column of feature numbers for each template, hashed from its parts."""
-    numbers = np.empty((len(templates), len(templates[0][0])), np.int32)
-    for number, parts in enumerate(templates):
-        hashes = np.full(numbers.shape[1], xxhash.xxh3_64_intdigest(group, number), np.uint64)
-        for part in parts:
+    shape = _shape(kind, min(len(token), 5 + len(token) // 8, 8), above_byte)
+    return word, shape, _CLASSES.index(kind), len(digits), luhn_sum(digits), luhn_sum(digits + "0")
+
+
+def _describe(tokens: list[str]) -> np.ndarray:
+    """Rows of the tokens' word, shape and class; their digits, and the checksum by parity."""
+    table, words = np.zeros((6, len(tokens)), np.int64), list(map(str.lower, tokens))
+    letters, title, upper = (
+        np.fromiter(map(test, tokens), bool) for test in (str.isalpha, str.istitle, str.isupper)
+    )
+    listed = np.fromiter(map(_LISTED.get, words, repeat(_CAPITAL)), np.int64)
+    table[0] = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64) >> np.uint64(1)
+    table[2] = np.where(title, listed, np.where(upper, _UPPER, _LOWER))
+    table[1] = np.take([_shape(kind) for kind in _CLASSES], table[2])
+    others = np.flatnonzero(~letters)
+    table.T[others] = np.reshape([_describe_other(tokens[n]) for n in others], (-1, 6))
+    return table
+
+
+def _numbered(group: str, templates: list[tuple[np.ndarray, ...]]) -> list[np.ndarray]:
+    """The feature numbers of each template, hashed from its parts, in the shape of its first."""
+    numbers = []
+    for number, (first, *others) in enumerate(templates):
+        hashes = first.view(np.uint64) ^ np.uint64(xxhash.xxh3_64_intdigest(group, number))
+        hashes *= MULTIPLIER
+        for part in others:
             hashes ^= part.view(np.uint64)
             hashes *= MULTIPLIER
-        numbers[number] = hashes >> np.uint64(64 - FEATURE_BITS)
-    return numbers.T
+        hashes >>= np.uint64(64 - FEATURE_BITS)
+        numbers.append(hashes.view(np.int64))
+    return numbers
 
 
 def _last_words(words: np.ndarray, classes: np.ndarray) -> np.ndarray:
@@ -93,27 +167,27 @@ class Tokens:
     """
 
     def __init__(self, text: str):
-        parts, numbers = _TOKEN.split(text + "\n"), defaultdict(count().__next__)
-        spans = np.fromiter(map(len, parts), np.int64).cumsum()[:-1].reshape(-1, 2)
-        coded = np.fromiter(map(numbers.__getitem__, parts[1::2]), np.int64)
-        described = chain.from_iterable(map(_describe, numbers))
-        table = np.fromiter(described, np.int64).reshape(-1, 6)[coded]
+        spans, numbers, different = _split(text + "\n")
+        table = _describe(different)
         # Tokens of zeros stand for what follows a line and, by negative indices, precedes all.
-        copies = np.where(table[:, 0] == 0, _CONTEXT, 1)
-        self.starts, self.ends = np.repeat(spans.T, copies, axis=1)
-        self._words, shapes, classes, digits, plain, shifted = np.repeat(table.T, copies, axis=1)
+        places = np.repeat(np.arange(len(numbers)), np.where(table[0] == 0, _CONTEXT, 1)[numbers])
+        self.starts, self.ends = spans.take(places, axis=1)
+        self._words, shapes, classes, digits, plain, shifted = table.take(numbers[places], axis=1)
         breaks, spaced = self._words == 0, np.ones(len(shapes), np.int64)
         spaced[1:] = (self.starts[1:] > self.ends[:-1]) | breaks[1:] | breaks[:-1]
-        self._class_bits = 1 << classes
         self._shapes = mix((shapes + spaced).view(np.uint64))
         self._classes = 2 * classes + spaced
         self._cues = _last_words(self._words, classes)
 
+        self._in_line, self._spaced = at_last(~breaks), at_last(spaced)
+        self._last_classes, self._class_bits = at_last(self._classes), at_last(1 << classes)
+        self._fine = at_last(self._shapes)
+        self._coarse = at_last(mix(self._classes.view(np.uint64) + MULTIPLIER))
+
         # Running totals, from which any span's figures are one subtraction. Which digits a checksum
         # doubles depends on where the span ends, so there is one for either parity.
-        self._breaks, self._spaces, self._digits = map(offsets_of, (breaks, spaced, digits))
-        self._fine = StretchHasher(self._shapes)
-        self._coarse = StretchHasher(mix(self._classes.view(np.uint64) + MULTIPLIER))
+        self._digits = offsets_of(digits)
+        self._digits_after = at_last(self._digits[1:])
         self._checksums = np.stack(
             [offsets_of(np.where(self._digits[1:] % 2 == end, plain, shifted)) for end in (0, 1)]
         )
@@ -135,7 +209,7 @@ class Tokens:
             (shapes[first - 1], shapes[first]),
             (classes[first - 2], classes[first - 1], classes[first]),
         ]
-        return _numbered("opening", templates)
+        return np.array(_numbered("opening", templates), np.int32).T
 
     def closings(self) -> np.ndarray:
         """For every token, the features of any segment that ends with it."""
@@ -147,35 +221,43 @@ class Tokens:
             (shapes[last], shapes[last + 1]),
             (classes[last], classes[last + 1], classes[last + 2]),
         ]
-        return _numbered("closing", templates)
+        return np.array(_numbered("closing", templates), np.int32).T
 
-    def segments(self) -> Iterator[Segments]:
+    def grids(self) -> Iterator[Grid]:
         """All candidates with their own features, in batches of bounded size."""
         for low in range(0, len(self), _STARTS_AT_ONCE):
-            firsts = np.arange(low, min(low + _STARTS_AT_ONCE, len(self)))
-            line_ends = np.searchsorted(self._breaks, self._breaks[firsts], "right") - 1
-            ends = ranges(firsts + 1, np.minimum(line_ends - firsts, LONGEST))
-            first, end = np.repeat(firsts, ends.lengths), ends.values
-            yield Segments(first, end - first, self._features(first, end))
-
-    def _features(self, first: np.ndarray, end: np.ndarray) -> np.ndarray:
-        digits = self._digits[end] - self._digits[first]
-        long, checked = np.flatnonzero(digits >= 13), np.zeros_like(digits)
-        parity = self._digits[end[long]] % 2
-        sums = self._checksums[parity, end[long]] - self._checksums[parity, first[long]]
-        checked[long] = 1 + (sums % 10 == 0)
-        spaces = np.minimum(self._spaces[end] - self._spaces[first + 1], 4)
-        bounds = np.column_stack([first, end]).ravel()
-        present = np.bitwise_or.reduceat(self._class_bits[: end.max(initial=0) + 1], bounds)[::2]
-        outline = self._coarse.of(first, end)
+            firsts = slice(low, min(low + _STARTS_AT_ONCE, len(self)))
+            within = _along_runs(np.logical_and, self._in_line[:, firsts])
+            yield Grid(firsts, within, self._features(firsts))
+
+    def _checked(self, firsts: slice, digits: np.ndarray) -> np.ndarray:
+        """For runs with the digits of a card, 2 if they pass the checksum and 1 if not; else 0."""
+        long = np.flatnonzero(digits >= 13)
+        checked = np.zeros(digits.shape if len(long) else 1, np.int64)
+        rows, columns = np.divmod(long, digits.shape[1])
+        first = firsts.start + columns
+        end = first + rows + 1
+        parity = self._digits[end] % 2
+        sums = self._checksums[parity, end] - self._checksums[parity, first]
+        checked.put(long, 1 + (sums % 10 == 0))
+        return checked
+
+    def _features(self, firsts: slice) -> list[np.ndarray]:
+        digits = self._digits_after[:, firsts] - self._digits[firsts]
+        spaces = _along_runs(np.add, self._spaced[:, firsts]) - self._spaced[0, firsts]
+        present = _along_runs(np.bitwise_or, self._class_bits[:, firsts])
+        fine, outline = (
+            _along_runs(np.add, np.multiply(hashes[:, firsts], _PLACE_VALUES, order="C"))
+            for hashes in (self._fine, self._coarse)
+        )
         templates = [
-            (end - first,),
-            (self._fine.of(first, end),),
+            (_LENGTHS,),
+            (fine,),
             (outline,),
-            (outline, self._cues[first - 1]),
-            (present, spaces),
-            (present, self._classes[first], self._classes[end - 1]),
+            (outline, self._cues[np.arange(firsts.start, firsts.stop) - 1]),
+            (present, np.minimum(spaces, 4)),
+            (present, self._classes[firsts], self._last_classes[:, firsts]),
             (np.minimum(digits, 24),),
-            (checked,),
+            (self._checked(firsts, digits),),
         ]
         return _numbered("segment", templates)

@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from spillwatt.llm import jobs
-from spillwatt.llm.pii import crf, examples, scan
+from spillwatt.llm.pii import crf, examples, scan, segments
 from spillwatt.llm.pii.patterns import pattern_spans
 from tests.llm.support import documents, odd_rows, prose, with_clashing_columns, write_table
 from tests.support import tuples
@@ -75,6 +75,34 @@ def test_dynamic_programs_against_listing_all_labellings(seed):
     assert crf.best_labelling(candidates, transitions) == every[np.argmax(totals)]
 
 
+@settings(max_examples=300, deadline=None, database=None)
+@given(st.text() | st.text("aZ7_ .\n\t\0\x1c\x85é²😀"))
+def test_tokens_are_those_of_the_plain_pattern(text):
+    spans, numbers, different = segments._split(text + "\n")
+    found = [(start, end, different[n]) for start, end, n in zip(*spans, numbers)]
+    assert found == [(*m.span(), m[0]) for m in re.finditer(r"[^\W_]+|[\S\n]", text + "\n")]
+
+
+def test_grids_hold_every_run_of_a_line_and_the_bound_loses_no_span(model):
+    lines = [line for line, _ in examples.labelled_lines([], 300, seed=3)]
+    text = "\n".join(lines)
+    tokens = segments.Tokens(text)
+    grids = [grid.segments() for grid in tokens.grids()]
+    first, length, features = map(np.concatenate, zip(*grids))
+    sizes = [len(re.findall(r"[^\W_]+|\S", line)) for line in lines]
+    assert len(grids) > 1
+    assert len(first) == sum(min(n + 1, segments.LONGEST) for size in sizes for n in range(size))
+    end = first + length
+    parts = features, tokens.openings()[first], tokens.closings()[end - 1]
+    scores = sum(map(model.scores, parts))
+    rows, kinds = np.nonzero(scores > -2 * model.transitions.max(initial=0))
+    candidates = list(zip(end[rows], first[rows], kinds, scores[rows, kinds].tolist()))
+    assert model.spans(text) == [
+        (model.kinds[kind], tokens.starts[low], tokens.ends[high - 1])
+        for low, high, kind in crf.best_labelling(candidates, model.transitions)
+    ]
+
+
 def test_held_out_lines(model):
     lines = examples.labelled_lines(prose(7, 500, "ba ce di fo gu hy").split(), 400, seed=1)
     truth = {(n, span) for n, (_, spans) in enumerate(lines) for span in spans}
