stream_generation_match: read back only days that have earlier sums

Symptom: A batch of 15.3 million rows made the stream read 53.4 million, and shuffle 505 MB.
Evidence: After storing the batch's sums it read them back from the ledger, joined them with their own keys and added them up again (26 s in that stage, 285 MB in a task). Three more scans only counted rows per day.
Fix: On a day that is new to the ledger the batch's sums are complete, so its matches come straight from them. Only days with earlier entries are read back, and rows that meet no published partition are written without being counted first. stream_restriction_alerts shares this sink.
Effect: at 1 GB of input CPU 1286 -> 938 s, shuffle 6.18 -> 4.24 GB, spill 0.00 -> 0.00 GB, read 3.59 -> 2.74 GB, longest task 16 -> 20 s, peak JVM execution memory of a task 1007 -> 705 MB; at 6 GB of input CPU 6360 -> 4494 s, shuffle 37.55 -> 25.53 GB, spill 0.00 -> 0.00 GB, read 23.37 -> 17.67 GB, longest task 25 -> 27 s, peak JVM execution memory of a task 1007 -> 940 MB; with hot keys, at 1 GB of input CPU 1260 -> 759 s, shuffle 5.85 -> 3.91 GB, spill 0.00 -> 0.00 GB, read 3.27 -> 2.42 GB, longest task 19 -> 17 s, peak JVM execution memory of a task 1007 -> 503 MB.

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from spillwatt.operators.joins import join_null_safe
-from spillwatt.sources.stored_table import Snapshot, StoredTable
+from spillwatt.sources.stored_table import Partitions, Snapshot, StoredTable
 
 # A reader has this many batches' time to finish with the version that it opened.
 VERSIONS_KEPT = 3
@@ -24,7 +24,7 @@ class LiveTable:
     logarithmic number of times. What this object wrote is removed once it has been out of force for
     ``VERSIONS_KEPT`` versions; what earlier runs wrote is left alone.
 
-    The rows given to ``add`` are read several times, and should be stored.
+    Rows given to ``add`` that can meet published ones are read several times, and should be stored.
     """
 
     def __init__(self, table: StoredTable, schema: StructType):
@@ -42,18 +42,32 @@ class LiveTable:
         current = self.table.current()
         return current.only(self._sizes(rows)) if current.folders else current
 
-    def add(self, rows: DataFrame, keys: Sequence[str] = (), notes: dict | None = None) -> None:
+    def add(
+        self,
+        rows: DataFrame,
+        keys: Sequence[str] = (),
+        notes: dict | None = None,
+        meeting: Partitions | None = None,
+    ) -> None:
         """Publish the rows, in place of stored ones with the same ``keys`` if any are named.
 
         The keys determine the partition. Only folders that hold one of them are rewritten for it.
+        ``meeting`` names the published partitions that the rows can fall in, by default all. If
+        there are none, the rows are read only once.
         """
-        sizes = self._sizes(rows)
-        if not sizes:
-            return
         current = self.table.current()
-        absorbed = self._to_absorb(current.only(sizes), rows, keys, sizes)
+        absorbed = stored = current if meeting is None else current.only(meeting)
+        if stored.folders:
+            sizes = self._sizes(rows)
+            if not sizes:
+                return
+            absorbed = self._to_absorb(stored.only(sizes), rows, keys, sizes)
         staying = join_null_safe(absorbed.rows, rows, keys, "left_anti") if keys else absorbed.rows
-        self._publish(current, absorbed, self._draft(rows.unionByName(staying)), notes)
+        draft = self._draft(rows.unionByName(staying))
+        if not draft.folders:
+            self._expire()
+            return
+        self._publish(current, absorbed, draft, notes)
 
     def append(self, arranged: DataFrame) -> None:
         """Publish rows that are ``arranged`` by partition, reading them once and with no shuffle.

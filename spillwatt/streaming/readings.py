@@ -90,7 +90,8 @@ def _derived_from_sums(
     """A sink that appends each batch's sums by ``keys`` to a ledger, and corrects the results.
 
     ``derive`` makes at most one result for each of the ``result_keys`` from its complete sums. More
-    rows may change a result, but never undo it.
+    rows may change a result, but never undo it. On a day that is new to the ledger the batch's own
+    sums are complete, so only the other days are read back and added up again.
     """
     ledger = LiveTable(warehouse.table(ledger_name, partition_by="day"), rows.schema)
     schema = derive(ledger.table.current().only(()).rows).schema
@@ -102,11 +103,18 @@ def _derived_from_sums(
             raise SpillwattError(f"{ledger.table.path} is ahead of its stream's checkpoint")
         with interim_tables(warehouse.spark) as store:
             sums = store(_summed(batch, keys))
+            known = ledger.touched_by(sums).partitions
             if batch_no > last:
-                ledger.add(sums, notes={"batch": batch_no})
-            changed = sums.select(*result_keys).distinct()
-            entries = ledger.touched_by(sums).rows.join(changed, list(result_keys), "left_semi")
-            results.add(store(derive(_summed(entries, keys))), result_keys)
+                ledger.add(sums, notes={"batch": batch_no}, meeting=known)
+            revisits = F.col("day").isin([F.lit(day).cast("date") for day in sorted(known)])
+            complete = sums.where(~revisits) if batch_no > last else sums.limit(0)
+            derived = derive(complete.dropna(subset=list(result_keys)))
+            if known:
+                changed = sums.where(revisits).select(*result_keys).distinct()
+                entries = ledger.table.current().only(known).rows
+                totals = _summed(entries.join(changed, list(result_keys), "left_semi"), keys)
+                derived = store(derived.unionByName(derive(totals)))
+            results.add(derived, result_keys, meeting=known)
 
     return apply
 

@@ -13,6 +13,7 @@ from spillwatt.operators.samples import curtailment_samples
 from spillwatt.sources.archive import Archive
 from spillwatt.sources.tables import StreamedTables, Tables
 from spillwatt.streaming import arrivals, jobs, readings, totals
+from spillwatt.streaming.live_table import LiveTable
 from spillwatt.streaming.sinks import Feed
 from spillwatt.warehouse import inventory
 from tests import messy
@@ -124,3 +125,50 @@ def test_matched_hours_are_stored_and_corrected(spark, warehouse, tmp_path):
         jobs.stream_generation_match(spark, tmp_path, warehouse.root)
         stored = warehouse.table("live_generation_match").read()
         assert tuples(stored, "id_ons", "gap_mwh") == [("A", gap)]
+
+
+def test_new_days_are_matched_without_reading_the_ledger(spark, warehouse, tmp_path, written_plans):
+    for number, day in enumerate(("2026-03-01", "2026-03-02"), 1):
+        add_file(tmp_path, "curtailment_wind", [sample("A", day, "8")])
+        add_file(tmp_path, "generation_hourly", [sample("A", day, "3")])
+        written_plans.clear()
+        matched = jobs.stream_generation_match(spark, tmp_path, warehouse.root)
+        assert tuples(matched, "gap_mwh") == [(-1,)] * number
+        _, *published = written_plans
+        assert [plan.count("FileScan") for plan in published] == [1, 1]
+        assert not any("Join" in plan or "Aggregate" in plan for plan in published)
+
+
+def test_a_batch_of_known_and_new_days_with_odd_rows(spark, warehouse, tmp_path):
+    def matched_after(observed, metered):
+        add_file(tmp_path, "curtailment_wind", observed)
+        add_file(tmp_path, "generation_hourly", metered)
+        matched = jobs.stream_generation_match(spark, tmp_path, warehouse.root)
+        return tuples(matched, "id_ons", "samples", "gap_mwh")
+
+    known, new = "2026-03-01", "2026-03-02"
+    odd = [sample(None, new), sample("", new), sample("A", None), sample("B", new, None)]
+    assert matched_after(odd, odd) == []
+    assert matched_after([sample("A", known, "8")], odd) == []
+    assert warehouse.table("live_generation_match").superseded() == []
+    observed = [*odd, sample("B", new, "2"), sample("B", new, "2")]
+    metered = [*odd, sample("A", known, "3"), sample("B", new, "7")]
+    assert matched_after(observed, metered) == [("A", 1, -1), ("B", 2, 5)]
+
+
+def test_a_stop_between_ledger_and_matches_loses_nothing(spark, warehouse, tmp_path, monkeypatch):
+    add = LiveTable.add
+
+    def add_only_sums(live, *arguments, **options):
+        if "notes" not in options:
+            raise InterruptedError("stopped by the test")
+        add(live, *arguments, **options)
+
+    add_file(tmp_path, "curtailment_wind", [sample("A", "2026-03-01", "8")])
+    add_file(tmp_path, "generation_hourly", [sample("A", "2026-03-01", "3")])
+    monkeypatch.setattr(LiveTable, "add", add_only_sums)
+    with pytest.raises(StreamingQueryException, match="stopped by the test"):
+        jobs.stream_generation_match(spark, tmp_path, warehouse.root)
+    monkeypatch.undo()
+    matched = jobs.stream_generation_match(spark, tmp_path, warehouse.root)
+    assert tuples(matched, "samples", "gap_mwh") == [(1, -1)]
