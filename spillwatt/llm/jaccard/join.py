@@ -46,13 +46,9 @@ def _sociable_sets(
     texts: DataFrame, classes: DataFrame, width: int, threshold: Fraction, store: Store
 ) -> DataFrame:
     """The ``shingles`` of the sets that share enough of them with the corpus to have a link."""
-    shingles = classes.selectExpr("ifnull(sum(size * copies), 0)").first()[0]
-    # Sets that share a mark share their count too, which then proves nothing.
-    private = F.expr("if(count(*) OVER (PARTITION BY mark) = 1, ifnull(private, 0), 0)")
     sociable = store(
-        classes.join(private_counts(texts, width, shingles), "mark", "left")
-        .withColumn("shared", F.col("size") - private)
-        .where(reaches(F.col("shared"), F.col("size"), threshold))
+        private_counts(texts, classes, width)
+        .where(reaches(F.expr("size - private"), F.col("size"), threshold))
         .select("first.*", "set_id", "size", "copies")
     )
     named = only(texts, sociable, 96, step=True)

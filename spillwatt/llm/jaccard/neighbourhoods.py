@@ -23,6 +23,8 @@ from spillwatt.session import Store
 
 _BUCKET_SHINGLES = 2_000_000
 _SHARED = -1
+# Of up to so many sets, at least 97% have a 31-bit mark to themselves.
+_SHORT_MARK_SETS = 1 << 26
 
 
 def reaches(part: Column, whole: Column, threshold: Fraction) -> Column:
@@ -49,60 +51,100 @@ def _repeated(values: np.ndarray) -> np.ndarray:
     return order[repeated]
 
 
-def _sole_holders(shingles: np.ndarray, holders: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Every shingle once, with the mark of the only set that holds it, or ``_SHARED``."""
+def _sole_holders(shingles: np.ndarray, holders: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Every shingle once, with the mark of the only set that holds it, or ``_SHARED``.
+
+    The third array tells which of the given shingles have different holders.
+    """
     places = _repeated(shingles)
     starts = run_starts(shingles[places])
     low, high = (each.reduceat(holders[places], starts) for each in (np.minimum, np.maximum))
+    shared = np.zeros(len(shingles), bool)
+    shared[places] = np.repeat(low != high, np.diff(starts, append=len(places)))
     # In their old order a set's marks stand together, and compress well.
     once = np.ones(len(shingles), bool)
     once[places] = False
     return (
         np.append(shingles[once], shingles[places[starts]]),
         np.append(holders[once], np.where(low == high, low, _SHARED)),
+        shared,
     )
 
 
-def _send_shingles(width: int, buckets: int, docs: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    sets = shingle_sets(docs["text"], width)
-    shingles, holders = _sole_holders(sets.values, np.repeat(marks(sets), sets.lengths))
-    # Half a hash tells a bucket's shingles apart well enough: a clash only spares a set.
-    targets = (shingles >> np.uint64(32)).astype(np.uint32) % buckets
-    yield _packed(targets, buckets, shingles=shingles.astype(np.int32), holders=holders)
+def _tally(shingles: np.ndarray, holders: np.ndarray) -> dict[str, np.ndarray]:
+    """Each holder's ``mark``, and how many different ones of these ``shared`` shingles it has."""
+    order = np.lexsort((shingles, holders))
+    shingles, holders = shingles[order], holders[order]
+    different = np.zeros(len(order), bool)
+    different[run_starts(shingles)] = different[run_starts(holders)] = True
+    found, counts = np.unique(holders[different & (holders != _SHARED)], return_counts=True)
+    return {"mark": found, "shared": counts.astype(np.int32)}
+
 
+def _upper_half(hashes: np.ndarray) -> np.ndarray:
+    return (hashes >> np.uint64(32)).astype(np.int32)
 
-def _count_private(buckets: int, sent: pa.Table) -> pa.Table:
-    _, holders = _sole_holders(*(Ragged.of(sent[name]).values for name in ("shingles", "holders")))
-    found, counts = np.unique(holders[holders != _SHARED], return_counts=True)
-    packed = _packed(found % buckets, buckets, mark=found, private=counts.astype(np.int32))
-    return pa.Table.from_batches([packed])
+
+def _send_shingles(
+    width: int, buckets: int, mark_type: type, docs: pa.RecordBatch
+) -> Iterator[pa.RecordBatch]:
+    """Rows of shingles for the buckets, and one that tallies those already seen to be shared."""
+    sets = shingle_sets(docs["text"], width)
+    owners = np.repeat((marks(sets) & np.iinfo(mark_type).max).astype(mark_type), sets.lengths)
+    shingles, holders, shared = _sole_holders(sets.values, owners)
+    # Half a hash tells a bucket's shingles apart well enough: a clash only spares a set. Two of one
+    # set that clash would count once there, so the second is taken for shared here.
+    shared[1:] |= np.diff(_upper_half(sets.values)) == 0
+    targets = shingles.astype(np.uint32) % buckets
+    sent = _packed(targets, buckets, shingles=_upper_half(shingles), holders=holders)
+    # Any bucket can pass the tally on with its own; the sum spreads that duty evenly.
+    tally = _tally(sets.values[shared], owners[shared])
+    relayed = _packed(np.full_like(tally["mark"], tally["mark"].sum() % buckets), buckets, **tally)
+    both = pa.concat_tables([pa.table(sent), pa.table(relayed)], promote_options="default")
+    yield from both.to_batches()
+
+
+def _count_shared(buckets: int, sent: pa.Table) -> pa.Table:
+    shingles, holders = (Ragged.of(sent[name]).values for name in ("shingles", "holders"))
+    shared = _sole_holders(shingles, holders)[2]
+    own = _tally(shingles[shared], holders[shared])
+    tally = {name: np.append(own[name], Ragged.of(sent[name]).values) for name in own}
+    return pa.table(_packed(tally["mark"] % buckets, buckets, **tally))
 
 
 def _add_counts(counts: pa.Table) -> pa.Table:
-    flat = pa.table({name: Ragged.of(counts[name]).values for name in ("mark", "private")})
-    totals = flat.group_by("mark", use_threads=False).aggregate([("private", "sum")])
-    return totals.rename_columns({"private_sum": "private"})
+    flat = pa.table({name: Ragged.of(counts[name]).values for name in ("mark", "shared")})
+    totals = flat.group_by("mark", use_threads=False).aggregate([("shared", "sum")])
+    return totals.rename_columns({"shared_sum": "shared"})
 
 
-def private_counts(texts: DataFrame, width: int, shingles: int) -> DataFrame:
-    """For the ``mark`` of every text's set, how many ``private`` shingles no different set has.
+def private_counts(texts: DataFrame, classes: DataFrame, width: int) -> DataFrame:
+    """Add to the texts' different sets how many shingles, at least, are ``private`` to each.
 
-    ``shingles`` is the sum of the texts' set sizes. A shingle that a third of the corpus holds
-    weighs little, because every few megabytes of text send it only once.
+    ``classes`` has every set's ``mark``, ``size`` and number of ``copies``. A shingle that a third
+    of the corpus holds weighs little, because every few megabytes of text send it only once.
+
+    The larger the corpus, the more buckets a set is spread over, and its mark goes to each. So
+    marks are no longer than the number of sets needs, and a bucket reports only shared shingles.
     """
+    sets, shingles = classes.selectExpr("count(*)", "ifnull(sum(size * copies), 0)").first()
     buckets = max(1, math.ceil(shingles / _BUCKET_SHINGLES))
-    columns = "bucket int, shingles array<int>, holders array<bigint>"
-    return (
-        map_texts(texts.select("text"), partial(_send_shingles, width, buckets), columns)
+    mark_type, kind = (np.int32, "int") if sets <= _SHORT_MARK_SETS else (np.int64, "bigint")
+    tally = f"mark array<{kind}>, shared array<int>"
+    columns = f"bucket int, shingles array<int>, holders array<{kind}>, {tally}"
+    counts = (
+        map_texts(texts.select("text"), partial(_send_shingles, width, buckets, mark_type), columns)
         .repartitionById(buckets, "bucket")
         .groupBy("bucket")
-        .applyInArrow(
-            per_group(_count_private, buckets),
-            "bucket int, mark array<bigint>, private array<int>",
-        )
+        .applyInArrow(per_group(_count_shared, buckets), f"bucket int, {tally}")
         .groupBy("bucket")
-        .applyInArrow(_add_counts, "mark bigint, private bigint")
+        .applyInArrow(_add_counts, f"mark {kind}, shared bigint")
     )
+    mark = F.col("mark").bitwiseAND(np.iinfo(mark_type).max).cast(kind)
+    # Sets that share a mark share their count too, which then proves nothing.
+    private = F.expr("if(count(*) OVER (PARTITION BY mark) = 1, size - ifnull(shared, 0), 0)")
+    counted = classes.withColumn("mark", mark).join(counts, "mark", "left")
+    return counted.withColumn("private", private).drop("mark", "shared")
 
 
 def neighbourhoods(sets: DataFrame, threshold: Fraction, store: Store) -> DataFrame:

@@ -4,10 +4,13 @@ import random
 from itertools import combinations
 from unittest.mock import Mock
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from spillwatt.llm import jobs, statements
-from spillwatt.llm.jaccard import leaves, voronoi
+from spillwatt.llm.arrays import Ragged
+from spillwatt.llm.jaccard import leaves, neighbourhoods, voronoi
 from spillwatt.llm.jaccard.join import jaccard_join, one_per_group
 from tests.llm.support import documents, edited, odd_rows, prose, run_sql, with_clashing_columns
 from tests.support import assert_same_rows, tuples
@@ -96,6 +99,47 @@ def test_beyond_a_few_rows_only_bloom_filters_are_broadcast(
     assert broadcast and all("_page" in line for line in broadcast)
 
 
+def reports(texts, buckets):
+    """What the buckets report when every twenty of the texts are sent together."""
+    batches = pa.table({"text": pa.array(texts, pa.string())}).to_batches(20)
+    parts = (neighbourhoods._send_shingles(5, buckets, np.int32, docs) for docs in batches)
+    sent = pa.Table.from_batches([rows for part in parts for rows in part])
+    groups = (sent.filter(sent["bucket"].to_numpy() == bucket) for bucket in range(buckets))
+    return pa.concat_tables(neighbourhoods._count_shared(buckets, group) for group in groups)
+
+
+def shared_counts(texts, buckets):
+    return sorted(neighbourhoods._add_counts(reports(texts, buckets))["shared"].to_pylist())
+
+
+@pytest.mark.parametrize("buckets", [1, 40])
+def test_buckets_report_nothing_of_unrelated_texts_and_their_copies(buckets):
+    texts = [prose(n, 100) for n in range(30)] * 2 + [None] * 20 + ["", " "]
+    assert reports(texts, buckets).num_rows == 0
+
+
+def test_shared_shingles_count_once_wherever_the_holders_lie():
+    others = [prose(n, 30) for n in range(100, 120)]
+    assert shared_counts([prose(1, 104), prose(1, 54), *others], 7) == [50, 50]
+    assert shared_counts([prose(1, 104), *others, prose(1, 54), *others] * 2, 7) == [50, 50]
+
+
+def test_shingles_of_a_set_that_clash_in_a_bucket_all_count(monkeypatch):
+    def clashing(texts, _):
+        values = np.arange(3 + len(texts), dtype=np.uint64)
+        return Ragged(values, np.array([0, len(values)]))
+
+    monkeypatch.setattr(neighbourhoods, "shingle_sets", clashing)
+    assert min(shared_counts([""] * 21, 1)) == 4
+
+
+def test_long_marks_of_a_huge_corpus_give_the_same_links(spark, texts, monkeypatch):
+    monkeypatch.setattr(neighbourhoods, "_SHORT_MARK_SETS", 0)
+    monkeypatch.setattr(neighbourhoods, "_BUCKET_SHINGLES", 10_000)
+    joined = jaccard_join(documents(spark, enumerate(texts)))
+    assert tuples(joined, *RESULT) == brute_force(texts, 75)
+
+
 def test_odd_rows(spark):
     copies = [(950, prose(903, 59_000)), (951, prose(907, 29))]
     docs = with_clashing_columns(documents(spark, odd_rows() + copies))
