Personal data scan: rule out hopeless segments before describing them

Symptom: personal_data took 634 CPU seconds per GB on 0.51 GB, 594 of them in the Python workers.
Evidence: One stage held 309 of its task seconds. It hashed and weighed all features of the 16 runs from every token, and scored every token's context for every kind, though hardly any run can be an entity.
Fix: An upper bound on the score now comes first. Context counts at its best kind, and a run's contents at the best that the token classes ahead allow. Only runs that this leaves open get their other features and their scores by kind, so the model and the spans are the same.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 651 -> 458 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 47 -> 31 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 4524 -> 3207 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 12.07 -> 12.07 GB, longest task 104 -> 75 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 0.6 GB of input CPU 278 -> 237 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 19 -> 15 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -9,7 +9,7 @@ best labelling, boundaries and kinds together, and for training the probability
 import warnings
 from bisect import bisect_right
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import batched, pairwise
@@ -18,10 +18,21 @@ from typing import NamedTuple
 import numpy as np
 
 from spillwatt.llm.pii.patterns import Span
-from spillwatt.llm.pii.segments import FEATURE_BITS, LONGEST, Segments, Tokens, at_last
+from spillwatt.llm.pii.segments import (
+    FEATURE_BITS,
+    LONGEST,
+    Segments,
+    Tokens,
+    at_last,
+    batches,
+    possible_contents,
+)
 
 _BATCH_LINES = 32
 _STEP = 0.4
+_OUTLOOKS_KEPT = 1 << 16
+# Rounding must never take a bound below the score that it bounds.
+_SLACK = 1e-3
 
 
 class _Path(NamedTuple):
@@ -50,6 +61,40 @@ class SemiMarkovCrf:
     def _best_weights(self) -> np.ndarray:
         return _best_kind(self.weights)
 
+    @cached_property
+    def _best_contents(self) -> dict[int, float]:
+        return {}
+
+    def _bound(self, features: Iterable[np.ndarray]) -> np.ndarray:
+        """No kind scores more than all features at their best kinds, which is quicker to add up."""
+        return sum(map(self._best_weights.take, features))
+
+    def _content_bounds(self, tokens: Tokens) -> np.ndarray:
+        """For every token, the most that content features add to a segment that starts with it."""
+        outlooks, places = np.unique(tokens.outlooks(), return_inverse=True)
+        best = self._best_contents
+        if len(best) > _OUTLOOKS_KEPT:
+            best.clear()
+        for new in set(outlooks.tolist()).difference(best):
+            best[new] = sum(self._best_weights[each].max() for each in possible_contents(new))
+        return np.array([best[outlook] for outlook in outlooks.tolist()])[places]
+
+    def _promising(self, tokens: Tokens, closing: np.ndarray, needed: np.ndarray) -> np.ndarray:
+        """By length and first token, whether a run and its ``closing`` may exceed the ``needed``.
+
+        Content features are computed only from the tokens for which their bound leaves that open.
+        """
+        bounds = at_last(closing)[:, : len(tokens)].copy()
+        for firsts in batches(len(tokens)):
+            bounds[:, firsts] += self._bound(tokens.sequence_features(firsts))
+        unsettled = np.flatnonzero(bounds.max(axis=0) + self._content_bounds(tokens) > needed)
+        promising = np.zeros(bounds.shape, bool)
+        for some in batches(len(unsettled)):
+            firsts = unsettled[some]
+            contents = self._bound(tokens.content_features(firsts))
+            promising[:, firsts] = bounds[:, firsts] + contents > needed[firsts]
+        return promising
+
     def scores(self, features: np.ndarray) -> np.ndarray:
         """What every segment scores as every kind."""
         return self.weights.take(features.T, axis=0).sum(axis=0)
@@ -58,18 +103,13 @@ class SemiMarkovCrf:
         """The entities of the best labelling of every line."""
         # A segment that no pair of transitions lifts above 0 loses to leaving its tokens outside.
         hopeless, tokens, candidates = -2 * self.transitions.max(initial=0), Tokens(text), []
-        opening, closing = self.scores(tokens.openings()), self.scores(tokens.closings())
-        best_opening, best_closing = _best_kind(opening), at_last(_best_kind(closing))
-        for grid in tokens.grids():
-            # No kind scores more than all parts at their best kinds, which is quicker to add up.
-            bounds = np.zeros(grid.within.shape, self.weights.dtype)
-            for numbers in grid.features:
-                bounds += self._best_weights.take(numbers)
-            bounds += best_opening[grid.firsts]
-            bounds += best_closing[:, grid.firsts]
-            first, length, features = grid.segments(bounds > hopeless)
+        openings, closings = tokens.openings(), tokens.closings()
+        needed = hopeless - _SLACK - self._bound(openings.T)
+        promising = self._promising(tokens, self._bound(closings.T), needed)
+        for grid in tokens.grids(np.flatnonzero(promising.any(axis=0))):
+            first, length, features = grid.segments(promising[:, grid.firsts])
             end = first + length
-            scores = self.scores(features) + opening[first] + closing[end - 1]
+            scores = sum(map(self.scores, (features, openings[first], closings[end - 1])))
             rows, kinds = np.nonzero(scores > hopeless)
             columns = end[rows], first[rows], kinds, scores[rows, kinds]
             candidates += zip(*(column.tolist() for column in columns))

@@ -23,6 +23,9 @@ FEATURE_BITS = 18
 
 _CONTEXT = 4
 _STARTS_AT_ONCE = 2_048
+# The subsets of more classes than this are too many to list.
+_LISTED_CLASSES = 6
+_ANYTHING = -1
 _LENGTHS = np.arange(1, LONGEST + 1)[:, None]
 _PLACE_VALUES = MULTIPLIER ** (_LENGTHS - 1).astype(np.uint64)
 
@@ -52,7 +55,7 @@ class Grid(NamedTuple):
     array that broadcasts to the grid.
     """
 
-    firsts: slice
+    firsts: np.ndarray
     within: np.ndarray
     features: list[np.ndarray]
 
@@ -61,7 +64,13 @@ class Grid(NamedTuple):
         columns, rows = np.divmod(np.flatnonzero((self.within & wanted).T), LONGEST)
         full = (np.broadcast_to(numbers, self.within.shape) for numbers in self.features)
         features = np.array([numbers[rows, columns] for numbers in full], np.int32)
-        return Segments(self.firsts.start + columns, rows + 1, features.T)
+        return Segments(self.firsts[columns], rows + 1, features.T)
+
+
+def batches(count: int) -> Iterator[slice]:
+    """Slices of so many first tokens, few enough in each to keep their grid small."""
+    for low in range(0, count, _STARTS_AT_ONCE):
+        yield slice(low, min(low + _STARTS_AT_ONCE, count))
 
 
 def at_last(values: np.ndarray) -> np.ndarray:
@@ -137,10 +146,12 @@ def _describe(tokens: list[str]) -> np.ndarray:
     return table
 
 
-def _numbered(group: str, templates: list[tuple[np.ndarray, ...]]) -> list[np.ndarray]:
+def _numbered(
+    group: str, templates: list[tuple[np.ndarray, ...]], start: int = 0
+) -> list[np.ndarray]:
     """The feature numbers of each template, hashed from its parts, in the shape of its first."""
     numbers = []
-    for number, (first, *others) in enumerate(templates):
+    for number, (first, *others) in enumerate(templates, start):
         hashes = first.view(np.uint64) ^ np.uint64(xxhash.xxh3_64_intdigest(group, number))
         hashes *= MULTIPLIER
         for part in others:
@@ -151,6 +162,41 @@ def _numbered(group: str, templates: list[tuple[np.ndarray, ...]]) -> list[np.nd
     return numbers
 
 
+def _content_features(
+    present: np.ndarray,
+    spaces: np.ndarray,
+    first: np.ndarray,
+    last: np.ndarray,
+    digits: np.ndarray,
+    checked: np.ndarray,
+) -> list[np.ndarray]:
+    """The features of what runs hold, numbered after the four of ``Tokens.sequence_features``."""
+    templates = [
+        (present, np.minimum(spaces, 4)),
+        (present, first, last),
+        (np.minimum(digits, 24),),
+        (checked,),
+    ]
+    return _numbered("segment", templates, start=4)
+
+
+def possible_contents(outlook: int) -> list[np.ndarray | slice]:
+    """By template, all content features that a run can have if its first token has this outlook."""
+    if outlook == _ANYTHING:
+        return [slice(None)] * 4
+    ahead, first = divmod(outlook, 2 * len(_CLASSES))
+    classes = [number for number in range(len(_CLASSES)) if ahead >> number & 1]
+    subsets = [1 << first // 2]
+    for number in set(classes) - {first // 2}:
+        subsets += [subset | 1 << number for subset in subsets]
+    lasts = [2 * number + spaced for number in classes for spaced in (0, 1)]
+    present, last = np.meshgrid(subsets, np.resize(lasts, max(len(lasts), LONGEST)))
+    spaces = np.arange(len(last))[:, None]
+    has_digits = any(_CLASSES[number] in ("digits", "mixed") for number in classes)
+    digits, checked = (np.arange(values if has_digits else 1) for values in (25, 3))
+    return _content_features(present, spaces, np.array([first]), last, digits, checked)
+
+
 def _last_words(words: np.ndarray, classes: np.ndarray) -> np.ndarray:
     """At every token, the last plain word so far if it is close: the cue for what follows."""
     places = np.arange(len(words))
@@ -177,10 +223,10 @@ class Tokens:
         spaced[1:] = (self.starts[1:] > self.ends[:-1]) | breaks[1:] | breaks[:-1]
         self._shapes = mix((shapes + spaced).view(np.uint64))
         self._classes = 2 * classes + spaced
-        self._cues = _last_words(self._words, classes)
+        self._cues = np.roll(_last_words(self._words, classes), 1)
 
         self._in_line, self._spaced = at_last(~breaks), at_last(spaced)
-        self._last_classes, self._class_bits = at_last(self._classes), at_last(1 << classes)
+        self._last_classes, self._class_bits = at_last(self._classes), at_last(~breaks << classes)
         self._fine = at_last(self._shapes)
         self._coarse = at_last(mix(self._classes.view(np.uint64) + MULTIPLIER))
 
@@ -201,7 +247,7 @@ class Tokens:
         first = np.arange(len(self))
         templates = [
             (0 * first,),
-            (self._cues[first - 1], classes[first]),
+            (self._cues[first], classes[first]),
             (words[first - 1],),
             (words[first - 2], words[first - 1]),
             (words[first - 2], classes[first]),
@@ -223,41 +269,47 @@ class Tokens:
         ]
         return np.array(_numbered("closing", templates), np.int32).T
 
-    def grids(self) -> Iterator[Grid]:
-        """All candidates with their own features, in batches of bounded size."""
-        for low in range(0, len(self), _STARTS_AT_ONCE):
-            firsts = slice(low, min(low + _STARTS_AT_ONCE, len(self)))
-            within = _along_runs(np.logical_and, self._in_line[:, firsts])
-            yield Grid(firsts, within, self._features(firsts))
+    def outlooks(self) -> np.ndarray:
+        """For every token, a number for its own class and those that its runs can reach."""
+        ahead = np.bitwise_or.reduce(self._class_bits[:, : len(self)])
+        outlooks = ahead * 2 * len(_CLASSES) + self._classes[: len(self)]
+        return np.where(np.bitwise_count(ahead) > _LISTED_CLASSES, _ANYTHING, outlooks)
 
-    def _checked(self, firsts: slice, digits: np.ndarray) -> np.ndarray:
+    def grids(self, firsts: np.ndarray | None = None) -> Iterator[Grid]:
+        """The candidates that start at ``firsts``, or all, with their own features, in batches."""
+        firsts = np.arange(len(self)) if firsts is None else firsts
+        for some in batches(len(firsts)):
+            within = _along_runs(np.logical_and, self._in_line[:, firsts[some]])
+            yield Grid(firsts[some], within, self._features(firsts[some]))
+
+    def _checked(self, firsts: np.ndarray, digits: np.ndarray) -> np.ndarray:
         """For runs with the digits of a card, 2 if they pass the checksum and 1 if not; else 0."""
         long = np.flatnonzero(digits >= 13)
         checked = np.zeros(digits.shape if len(long) else 1, np.int64)
         rows, columns = np.divmod(long, digits.shape[1])
-        first = firsts.start + columns
+        first = firsts[columns]
         end = first + rows + 1
         parity = self._digits[end] % 2
         sums = self._checksums[parity, end] - self._checksums[parity, first]
         checked.put(long, 1 + (sums % 10 == 0))
         return checked
 
-    def _features(self, firsts: slice) -> list[np.ndarray]:
-        digits = self._digits_after[:, firsts] - self._digits[firsts]
-        spaces = _along_runs(np.add, self._spaced[:, firsts]) - self._spaced[0, firsts]
-        present = _along_runs(np.bitwise_or, self._class_bits[:, firsts])
+    def sequence_features(self, firsts: np.ndarray | slice) -> list[np.ndarray]:
+        """The features of the runs' lengths, and of the order of their tokens."""
         fine, outline = (
             _along_runs(np.add, np.multiply(hashes[:, firsts], _PLACE_VALUES, order="C"))
             for hashes in (self._fine, self._coarse)
         )
-        templates = [
-            (_LENGTHS,),
-            (fine,),
-            (outline,),
-            (outline, self._cues[np.arange(firsts.start, firsts.stop) - 1]),
-            (present, np.minimum(spaces, 4)),
-            (present, self._classes[firsts], self._last_classes[:, firsts]),
-            (np.minimum(digits, 24),),
-            (self._checked(firsts, digits),),
-        ]
+        templates = [(_LENGTHS,), (fine,), (outline,), (outline, self._cues[firsts])]
         return _numbered("segment", templates)
+
+    def content_features(self, firsts: np.ndarray) -> list[np.ndarray]:
+        """The features of the classes, spaces and digits that the runs hold."""
+        digits = self._digits_after[:, firsts] - self._digits[firsts]
+        spaces = _along_runs(np.add, self._spaced[:, firsts]) - self._spaced[0, firsts]
+        present = _along_runs(np.bitwise_or, self._class_bits[:, firsts])
+        ends = self._classes[firsts], self._last_classes[:, firsts]
+        return _content_features(present, spaces, *ends, digits, self._checked(firsts, digits))
+
+    def _features(self, firsts: np.ndarray) -> list[np.ndarray]:
+        return self.sequence_features(firsts) + self.content_features(firsts)

@@ -103,6 +103,32 @@ def test_grids_hold_every_run_of_a_line_and_the_bound_loses_no_span(model):
     ]
 
 
+@settings(max_examples=200, deadline=None, database=None)
+@given(st.lists(st.sampled_from([*FRAGMENTS, "Maria", "Dr", "May", "AB", "Ab", "²", ":", "/"])))
+def test_an_outlook_allows_for_the_contents_of_every_run(parts):
+    tokens = segments.Tokens("".join(parts))
+    every = np.arange(1 << segments.FEATURE_BITS)
+    for first, _, features in (grid.segments() for grid in tokens.grids()):
+        for token, outlook in enumerate(tokens.outlooks().tolist()):
+            contents = features[first == token, 4:].T
+            for found, possible in zip(contents, segments.possible_contents(outlook), strict=True):
+                assert np.isin(found, every[possible]).all()
+
+
+def test_few_tokens_of_plain_prose_need_all_features(model, monkeypatch):
+    described, check = [], segments.Tokens._checked
+
+    def counted(tokens, firsts, digits):
+        described.append(digits.shape[1])
+        return check(tokens, firsts, digits)
+
+    monkeypatch.setattr(segments.Tokens, "_checked", counted)
+    text = f"{prose(1, 5000)}\n\nask Mr. O'Brien"
+    assert [text[start:end] for _, start, end in model.spans(text)] == ["O'Brien"]
+    assert sum(described) < 500
+    assert model.spans("") == model.spans(" \n\n") == []
+
+
 def test_held_out_lines(model):
     lines = examples.labelled_lines(prose(7, 500, "ba ce di fo gu hy").split(), 400, seed=1)
     truth = {(n, span) for n, (_, spans) in enumerate(lines) for span in spans}
